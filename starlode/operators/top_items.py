@@ -23,6 +23,7 @@ from starlode.scratch import materialize, materialize_measured
 # These bound what is broadcast, whatever the number of items: a shortlist of about _SHORTLIST
 # items and at most _MAX_DIRECTIONS * _SHELLS boxes.
 _SHORTLIST = 2048
+_SPARE_LOW_IDS = 32
 _MAX_DIRECTIONS = 512
 _SHELLS = 24
 _SHELL_RATIO = 0.9
@@ -95,7 +96,7 @@ def _split_items(items: DataFrame, rank: int, n: int) -> tuple[DataFrame, DataFr
     )
     per_direction = _SHORTLIST // n_directions
     longest = top_per_key(placed, ["direction"], [F.desc("length"), "item_id"], per_direction)
-    lowest_ids = placed.orderBy("item_id").limit(4 * n)
+    lowest_ids = placed.orderBy("item_id").limit(n + _SPARE_LOW_IDS)
     shortlist = materialize(longest.unionByName(lowest_ids).select(*items.columns).distinct())
     shell = f"floor(log({_SHELL_RATIO}D, try_divide(length, {extent['longest']}D)))"
     others = placed.join(F.broadcast(shortlist), "item_id", "left_anti").selectExpr(
@@ -144,8 +145,9 @@ def _screen(shortlist: np.ndarray, boxes: np.ndarray, cell_ids: np.ndarray, n: i
         floor = nth_best - 1e-12 * (1 + np.abs(nth_best))
         slots = (scores >= floor[:, None]) & np.isfinite(scores)
         ceilings = np.hstack([np.maximum(users, 0), np.minimum(users, 0)]) @ boxes.T
-        # A zero factor ties all items, and the shortlist has the lowest ids.
-        settled = ~users.any(axis=1) & np.isfinite(floor)
+        # A zero factor ties all items, so the lowest ids, which fill the first slots, win.
+        settled = ~users.any(axis=1) & (slots[:, : n + _SPARE_LOW_IDS].sum(axis=1) >= n)
+        slots[settled, n + _SPARE_LOW_IDS :] = False
         cells = (ceilings >= floor[:, None]) & ~settled[:, None]
         return pa.StructArray.from_arrays(
             [floor, as_lists(slots, np.arange(len(shortlist))), as_lists(cells, cell_ids)],

@@ -5,7 +5,6 @@ order and more than once; ``update_no`` gives their true order.
 """
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,13 +92,7 @@ class FactorRefresh(StreamingJob):
         if (batch_id + 1) % self._refit_every == 0:
             refitted = AlsTrainer(current, model.scale).fit(model.settings)
             return {"ratings": rating_change(pending), **models.factor_tables(refitted)}
-
-        def history(axis: str) -> DataFrame:
-            return materialize(current.join(pending.select(axis).distinct(), axis, "left_semi"))
-
-        users = materialize(model.solve_users(history("user_id")))
-        all_users = model.users.join(users, "user_id", "left_anti").unionByName(users)
-        items = replace(model, users=all_users).solve_items(history("item_id"))
+        users, items = model.solve_around(pending, current)
         return {
             "ratings": rating_change(pending),
             "users": upsert(users, ["user_id"]),
