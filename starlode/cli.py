@@ -30,7 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.split("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)
@@ -54,8 +55,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif kind is bool:
         command.add_argument(option, action="store_true")
     elif kind is Means:
-        choices = [means.value for means in Means]
-        command.add_argument(option, choices=choices, default=default, help=f"default: {default.value}")
+        choices, default = [means.value for means in Means], default.value
+        command.add_argument(option, choices=choices, default=default, help=f"default: {default}")
     else:
         kind = int if kind == int | None else kind
         command.add_argument(option, type=kind, default=default, help=f"default: {default}")

@@ -41,19 +41,20 @@ class CurrentRatings:
         if "ratings" not in self._store:
             self._store.commit({"ratings": rating_change(base_ratings(ratings))})
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Apply one delivery of updates. Deliveries may come in any order, and more than once.
+    def merge(self, updates: DataFrame) -> None:
+        """Apply one delivery per ``batch_no``. They may come in any order, and more than once.
 
         The highest ``update_no`` wins when the table is read, so a merge costs only what the
-        delivery does, however large the table.
+        delivery does, however large the table. A delivery that is known by its checksum is skipped.
         """
-        winners = latest(delivery, "update_no").select(*self.read().columns)
-        self._store.commit({"ratings": rating_change(winners)})
-
-    def merge_each_batch(self, updates: DataFrame) -> None:
-        """Apply updates as one delivery per ``batch_no``, in ascending order."""
-        for (batch_no,) in sorted(updates.select("batch_no").distinct().collect()):
-            self.merge(updates.where(F.col("batch_no") == batch_no))
+        numbers = updates.select("batch_no", "update_no").distinct()
+        deliveries = numbers.groupBy("batch_no").agg(F.expr("bit_xor(xxhash64(update_no))"))
+        for batch_no, checksum in sorted(deliveries.collect()):
+            name = f"delivery_{batch_no}"
+            if self._store.properties.get(name) != checksum:
+                winners = latest(updates.where(f"batch_no = {batch_no}"), "update_no")
+                change = rating_change(winners.select(*KEYS, "rating", "update_no"))
+                self._store.commit({"ratings": change}, **{name: checksum})
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not affect the returned DataFrame."""
@@ -117,7 +118,7 @@ class SimilarItems:
         new = unseen_cells(SetFamily.of(updates, owner="item_id", member="user_id").cells, stored)
         touched = new.select("owner").distinct()
         raters = SetFamily(
-            stored.withColumn("value", F.lit(True)).unionByName(new.withColumn("value", F.lit(False))),
+            stored.selectExpr("*", "true AS value").union(new.selectExpr("*", "false")),
             old_size="count_if(value)",
         )
         listed = materialize(flag_touched(self.read(), touched))
@@ -132,8 +133,8 @@ class SimilarItems:
             delete=reviewed.where("change_kind = 'removed'"),
         )
         self._store.commit({"cells": append(new), "pairs": pairs})
-        untouched = listed.where("NOT touched")
-        return reviewed.union(untouched.selectExpr(*PAIR, "similarity", "similarity", "'unchanged'"))
+        same = listed.where("NOT touched")
+        return reviewed.union(same.selectExpr(*PAIR, "similarity", "similarity", "'unchanged'"))
 
     def _before_and_after(self, raters: SetFamily, pairs: DataFrame) -> DataFrame:
         """Both scores from one pass over the shared raters, whose ``value`` says they are old."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starlode.functions.ratings import Scale
 from starlode.operators import top_items
-from starlode.operators.factorization import AlsSettings, AlsTrainer, FactorModel
+from starlode.operators.als import AlsTrainer
+from starlode.operators.factorization import AlsSettings, FactorModel
 from starlode.operators.ratings import complete, latest, without_holdout
 from starlode.scratch import materialize
 from starlode.session import concurrently, small_table

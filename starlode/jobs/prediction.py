@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from starlode import scratch
 from starlode.functions.ratings import Means
 from starlode.jobs.similarity import publish_pairs
+from starlode.operators.als import AlsTrainer
 from starlode.operators.baskets import sorted_lists
 from starlode.operators.evaluation import error_histogram, with_truth
-from starlode.operators.factorization import AlsSettings, AlsTrainer
+from starlode.operators.factorization import AlsSettings
 from starlode.operators.lsh import jaccard_join
 from starlode.operators.neighborhood import DEFAULT_NEIGHBORS, ItemBased, UserBased
 from starlode.operators.ratings import KEYS, targets_of, training_set, without_holdout
@@ -166,7 +167,9 @@ def _complete_pairs(spark: SparkSession, raters: SetFamily, pairs_path: str) ->
 
 def _read_inputs(spark: SparkSession, ratings_path: str, holdout_path: str) -> list[DataFrame]:
     return concurrently(
-        spark, partial(read_ratings, spark, ratings_path), partial(read_holdout, spark, holdout_path)
+        spark,
+        partial(read_ratings, spark, ratings_path),
+        partial(read_holdout, spark, holdout_path),
     )
 
 

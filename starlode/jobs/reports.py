@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starlode.operators import aggregates
+from starlode.operators.apriori import partitioned_itemsets
 from starlode.operators.baskets import identified
 from starlode.operators.dictionary import dictionaries
 from starlode.operators.itemsets import frequent_itemsets, frequent_itemsets_by_group, labelled
 from starlode.operators.ratings import KEYS, ratings_from_reviews
-from starlode.operators.sets import SetFamily
+from starlode.operators.sets import Occurrences
 from starlode.scratch import materialize
 from starlode.session import concurrently
 from starlode.sources import readers, writers
@@ -44,18 +45,24 @@ def report_frequent_sets(
     output_file: str,
     *,
     max_size: int | None = None,
+    n_chunks: int | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Write all frequent itemsets to a text report with one line per set size.
 
     Case 1 finds the products that ``support`` users all reviewed; case 2 the users who all
-    reviewed ``support`` products. Returns ``itemset, set_size, support``.
+    reviewed ``support`` products. With ``n_chunks``, the same sets are found by two-pass
+    partitioned mining. Returns ``itemset, set_size, support``.
     """
     if basket_case not in BASKET_CASES:
         raise ValueError(f"basket_case must be 1 or 2, got {basket_case!r}")
     interactions = readers.read_interactions(spark, interactions_path, multiline=multiline)
-    occurrences = SetFamily.of(identified(interactions), *BASKET_CASES[basket_case])
-    itemsets = materialize(labelled(frequent_itemsets(occurrences, support, max_size)))
+    occurrences = Occurrences.of(identified(interactions), *BASKET_CASES[basket_case])
+    if n_chunks is None:
+        found = frequent_itemsets(occurrences, support, max_size)
+    else:
+        found = partitioned_itemsets(occurrences, support, n_chunks, max_size)
+    itemsets = materialize(labelled(found))
     writers.write_itemset_report(itemsets, output_file)
     return itemsets
 

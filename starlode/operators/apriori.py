@@ -11,12 +11,12 @@ from starlode.operators.containment import with_support
 from starlode.operators.itemsets import frequent_itemsets_by_group
 from starlode.operators.ranking import number_rows
 from starlode.operators.rules import without_each_item
-from starlode.operators.sets import SetFamily
+from starlode.operators.sets import Occurrences
 from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize
 
 
-def next_level(occurrences: SetFamily, level: DataFrame) -> DataFrame:
+def next_level(occurrences: Occurrences, level: DataFrame) -> DataFrame:
     """Grow frequent sets of one size, at least two, by an item (Agrawal and Srikant, 1994).
 
     ``level`` has ``items, support``, with all arrays in one common order of the items; rarest
@@ -41,7 +41,9 @@ def next_level(occurrences: SetFamily, level: DataFrame) -> DataFrame:
     return counted.selectExpr("ordered AS items", "support", "min_subset_support")
 
 
-def partitioned_candidates(occurrences: SetFamily, min_support: int, n_chunks: int) -> DataFrame:
+def partitioned_candidates(
+    occurrences: Occurrences, min_support: int, n_chunks: int, max_size: int | None = None
+) -> DataFrame:
     """``items, n_chunks, support`` of the sets frequent in some chunk of the baskets.
 
     Baskets are dealt to the chunks in id order, and a chunk's threshold is its share of
@@ -56,10 +58,9 @@ def partitioned_candidates(occurrences: SetFamily, min_support: int, n_chunks: i
         "member", f"int(position % {n_chunks}) AS chunk"
     )
     smallest_chunk = max(1, total // n_chunks)
-    lowest_threshold = -(-min_support * smallest_chunk // total)
-    local = frequent_itemsets_by_group(
-        baskets.join(occurrences.cells, chunks), "chunk", "member", "owner", lowest_threshold
-    )
+    lowest_share = -(-min_support * smallest_chunk // total)
+    dealt = baskets.join(occurrences.cells, chunks)
+    local = frequent_itemsets_by_group(dealt, "chunk", "member", "owner", lowest_share, max_size)
     candidates = (
         local.where(f"support * {total}BD >= n_baskets * {min_support}BD")
         .groupBy("items")
@@ -68,7 +69,9 @@ def partitioned_candidates(occurrences: SetFamily, min_support: int, n_chunks: i
     return with_support(occurrences, materialize(candidates))
 
 
-def partitioned_itemsets(occurrences: SetFamily, min_support: int, n_chunks: int) -> DataFrame:
+def partitioned_itemsets(
+    occurrences: Occurrences, min_support: int, n_chunks: int, max_size: int | None = None
+) -> DataFrame:
     """``items, support`` of all frequent itemsets, by the two passes."""
-    candidates = partitioned_candidates(occurrences, min_support, n_chunks)
+    candidates = partitioned_candidates(occurrences, min_support, n_chunks, max_size)
     return candidates.where(f"support >= {min_support}").select("items", "support")

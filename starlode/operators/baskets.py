@@ -14,9 +14,6 @@ from starlode.operators.ranking import number_rows
 from starlode.operators.ratings import KEYS
 from starlode.operators.skew import KeyStats
 
-# A list is gathered in this many pieces, by as many tasks, before it is put together.
-_PIECES = 64
-
 
 def identified(interactions: DataFrame) -> DataFrame:
     """The interactions whose text ids are neither null nor empty."""
@@ -24,10 +21,13 @@ def identified(interactions: DataFrame) -> DataFrame:
 
 
 def sorted_lists(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per key, its distinct values in ascending order, as the array column ``name``."""
-    piece = F.expr(f"pmod(xxhash64({value}), {_PIECES}) AS piece")
-    pieces = rows.groupBy(*keys, piece).agg(F.sort_array(F.collect_set(value)).alias(name))
-    return pieces.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list(name))).alias(name))
+    """Per key, its distinct values in ascending order, as the array column ``name``.
+
+    Ranges of key and value keep an ordinary key in one piece and share a hot one among tasks,
+    which drop its repeats and pack its values. Only the packed pieces come together.
+    """
+    distinct = rows.select(*keys, value).repartitionByRange(*keys, value).distinct()
+    return distinct.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias(name))
 
 
 def paged_lists(rows: DataFrame, key: str, value: str, name: str, page_size: int) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions.ratings import FIVE_STARS, Scale
+from starlode.operators.als import AlsTrainer
 from starlode.operators.evaluation import accuracy, with_truth
-from starlode.operators.factorization import AlsTrainer
 from starlode.operators.neighborhood import predict_with_each
 from starlode.operators.ratings import KEYS, targets_of
 from starlode.operators.regression import ridge_by_key

@@ -1,16 +1,14 @@
 """Which baskets contain given itemsets.
 
-``occurrences`` is a set family in which each item owns the baskets that hold it. The itemsets are
-the ``items`` column of any table, as sorted arrays without repeats or nulls.
-
+The itemsets are the ``items`` column of any table, as sorted arrays without repeats or nulls.
 A set is looked for only in the baskets of its rarest item, and equal sets are looked for once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlode.operators.sets import SetFamily
-from starlode.operators.skew import spread
+from starlode.operators.sets import Occurrences
+from starlode.operators.sizing import spread
 from starlode.scratch import materialize
 from starlode.session import concurrently
 
@@ -20,7 +18,7 @@ def as_itemset(ids: str) -> Column:
     return F.expr(f"sort_array(array_distinct(array_compact(coalesce({ids}, array())))) AS items")
 
 
-def with_support(occurrences: SetFamily, itemsets: DataFrame) -> DataFrame:
+def with_support(occurrences: Occurrences, itemsets: DataFrame) -> DataFrame:
     """Add ``support``: the number of baskets that hold all the items. All hold the empty set."""
     distinct = _distinct_sets(occurrences, itemsets)
     singles = distinct.where("size(items) = 1").selectExpr("set_key", "get(items, 0) AS owner")
@@ -37,20 +35,20 @@ def with_support(occurrences: SetFamily, itemsets: DataFrame) -> DataFrame:
     return itemsets.join(counted, "items")
 
 
-def with_baskets(occurrences: SetFamily, itemsets: DataFrame) -> DataFrame:
+def with_baskets(occurrences: Occurrences, itemsets: DataFrame) -> DataFrame:
     """Repeat each non-empty itemset's row for every basket, as ``member``, that contains it."""
     distinct = _distinct_sets(occurrences, itemsets)
     keyed = itemsets.join(distinct, "items")
     return _containing_baskets(occurrences, distinct).join(keyed, "set_key").drop("set_key")
 
 
-def _distinct_sets(occurrences: SetFamily, itemsets: DataFrame) -> DataFrame:
+def _distinct_sets(occurrences: Occurrences, itemsets: DataFrame) -> DataFrame:
     keyed = itemsets.select("items").distinct().sortWithinPartitions("items")
     keyed = keyed.withColumn("set_key", F.monotonically_increasing_id())
     return concurrently(itemsets.sparkSession, lambda: materialize(keyed), occurrences.both_axes)[0]
 
 
-def _containing_baskets(occurrences: SetFamily, distinct: DataFrame) -> DataFrame:
+def _containing_baskets(occurrences: Occurrences, distinct: DataFrame) -> DataFrame:
     """``set_key, member``. A single item has no others to check, so it checks itself."""
     items, cells = occurrences.owners, occurrences.cells
     parts = distinct.selectExpr("set_key", "size(items) AS n_items", "explode(items) AS owner")

@@ -1,9 +1,9 @@
-"""Accuracy of predicted ratings."""
+"""Accuracy of predicted ratings and of recommendations."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlode.operators.ratings import KEYS, complete
+from starlode.operators.ratings import KEYS, complete, targets_of
 
 # Labels of the bands of absolute error, in stars.
 ERROR_BANDS = (">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4")
@@ -41,3 +41,17 @@ def error_histogram(scored: DataFrame) -> DataFrame:
     return accuracy(scored).selectExpr(
         f"stack({len(ERROR_BANDS)}, {bands}) AS (error_band, n_rows)", "rmse"
     )
+
+
+def hit_rate(recommendations: DataFrame, holdout: DataFrame, liked_from: int = 4) -> DataFrame:
+    """One row on how many of the held-out items that users liked were recommended to them.
+
+    Columns: ``n_liked, n_hits, hit_rate`` and ``mean_reciprocal_rank``, to which a miss adds 0.
+    """
+    liked = targets_of(holdout.where(F.col("rating") >= liked_from))
+    return liked.join(recommendations, KEYS, "left").selectExpr(
+        "count(*) AS n_liked",
+        "count(rec_rank) AS n_hits",
+        "try_divide(count(rec_rank), count(*)) AS hit_rate",
+        "avg(coalesce(1 / rec_rank, 0D)) AS mean_reciprocal_rank",
+    )

@@ -1,15 +1,14 @@
 """Pairs of items that many baskets hold together.
 
-The input is a set family in which each item owns the baskets that hold it. A frequent pair shares
-so many baskets that it is bound to share some of its items' smaller ones, the *heads*. Only there
-are items paired up. Each item's largest baskets, its *tail*, are merely looked up for the pairs
-that turned up, so a bulk account's basket is never squared.
+A frequent pair shares so many baskets that it is bound to share some of its items' smaller ones,
+the *heads*. Only there are items paired up. Each item's largest baskets, its *tail*, are merely
+looked up for the pairs that turned up, so a bulk account's basket is never squared.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlode.operators.sets import SetFamily, head_depth, head_matches_needed
+from starlode.operators.sets import Occurrences, head_depth, head_matches_needed
 from starlode.operators.skew import self_match
 from starlode.scratch import materialize
 
@@ -19,12 +18,12 @@ _PAIR = ["owner_a", "owner_b"]
 class PairSearch:
     """Finds the pairs that may reach ``min_support``. In each, ``owner_a`` is the rarer item."""
 
-    def __init__(self, occurrences: SetFamily, min_support: int):
+    def __init__(self, occurrences: Occurrences, min_support: int):
         if min_support < 1:
             raise ValueError(f"min_support must be at least 1, got {min_support}")
         self._min_support = min_support
         self._cells = materialize(
-            occurrences.ranked_cells(min_size=min_support)
+            occurrences.ranked_cells("size", min_size=min_support)
             .withColumn("in_head", F.col("remaining") >= head_depth(F.lit(min_support)))
             .drop("remaining")
         )
@@ -46,8 +45,8 @@ class PairSearch:
 
     def occurrences(self) -> DataFrame:
         """``owner_a, owner_b, member``: every basket of every pair that may be frequent."""
-        in_heads = self._in_heads.select(*_PAIR, "member").join(self._candidates, _PAIR, "left_semi")
-        return in_heads.unionByName(self._in_tails().select(*_PAIR, "member"))
+        in_heads = self._in_heads.join(self._candidates, _PAIR, "left_semi")
+        return in_heads.unionByName(self._in_tails()).select(*_PAIR, "member")
 
     def _in_tails(self) -> DataFrame:
         """The candidates' baskets that are in the tail of at least one of the two items, once."""
@@ -61,7 +60,7 @@ class PairSearch:
         return once.select(*_PAIR, "size_a", "size_b", "member")
 
 
-def frequent_pairs(occurrences: SetFamily, min_support: int) -> DataFrame:
+def frequent_pairs(occurrences: Occurrences, min_support: int) -> DataFrame:
     """``item_a, item_b, support, support_a, support_b`` with ``item_a < item_b``."""
     return (
         PairSearch(occurrences, min_support)

@@ -62,8 +62,9 @@ def similarity_groups(family: SetFamily, measure: Measure) -> DataFrame:
         .groupBy("leader")
         .agg(F.sum("n_copies").alias("n_linked"))
     )
+    components = connected_components(links).withColumnRenamed("node", "leader")
     leaders = materialize(
-        copies.groups.join(connected_components(links).toDF("leader", "component"), "leader", "left")
+        copies.groups.join(components, "leader", "left")
         .join(linked_copies, "leader", "left")
         .selectExpr(
             "leader",

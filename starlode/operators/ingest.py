@@ -25,7 +25,9 @@ def classify_json(lines: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     The fields of other lines are null.
     """
     fields = F.col("_fields")
-    kinds_fit = [json_values.json_kind(fields[n]).isin(kind, "null") for n, kind in expected.items()]
+    kinds_fit = [
+        json_values.json_kind(fields[name]).isin(kind, "null") for name, kind in expected.items()
+    ]
     status = (
         F.when(F.trim("raw_line") == "", "blank")
         .when(reduce(and_, kinds_fit, fields.isNotNull()), "ok")
@@ -52,12 +54,14 @@ def describe_json_fields(lines: DataFrame, by: str = "feed") -> DataFrame:
         .when(is_integer, "integer")
         .otherwise("double")
     )
+    # With a plain explode, Spark would parse each line again to filter out those without fields.
     counts = (
         _with_object_fields(lines)
-        .select(by, "raw_line", F.explode("_fields").alias("field_name", "value"))
+        .select(by, "raw_line", F.explode_outer("_fields").alias("field_name", "value"))
         .withColumn("kind", json_values.json_kind(value))
         .groupBy(by, "field_name", json_type.alias("json_type"))
         .agg(F.count("*").alias("n_lines"))
+        .where("field_name IS NOT NULL")
     )
     seen = F.collect_set(F.expr("nullif(json_type, 'null')"))
     merged_type = F.expr(

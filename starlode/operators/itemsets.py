@@ -1,7 +1,6 @@
 """Frequent itemsets by distributed pattern growth.
 
-The input is a set family in which each item owns the baskets that hold it. Results have the
-columns ``items`` (a sorted array) and ``support`` (a number of baskets; the threshold counts).
+Results have the columns ``items``, a sorted array, and ``support``, a number of baskets.
 
 The method follows FP-growth (Han, Pei and Yin, 2000) with its conditional databases kept as a
 table. Each itemset is counted under its rarest item. A row says that ``weight`` baskets hold the
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 
 from starlode.functions.text import itemset_label
 from starlode.operators.frequent_pairs import PairSearch
-from starlode.operators.sets import SetFamily
-from starlode.operators.skew import spread
+from starlode.operators.sets import Occurrences
+from starlode.operators.sizing import spread
 from starlode.scratch import materialize, materialize_measured
 
 # Listing every subset of `rest` finishes all remaining levels in one shuffle. That pays once no
@@ -27,20 +26,24 @@ _LONGEST_LISTED = 12
 _SUBSETS_PER_ROW = 64
 
 
-def frequent_items(occurrences: SetFamily, min_support: int) -> DataFrame:
-    """``item, support`` of the items that are frequent on their own."""
-    frequent = occurrences.owners.table.where(F.col("size") >= min_support)
-    return frequent.selectExpr("owner AS item", "size AS support")
+def frequent_items(rows: DataFrame, item: str, basket: str, min_support: int) -> DataFrame:
+    """``item, support, basket_share`` of the items that are frequent on their own."""
+    held = rows.select(item, basket).dropna().distinct()
+    n_baskets = held.agg(F.count_distinct(basket)).scalar()
+    supports = held.groupBy(item).agg(F.count("*").alias("support"))
+    frequent = supports.where(F.col("support") >= min_support)
+    return frequent.withColumn("basket_share", F.col("support") / n_baskets)
 
 
 def frequent_itemsets(
-    occurrences: SetFamily, min_support: int, max_size: int | None = None
+    occurrences: Occurrences, min_support: int, max_size: int | None = None
 ) -> DataFrame:
     """All non-empty itemsets that ``min_support`` baskets contain, optionally up to a size."""
     if min_support < 1 or (max_size is not None and max_size < 1):
         raise ValueError("min_support and max_size must be at least 1")
-    occurrences.both_axes()
-    found = frequent_items(occurrences, min_support).selectExpr("array(item) AS items", "support")
+    items, _ = occurrences.both_axes()
+    singles = items.table.where(f"size >= {min_support}")
+    found = singles.selectExpr("array(owner) AS items", "size AS support")
     room = (max_size or math.inf) - 1
     if not room:
         return found
@@ -73,19 +76,24 @@ def frequent_itemsets(
 
 
 def frequent_itemsets_by_group(
-    rows: DataFrame, group: str, basket: str, item: str, min_support: int
+    rows: DataFrame,
+    group: str,
+    basket: str,
+    item: str,
+    min_support: int,
+    max_size: int | None = None,
 ) -> DataFrame:
     """``group, items, support, n_baskets``: every group mined on its own, in one run.
 
     Tagging items and baskets with their group keeps the groups apart without partitioning by
     them, so one large group is spread like any other data.
     """
-    occurrences = SetFamily.of(
+    occurrences = Occurrences.of(
         rows.dropna(subset=[group, basket, item]),
         owner=f"named_struct('tag', {group}, 'id', {item})",
         member=f"named_struct('tag', {group}, 'id', {basket})",
     )
-    itemsets = frequent_itemsets(occurrences, min_support).selectExpr(
+    itemsets = frequent_itemsets(occurrences, min_support, max_size).selectExpr(
         f"items[0].tag AS {group}", "items.id AS items", "support"
     )
     baskets = occurrences.members.table.groupBy(F.col("member.tag").alias(group))

@@ -139,12 +139,17 @@ def merge_minhashes(stored: DataFrame, additions: DataFrame) -> DataFrame:
 
 def candidate_pairs(family: SetFamily, scheme: Scheme, measure: Measure | None = None) -> DataFrame:
     """:func:`colliding_pairs` of a whole family."""
-    signed = materialize(signatures(family, scheme))
-    return colliding_pairs(signed, scheme.buckets(family.owners.n_keys), measure)
+    signed, n_sets = materialize(signatures(family, scheme)), family.owners.n_keys
+    return colliding_pairs(signed, scheme.buckets(n_sets), measure, n_sets=n_sets)
 
 
 def colliding_pairs(
-    signed: DataFrame, buckets: Column, measure: Measure | None = None, either: str | None = None
+    signed: DataFrame,
+    buckets: Column,
+    measure: Measure | None = None,
+    *,
+    either: str | None = None,
+    n_sets: int | None = None,
 ) -> DataFrame:
     """``id_a, id_b, n_buckets`` of the stored signatures that share a bucket.
 
@@ -153,8 +158,8 @@ def colliding_pairs(
     """
     payload = ["owner", *(PROFILE if measure else ()), *([either] if either else ())]
     entries = signed.select(F.explode(buckets).alias("bucket"), *payload)
-    matches = self_match(entries, "bucket", either=either).where("owner_a < owner_b")
+    matches = self_match(entries, "bucket", either=either, largest=n_sets)
     if measure:
         matches = matches.where(could_be_similar(measure))
-    pairs = matches.selectExpr("owner_a AS id_a", "owner_b AS id_b")
+    pairs = matches.where("owner_a < owner_b").selectExpr("owner_a AS id_a", "owner_b AS id_b")
     return pairs.groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_buckets"))

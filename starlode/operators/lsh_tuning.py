@@ -27,13 +27,13 @@ def recall_by_layout(
     spark = family.cells.sparkSession
     copies = Copies(family)
     sets = copies.leaders
-    sets.both_axes()
+    owners, _ = sets.both_axes()
     longest = max(layouts, key=lambda layout: layout.n_bands * layout.band_size)
-    signed = materialize(signatures(sets, longest))
+    collide = partial(colliding_pairs, materialize(signatures(sets, longest)), n_sets=owners.n_keys)
     likely, *collisions = concurrently(
         spark,
         partial(prefix_candidates, sets, measure),
-        *(partial(colliding_pairs, signed, layout.buckets()) for layout in layouts),
+        *(partial(collide, layout.buckets()) for layout in layouts),
     )
     sightings = [verify(sets, likely, measure).selectExpr(*PAIR, "similarity", "0L AS layouts")]
     for at, pairs in enumerate(collisions):

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starlode.operators.pairs import mirrored, normalized
 from starlode.operators.sets import SetFamily
-from starlode.operators.skew import KeyStats, spread
+from starlode.operators.sizing import narrowed, spread
+from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize
 
 _CANDIDATE = ["owner", "member", "neighbor"]
@@ -30,7 +31,7 @@ def correlatable_candidates(family: SetFamily, targets: DataFrame) -> DataFrame:
     owners, members = family.both_axes()
     cells = family.cells.select("owner", "member")
     reach = (
-        members.attach(cells, "size")
+        members.attach(narrowed(cells, targets.select("owner")), "size")
         .groupBy("owner")
         .agg(
             F.expr("sum(size) - max(size) AS reach"),
@@ -47,7 +48,7 @@ def correlatable_candidates(family: SetFamily, targets: DataFrame) -> DataFrame:
         .where("owner != neighbor")
     )
     direct = _holders(family, routed.where("n_holders <= reach"))
-    return direct.unionByName(_holding_the_member(family, met).distinct())
+    return direct.unionByName(_holding_the_member(family, met, routed).distinct())
 
 
 def listed_candidates(family: SetFamily, targets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def listed_candidates(family: SetFamily, targets: DataFrame, pairs: DataFrame) -
     met = linked.join(links, spread(detours, "owner", "member"))
     direct = _holders(family, routed.where("n_holders <= reach"))
     listed = direct.join(links, ["owner", "neighbor"], "left_semi")
-    return listed.unionByName(_holding_the_member(family, met))
+    return listed.unionByName(_holding_the_member(family, met, routed))
 
 
 def _holders(family: SetFamily, targets: DataFrame) -> DataFrame:
@@ -71,6 +72,7 @@ def _holders(family: SetFamily, targets: DataFrame) -> DataFrame:
     return met.where("owner != neighbor").select(*_CANDIDATE, "value")
 
 
-def _holding_the_member(family: SetFamily, met: DataFrame) -> DataFrame:
-    holders = family.cells.withColumnRenamed("owner", "neighbor")
+def _holding_the_member(family: SetFamily, met: DataFrame, targets: DataFrame) -> DataFrame:
+    cells = narrowed(family.cells, targets.select("member"))
+    holders = cells.withColumnRenamed("owner", "neighbor")
     return met.join(holders, ["neighbor", "member"]).select(*_CANDIDATE, "value")

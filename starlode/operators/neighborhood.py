@@ -64,8 +64,8 @@ class Neighborhood(ABC):
             f"least({self.owner}, neighbor_id) AS id_a",
             f"greatest({self.owner}, neighbor_id) AS id_b",
         )
-        weighted = paired.join(correlate_pairs(self.family, needed, self.means), PAIR).drop(*PAIR)
-        return _strongest(weighted, k)
+        weights = materialize(correlate_pairs(self.family, needed, self.means))
+        return _strongest(paired.join(weights, PAIR).drop(*PAIR), k)
 
     def predict(
         self, targets: DataFrame, k: int = DEFAULT_NEIGHBORS, pairs: DataFrame | None = None
@@ -111,7 +111,7 @@ class Neighborhood(ABC):
 
 
 class UserBased(Neighborhood):
-    """The user's mean, moved by how like-minded users deviate from theirs (Resnick et al., 1994)."""
+    """The user's mean, moved as like-minded users deviate from theirs (Resnick et al., 1994)."""
 
     owner, member = "user_id", "item_id"
 

@@ -1,13 +1,11 @@
 """Ranking and numbering without sending a table, or a large group, through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlode.scratch import materialize
-from starlode.session import small_table
 
 
 def top_per_key(
@@ -41,13 +39,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _counter"
         )
     )
-    extents = placed.groupBy("_range").agg(F.min("_counter"), F.count("*"))
-    ranges = sorted(extents.collect())
-    rows_before = accumulate((n_rows for _, _, n_rows in ranges), initial=0)
-    shifts = small_table(
-        rows.sparkSession,
-        "_range int, _shift bigint",
-        _range=[number for number, _, _ in ranges],
-        _shift=[before - first for (_, first, _), before in zip(ranges, rows_before)],
-    )
-    return placed.join(shifts, "_range").selectExpr(*rows.columns, f"_counter + _shift AS {name}")
+    extents = placed.groupBy("_range").agg(F.min("_counter"), F.count("*")).collect()
+    shifts, rows_before = [0] * (max(extents)[0] + 1 if extents else 1), 0
+    for number, first_counter, n_rows in sorted(extents):
+        shifts[number] = rows_before - first_counter
+        rows_before += n_rows
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
+    return placed.selectExpr(*rows.columns, f"_counter + {shift} AS {name}")

@@ -42,7 +42,7 @@ def without_holdout(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
 
 def training_set(ratings: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
     """A stored table of the last rating per user and item, without the held-out pairs."""
-    rows = latest(ratings if holdout is None else without_holdout(ratings, holdout))
+    rows = latest(ratings) if holdout is None else without_holdout(latest(ratings), holdout)
     return materialize(rows.select(*KEYS, "rating"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starlode.operators.containment import with_baskets
 from starlode.operators.ranking import top_per_key
-from starlode.operators.sets import SetFamily
+from starlode.operators.sets import Occurrences
 
 
 def without_each_item(itemsets: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def derive_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) ->
     )
 
 
-def apply_rules(occurrences: SetFamily, rules: DataFrame, k: int) -> DataFrame:
+def apply_rules(occurrences: Occurrences, rules: DataFrame, k: int) -> DataFrame:
     """``member, item, rec_rank, score``: each basket's ``k`` best items that it does not hold.
 
     An item's score is the highest confidence of the stored ``rules`` that the basket triggers.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starlode.functions import sketches
 from starlode.functions.sketches import BITMAP_COLUMNS
-from starlode.operators.pairs import PAIR
-from starlode.operators.skew import KeyStats, spread
+from starlode.operators.pairs import PAIR, mirrored
+from starlode.operators.sizing import narrowed, spread
+from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize
 from starlode.session import concurrently
 
@@ -81,25 +82,28 @@ class SetFamily:
         return concurrently(self.cells.sparkSession, lambda: self.owners, lambda: self.members)
 
     def ranked_cells(self, *statistics: str, min_size: int = 1) -> DataFrame:
-        """The cells that another set could share, with ``size`` and ``remaining``.
+        """The cells that another set could share, with owner ``statistics`` and ``remaining``.
 
         Members are ordered from rare to popular. ``remaining`` is at least the number of members
         of the set from this one on: exactly that for ordinary sets, while a set too large to sort
         in one task is ranked through its histogram of popularities, in which ties share a rank.
         """
         owners, members = self.both_axes()
-        cells = owners.attach(self.cells.select("owner", "member"), *statistics or ["size"])
-        cells = members.attach(cells.where(f"size >= {min_size}"), "size AS popularity")
-        cells = cells.where("popularity > 1")
+        cells = self.cells.select("owner", "member")
+        if min_size > 1:
+            large_enough = owners.table.where(f"size >= {min_size}").select("owner")
+            cells = owners.join(cells, large_enough, "left_semi")
+        cells = members.attach(cells, "size AS popularity").where("popularity > 1")
+        described = owners.table.select("owner", *statistics)
+
         from_top = Window.partitionBy("owner").orderBy(F.desc("popularity"), F.desc("member"))
-        ranked = cells.where(f"size <= {owners.slice_rows}").withColumn(
-            "remaining", F.row_number().over(from_top).cast("bigint")
-        )
+        rank = F.row_number().over(from_top).cast("bigint")
+        ranked = owners.ordinary(cells).withColumn("remaining", rank).join(described, "owner")
         if owners.has_hot_keys:
-            large = cells.where(f"size > {owners.slice_rows}")
+            large = owners.hot(cells)
             so_far = F.sum("count").over(Window.partitionBy("owner").orderBy(F.desc("popularity")))
             histogram = large.groupBy("owner", "popularity").count()
-            ranks = histogram.select("owner", "popularity", so_far.alias("remaining"))
+            ranks = histogram.withColumn("remaining", so_far).drop("count").join(described, "owner")
             ranked = ranked.unionByName(owners.join(large, ranks, also_on=["popularity"]))
         return ranked.drop("popularity")
 
@@ -129,8 +133,9 @@ class SetFamily:
             "size_a",
             "size_b",
         )
-        walked = self.owners.join(self.cells, spread(probes, *PAIR))
-        larger = self.cells.withColumnsRenamed({"owner": "larger", "value": "larger_value"})
+        cells = narrowed(self.cells, mirrored(pairs, "owner", "partner").select("owner"))
+        walked = self.owners.join(cells, spread(probes, *PAIR))
+        larger = cells.withColumnsRenamed({"owner": "larger", "value": "larger_value"})
         shared = walked.where(sketches.bitmap_may_hold("member")).join(larger, ["larger", "member"])
         columns = [*PAIR, "size_a", "size_b", "member"]
         if "value" in self.cells.columns:
@@ -142,3 +147,12 @@ class SetFamily:
         """``id_a, id_b, size_a, size_b, n_common`` of the distinct pairs that share anything."""
         by_pair = self.shared_cells(pairs).groupBy(*PAIR, "size_a", "size_b")
         return by_pair.agg(F.count("*").alias("n_common"))
+
+
+class Occurrences(SetFamily):
+    """The input of itemset mining: each item owns the baskets that hold it."""
+
+    @cached_property
+    def owners(self) -> KeyStats:
+        """Per item: as ``size``, its support. Mining has no use for bitmaps or fingerprints."""
+        return KeyStats.of(self.cells, "owner")

@@ -102,13 +102,35 @@ def most_similar(family: SetFamily, k: int, measure: Measure = Jaccard()) -> Dat
 
     Columns: ``owner, neighbor_id, neighbor_rank, n_common, similarity``. No threshold applies.
     """
+    family.both_axes()
+    copies = Copies(family)
+    if copies.are_many:
+        partners = _partners_through_leaders(copies, k, measure)
+    else:
+        partners = _partners(family, measure)
+    best = _best(partners, "owner", k, rank="neighbor_rank")
+    return best.select("owner", "neighbor_id", "neighbor_rank", "n_common", "similarity")
+
+
+def _partners(family: SetFamily, measure: Measure) -> DataFrame:
     pairs = sum_over_shared_members(family, {"n_common": "1L"}, carry=["size"])
     scored = pairs.select(*PAIR, "n_common", measure.similarity().alias("similarity"))
-    best = top_per_key(
-        mirrored(scored, "owner", "neighbor_id"),
-        ["owner"],
-        [F.desc("similarity"), "neighbor_id"],
-        k,
-        rank="neighbor_rank",
+    return mirrored(scored, "owner", "neighbor_id")
+
+
+def _partners_through_leaders(copies: Copies, k: int, measure: Measure) -> DataFrame:
+    """Enough partners to include each owner's best: the first ids of its group's best groups.
+
+    One more than ``k`` is kept throughout, because an owner is not its own partner.
+    """
+    own_groups = copies.groups.where("size > 1").selectExpr("leader", "leader", "size", "1D")
+    groups = _best(_partners(copies.leaders, measure), "owner", k).union(own_groups)
+    first_ids = top_per_key(copies.hand_down(copies.groups), ["leader"], ["owner"], k + 1)
+    partners = groups.toDF("leader", "group", "n_common", "similarity").join(
+        materialize(first_ids.selectExpr("leader AS group", "owner AS neighbor_id")), "group"
     )
-    return best.select("owner", "neighbor_id", "neighbor_rank", "n_common", "similarity")
+    return copies.hand_down(_best(partners, "leader", k + 1)).where("owner != neighbor_id")
+
+
+def _best(partners: DataFrame, key: str, k: int, rank: str | None = None) -> DataFrame:
+    return top_per_key(partners, [key], [F.desc("similarity"), "neighbor_id"], k, rank)

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlode.operators.sizing import fits_broadcast, narrowed, spread
 from starlode.scratch import materialize_counted, materialize_measured
 from starlode.session import concurrently
 
@@ -22,21 +23,15 @@ DEFAULT_SLICE_ROWS = 4096
 # The list of hot keys is broadcast, so slices grow until it cannot be longer than this.
 MAX_HOT_KEYS = 500_000
 
+# Where sizes need not be exact, they are estimated from this many sampled rows per slice.
+_SAMPLES_PER_SLICE = 64
+
 
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is cut into slices."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that multiplies them.
-
-    The explicit count keeps adaptive execution from merging partitions that only look small.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
-
-
 @dataclass(frozen=True)
 class KeyStats:
     """The keys of a table: ``table`` has one row per key, with its ``size`` in rows."""
@@ -51,9 +46,9 @@ class KeyStats:
     @classmethod
     def of(cls, rows: DataFrame, key: str, **summaries: str) -> "KeyStats":
         """Count the rows of each non-null key, and evaluate further SQL aggregates per key."""
-        aggregates = {"size": "count(*)", **summaries}
+        aggregates = (F.expr(f"{sql} AS {name}") for name, sql in summaries.items())
         table, totals = materialize_measured(
-            rows.groupBy(key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())),
+            rows.groupBy(key).agg(F.expr("count(*) AS size"), *aggregates),
             n_keys="count(*)",
             n_rows="coalesce(sum(size), 0)",
             largest="coalesce(max(size), 0)",
@@ -82,12 +77,23 @@ class KeyStats:
     def join(
         self, rows: DataFrame, others: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
-        """Join on the key, slicing the hot keys of ``rows`` and copying their ``others``."""
+        """Join on the key, slicing the hot keys of ``rows`` and copying their ``others``.
+
+        If ``others`` is small enough to be broadcast, the rows stay where they are instead.
+        """
         on = [self.key, *also_on]
-        if not self.has_hot_keys:
+        if not self.has_hot_keys or fits_broadcast(others):
             return rows.join(others, on, how)
         return self.sliced(rows).join(self.copied(others), [*on, "slice"], how).drop("slice")
 
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not hot, and may thus be handled in one task."""
+        return rows.join(self._hot_keys(), self.key, "left_anti") if self.has_hot_keys else rows
+
+    def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is hot."""
+        return rows.join(self._hot_keys(), self.key, "left_semi")
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring together the rows of each key, or of each slice of a hot key."""
         if not self.has_hot_keys:
@@ -102,11 +108,12 @@ class KeyStats:
         """Repeat each row for every ``slice`` of its key."""
         return self._with_slice(rows, _every_slice("n_slices"))
 
+    def _hot_keys(self) -> DataFrame:
+        hot = self.table.where(f"size > {self.slice_rows}")
+        return F.broadcast(hot.selectExpr(self.key, f"ceil(size / {self.slice_rows}) AS n_slices"))
+
     def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
-        hot = self.table.where(f"size > {self.slice_rows}").selectExpr(
-            self.key, f"ceil(size / {self.slice_rows}) AS n_slices"
-        )
-        marked = rows.join(F.broadcast(hot), self.key, "left")
+        marked = rows.join(self._hot_keys(), self.key, "left")
         return marked.withColumn("slice", number).drop("n_slices")
 
 
@@ -128,6 +135,7 @@ def self_match(
     ``largest``, a known bound on the rows of one key, can save the pass that looks for hot keys.
     """
     if either:
+        rows = narrowed(rows, rows.where(either).select(key))
         sides = [
             (f"({left}) AND ({either})", right),
             (f"({left}) AND NOT ({either})", f"({right}) AND ({either})"),
@@ -158,14 +166,16 @@ def _tile_grids(
     limit = slice_rows(rows.sparkSession)
     if largest is not None and largest <= limit:
         return None
+    fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
     grids, n_hot = materialize_counted(
-        rows.groupBy(key)
+        rows.sample(fraction, seed=0)
+        .groupBy(key)
         .agg(
-            F.expr(f"ceil(count_if({left}) / {limit}) AS n_slices_a"),
-            F.expr(f"ceil(count_if({right}) / {limit}) AS n_slices_b"),
+            F.expr(f"greatest(ceil(count_if({left}) / {fraction * limit}D), 1) AS n_slices_a"),
+            F.expr(f"greatest(ceil(count_if({right}) / {fraction * limit}D), 1) AS n_slices_b"),
         )
-        .where("n_slices_a > 1 OR n_slices_b > 1")
-        .orderBy(F.expr("(n_slices_a + 1) * (n_slices_b + 1)").desc())
+        .where("n_slices_a * n_slices_b > 1")
+        .orderBy(F.expr("n_slices_a * n_slices_b").desc())
         .limit(MAX_HOT_KEYS)
     )
     return grids if n_hot else None
@@ -174,7 +184,6 @@ def _tile_grids(
 def _tiled(rows: DataFrame, key: str, grids: DataFrame, own: str, every: str) -> DataFrame:
     return (
         rows.join(F.broadcast(grids), key, "left")
-        .where(f"n_slices_{every} IS DISTINCT FROM 0")
         .withColumn(f"slice_{own}", _own_slice(rows.columns, f"n_slices_{own}"))
         .withColumn(f"slice_{every}", _every_slice(f"n_slices_{every}"))
     )

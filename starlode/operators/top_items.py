@@ -1,9 +1,10 @@
 """Every user's best unrated items under a factor model, exactly and without scoring all pairs.
 
-Items are grouped by the direction of their factor. The longest of each direction form a shortlist
-of bounded size, and the others are binned by direction and length into cells with bounding boxes.
-A user's n-th best score on the shortlist is a floor. Only cells whose box reaches above the floor
-can hold anything better, and only those are joined to the user.
+Items are grouped by the direction of their factor. The longest of each direction form a shortlist,
+and the others are binned by direction and length into cells. A user's n-th best score on the
+shortlist is a floor. Only cells whose bounds reach the floor can hold anything better, and only
+those are joined to the user. With as many directions as the square root of the number of items,
+that is also how the work per user grows.
 """
 
 import math
@@ -17,19 +18,22 @@ from starlode.functions.vectors import dot
 from starlode.operators.factorization import FactorModel
 from starlode.operators.ranking import top_per_key
 from starlode.operators.ratings import KEYS
-from starlode.operators.skew import KeyStats, spread
+from starlode.operators.sizing import spread
+from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize, materialize_measured
 
-# These bound what is broadcast, whatever the number of items: a shortlist of about _SHORTLIST
-# items and at most _MAX_DIRECTIONS * _SHELLS boxes.
-_SHORTLIST = 2048
-_SPARE_LOW_IDS = 32
-_MAX_DIRECTIONS = 512
-_SHELLS = 24
-_SHELL_RATIO = 0.9
+# These bound what is sent to every task, whatever the number of items: a shortlist of some 66,000
+# factors and the bounds of at most 213,000 cells.
+_MAX_DIRECTIONS = 16_384
+_SHORTLISTED_PER_DIRECTION = 4
+_SHORTEST_SHORTLIST = 2048
+_LENGTH_HALVINGS = 12
 
-# Users are scored this many at a time, which bounds a task's score matrix.
-_USERS_PER_STEP = 256
+# How many more items than needed are kept among those that tie, for the ones a user has rated.
+_SPARE = 32
+
+# The size of the score matrices that a task builds at a time.
+_SCORES_PER_STEP = 500_000
 
 
 def recommend(model: FactorModel, rated: DataFrame, n: int = 10) -> DataFrame:
@@ -37,82 +41,95 @@ def recommend(model: FactorModel, rated: DataFrame, n: int = 10) -> DataFrame:
 
     Scores are not clamped, and equal scores go by ascending item id.
     """
-    rank = model.settings.rank
-    rated = rated.select(*KEYS)
-    shortlist, others = _split_items(model.items.select("item_id", "features"), rank, n)
-    cells = KeyStats.of(others, "cell", box=_box(rank))
-    listed = shortlist.orderBy("item_id").toArrow()
-    slots = model.items.sparkSession.createDataFrame(
-        listed.append_column("slot", pa.array(range(len(listed)), pa.int32()))
-    )
+    rank, rated = model.settings.rank, rated.select(*KEYS)
+    users = model.users.selectExpr("user_id", "features AS taste")
+    items = model.items.select("item_id", "features")
+    twins = KeyStats.of(items, "features")
+    if twins.largest <= n + _SPARE:
+        contenders = _search(users, items, rated, twins.n_keys, rank, n)
+    else:
+        firsts = materialize(top_per_key(items, ["features"], ["item_id"], n + _SPARE))
+        contenders = _search(users, firsts, rated, twins.n_keys, rank, n).unionByName(
+            _later_twins(users, items, rated, firsts, twins)
+        )
+    score = dot("taste", "features", rank) + model.scale.midpoint
+    scored = contenders.select(*KEYS, score.alias("score"))
+    best = top_per_key(scored, ["user_id"], [F.desc("score"), "item_id"], n, rank="rec_rank")
+    return best.select("user_id", "rec_rank", "item_id", "score")
 
-    excluded = (
-        rated.join(F.broadcast(slots.drop("features")), "item_id")
-        .groupBy("user_id")
-        .agg(F.collect_set("slot").alias("rated_slots"))
-    )
-    screen = _screen(
-        _matrix(listed["features"], rank),
-        _matrix((boxes := cells.table.toArrow())["box"], 2 * rank),
-        boxes["cell"].to_numpy(),
-        n,
+
+def _later_twins(
+    users: DataFrame, items: DataFrame, rated: DataFrame, firsts: DataFrame, twins: KeyStats
+) -> DataFrame:
+    """Of many items with one factor, the later ones matter only to who rated the ``firsts``."""
+    used_up = (
+        rated.join(firsts.join(twins.table.where(f"size > {_SPARE}"), "features"), "item_id")
+        .groupBy("user_id", "features")
+        .count()
+        .where(f"count > {_SPARE}")
+        .drop("count")
     )
-    users = spread(model.users.selectExpr("user_id", "features AS taste"), "user_id")
+    later = items.join(firsts, "item_id", "left_anti")
+    return twins.join(later, used_up.join(users, "user_id")).join(rated, KEYS, "left_anti")
+
+
+def _search(
+    users: DataFrame, items: DataFrame, rated: DataFrame, n_items: int, rank: int, n: int
+) -> DataFrame:
+    """``user_id, item_id, taste, features`` of unrated pairs that include each user's best."""
+    shortlist, others = _split_items(items, n_items, rank, n)
+    corners = [f"{end}(features[{at}])" for end in ("max", "min") for at in range(rank)]
+    cells = KeyStats.of(others, "cell", box=f"array({', '.join(corners)})", longest="max(length)")
+    listed = shortlist.toArrow().sort_by("item_id")
+    numbered = listed.append_column("slot", pa.array(range(len(listed)), pa.int32()))
+    slots = F.broadcast(users.sparkSession.createDataFrame(numbered))
+
+    by_user = rated.join(slots, "item_id").groupBy("user_id")
+    excluded = by_user.agg(F.collect_set("slot").alias("own"))
     screened = materialize(
-        users.join(excluded, "user_id", "left")
-        .select("user_id", "taste", screen.alias("found"))
+        spread(users, "user_id")
+        .join(excluded, "user_id", "left")
+        .select("user_id", "taste", _screen(listed, cells.table.toArrow(), rank, n).alias("found"))
         .select("user_id", "taste", "found.*")
     )
-
-    affinity = dot("taste", "features", rank)
-    score = (affinity + model.scale.midpoint).alias("score")
-    from_shortlist = (
-        screened.selectExpr("user_id", "taste", "explode(slots) AS slot")
-        .join(F.broadcast(slots), "slot")
-        .select(*KEYS, score)
-    )
+    columns = [*KEYS, "taste", "features"]
+    from_shortlist = screened.selectExpr("*", "explode(slots) AS slot").join(slots, "slot")
     visits = screened.selectExpr("user_id", "taste", "floor", "explode(cells) AS cell")
-    from_cells = cells.join(others, visits).where(affinity >= F.col("floor")).select(*KEYS, score)
-    contenders = from_shortlist.unionByName(from_cells.join(rated, KEYS, "left_anti"))
-    best = top_per_key(contenders, ["user_id"], [F.desc("score"), "item_id"], n, rank="rec_rank")
-    return best.select("user_id", "rec_rank", "item_id", "score")
+    from_cells = (
+        cells.join(others.drop("length"), visits)
+        .where(dot("taste", "features", rank) >= F.col("floor"))
+        .join(rated, KEYS, "left_anti")
+    )
+    return from_shortlist.select(*columns).unionByName(from_cells.select(*columns))
 
 
-def _split_items(items: DataFrame, rank: int, n: int) -> tuple[DataFrame, DataFrame]:
-    """The shortlist, and the other items with their ``cell``.
+def _split_items(items: DataFrame, n_items: int, rank: int, n: int) -> tuple[DataFrame, DataFrame]:
+    """The shortlist, and the other items with their ``length`` and ``cell``.
 
-    The lowest ids are shortlisted too: they win for a user whose factor is zero.
+    Each band of lengths holds half as many items as the one below, so the cells are smallest where
+    most users look. The lowest ids are shortlisted too: they win for a user whose factor is zero.
     """
-    n_directions = max(1, min(_MAX_DIRECTIONS, math.isqrt(items.count())))
+    n_directions = max(1, min(_MAX_DIRECTIONS, math.isqrt(n_items)))
     sample = items.orderBy(F.xxhash64("item_id")).limit(n_directions).toArrow()
-    placed, extent = materialize_measured(
-        items.withColumns(
-            {
-                "direction": _nearest_direction(_matrix(sample["features"], rank)),
-                "length": F.sqrt(dot("features", "features", rank)),
-            }
-        ),
-        longest="coalesce(max(length), 0D)",
+    shares = ", ".join(str(1 - 0.5**step) for step in range(1, _LENGTH_HALVINGS + 1))
+    placed, lengths = materialize_measured(
+        items.withColumn("direction", _nearest_direction(_matrix(sample["features"], rank)))
+        .withColumn("length", F.sqrt(dot("features", "features", rank))),
+        edges=f"percentile_approx(length, array({shares}))",
     )
-    per_direction = _SHORTLIST // n_directions
+    per_direction = max(_SHORTLISTED_PER_DIRECTION, _SHORTEST_SHORTLIST // n_directions)
     longest = top_per_key(placed, ["direction"], [F.desc("length"), "item_id"], per_direction)
-    lowest_ids = placed.orderBy("item_id").limit(n + _SPARE_LOW_IDS)
+    lowest_ids = placed.orderBy("item_id").limit(n + _SPARE)
     shortlist = materialize(longest.unionByName(lowest_ids).select(*items.columns).distinct())
-    shell = f"floor(log({_SHELL_RATIO}D, try_divide(length, {extent['longest']}D)))"
+    band = "".join(f" + int(length > {edge}D)" for edge in lengths["edges"] or ())
     others = placed.join(F.broadcast(shortlist), "item_id", "left_anti").selectExpr(
-        *items.columns, f"int(direction * {_SHELLS} + least({shell}, {_SHELLS - 1})) AS cell"
+        *items.columns, "length", f"direction * {_LENGTH_HALVINGS + 1}{band} AS cell"
     )
     return shortlist, others
 
 
-def _box(rank: int) -> str:
-    """A SQL aggregate: the highest value of each coordinate, then the lowest."""
-    corners = (f"{end}(features[{at}])" for end in ("max", "min") for at in range(rank))
-    return f"array({', '.join(corners)})"
-
-
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.array(vectors.to_pylist(), dtype=float).reshape(-1, width)
+    return vectors.combine_chunks().flatten().to_numpy().astype(float).reshape(-1, width)
 
 
 def _nearest_direction(sample: np.ndarray) -> Column:
@@ -121,43 +138,55 @@ def _nearest_direction(sample: np.ndarray) -> Column:
     @F.arrow_udf("int")
     def nearest(features: pa.Array) -> pa.Array:
         vectors = features.flatten().to_numpy().reshape(len(features), -1)
-        return pa.array((vectors @ directions.T).argmax(axis=1), pa.int32())
+        steps = np.array_split(vectors, 1 + len(vectors) * len(directions) // _SCORES_PER_STEP)
+        closest = [(step @ directions.T).argmax(axis=1) for step in steps]
+        return pa.array(np.concatenate(closest), pa.int32())
 
     return nearest("features")
 
 
-def _screen(shortlist: np.ndarray, boxes: np.ndarray, cell_ids: np.ndarray, n: int) -> Column:
-    """Per user: the ``floor``, the shortlist ``slots`` that reach it and the ``cells`` that may."""
+def _screen(listed: pa.Table, cells: pa.Table, rank: int, n: int) -> Column:
+    """Per user: the ``floor``, the shortlist ``slots`` that reach it and the ``cells`` that may.
+
+    No item of a cell scores above the best corner of its box, or above the product of the lengths.
+    """
+    shortlist, boxes = _matrix(listed["features"], rank), _matrix(cells["box"], 2 * rank)
+    cell_ids, longest = cells["cell"].to_numpy(), cells["longest"].to_numpy()
+    longest_of_all = np.linalg.norm(shortlist, axis=1).max(initial=0)
+    users_per_step = 1 + _SCORES_PER_STEP // max(1, len(shortlist), len(boxes))
 
     def as_lists(chosen: np.ndarray, labels: np.ndarray) -> pa.Array:
         offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, labels[chosen.nonzero()[1]].astype(np.int32))
 
-    def step(taste: pa.Array, rated_slots: pa.Array) -> pa.Array:
-        users = taste.flatten().to_numpy().reshape(len(taste), -1).astype(float)
+    def step(taste: pa.Array, own: pa.Array) -> pa.Array:
+        users = taste.flatten().to_numpy().reshape(-1, rank).astype(float)
         scores = users @ shortlist.T
-        n_rated = rated_slots.value_lengths().fill_null(0).to_numpy()
-        scores[np.repeat(np.arange(len(users)), n_rated), rated_slots.flatten().to_numpy()] = -np.inf
+        owners = np.repeat(np.arange(len(users)), own.value_lengths().fill_null(0).to_numpy())
+        scores[owners, own.flatten().to_numpy()] = -np.inf
         nth_best = np.full(len(users), -np.inf)
         if len(shortlist) >= n:
             nth_best = np.partition(scores, -n, axis=1)[:, -n]
+        lengths = np.linalg.norm(users, axis=1)
         # The margin covers the different order in which Spark adds up the same products.
-        floor = nth_best - 1e-12 * (1 + np.abs(nth_best))
+        floor = nth_best - 1e-12 * lengths * longest_of_all
         slots = (scores >= floor[:, None]) & np.isfinite(scores)
-        ceilings = np.hstack([np.maximum(users, 0), np.minimum(users, 0)]) @ boxes.T
+        ceilings = np.minimum(
+            np.hstack([np.maximum(users, 0), np.minimum(users, 0)]) @ boxes.T,
+            np.outer(lengths, longest),
+        )
         # A zero factor ties all items, so the lowest ids, which fill the first slots, win.
-        settled = ~users.any(axis=1) & (slots[:, : n + _SPARE_LOW_IDS].sum(axis=1) >= n)
-        slots[settled, n + _SPARE_LOW_IDS :] = False
-        cells = (ceilings >= floor[:, None]) & ~settled[:, None]
+        settled = (lengths == 0) & (slots[:, : n + _SPARE].sum(axis=1) >= n)
+        slots[settled, n + _SPARE :] = False
+        visits = (ceilings >= floor[:, None]) & ~settled[:, None]
         return pa.StructArray.from_arrays(
-            [floor, as_lists(slots, np.arange(len(shortlist))), as_lists(cells, cell_ids)],
+            [floor, as_lists(slots, np.arange(len(shortlist))), as_lists(visits, cell_ids)],
             ["floor", "slots", "cells"],
         )
 
     @F.arrow_udf("floor double, slots array<int>, cells array<int>")
-    def screen(taste: pa.Array, rated_slots: pa.Array) -> pa.Array:
-        starts = range(0, len(taste), _USERS_PER_STEP)
-        parts = (slice(start, start + _USERS_PER_STEP) for start in starts)
-        return pa.concat_arrays([step(taste[part], rated_slots[part]) for part in parts])
+    def screen(taste: pa.Array, own: pa.Array) -> pa.Array:
+        parts = (slice(at, at + users_per_step) for at in range(0, len(taste), users_per_step))
+        return pa.concat_arrays([step(taste[part], own[part]) for part in parts])
 
-    return screen("taste", "rated_slots")
+    return screen("taste", "own")

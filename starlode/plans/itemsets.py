@@ -10,7 +10,7 @@ from starlode.operators.aggregates import brand_listings
 from starlode.operators.baskets import identified, paged_lists, sorted_lists
 from starlode.operators.frequent_pairs import PairSearch, frequent_pairs
 from starlode.operators.itemsets import frequent_items, frequent_itemsets, labelled, sample_baskets
-from starlode.operators.sets import SetFamily
+from starlode.operators.sets import Occurrences
 from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize, new_path
 from starlode.sources import exports
@@ -55,11 +55,7 @@ def frequent_reviewer_sets_report(spark: SparkSession, data_dir: str) -> DataFra
 
 def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are frequent on their own, with their share of all baskets."""
-    products = _products(spark, data_dir)
-    _, baskets = products.both_axes()
-    return frequent_items(products, PRODUCT_SUPPORT).selectExpr(
-        "item AS item_id", "support", f"try_divide(support, {baskets.n_keys}) AS basket_share"
-    )
+    return frequent_items(_interactions(spark, data_dir), "item_id", "user_id", PRODUCT_SUPPORT)
 
 
 def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +68,7 @@ def frequent_brand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     bought = _interactions(spark, data_dir).selectExpr("user_id", "item_id AS asin")
     listings = brand_listings(load_table(spark, data_dir, "product_meta"))
     branded = KeyStats.of(bought, "asin").join(bought, listings)
-    pairs = frequent_pairs(SetFamily.of(branded, owner="brand", member="user_id"), PRODUCT_SUPPORT)
+    pairs = frequent_pairs(Occurrences.of(branded, "brand", "user_id"), PRODUCT_SUPPORT)
     return pairs.selectExpr("item_a AS brand_a", "item_b AS brand_b", "support")
 
 
@@ -120,7 +116,7 @@ def chunk_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_frequent_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the frequent product sets from a random half of the baskets."""
     half = sample_baskets(_interactions(spark, data_dir), "user_id", 0.5)
-    found = frequent_itemsets(SetFamily.of(half, "item_id", "user_id"), PRODUCT_SUPPORT // 2)
+    found = frequent_itemsets(Occurrences.of(half, "item_id", "user_id"), PRODUCT_SUPPORT // 2)
     return labelled(found.selectExpr("items", "2 * support AS est_support"))
 
 
@@ -146,8 +142,8 @@ def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified(load_table(spark, data_dir, "interactions"))
 
 
-def _products(spark: SparkSession, data_dir: str) -> SetFamily:
-    return SetFamily.of(_interactions(spark, data_dir), owner="item_id", member="user_id")
+def _products(spark: SparkSession, data_dir: str) -> Occurrences:
+    return Occurrences.of(_interactions(spark, data_dir), owner="item_id", member="user_id")
 
 
 def _watch_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +151,11 @@ def _watch_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_sets.select("set_id", containment.as_itemset("item_ids"))
 
 
-def _frequent_sets(products: SetFamily) -> DataFrame:
+def _frequent_sets(products: Occurrences) -> DataFrame:
     return materialize(frequent_itemsets(products, PRODUCT_SUPPORT))
 
 
-def _rules(products: SetFamily) -> DataFrame:
+def _rules(products: Occurrences) -> DataFrame:
     return rules.derive_rules(_frequent_sets(products), products.members.n_keys, MIN_CONFIDENCE)
 
 

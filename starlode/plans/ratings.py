@@ -68,5 +68,5 @@ def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ratings.without_holdout(*load_tables(spark, data_dir, "ratings", "holdout"))
-    return ratings.latest(rows)
+    rows, holdout = load_tables(spark, data_dir, "ratings", "holdout")
+    return ratings.without_holdout(ratings.latest(rows), holdout)

@@ -61,6 +61,12 @@ def jaccard_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumnRenamed("n_buckets", "n_bands")
 
 
+def cosine_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unverified pairs of the cosine search, with the number of orders in which they meet."""
+    pairs = lsh.candidate_pairs(_raters(spark, data_dir), Hyperplanes(), Cosine())
+    return pairs.withColumnRenamed("n_buckets", "n_orders")
+
+
 def lsh_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many truly similar pairs each band layout finds, and for how many candidates."""
     return recall_by_layout(_raters(spark, data_dir), BAND_LAYOUTS)

@@ -24,7 +24,7 @@ def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.CurrentRatings(spark, new_path(spark, "ratings"))
     table.create(ratings)
     before = table.read()
-    table.merge_each_batch(updates)
+    table.merge(updates)
     return table.compare_with(before)
 
 

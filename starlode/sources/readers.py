@@ -5,7 +5,7 @@ A path may name a file, a folder or a glob.
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.scratch import materialize
@@ -66,7 +66,8 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, raw_line`` of text files, the input of the ingest jobs."""
-    numbered = _number_lines(_scan_text(spark, path))
+    lines = materialize(_scan_text(spark, path))
+    numbered = _number_lines(lines, _splits(lines))
     return numbered.selectExpr("file_name", "line_in_file AS line_no", "raw_line")
 
 
@@ -77,17 +78,25 @@ def read_strictly(spark: SparkSession, path: str, layout: LineLayout) -> DataFra
     """
     parts = F.col("parts")
     malformed = F.when(~layout.is_well_formed(parts, allow_empty=True), F.col("raw_line"))
-    rows = _number_lines(
+    lines = materialize(
         _scan_text(spark, path)
         .withColumn("parts", layout.split("raw_line"))
         .withColumns(layout.values(parts))
         .withColumn("malformed", malformed)
         .drop("parts", "raw_line")
     )
+    is_header = f"{layout.has_header} AND split_start = 0 AND min_by(isnotnull(malformed), counter)"
+    splits = _splits(lines, F.expr(f"count(malformed) - int({is_header}) AS n_suspects"))
+    rows = _number_lines(lines, splits)
     records = rows.where("line_in_file > 1") if layout.has_header else rows
+    if any(split.n_suspects for split in splits):
+        _reject_first_fault(records, rows.where("line_in_file = 1"), layout)
+    return records.where("malformed IS NULL").select("line_no", *layout.names)
+
+
+def _reject_first_fault(records: DataFrame, headers: DataFrame, layout: LineLayout) -> None:
     faults = records.where("malformed IS NOT NULL")
     if layout.header_repeats:
-        headers = rows.where("malformed IS NOT NULL AND line_in_file = 1")
         faults = faults.join(headers, ["file_name", "malformed"], "left_anti")
     fault = faults.orderBy("line_no").first()
     if fault:
@@ -95,7 +104,6 @@ def read_strictly(spark: SparkSession, path: str, layout: LineLayout) -> DataFra
             f"{fault.file_name}, line {fault.line_in_file}: expected "
             f"{layout.separator.join(layout.names)}, found {fault.malformed!r}"
         )
-    return records.where("malformed IS NULL").select("line_no", *layout.names)
 
 
 def _scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -107,24 +115,29 @@ def _scan_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _number_lines(scanned: DataFrame) -> DataFrame:
+def _splits(lines: DataFrame, *summaries: Column) -> list[Row]:
+    """One row per file split, in reading order: no more than Spark's own listing of the input."""
+    extents = lines.groupBy("file_name", "split_start").agg(
+        F.expr("min(counter) AS first_counter"), F.expr("count(*) AS n_lines"), *summaries
+    )
+    return sorted(extents.collect(), key=lambda s: (natural_order(s.file_name), s.split_start))
+
+
+def _number_lines(lines: DataFrame, splits: list[Row]) -> DataFrame:
     """Add ``line_no`` and ``line_in_file`` without a shuffle and without reading a file whole.
 
-    The counter is consecutive within a file split, so it only needs shifting by the number of
-    lines in earlier splits. The shifts take one row per split, the size of Spark's own listing.
+    The stored counter is consecutive within a split, so it only needs shifting by the number of
+    lines in earlier splits.
     """
-    lines = materialize(scanned)
-    splits = lines.groupBy("file_name", "split_start").agg(F.min("counter"), F.count("*")).collect()
-    splits.sort(key=lambda split: (natural_order(split.file_name), split.split_start))
     overall, in_file = [], []
     seen, seen_in_file = 0, Counter()
-    for file_name, _, first_counter, n_lines in splits:
-        overall.append(seen + 1 - first_counter)
-        in_file.append(seen_in_file[file_name] + 1 - first_counter)
-        seen += n_lines
-        seen_in_file[file_name] += n_lines
+    for split in splits:
+        overall.append(seen + 1 - split.first_counter)
+        in_file.append(seen_in_file[split.file_name] + 1 - split.first_counter)
+        seen += split.n_lines
+        seen_in_file[split.file_name] += split.n_lines
     shifts = small_table(
-        scanned.sparkSession,
+        lines.sparkSession,
         "file_name string, split_start bigint, overall bigint, in_file bigint",
         file_name=[split.file_name for split in splits],
         split_start=[split.split_start for split in splits],

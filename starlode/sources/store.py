@@ -100,7 +100,8 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to expire."""
-        used = {folder for table in self._manifest["tables"].values() for folder in table["folders"]}
+        tables = self._manifest["tables"].values()
+        used = {folder for table in tables for folder in table["folders"]}
         present = HadoopPath(self.spark.sparkContext, f"{self.path}/data").names()
         return [self._folder_path(folder) for folder in sorted(set(present) - used)]
 

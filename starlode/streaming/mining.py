@@ -14,7 +14,7 @@ from starlode.operators.baskets import identified
 from starlode.operators.containment import as_itemset, with_baskets
 from starlode.operators.lsh import MinHash, colliding_pairs, merge_minhashes, signatures
 from starlode.operators.pairs import PAIR, flag_touched, mirrored
-from starlode.operators.sets import SetFamily, unseen_cells
+from starlode.operators.sets import Occurrences, SetFamily, unseen_cells
 from starlode.operators.similarity import verify
 from starlode.scratch import materialize
 from starlode.sources.store import Change, append, upsert
@@ -29,10 +29,8 @@ class WatchSetSupport(StreamingJob):
         if "supports" not in self.store:
             sets = watch_sets.select("set_id", as_itemset("item_ids")).where("size(items) > 0")
             watched = sets.selectExpr("explode(items) AS item_id").distinct()
-            zeros = sets.selectExpr("set_id", "0L AS support")
-            self.store.commit(
-                {"sets": append(sets), "watched": append(watched), "supports": upsert(zeros, ["set_id"])}
-            )
+            zeros = upsert(sets.selectExpr("set_id", "0L AS support"), ["set_id"])
+            self.store.commit({"sets": append(sets), "watched": append(watched), "supports": zeros})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(stream).select("user_id", "item_id")
@@ -50,7 +48,7 @@ class WatchSetSupport(StreamingJob):
         baskets = materialize(both_states.selectExpr("owner", "struct(member, sign) AS member"))
         sets = self.store.read("sets")
         gains = (
-            with_baskets(SetFamily(baskets), sets.select("items").distinct())
+            with_baskets(Occurrences(baskets), sets.select("items").distinct())
             .groupBy("items")
             .agg(F.sum("member.sign").alias("gain"))
             .where("gain > 0")
@@ -96,7 +94,8 @@ class SimilarItems(StreamingJob):
         )
 
         involved = mirrored(candidates.select(*PAIR), "owner", "other").select("owner").distinct()
-        raters = SetFamily(materialize(stored.unionByName(new).join(involved, "owner", "left_semi")))
+        cells = stored.unionByName(new).join(involved, "owner", "left_semi")
+        raters = SetFamily(materialize(cells))
         found = verify(raters, candidates, self._measure).select(*PAIR, "similarity")
         outdated = flag_touched(self.store.read("pairs", like=found), touched).where("touched")
         return {

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlode.jobs import models
 from starlode.jobs.incremental import base_ratings, rating_change
+from starlode.operators.als import AlsTrainer
 from starlode.operators.evaluation import accuracy
-from starlode.operators.factorization import AlsSettings, AlsTrainer
+from starlode.operators.factorization import AlsSettings
 from starlode.operators.neighborhood import Neighborhood
 from starlode.operators.ratings import KEYS, complete, latest, newer_than_stored, targets_of
 from starlode.scratch import materialize

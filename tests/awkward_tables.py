@@ -15,7 +15,7 @@ from tests.helpers import arrow_table
 ODD_TEXTS = [
     "", " ", "007", "7", "10", "2", "a", "A", "a ", " a", "a,b", 'say "hi"', '"', "it's", "x)",
     "back\\slash", "two\nlines", "cr\rhere", "crlf\r\nhere", "tab\t", "#hash", "null", "NULL",
-    "é", "é", "～", "\U0001f331", "﻿bom",
+    "\u00e9", "e\u0301", "\uff5e", "\U0001f331", "\ufeffbom",
 ]
 ODD_IDS = [0, -5, 2**24 + 1, 3_000_000_000, 2**53 + 1, 2**63 - 1, -(2**63)]
 
@@ -30,7 +30,7 @@ JSON_LINES = [
     '{"odd.name": -0, "": false, "nothing": null}', '{"asin": "a", "overall": -3.25E+1}',
 ]
 RATED_LINES = [
-    "", "1,2,3", "+1,-2,007", "1,2", " 1,2,3", "1,2,4.0", '"1",2,3', "1,,3", "1;2;3", "١,2,3",
+    "", "1,2,3", "+1,-2,007", "1,2", " 1,2,3", "1,2,4.0", '"1",2,3', "1,,3", "1;2;3", "\u0661,2,3",
     "9223372036854775807,1,2147483647", "9223372036854775808,1,1", "1,1,2147483648", "1,2,3 ",
 ]
 
@@ -51,14 +51,18 @@ def awkward_rows(seed=11):
         (number, rng.randint(1, 3), *_blank(rng, _rated(rng, users + [900], items + [901]) + (5,)))
         for number in range(120)
     ]
-    holdout = rng.sample(ratings, 40) + [_rated(rng, users + [900], items + [901]) for _ in range(60)]
-    listed = [(rng.choice([101, rng.choice(items)]), rng.choice(items + [901]), 0.5) for _ in range(400)]
-    brands = [(rng.choice(products), rng.choice(ODD_TEXTS), None, None, None, None) for _ in range(110)]
+    unrated = [_rated(rng, users + [900], items + [901]) for _ in range(60)]
+    holdout = rng.sample(ratings, 40) + unrated
+    listed = [
+        (rng.choice([101, rng.choice(items)]), rng.choice(items + [901]), 0.5) for _ in range(400)
+    ]
+    brands = [(rng.choice(products), rng.choice(ODD_TEXTS)) for _ in range(110)]
+    lines = [(3 * n + 2, *row, rng.randrange(99)) for n, row in enumerate(_soiled(rng, ratings))]
     return {
         "reviews": _reviews(rng, products, people),
         "product_meta": _soiled(rng, brands),
         "interactions": _interactions(rng, products, people),
-        "ratings": [(3 * n + 2, *row, rng.randrange(99)) for n, row in enumerate(_soiled(rng, ratings))],
+        "ratings": lines,
         "holdout": _soiled(rng, holdout),
         "rating_updates": updates + rng.sample(updates, 20),
         "listed_pairs": _soiled(rng, listed),
@@ -94,9 +98,11 @@ def _ratings(rng, users, items):
 
 def _reviews(rng, products, people):
     edge = datetime(2023, 10, 1, tzinfo=timezone.utc)
-    times = [edge + timedelta(microseconds=step) for step in (-1, 0, 1, -10**10, 10**10, -2 * 10**15 - 1)]
-    pairs = [(rng.choice(["007", *rng.sample(products, 2)]), rng.choice(people)) for _ in range(700)]
-    pairs += [(asin, author) for asin in products[:8] for author in people[:9] if rng.random() < 0.9]
+    steps = [-1, 0, 1, -(10**10), 10**10, -2 * 10**15 - 1]
+    times = [edge + timedelta(microseconds=step) for step in steps]
+    asins = [rng.choice(["007", *rng.sample(products, 2)]) for _ in range(700)]
+    pairs = [(asin, rng.choice(people)) for asin in asins]
+    pairs += [(asin, who) for asin in products[:8] for who in people[:9] if rng.random() < 0.9]
     stars = [0.0, -0.0, 1.0, 2.0, 3.5, 4.0, 5.0, 7.0]
     rows = [(*pair, rng.choice(stars), None, None, None, rng.choice(times)) for pair in pairs]
     return [(*row, rng.choice(times)) for row in _soiled(rng, rows)]
@@ -106,7 +112,8 @@ def _interactions(rng, products, people):
     pairs = [(rng.choice(people), rng.choice(products)) for _ in range(300)]
     for first in range(0, len(ODD_TEXTS), 4):
         buyers = rng.sample(people, 72)
-        pairs += [(u, i) for u in buyers for i in products[first : first + 4] if rng.random() < 0.95]
+        series = products[first : first + 4]
+        pairs += [(u, i) for u in buyers for i in series if rng.random() < 0.95]
     pairs += [(u, i) for u in people[9:15] for i in products if rng.random() < 0.85]
     rows = _soiled(rng, [(*pair, 5) for pair in pairs])
     return [(*row, rng.choices(["a/b c", "", "07"], [30, 1, 1])[0]) for row in rows]

@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,7 +51,8 @@ def inverted(sets):
 def clustered_sets(seed, n_sets=90, n_members=60):
     """Sets of very different sizes: noisy variants of a few originals, many with one hot member."""
     rng = random.Random(seed)
-    originals = [rng.sample(range(1, n_members), size) for size in (1, 1, 2, 3, 4, 6, 9, 14, 25, 40)]
+    sizes = [1, 1, 2, 3, 4, 6, 9, 14, 25, 40]
+    originals = [rng.sample(range(1, n_members), size) for size in sizes]
     sets = {}
     for owner in range(n_sets):
         members = {member for member in rng.choice(originals) if rng.random() < 0.85}
@@ -83,3 +86,20 @@ def write_lines(path, lines):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return str(path)
+
+
+def vectors(factors):
+    return {row[0]: np.array(row.features) for row in factors.collect()}
+
+
+def assert_optimal(users, items, rows, regularization=0.5):
+    """Each user's factor is the ridge solution for their ratings, given the item factors."""
+    history = defaultdict(list)
+    for user, item, rating in rows:
+        if None not in (user, item, rating):
+            history[user].append((items[item], rating - 3))
+    assert set(users) == set(history)
+    for user, rated in history.items():
+        x, y = map(np.array, zip(*rated))
+        best = np.linalg.solve(x.T @ x + regularization * len(y) * np.eye(x.shape[1]), x.T @ y)
+        assert users[user] == pytest.approx(best, abs=1e-4)

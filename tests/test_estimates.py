@@ -25,7 +25,8 @@ def test_top_products(spark, data_dir):
 
 
 def test_heavy_hitters_among_far_more_values_than_a_sketch_holds(spark):
-    value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 499 < 9 THEN id % 499 WHEN id < 500 THEN -2 ELSE id END"
+    value = """CASE WHEN id % 3 = 0 THEN -1 WHEN id % 499 < 9 THEN id % 499
+                    WHEN id < 500 THEN -2 ELSE id END"""
     rows = spark.range(150_000, numPartitions=3).selectExpr(f"string({value}) AS value")
     rows = rows.union(table(spark, "value string", [(None,)] * 900 + [("",)] * 400))
     counts = dict(rows.dropna().groupBy("value").count().collect())

@@ -1,7 +1,6 @@
 """Factor models: optimality, accuracy, saving, and exact top recommendations."""
 
 import math
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -9,13 +8,15 @@ from pyspark.sql import functions as F
 
 from starlode.functions.ratings import FIVE_STARS
 from starlode.jobs import models
-from starlode.operators import top_items
+from starlode.operators import als, top_items
+from starlode.operators.als import AlsTrainer
 from starlode.operators.blending import evaluate_blend
-from starlode.operators.factorization import AlsSettings, AlsTrainer, FactorModel
+from starlode.operators.evaluation import hit_rate
+from starlode.operators.factorization import AlsSettings, FactorModel
 from starlode.plans import factors as queries
 from starlode.plans.ratings import load_training
 from starlode.sources.tables import load_tables
-from tests.helpers import RATED, rows_of, stored_rows, table
+from tests.helpers import RATED, assert_optimal, rows_of, stored_rows, table, vectors
 
 BIG = 3_000_000_000
 RATING_COLUMNS = ("user_id", "item_id", "rating")
@@ -32,26 +33,10 @@ def planted(n_users):
     return [*rows, *rows[:7], (None, 1, 5), (BIG, None, 5), (1, 1, None)]
 
 
-def vectors(factors):
-    return {row[0]: np.array(row.features) for row in factors.collect()}
-
-
 def rmse(errors):
     return math.sqrt(np.mean(np.square(list(errors))))
 
 
-def assert_optimal(users, items, rows, regularization=0.5):
-    history = defaultdict(list)
-    for user, item, rating in rows:
-        if None not in (user, item, rating):
-            history[user].append((items[item], rating - 3))
-    assert set(users) == set(history)
-    for user, rated in history.items():
-        x, y = map(np.array, zip(*rated))
-        best = np.linalg.solve(x.T @ x + regularization * len(y) * np.eye(x.shape[1]), x.T @ y)
-        assert users[user] == pytest.approx(best, abs=1e-4)
-
-
 @pytest.fixture
 def model_path(spark, tmp_path):
     models.train_model(table(spark, RATED, planted(60)), str(tmp_path / "model"))
@@ -64,8 +49,17 @@ def test_factors_are_optimal_and_accurate_even_if_an_item_is_split(any_session):
     users, items = vectors(model.users), vectors(model.items)
     assert_optimal(users, items, rows)
     assert model.items.where("item_id = 0").first().n_ratings == 1202
-    unseen = ((2 if (u + i) % 2 else -2) - users[BIG + u] @ items[i] for u in range(50) for i in items)
-    assert rmse(unseen) < 0.6
+    truth = [(BIG + u, i, 2 if (u + i) % 2 else -2) for u in range(50) for i in items]
+    assert rmse(r - users[u] @ items[i] for u, i, r in truth) < 0.6
+
+
+def test_inputs_too_large_for_blocks_are_fitted_by_joins(spark, monkeypatch):
+    ratings, settings = table(spark, RATED, planted(200)), AlsSettings(iterations=8)
+    in_blocks = rows_of(AlsTrainer(ratings).fit(settings).predict(ratings))
+    monkeypatch.setattr(als, "_MAX_BLOCKS", 0)
+    model = AlsTrainer(ratings).fit(settings)
+    assert_optimal(vectors(model.users), vectors(model.items), planted(200))
+    assert rmse(a[-1] - b[-1] for a, b in zip(in_blocks, rows_of(model.predict(ratings)))) < 0.05
 
 
 def test_a_saved_model_predicts_the_same(spark, tmp_path):
@@ -89,7 +83,8 @@ def test_clamping_keeps_missing_predictions_missing(spark):
 
 def test_cold_users_and_items_fall_back(spark, model_path, tmp_path):
     targets = table(spark, "user_id bigint, item_id bigint", [(BIG, 0), (BIG, 99), (5, 0), (5, 99)])
-    scored = {row[:2]: row[2:] for row in models.score_pairs(model_path, targets, str(tmp_path / "p")).collect()}
+    written = models.score_pairs(model_path, targets, str(tmp_path / "scores"))
+    scored = {row[:2]: row[2:] for row in written.collect()}
     own = [rating for user, item, rating in planted(60) if user == BIG and item is not None]
     assert scored[BIG, 0][0] == "model"
     assert scored[BIG, 99] == ("user_mean", pytest.approx(np.mean(own)))
@@ -98,7 +93,8 @@ def test_cold_users_and_items_fall_back(spark, model_path, tmp_path):
 
 def test_new_users_are_added_once_and_nothing_else_changes(spark, model_path):
     before = models.load_model(spark, model_path)
-    rows = [(2, 5, 0, 5), (1, 5, 0, 1), (3, 5, 1, 2), (4, 5, 1, None), (5, 6, 99, 4), (6, BIG, 3, 1)]
+    newcomer = [(2, 5, 0, 5), (1, 5, 0, 1), (3, 5, 1, 2), (4, 5, 1, None)]
+    rows = [*newcomer, (5, 6, 99, 4), (6, BIG, 3, 1)]
     updates = table(spark, f"update_no bigint, {RATED}", rows)
     added = models.fold_in_new_users(model_path, updates)
     assert_optimal(vectors(added), vectors(before.items), [(5, 0, 5), (5, 1, 2)])
@@ -110,18 +106,20 @@ def test_new_users_are_added_once_and_nothing_else_changes(spark, model_path):
 
 @pytest.mark.parametrize("n_items", [6, 900])
 def test_top_recommendations_equal_a_full_scan(any_session, monkeypatch, n_items):
-    monkeypatch.setattr(top_items, "_SHORTLIST", 60)
+    monkeypatch.setattr(top_items, "_SHORTEST_SHORTLIST", 60)
     rng = np.random.default_rng(n_items)
     items = (rng.normal(size=(n_items, 4)) * rng.random((n_items, 1)) + 0.3).astype("float32")
     items[1], items[2], items[3] = 0, items[4], items[4]
+    items[500:700] = 1.5
     users = rng.normal(size=(300, 4)).astype("float32")
-    users[0] = users[3] = 0
+    users[0], users[3], users[4] = 0, 0, 1
     rated = {(user, int(item)) for user in range(300) for item in rng.choice(n_items, 3)}
     rated |= {(1, item) for item in range(n_items)} | {(2, item) for item in range(4, n_items)}
-    rated |= {(3, item) for item in range(n_items // 2)}
+    rated |= {(3, item) for item in range(n_items // 2)} | {(4, item) for item in range(503, 560)}
 
     def side(name, matrix):
-        return table(any_session, f"{name} bigint, features array<float>", enumerate(matrix.tolist()))
+        schema = f"{name} bigint, features array<float>"
+        return table(any_session, schema, enumerate(matrix.tolist()))
 
     model = FactorModel(side("user_id", users), side("item_id", items), AlsSettings(rank=4))
     pairs = table(any_session, "user_id bigint, item_id bigint", [*rated, *rated])
@@ -131,29 +129,32 @@ def test_top_recommendations_equal_a_full_scan(any_session, monkeypatch, n_items
         scores = 3 + (items * taste).sum(axis=1)
         unrated = (item for item in range(n_items) if (user, item) not in rated)
         best = sorted(unrated, key=(-scores).__getitem__)[:10]
-        expected += [(user, at + 1, item, pytest.approx(scores[item])) for at, item in enumerate(best)]
+        expected += [(user, at, i, pytest.approx(scores[i])) for at, i in enumerate(best, start=1)]
     assert found == expected
 
 
 def test_published_factors_fit_the_ratings(spark, data_dir):
     factors = queries.als_factor_model(spark, data_dir)
-    users, items = (vectors(factors.where(F.col("axis") == axis).drop("axis")) for axis in ("user", "item"))
+    users = vectors(factors.where("axis = 'user'").drop("axis"))
+    items = vectors(factors.where("axis = 'item'").drop("axis"))
     rows = stored_rows(data_dir, "ratings", *RATING_COLUMNS)
     assert_optimal(users, items, rows)
-    assert rmse(r - 3 - users[u] @ items[i] for u, i, r in rows) < 0.85 * rmse(r - 3 for *_, r in rows)
+    baseline = rmse(r - 3 for *_, r in rows)
+    assert rmse(r - 3 - users[u] @ items[i] for u, i, r in rows) < 0.85 * baseline
 
     rated = {row[:2] for row in rows}
     recommended = queries.als_top_recommendations(spark, data_dir).where("rec_rank = 10").collect()
     assert len(recommended) == len(users)
-    for row in recommended:
-        unrated = [3 + users[row.user_id] @ q for i, q in items.items() if (row.user_id, i) not in rated]
-        assert row.score == pytest.approx(sorted(unrated)[-10], abs=1e-4)
+    for user, _, _, score in recommended:
+        unrated = [3 + users[user] @ q for item, q in items.items() if (user, item) not in rated]
+        assert score == pytest.approx(sorted(unrated)[-10], abs=1e-4)
 
 
 @pytest.mark.parametrize("query", [queries.predict_ratings_als, queries.als_score_with_fallback])
 def test_held_out_ratings_are_predicted_better_than_by_the_midpoint(spark, data_dir, query):
     predicted = {row[:2]: row.prediction for row in query(spark, data_dir).collect()}
-    truth = [row for row in stored_rows(data_dir, "holdout", *RATING_COLUMNS) if row[:2] in predicted]
+    holdout = stored_rows(data_dir, "holdout", *RATING_COLUMNS)
+    truth = [row for row in holdout if row[:2] in predicted]
     assert rmse(r - predicted[u, i] for u, i, r in truth) < 0.85 * rmse(r - 3 for *_, r in truth)
 
 
@@ -175,7 +176,8 @@ def test_the_search_saves_its_best_model(spark, data_dir, tmp_path):
 
 
 def test_the_blend_beats_its_parts_without_seeing_the_holdout(spark, data_dir):
-    report = {row.predictor: row for row in queries.blend_rating_predictors(spark, data_dir).collect()}
+    rows = queries.blend_rating_predictors(spark, data_dir).collect()
+    report = {row.predictor: row for row in rows}
     blend = report.pop("blend")
     assert all(blend.rmse < row.rmse and blend.n_scored == row.n_scored for row in report.values())
 
@@ -183,3 +185,10 @@ def test_the_blend_beats_its_parts_without_seeing_the_holdout(spark, data_dir):
     inverted = holdout.withColumn("rating", 6 - F.col("rating"))
     for row in evaluate_blend(load_training(spark, data_dir), inverted, pairs).dropna().collect():
         assert row.weight == pytest.approx(report[row.predictor].weight, abs=1e-5)
+
+
+def test_hit_rate_counts_each_liked_item_once(spark):
+    holdout = [(1, 10, 5), (1, 10, 4), (1, 20, 4), (1, 30, 3), (2, 10, 5), (3, 10, 5), (None, 1, 5)]
+    shelf = [(1, 30, 1), (1, 10, 2), (2, 10, 1), (2, 20, 2)]
+    recommended = table(spark, "user_id bigint, item_id bigint, rec_rank int", shelf)
+    assert rows_of(hit_rate(recommended, table(spark, RATED, holdout))) == [(4, 2, 0.5, 0.375)]

@@ -106,12 +106,12 @@ def test_an_itemset_line_may_span_many_tasks(spark, tmp_path):
 def test_an_existing_folder_is_never_replaced(spark, tmp_path, single_file):
     write_lines(tmp_path / "out" / "precious", ["keep"])
     with pytest.raises(FileExistsError):
-        writers.write_sorted_csv(spark.range(1), str(tmp_path / "out"), ["id"], single_file=single_file)
+        writers.write_sorted_csv(spark.range(1), f"{tmp_path}/out", ["id"], single_file=single_file)
     assert (tmp_path / "out" / "precious").exists()
 
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
-    failing = spark.range(9, numPartitions=1).selectExpr("if(id = 8, raise_error('stop'), id) AS id")
+    failing = spark.range(9, numPartitions=1).selectExpr("if(id = 8, raise_error('stop'), id) id")
     with pytest.raises(PySparkException):
         writers.write_table(failing, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

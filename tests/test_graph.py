@@ -20,7 +20,12 @@ def test_billions_of_links_among_copies_are_counted_not_listed(spark):
     others = table(spark, "item bigint, user bigint", [(-1, 7), (-1, 8), (-2, 8), (-3, 9)])
     groups = similarity_groups(SetFamily.of(copies.union(others), "item", "user"), Jaccard())
     assert rows_of(groups.groupBy("group_id", "group_size", "n_links").count()) == in_order(
-        [(-2, 100_002, 100_000, 100_000), (-2, 100_002, 100_001, 1), (-2, 100_002, 1, 1), (-3, 1, 0, 1)]
+        [
+            (-2, 100_002, 100_000, 100_000),
+            (-2, 100_002, 100_001, 1),
+            (-2, 100_002, 1, 1),
+            (-3, 1, 0, 1),
+        ]
     )
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from starlode.jobs.incremental import CurrentRatings, ItemWeights, ProductTotals, SimilarItems
 from starlode.operators.aggregates import product_ratings
+from starlode.sources.store import TableStore
 from starlode.sources.tables import load_table, load_tables
 from tests.helpers import rows_of
 
@@ -22,6 +23,7 @@ def test_deliveries_merge_in_any_order_and_twice(spark, inputs, tmp_path):
         table = CurrentRatings(spark, tmp_path / "merged")
         table.create(ratings)
         table.merge(updates.where(f"batch_no = {batch_no}"))
+    assert TableStore(spark, tmp_path / "merged").version == 4
     rebuilt = CurrentRatings(spark, tmp_path / "rebuilt")
     rebuilt.create(everything)
     assert rows_of(table.read().drop("update_no")) == rows_of(rebuilt.read().drop("update_no"))

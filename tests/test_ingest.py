@@ -32,7 +32,7 @@ def test_reviews_are_typed_and_bad_lines_kept_unchanged(spark, landed, outputs):
     lines = [*bad, "  ", ' {"asin": "\\u00e9 ", "overall": 4} ', '{"n": {"asin": 1}}']
     statuses = ingest.load_reviews(landed(a=lines), *outputs).orderBy("line_no").collect()
     assert [row.status for row in statuses] == ["bad"] * 5 + ["blank", "ok", "ok"]
-    assert written(spark, outputs[0]) == [(7, "é ", 4.0), (8, None, None)]
+    assert written(spark, outputs[0]) == [(7, "\u00e9 ", 4.0), (8, None, None)]
     assert written(spark, outputs[1]) == list(enumerate(bad, start=1))
 
 

@@ -61,7 +61,8 @@ def test_sets_too_long_to_list_at_once(spark):
 @pytest.mark.parametrize("max_size", [1, 2, 3])
 def test_mining_up_to_a_size(spark, max_size):
     found = frequent_itemsets(family_of(spark, inverted(shop(1))), 5, max_size)
-    assert as_dict(found) == {k: v for k, v in brute_force(shop(1), 5).items() if len(k) <= max_size}
+    expected = brute_force(shop(1), 5).items()
+    assert as_dict(found) == {items: n for items, n in expected if len(items) <= max_size}
 
 
 @pytest.mark.parametrize("min_support", [1, 2, 3, 4, 9])
@@ -113,22 +114,21 @@ def test_each_category_gets_its_own_folder(spark, tmp_path):
     rows = [(user, item, category) for user in "ab" for item in "xy" for category in ("c1", "c2")]
     interactions = table(spark, "user_id string, item_id string, category string", rows[:-1])
     publish_sets_by_category(interactions, 2, str(tmp_path / "out"))
-    labels = {
-        category: {row.itemset for row in spark.read.parquet(f"{tmp_path}/out/category={category}").collect()}
-        for category in ("c1", "c2")
-    }
-    assert labels == {"c1": {"('x')", "('y')", "('x', 'y')"}, "c2": {"('x')"}}
+    for category, labels in {"c1": {"('x')", "('y')", "('x', 'y')"}, "c2": {"('x')"}}.items():
+        written = spark.read.parquet(f"{tmp_path}/out/category={category}")
+        assert {row.itemset for row in written.collect()} == labels
 
 
 def test_the_preview_mines_a_fair_half_exactly(spark, data_dir):
-    holders = raters_in(row for row in stored_rows(data_dir, "interactions", "user_id", "item_id") if all(row))
+    holders = raters_in(filter(all, stored_rows(data_dir, "interactions", "user_id", "item_id")))
     baskets = inverted(holders)
-    half = sample_baskets(load_table(spark, data_dir, "interactions").repartition(5), "user_id", 0.5)
+    reshuffled = load_table(spark, data_dir, "interactions").repartition(5)
+    half = sample_baskets(reshuffled, "user_id", 0.5)
     kept = {row.user_id for row in half.collect()} & set(baskets)
     assert 0.45 < len(kept) / len(baskets) < 0.55
 
     expected = brute_force({user: baskets[user] for user in kept}, 25)
-    found = {row.itemset: row.est_support for row in sampled_frequent_sets(spark, data_dir).collect()}
+    found = dict(sampled_frequent_sets(spark, data_dir).drop("set_size").collect())
     assert found == {"('" + "', '".join(items) + "')": 2 * n for items, n in expected.items()}
     for items, n in expected.items():
         true_support = len(set.intersection(*(holders[item] for item in items)))

@@ -28,8 +28,9 @@ def run(spark):
 
 @pytest.fixture
 def reviews(tmp_path):
-    stars = {"001": [5, 4, 3], "002": [1], "003": [2], "004": [3], "005": [4], "": [None], None: [5]}
-    objects = [{"asin": asin, "overall": value, "text": "x"} for asin in stars for value in stars[asin]]
+    stars = {"001": [5, 4, 3], "002": [1], "003": [2], "004": [3], "005": [4]}
+    stars |= {"": [None], None: [5]}
+    objects = [{"asin": asin, "overall": n, "text": "x"} for asin in stars for n in stars[asin]]
     return write_lines(tmp_path / "reviews.json", map(json.dumps, objects))
 
 
@@ -49,7 +50,8 @@ def ratings(tmp_path, training):
 
 @pytest.fixture
 def holdout(tmp_path):
-    return write_lines(tmp_path / "holdout.csv", ["u,i,r", *(f"{u},{i},{r}" for u, i, r in HOLDOUT)])
+    lines = [f"{user},{item},{rating}" for user, item, rating in HOLDOUT]
+    return write_lines(tmp_path / "holdout.csv", ["user,item,rating", *lines])
 
 
 def triples(text):
@@ -125,7 +127,9 @@ def test_cosine_pairs(run, training, tmp_path):
         ("listed-item", "exact", [5, 3.4, 2, 5, 1.5], 2.117073, [2, 1, 0, 2, 0]),
     ],
 )
-def test_neighborhood_jobs(run, ratings, holdout, tmp_path, capsys, job, means, predicted, rmse, bands):
+def test_neighborhood_jobs(
+    run, ratings, holdout, tmp_path, capsys, job, means, predicted, rmse, bands
+):
     inputs = [ratings, holdout]
     if job == "listed-item":
         inputs.insert(1, write_lines(tmp_path / "pairs", ["50, 10, 0.1", "30, 40, 1", "40, 30, 1"]))

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what the SQL does, on ordinary, awkward and empty tables."""
+"""Each query that SQL can state returns what the SQL does: on ordinary, awkward and no data."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -39,7 +39,8 @@ def results(request, warehouses):
     def run(name, warehouse):
         return STATED[name][0](*warehouses[warehouse]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["warehouse"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -10,7 +10,7 @@ from starlode.functions.measures import Cosine, Jaccard
 from starlode.operators import lsh, similarity
 from starlode.operators.copies import Copies
 from starlode.plans import similarity as queries
-from tests.helpers import clustered_sets, family_of, raters_in, rows_of, stored_rows
+from tests.helpers import clustered_sets, family_of, in_order, raters_in, rows_of, stored_rows
 
 
 def jaccard(a, b):
@@ -37,8 +37,12 @@ def band_chance(s, n_bands=20, band_size=6):
     return 1 - (1 - s**band_size) ** n_bands
 
 
-def agreement(first, second):
-    return sum(x == y for x, y in zip(first, second, strict=True)) / len(first)
+def beside_agreement(similarities, signed):
+    """Each pair's true similarity, and the share of positions in which its signatures agree."""
+    return [
+        (s, sum(x == y for x, y in zip(signed[a], signed[b], strict=True)) / len(signed[a]))
+        for (a, b), s in similarities.items()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +59,8 @@ def test_exact_join(any_session, measure, score, threshold):
 
 
 def test_large_sets_exactly_on_the_threshold(any_session):
-    sets = {1: set(range(900)), 2: set(range(300, 1200)), 3: set(range(601, 1501)), 4: set(range(225))}
+    spans = {1: range(900), 2: range(300, 1200), 3: range(601, 1501), 4: range(225)}
+    sets = {owner: set(span) for owner, span in spans.items()}
     family = family_of(any_session, sets)
     assert as_dict(similarity.exact_join(family, Jaccard())) == {(1, 2): 0.5}
     assert as_dict(similarity.exact_join(family, Cosine())) == scores(sets, cosine, 0.5)
@@ -71,6 +76,18 @@ def test_a_third_of_the_sets_are_copies(any_session, min_common):
     assert found == {(a, b): s for (a, b), s in expected if len(sets[a] & sets[b]) >= min_common}
 
 
+def test_best_partners_among_many_copies(any_session):
+    sets = clustered_sets(4) | {n * 2 - 20: [{0}, {0, 1}, {0, 1, 2}][n % 3] for n in range(90)}
+    family = family_of(any_session, sets)
+    assert Copies(family).are_many
+    expected = []
+    for owner, own in sets.items():
+        partners = [p for p in sets if p != owner and len(own & sets[p]) > 1]
+        best = enumerate(sorted((-jaccard(own, sets[p]), p) for p in partners)[:4], start=1)
+        expected += [(owner, p, place, len(own & sets[p]), -s) for place, (s, p) in best]
+    assert rows_of(similarity.most_similar(family, 4)) == in_order(expected)
+
+
 def test_hashing_finds_every_pair_of_many_copies(spark):
     sets = {n: {1, 2} for n in range(40)} | {99: {7}}
     family, expected = family_of(spark, sets), scores(sets, jaccard, 0.5)
@@ -103,6 +120,7 @@ def test_hyperplane_join_has_exact_scores_and_the_expected_recall(spark, data_di
     found = as_dict(queries.similar_items_cosine_lsh(spark, data_dir))
     assert found.items() <= truth.items()
     assert len(found) >= 0.97 * len(truth)
+    assert set(as_dict(queries.cosine_candidate_pairs(spark, data_dir))) & set(truth) == set(found)
 
     narrow = lsh.Hyperplanes(n_neighbors=2)
     bits = len(narrow.prefixes(len(raters))[0])
@@ -122,20 +140,21 @@ def test_minhash_signatures_estimate_jaccard(spark, data_dir, raters):
     assert {row.item_id: row.n_raters for row in rows} == {i: len(r) for i, r in raters.items()}
     signed = {row.item_id: row.signature for row in rows}
     assert {len(signature) for signature in signed.values()} == {120}
-    estimates = [(s, agreement(signed[a], signed[b])) for (a, b), s in scores(raters, jaccard).items()]
+    estimates = beside_agreement(scores(raters, jaccard), signed)
     assert mean(abs(s - share) for s, share in estimates if s >= 0.5) < 0.05
     assert all(share == s for s, share in estimates if s in (0, 1))
 
-    bands = {item: {(at, *values[at : at + 6]) for at in range(0, 120, 6)} for item, values in signed.items()}
+    bands = {i: {(at, *signed[i][at : at + 6]) for at in range(0, 120, 6)} for i in signed}
     candidates = as_dict(queries.jaccard_candidate_pairs(spark, data_dir))
     assert candidates == scores(bands, lambda a, b: len(a & b), 1)
 
 
 def test_bit_signatures_estimate_angles(spark, data_dir, raters):
-    signed = {row.item_id: row.signature for row in queries.cosine_bit_signatures(spark, data_dir).collect()}
+    signed = dict(queries.cosine_bit_signatures(spark, data_dir).drop("n_raters").collect())
     assert {len(bits) for bits in signed.values()} == {100}
-    estimates = [(s, agreement(signed[a], signed[b])) for (a, b), s in scores(raters, cosine).items()]
-    assert mean(abs(1 - math.acos(s) / math.pi - share) for s, share in estimates if s >= 0.5) < 0.05
+    estimates = beside_agreement(scores(raters, cosine), signed)
+    errors = [abs(1 - math.acos(s) / math.pi - share) for s, share in estimates if s >= 0.5]
+    assert mean(errors) < 0.05
     assert mean(share for s, share in estimates if s == 0) == pytest.approx(0.5, abs=0.02)
 
 
@@ -147,5 +166,6 @@ def test_recall_report_agrees_with_the_searches_it_describes(spark, data_dir, ra
         candidates = set(as_dict(lsh.candidate_pairs(family, lsh.MinHash(n_bands, band_size))))
         expected = sum(band_chance(s, n_bands, band_size) for s in truth.values())
         found = len(candidates & set(truth))
-        assert figures == pytest.approx([len(truth), expected, len(candidates), found, found / len(truth)])
+        recall = found / len(truth)
+        assert figures == pytest.approx([len(truth), expected, len(candidates), found, recall])
         assert found == pytest.approx(expected, rel=0.1)

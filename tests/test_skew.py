@@ -77,7 +77,7 @@ def test_numbering_is_dense_and_ordered_across_partitions(spark):
 
 
 def test_dictionary_round_trip_in_code_point_order(any_session):
-    ids = ["", " ", "007", "10", "2", "A", "a", "～", "\U0001f331"]
+    ids = ["", " ", "007", "10", "2", "A", "a", "\uff5e", "\U0001f331"]
     rows = table(any_session, "id string", zip([*reversed(ids), *["2"] * 30, None]))
     dictionary = Dictionary.of(rows, "id", "code")
     assert dict(dictionary.table.collect()) == {value: code for code, value in enumerate(ids)}

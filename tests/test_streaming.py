@@ -16,9 +16,8 @@ from starlode.streaming.mining import SimilarItems, WatchSetSupport
 from starlode.streaming.ratings import FactorRefresh, LatestRatings, PredictionMonitor
 from starlode.streaming.replay import replay
 from starlode.streaming.reviews import BrandRatings, MonthlyProductRatings, ProductRatings
-from tests.helpers import rows_of, table
+from tests.helpers import assert_optimal, rows_of, table, vectors
 from tests.sql_check import assert_same_table, run_sql
-from tests.test_factors import assert_optimal, vectors
 
 
 class Stop(Exception):
@@ -62,12 +61,13 @@ def assert_result(job, sql, data_dir):
 
 
 def test_product_ratings(spark, interrupted, awkward_dir, tmp_path):
-    lines, quarantine = load_feed(spark, awkward_dir, "json_lines", "reviews"), str(tmp_path / "bad")
+    lines, quarantine = load_feed(spark, awkward_dir, "json_lines", "reviews"), f"{tmp_path}/bad"
     texts = lines.selectExpr("raw_line AS value")
     job = interrupted(lambda path: ProductRatings(spark, path, quarantine), texts, "text")
     assert_result(job, updates_sql.STREAM_PRODUCT_RATINGS, awkward_dir)
     bad = classify_json(lines, REVIEW_OBJECT).where("status = 'bad'")
-    assert rows_of(spark.read.parquet(quarantine).select("raw_line")) == rows_of(bad.select("raw_line"))
+    set_aside = spark.read.parquet(quarantine)
+    assert rows_of(set_aside.select("raw_line")) == rows_of(bad.select("raw_line"))
 
 
 def test_brand_ratings(spark, interrupted, awkward_dir):
