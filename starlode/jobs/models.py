@@ -6,9 +6,9 @@ Saving again publishes a new version; readers of the old one are not disturbed.
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.functions.ratings import Scale
@@ -17,7 +17,7 @@ from starlode.operators.als import AlsTrainer
 from starlode.operators.factorization import AlsSettings, FactorModel
 from starlode.operators.ratings import complete, latest, without_holdout
 from starlode.scratch import materialize
-from starlode.session import concurrently, small_table
+from starlode.session import concurrently
 from starlode.sources.store import Change, TableStore, replace, upsert
 from starlode.sources.writers import write_table
 
@@ -93,33 +93,20 @@ def search_settings(
     Ties go to the lower rank, then to the stronger regularisation. ``baseline_rmse`` is that of
     always predicting the midpoint, on the same rows.
     """
-    spark = ratings.sparkSession
     trainer = AlsTrainer(without_holdout(ratings, holdout))
-
-    def trial(settings: AlsSettings) -> tuple[FactorModel, Row]:
-        model = trainer.fit(settings)
-        figures = model.predict(complete(holdout)).agg(
-            F.expr("count(*) AS n_scored"),
-            F.expr(f"sqrt(avg(pow(rating - {model.scale.midpoint}D, 2))) AS baseline_rmse"),
-            F.expr("sqrt(avg(pow(rating - prediction, 2))) AS rmse"),
+    fitted = concurrently(ratings.sparkSession, *(partial(trainer.fit, entry) for entry in grid))
+    figures = (
+        model.predict(complete(holdout)).selectExpr(
+            f"{trial} AS trial",
+            f"{model.settings.rank} AS model_rank",
+            f"{model.settings.regularization}D AS reg",
+            "count(*) AS n_scored",
+            f"sqrt(avg(pow(rating - {model.scale.midpoint}D, 2))) AS baseline_rmse",
+            "sqrt(avg(pow(rating - prediction, 2))) AS rmse",
         )
-        return model, figures.first()
-
-    def demerit(outcome: tuple[FactorModel, Row]) -> tuple[float, int, float]:
-        model, figures = outcome
-        return figures.rmse or 0.0, model.settings.rank, -model.settings.regularization
-
-    trials = concurrently(spark, *(partial(trial, settings) for settings in grid))
-    best, _ = min(trials, key=demerit)
-    save_model(best, model_path)
-    return small_table(
-        spark,
-        "model_rank int, reg double, n_scored bigint, baseline_rmse double, rmse double, "
-        "is_best boolean",
-        model_rank=[settings.rank for settings in grid],
-        reg=[settings.regularization for settings in grid],
-        n_scored=[figures.n_scored for _, figures in trials],
-        baseline_rmse=[figures.baseline_rmse for _, figures in trials],
-        rmse=[figures.rmse for _, figures in trials],
-        is_best=[model is best for model, _ in trials],
+        for trial, model in enumerate(fitted)
     )
+    trials = materialize(reduce(DataFrame.unionByName, figures))
+    best = trials.orderBy("rmse", "model_rank", F.desc("reg")).first().trial
+    save_model(fitted[best], model_path)
+    return trials.withColumn("is_best", F.col("trial") == best).drop("trial")

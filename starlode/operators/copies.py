@@ -20,11 +20,13 @@ class Copies:
         self._family = family
         self._groups = KeyStats.of(family.owners.table, "fingerprint", leader="min(owner)")
 
-    @property
+    @cached_property
     def are_many(self) -> bool:
-        """Whether copies would cost a search more than setting them aside does."""
-        groups = self._groups
-        return groups.largest**2 > 4 * groups.n_rows or 2 * groups.n_keys < groups.n_rows
+        """Whether pairing the copies, or verifying those pairs, would outweigh all other work."""
+        pairs = "double(n_copies) * (n_copies - 1) / 2"
+        owners = self._family.owners
+        verdict = f"sum({pairs}) > {2 * owners.n_keys} OR sum({pairs} * size) > {4 * owners.n_rows}"
+        return bool(self.groups.selectExpr(verdict).first()[0])
 
     @property
     def groups(self) -> DataFrame:

@@ -14,7 +14,7 @@ from starlode.operators.pairs import PAIR, mirrored, normalized
 from starlode.operators.ratings import KEYS
 from starlode.operators.sets import SetFamily
 from starlode.operators.similarity import prefix_candidates, verify
-from starlode.operators.skew import KeyStats
+from starlode.operators.skew import MAX_BROADCAST_KEYS, KeyStats
 from starlode.scratch import materialize, materialize_counted, materialize_measured
 
 
@@ -89,8 +89,15 @@ def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     stats = dict(zip(KEYS, KeyStats.of_each(cells, KEYS)))
     counts = {axis: stats[axis].table for axis in KEYS}
     falls_short = f"size < {min_ratings}"
+    n_short = stats[KEYS[0]].n_keys
     for axis, other in cycle([KEYS, KEYS[::-1]]):
-        lost = stats[axis].join(cells, counts[axis].where(falls_short), "left_semi")
+        if not n_short:
+            break
+        short = counts[axis].where(falls_short).select(axis)
+        if n_short <= MAX_BROADCAST_KEYS:
+            lost = cells.join(F.broadcast(short), axis, "left_semi")
+        else:
+            lost = stats[axis].join(cells, short, "left_semi")
         counts[axis] = counts[axis].where(f"NOT {falls_short}")
         counts[other], totals = materialize_measured(
             counts[other]
@@ -98,8 +105,7 @@ def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
             .selectExpr(other, "size - coalesce(count, 0) AS size"),
             n_short=f"count_if({falls_short})",
         )
-        if not totals["n_short"]:
-            break
+        n_short = totals["n_short"]
 
     core = ratings
     for axis in KEYS:

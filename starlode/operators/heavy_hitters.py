@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starlode.scratch import materialize_measured
 
-# A frequent-items sketch that tracks m values miscounts by less than this many m-ths of its rows.
-_SKETCH_ERROR = 3.5
+# A sketch that tracks m values miscounts, or omits, at most this many m-ths of its rows per value.
+_SKETCH_ERROR = 5.25
 
 
 def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.002) -> DataFrame:

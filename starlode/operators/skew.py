@@ -20,8 +20,8 @@ from starlode.session import concurrently
 SLICE_ROWS_SETTING = "spark.starlode.sliceRows"
 DEFAULT_SLICE_ROWS = 4096
 
-# The list of hot keys is broadcast, so slices grow until it cannot be longer than this.
-MAX_HOT_KEYS = 500_000
+# The longest list of keys that may be broadcast. Slices grow until the hot keys fit in it.
+MAX_BROADCAST_KEYS = 500_000
 
 # Where sizes need not be exact, they are estimated from this many sampled rows per slice.
 _SAMPLES_PER_SLICE = 64
@@ -53,7 +53,7 @@ class KeyStats:
             n_rows="coalesce(sum(size), 0)",
             largest="coalesce(max(size), 0)",
         )
-        limit = max(slice_rows(rows.sparkSession), math.ceil(totals["n_rows"] / MAX_HOT_KEYS))
+        limit = max(slice_rows(rows.sparkSession), math.ceil(totals["n_rows"] / MAX_BROADCAST_KEYS))
         return cls(key, table, slice_rows=limit, **totals)
 
     @classmethod
@@ -176,7 +176,7 @@ def _tile_grids(
         )
         .where("n_slices_a * n_slices_b > 1")
         .orderBy(F.expr("n_slices_a * n_slices_b").desc())
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_BROADCAST_KEYS)
     )
     return grids if n_hot else None
 

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 6
+
 
 def build_session(
     app_name: str = "starlode",
@@ -42,7 +44,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The actions keep the caller's job group and scratch scope.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]
 

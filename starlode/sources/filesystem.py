@@ -39,6 +39,10 @@ class HadoopPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return [name for name in names if not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The number of bytes in or under this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_temporary_folder(self) -> None:
         """Create this folder and have it removed when the application ends."""
         self._fs.mkdirs(self._path)

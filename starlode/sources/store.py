@@ -23,7 +23,7 @@ from starlode.operators.ranking import top_per_key
 from starlode.session import concurrently
 from starlode.sources.filesystem import HadoopPath
 
-# A table is rewritten into one folder when its changes would spread over more than this.
+# A table's newest folders are merged when it would otherwise have more than this many.
 MAX_FOLDERS = 24
 
 
@@ -120,9 +120,17 @@ class TableStore:
             rows = rows.unionByName(deletions, allowMissingColumns=True)
         rows = rows.withColumn("_version", F.lit(self.version + 1).cast("bigint"))
         table = {**table, "folders": [*table["folders"], self._write_folder(name, rows)]}
-        if len(table["folders"]) > MAX_FOLDERS:
-            table = {**table, "folders": [self._write_folder(name, self._resolve(table))]}
-        return table
+        return self._compact(name, table) if len(table["folders"]) > MAX_FOLDERS else table
+
+    def _compact(self, name: str, table: Mapping[str, Any]) -> dict[str, Any]:
+        """Merge the newest folders. A large one is left alone until later ones outweigh it."""
+        folders, context = table["folders"], self.spark.sparkContext
+        sizes = [HadoopPath(context, self._folder_path(folder)).size() for folder in folders]
+        start = 0
+        while start < len(sizes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+            start += 1
+        rows = self._scan(table, folders[start:]) if start else self._resolve(table)
+        return {**table, "folders": [*folders[:start], self._write_folder(name, rows)]}
 
     def _write_folder(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
@@ -132,21 +140,24 @@ class TableStore:
     def _folder_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
+    def _scan(self, table: Mapping[str, Any], folders: Sequence[str]) -> DataFrame:
+        """The stored rows with ``_deleted`` and ``_version``, which are null in the base folder."""
+        schema = StructType.fromJson(table["schema"]).add("_deleted", "boolean")
+        reader = self.spark.read.schema(schema.add("_version", "long"))
+        return reader.parquet(*map(self._folder_path, folders))
+
     def _resolve(self, table: Mapping[str, Any]) -> DataFrame:
         """The base rows that no later commit touched, plus the winning row of every other key."""
-        schema, keys = StructType.fromJson(table["schema"]), table["keys"]
-        first, *later = map(self._folder_path, table["folders"])
-        if not keys or not later:
-            return self.spark.read.schema(schema).parquet(first, *later)
-        base = self.spark.read.schema(schema).parquet(first)
-        tagged = StructType(list(schema)).add("_deleted", "boolean").add("_version", "long")
-        changes = self.spark.read.schema(tagged).parquet(*later)
+        columns = StructType.fromJson(table["schema"]).names
+        keys, folders = table["keys"], table["folders"]
+        if not keys or len(folders) == 1:
+            return self._scan(table, folders).select(*columns)
+        base, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
         same_key = [base[key].eqNullSafe(changes[key]) for key in keys]
         untouched = base.join(changes, same_key, "left_anti")
         order = [F.desc("_version"), "_deleted"]
         if table["precedence"]:
             order.insert(0, F.desc(table["precedence"]))
-            contested = base.join(changes, same_key, "left_semi")
-            changes = changes.unionByName(contested, allowMissingColumns=True)
+            changes = changes.unionByName(base.join(changes, same_key, "left_semi"))
         winners = top_per_key(changes, keys, order, 1).where("_deleted IS NOT TRUE")
-        return untouched.unionByName(winners.select(*schema.names))
+        return untouched.unionByName(winners).select(*columns)

@@ -1,6 +1,7 @@
 """Sessions and data folders for all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -56,3 +57,27 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def pool():
+    executor = ThreadPoolExecutor(6)
+    yield executor, {}
+    executor.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def ahead(request, pool):
+    """Returns ``compute(**parameters)`` for this case, having started the test's other cases too.
+
+    One small Spark job alone leaves most cores idle.
+    """
+    executor, futures = pool
+
+    def result(compute):
+        for case in request.session.items:
+            if case.function is request.function and case not in futures:
+                futures[case] = executor.submit(compute, **case.callspec.params)
+        return futures[request.node].result()
+
+    return result

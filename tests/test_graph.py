@@ -1,5 +1,7 @@
 """The iterative jobs, on inputs that need many passes."""
 
+import pytest
+
 from starlode.functions.measures import Jaccard
 from starlode.operators.graph import connected_components, dense_core, similarity_groups
 from starlode.operators.sets import SetFamily
@@ -29,9 +31,11 @@ def test_billions_of_links_among_copies_are_counted_not_listed(spark):
     )
 
 
-def test_a_tail_unravels_step_by_step_and_the_core_stays(any_session):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_tail_unravels_step_by_step_and_the_core_stays(strained, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("starlode.operators.graph.MAX_BROADCAST_KEYS", broadcast_limit)
     core = [(user, item, 5) for user in (-1, 0) for item in (-1, 0)]
     tail = [(user, item, 1) for user in range(1, 5) for item in (user - 1, user)]
-    found = dense_core(table(any_session, RATED, core + tail), min_ratings=2)
+    found = dense_core(table(strained, RATED, core + tail), min_ratings=2)
     assert rows_of(found) == in_order(core)
-    assert dense_core(table(any_session, RATED, core + tail), min_ratings=3).isEmpty()
+    assert dense_core(table(strained, RATED, core + tail), min_ratings=3).isEmpty()

@@ -1,6 +1,5 @@
 """Each query that SQL can state returns what the SQL does: on ordinary, awkward and no data."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -32,22 +31,9 @@ def warehouses(spark, strained, data_dir, awkward_dir, empty_dir):
     }
 
 
-@pytest.fixture(scope="module")
-def results(request, warehouses):
-    """The selected cases, started ahead: one small query alone leaves most cores idle."""
-
-    def run(name, warehouse):
-        return STATED[name][0](*warehouses[warehouse]).toArrow()
-
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["warehouse"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("warehouse", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(name, warehouse, warehouses, results):
-    _, folder = warehouses[warehouse]
-    assert_same_table(results[name, warehouse].result(), run_sql(STATED[name][1], folder))
+def test_query_matches_its_sql(name, warehouse, warehouses, ahead):
+    result = ahead(lambda name, warehouse: STATED[name][0](*warehouses[warehouse]).toArrow())
+    (_, sql), (_, folder) = STATED[name], warehouses[warehouse]
+    assert_same_table(result, run_sql(sql, folder))

@@ -52,10 +52,12 @@ def raters(data_dir):
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8, 1.0])
 @pytest.mark.parametrize("measure, score", [(Jaccard, jaccard), (Cosine, cosine)])
-def test_exact_join(any_session, measure, score, threshold):
-    sets = clustered_sets(threshold)
-    found = similarity.exact_join(family_of(any_session, sets), measure(threshold))
-    assert as_dict(found) == scores(sets, score, threshold)
+def test_exact_join(spark, strained, ahead, measure, score, threshold):
+    def join(measure, score, threshold):
+        families = (family_of(session, clustered_sets(threshold)) for session in (spark, strained))
+        return [as_dict(similarity.exact_join(family, measure(threshold))) for family in families]
+
+    assert ahead(join) == [scores(clustered_sets(threshold), score, threshold)] * 2
 
 
 def test_large_sets_exactly_on_the_threshold(any_session):

@@ -36,7 +36,7 @@ def test_a_hot_key_is_cut_into_slices_of_about_the_set_size(rows):
 
 
 def test_the_list_of_hot_keys_is_bounded(strained, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 5)
     stats = KeyStats.of(strained.range(1000).selectExpr("id % 50 AS key"), "key")
     assert stats.slice_rows == 200
     assert not stats.has_hot_keys

@@ -25,6 +25,18 @@ def test_upserts_and_deletes_match_a_dictionary_through_compactions(spark, tmp_p
     assert TableStore(spark, tmp_path).unused_folders()
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store = TableStore(spark, tmp_path)
+    store.commit({"t": upsert(spark.range(50_000).selectExpr("id", "0 AS step"), ["id"])})
+    base_files = set(store.read("t").inputFiles())
+    for step in (1, 2, 3):
+        row = spark.range(1).selectExpr("id", f"{step} AS step")
+        store.commit({"t": upsert(row, ["id"], delete=spark.range(step, step + 1))})
+    assert base_files < set(store.read("t").inputFiles())
+    assert rows_of(store.read("t").where("id < 5")) == [(0, 3), (4, 0)]
+
+
 def test_the_highest_value_wins_in_any_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store = TableStore(spark, tmp_path)
