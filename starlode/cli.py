@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from starlode.functions.ratings import Means
 from starlode.jobs import prediction, reports, similarity
 from starlode.session import build_session
+from starlode.sources.readers import MalformedLineError
 
 JOBS: dict[str, Callable] = {
     "product-ratings": reports.report_product_ratings,
@@ -29,7 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starlode", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         summary = description.split("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -42,7 +43,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the job that the arguments name. Prediction jobs print their accuracy report."""
     arguments = vars(build_parser().parse_args(argv))
     name = arguments.pop("job")
-    result = JOBS[name](spark or build_session(f"starlode {name}"), **arguments)
+    try:
+        result = JOBS[name](spark or build_session(f"starlode {name}"), **arguments)
+    except (FileExistsError, MalformedLineError) as error:
+        raise SystemExit(f"starlode {name}: {error}") from error
     if isinstance(result, prediction.PredictionRun):
         print(result.accuracy)
 

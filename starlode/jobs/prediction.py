@@ -26,7 +26,7 @@ from starlode.scratch import materialize
 from starlode.session import concurrently
 from starlode.sources.filesystem import HadoopPath
 from starlode.sources.readers import read_holdout, read_pairs, read_ratings
-from starlode.sources.writers import is_complete_folder, write_triples
+from starlode.sources.writers import check_output, is_complete_folder, write_triples
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +64,7 @@ def predict_with_factors(
     single_file: bool = False,
 ) -> PredictionRun:
     """Predict with a factor model. Pairs with an unknown user or item are left out, unscored."""
+    check_output(spark, output_path, single_file)
     ratings, holdout = _read_inputs(spark, ratings_path, holdout_path)
     trainer = AlsTrainer(without_holdout(ratings, holdout))
     model = trainer.fit(AlsSettings(rank, iterations, regularization, seed))
@@ -81,6 +82,7 @@ def predict_from_users(
     single_file: bool = False,
 ) -> PredictionRun:
     """Predict from the item's ``k`` raters who correlate best with the user."""
+    check_output(spark, output_path, single_file)
     ratings, holdout = _read_inputs(spark, ratings_path, holdout_path)
     model = UserBased(training_set(ratings, holdout), means)
     return _publish(model.predict(targets_of(holdout), k), holdout, output_path, single_file)
@@ -97,6 +99,7 @@ def predict_from_items(
     single_file: bool = False,
 ) -> PredictionRun:
     """Predict from the user's ``k`` items that correlate best with the item."""
+    check_output(spark, output_path, single_file)
     ratings, holdout = _read_inputs(spark, ratings_path, holdout_path)
     model = ItemBased(training_set(ratings, holdout), means)
     return _publish(model.predict(targets_of(holdout), k), holdout, output_path, single_file)
@@ -114,6 +117,7 @@ def predict_from_listed_items(
     single_file: bool = False,
 ) -> PredictionRun:
     """Predict item-based, taking as neighbours only items that a pairs file lists together."""
+    check_output(spark, output_path, single_file)
     (ratings, holdout), pairs = concurrently(
         spark,
         partial(_read_inputs, spark, ratings_path, holdout_path),
@@ -140,13 +144,14 @@ def predict_from_similar_items(
     A rerun after a stop skips the search if its pairs are complete. The returned predictions also
     list ``partner_ids``: the user's items that the pairs offered as neighbours.
     """
+    check_output(spark, output_path, single_file)
     ratings, holdout = _read_inputs(spark, ratings_path, holdout_path)
     model = ItemBased(training_set(ratings, holdout), means)
     pairs = read_pairs(spark, _complete_pairs(spark, model.family, pairs_path))
     targets = targets_of(holdout)
-    candidates = model.candidates(targets, pairs)
+    candidates = model.listed_candidates(targets, pairs)
     predictions = (
-        model.combine(targets, model.neighbors(candidates, k))
+        model.combine(targets, model.best_of(candidates, k))
         .join(sorted_lists(candidates, KEYS, "neighbor_id", "partner_ids"), KEYS, "left")
         .select(*KEYS, F.expr("coalesce(partner_ids, array()) AS partner_ids"), "prediction")
     )
@@ -176,15 +181,12 @@ def _read_inputs(spark: SparkSession, ratings_path: str, holdout_path: str) -> l
 def _publish(
     predictions: DataFrame, holdout: DataFrame, output_path: str, single_file: bool
 ) -> PredictionRun:
-    spark = predictions.sparkSession
+    """Write the report first, so that once the predictions exist the job is wholly done."""
     predictions = materialize(predictions)
     lines = predictions.select(*KEYS, "prediction")
-    histogram, _ = concurrently(
-        spark,
-        error_histogram(with_truth(lines, holdout)).collect,
-        partial(write_triples, lines, output_path, single_file=single_file),
-    )
+    histogram = error_histogram(with_truth(lines, holdout)).collect()
     report = AccuracyReport({row.error_band: row.n_rows for row in histogram}, histogram[0].rmse)
-    report_file = HadoopPath(spark.sparkContext, f"{str(output_path).rstrip('/')}.accuracy.txt")
-    report_file.write([f"{report}\n"], replace=True)
+    report_path = f"{str(output_path).rstrip('/')}.accuracy.txt"
+    HadoopPath(lines.sparkSession.sparkContext, report_path).write([f"{report}\n"], replace=True)
+    write_triples(lines, output_path, single_file=single_file)
     return PredictionRun(predictions, report)

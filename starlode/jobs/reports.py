@@ -21,6 +21,7 @@ BASKET_CASES = {1: ("item_id", "user_id"), 2: ("user_id", "item_id")}
 
 def report_product_ratings(spark: SparkSession, reviews_path: str, output_file: str) -> DataFrame:
     """Write every product's mean rating to one CSV file sorted by ``asin``, replacing the last."""
+    writers.check_output(spark, output_file, single_file=True)
     report = materialize(aggregates.product_ratings(readers.read_reviews(spark, reviews_path)))
     writers.write_sorted_csv(report, output_file, ["asin"], single_file=True)
     return report
@@ -30,6 +31,7 @@ def report_brand_ratings(
     spark: SparkSession, reviews_path: str, metadata_path: str, output_folder: str
 ) -> DataFrame:
     """Write every brand's mean review rating to a CSV folder sorted by ``brand``."""
+    writers.check_output(spark, output_folder)
     reviews = readers.read_reviews(spark, reviews_path)
     metadata = readers.read_metadata(spark, metadata_path)
     report = materialize(aggregates.brand_ratings(reviews, metadata))
@@ -56,6 +58,7 @@ def report_frequent_sets(
     """
     if basket_case not in BASKET_CASES:
         raise ValueError(f"basket_case must be 1 or 2, got {basket_case!r}")
+    writers.check_output(spark, output_file, single_file=True)
     interactions = readers.read_interactions(spark, interactions_path, multiline=multiline)
     occurrences = Occurrences.of(identified(interactions), *BASKET_CASES[basket_case])
     if n_chunks is None:

@@ -8,7 +8,7 @@ from starlode.operators.pairs import PAIR
 from starlode.operators.sets import SetFamily
 from starlode.scratch import materialize
 from starlode.sources.readers import read_interactions
-from starlode.sources.writers import write_triples
+from starlode.sources.writers import check_output, write_triples
 
 
 def find_jaccard_pairs(
@@ -19,11 +19,18 @@ def find_jaccard_pairs(
     threshold: float = Jaccard.threshold,
     n_bands: int = MinHash.n_bands,
     band_size: int = MinHash.band_size,
+    short_scores: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write the pairs of items with mostly the same raters, found by MinHash."""
+    """Write the pairs of items with mostly the same raters, found by MinHash.
+
+    ``short_scores`` writes the similarities in single precision, as in ``0.6666667``.
+    """
+    check_output(spark, output_path, single_file)
     raters = _read_raters(spark, ratings_path)
     pairs = jaccard_join(raters, Jaccard(threshold), MinHash(n_bands, band_size))
+    if short_scores:
+        pairs = pairs.selectExpr(*PAIR, "float(similarity) AS similarity")
     return publish_pairs(pairs, output_path, single_file)
 
 
@@ -39,6 +46,7 @@ def find_cosine_pairs(
     single_file: bool = False,
 ) -> DataFrame:
     """Write the pairs of items with similar rater vectors, found by random hyperplanes."""
+    check_output(spark, output_path, single_file)
     raters = _read_raters(spark, ratings_path)
     pairs = cosine_join(raters, Cosine(threshold), Hyperplanes(n_bits, n_orders, n_neighbors))
     return publish_pairs(pairs, output_path, single_file)

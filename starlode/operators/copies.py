@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from starlode.operators.sets import SetFamily
+from starlode.operators.sizing import spread
 from starlode.operators.skew import KeyStats, self_match
 from starlode.scratch import materialize
 
@@ -53,7 +54,7 @@ class Copies:
         across = leader_pairs
         for end in "ab":
             followers = membership.selectExpr(f"leader AS id_{end}", f"owner AS owner_{end}")
-            across = by_leader.keyed(f"id_{end}").join(followers, across)
+            across = by_leader.keyed(f"id_{end}").join(followers, spread(across, *across.columns))
         across = across.selectExpr(
             "least(owner_a, owner_b) AS id_a",
             "greatest(owner_a, owner_b) AS id_b",

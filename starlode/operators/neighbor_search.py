@@ -4,51 +4,59 @@ A target is an ``owner, member`` cell whose value is wanted. Its candidates are
 hold the member: the item's raters for user-based prediction, the user's items for item-based.
 
 Listing those holders is cheap unless the member is a best-seller or a bulk account, and then it
-would be quadratic. So each target takes the shorter of two exact routes: through the member's
-holders, or through the owner's own possible neighbours.
+would be quadratic. So each target takes the shorter of two exact routes: directly through the
+member's holders, or on a detour through the owner's own possible neighbours, its *reach*.
 
-Both functions return ``owner, member, neighbor, value``, the value being the neighbour's.
+Both searches return ``owner, member, neighbor, value``, the value being the neighbour's.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlode.functions.sketches import fingerprint
 from starlode.operators.pairs import mirrored, normalized
+from starlode.operators.ranking import top_per_key
 from starlode.operators.sets import SetFamily
 from starlode.operators.sizing import narrowed, spread
 from starlode.operators.skew import KeyStats
-from starlode.scratch import materialize
+from starlode.scratch import materialize, materialize_measured
 
-_CANDIDATE = ["owner", "member", "neighbor"]
+_TARGET = ["owner", "member"]
+_CANDIDATE = [*_TARGET, "neighbor", "value"]
+_TAKES_DETOUR = "n_holders > reach"
 
+# Looking for owners with identical ratings takes two passes over the cells. It is worth that once
+# the routes of all targets are this many times longer than one pass.
+_STEPS_PER_CELL = 8
 
-def correlatable_candidates(family: SetFamily, targets: DataFrame) -> DataFrame:
-    """Candidates that include all who share at least two members with the target's owner.
 
-    Fewer give no correlation. Two include one that is not the owner's most popular member, so the
-    second route leaves that one out.
+def correlatable_candidates(family: SetFamily, targets: DataFrame, k: int) -> DataFrame:
+    """Candidates that include each target's ``k`` best correlated.
+
+    A correlation takes two shared members. One of those is not the owner's most popular member,
+    so a detour leaves that one out.
     """
     owners, members = family.both_axes()
-    cells = family.cells.select("owner", "member")
+    cells = family.cells.select(*_TARGET)
     reach = (
         members.attach(narrowed(cells, targets.select("owner")), "size")
         .groupBy("owner")
-        .agg(
-            F.expr("sum(size) - max(size) AS reach"),
-            F.expr("max_by(member, size) AS top"),
-        )
+        .agg(F.expr("sum(size) - max(size) AS reach"), F.expr("max_by(member, size) AS top"))
+    )
+    routed, routes = materialize_measured(
+        members.attach(owners.join(targets, reach), "size AS n_holders"),
+        n_steps="coalesce(sum(least(n_holders, reach)), 0)",
     )
-    routed = materialize(members.attach(owners.join(targets, reach), "size AS n_holders"))
+    is_costly = routes["n_steps"] > _STEPS_PER_CELL * owners.n_rows
+    eligible = _first_of_equals(family, k + 1) if is_costly else family.cells
+    holders = eligible.withColumnRenamed("owner", "neighbor")
 
-    detours = routed.where("n_holders > reach").selectExpr("owner", "member AS wanted", "top")
+    detours = routed.where(_TAKES_DETOUR).selectExpr("owner", "member AS wanted", "top")
     steps = owners.join(cells, detours).where("member != top").drop("top")
-    met = (
-        members.join(cells.withColumnRenamed("owner", "neighbor"), spread(steps, "owner", "wanted"))
-        .selectExpr("owner", "wanted AS member", "neighbor")
-        .where("owner != neighbor")
-    )
-    direct = _holders(family, routed.where("n_holders <= reach"))
-    return direct.unionByName(_holding_the_member(family, met, routed).distinct())
+    met = members.join(holders.drop("value"), spread(steps, "owner", "wanted"))
+    reached = met.selectExpr("owner", "wanted AS member", "neighbor")
+    by_detour = _holding_the_member(reached, holders, routed).distinct()
+    return _direct(routed, holders, members).unionByName(by_detour)
 
 
 def listed_candidates(family: SetFamily, targets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -56,23 +64,28 @@ def listed_candidates(family: SetFamily, targets: DataFrame, pairs: DataFrame) -
     links = materialize(mirrored(normalized(pairs).distinct(), "owner", "neighbor"))
     linked = KeyStats.of(links, "owner")
     _, members = family.both_axes()
-    routed = members.attach(linked.attach(targets, "size AS reach"), "size AS n_holders")
-    routed = materialize(routed)
+    with_reach = linked.attach(targets, "size AS reach")
+    routed = materialize(members.attach(with_reach, "size AS n_holders"))
+    holders = family.cells.withColumnRenamed("owner", "neighbor")
 
-    detours = routed.where("n_holders > reach").select("owner", "member")
-    met = linked.join(links, spread(detours, "owner", "member"))
-    direct = _holders(family, routed.where("n_holders <= reach"))
-    listed = direct.join(links, ["owner", "neighbor"], "left_semi")
-    return listed.unionByName(_holding_the_member(family, met, routed))
+    reached = linked.join(links, spread(routed.where(_TAKES_DETOUR).select(*_TARGET), *_TARGET))
+    listed = _direct(routed, holders, members).join(links, ["owner", "neighbor"], "left_semi")
+    return listed.unionByName(_holding_the_member(reached, holders, routed))
 
 
-def _holders(family: SetFamily, targets: DataFrame) -> DataFrame:
-    holders = family.cells.withColumnRenamed("owner", "neighbor")
-    met = family.members.join(holders, spread(targets.select("owner", "member"), "owner", "member"))
-    return met.where("owner != neighbor").select(*_CANDIDATE, "value")
+def _first_of_equals(family: SetFamily, count: int) -> DataFrame:
+    """The cells of the first ``count`` owners with the same ratings; later ones lose all ties."""
+    profile = F.expr(fingerprint("member, value")).alias("profile")
+    profiles = family.cells.groupBy("owner").agg(profile)
+    firsts = top_per_key(profiles, ["profile"], ["owner"], count).select("owner")
+    return materialize(family.owners.join(family.cells, firsts, "left_semi"))
+
+
+def _direct(routed: DataFrame, holders: DataFrame, members: KeyStats) -> DataFrame:
+    targets = spread(routed.where(f"NOT {_TAKES_DETOUR}").select(*_TARGET), *_TARGET)
+    return members.join(holders, targets).where("owner != neighbor").select(*_CANDIDATE)
 
 
-def _holding_the_member(family: SetFamily, met: DataFrame, targets: DataFrame) -> DataFrame:
-    cells = narrowed(family.cells, targets.select("member"))
-    holders = cells.withColumnRenamed("owner", "neighbor")
-    return met.join(holders, ["neighbor", "member"]).select(*_CANDIDATE, "value")
+def _holding_the_member(reached: DataFrame, holders: DataFrame, routed: DataFrame) -> DataFrame:
+    held = reached.join(narrowed(holders, routed.select("member")), ["neighbor", "member"])
+    return held.where("owner != neighbor").select(*_CANDIDATE)

@@ -43,21 +43,58 @@ class Neighborhood(ABC):
         cells = self._as_cells(training.select(*KEYS, scale.center().alias("value")))
         self.family = SetFamily(cells, total="sum(value)")
 
-    def candidates(self, targets: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-        """A stored table of each target's possible neighbours, optionally only listed ``pairs``.
+    def predict(
+        self,
+        targets: DataFrame,
+        k: int = DEFAULT_NEIGHBORS,
+        pairs: DataFrame | None = None,
+        *,
+        clamp: bool = False,
+        drop_unknown: bool = False,
+    ) -> DataFrame:
+        """``user_id, item_id, prediction`` for every target.
 
-        Columns: ``user_id, item_id, neighbor_id`` and the neighbour's centred rating, ``value``.
+        With ``pairs``, only ids that it lists together, in either order, can be neighbours.
+        ``clamp`` limits predictions to the scale, which user-based ones may otherwise leave.
+        ``drop_unknown`` omits the targets whose user or item has no training row.
         """
+        targets = targets.select(*KEYS)
+        if drop_unknown:
+            owners, members = self.family.both_axes()
+            known = owners.keyed(self.owner).attach(members.keyed(self.member).attach(targets))
+            targets = known.select(*KEYS)
+        predictions = self.combine(targets, self.neighbors(targets, k, pairs))
+        if clamp:
+            return predictions.withColumn("prediction", self.scale.clamp(F.col("prediction")))
+        return predictions
+
+    def predict_for_each_k(self, targets: DataFrame, ks: Sequence[int]) -> DataFrame:
+        """:meth:`predict` for several neighbourhood sizes ``k``, from a single search."""
+        each_k = F.explode(F.lit(list(ks)))
+        neighbors = self.neighbors(targets, max(ks)).withColumn("k", each_k)
+        wanted = targets.select(*KEYS, each_k.alias("k"))
+        return self.combine(wanted, neighbors.where("neighbor_rank <= k"), keys=[*KEYS, "k"])
+
+    def neighbors(
+        self, targets: DataFrame, k: int = DEFAULT_NEIGHBORS, pairs: DataFrame | None = None
+    ) -> DataFrame:
+        """The neighbours behind each prediction.
+
+        Columns: ``user_id, item_id, neighbor_rank, neighbor_id, weight, n_common`` and the
+        neighbour's centred rating, ``value``.
+        """
+        if pairs is not None:
+            return self.best_of(self.listed_candidates(targets, pairs), k)
         wanted = self._as_cells(targets.select(*KEYS))
-        if pairs is None:
-            found = correlatable_candidates(self.family, wanted)
-        else:
-            found = listed_candidates(self.family, wanted, pairs)
-        names = {"owner": self.owner, "member": self.member, "neighbor": "neighbor_id"}
-        return materialize(found.withColumnsRenamed(names))
+        return self.best_of(self._stored(correlatable_candidates(self.family, wanted, k)), k)
 
-    def neighbors(self, candidates: DataFrame, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
-        """The best ``k`` candidates of each target, with ``weight, n_common, neighbor_rank``."""
+    def listed_candidates(self, targets: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``user_id, item_id, neighbor_id, value`` of all that ``pairs`` offers, stored."""
+        wanted = self._as_cells(targets.select(*KEYS))
+        return self._stored(listed_candidates(self.family, wanted, pairs))
+
+    def best_of(self, candidates: DataFrame, k: int) -> DataFrame:
+        """Weigh stored candidates and keep each target's ``k`` best, as :meth:`neighbors`."""
         needed = normalized(candidates, self.owner, "neighbor_id").distinct()
         paired = candidates.selectExpr(
             "*",
@@ -67,20 +104,6 @@ class Neighborhood(ABC):
         weights = materialize(correlate_pairs(self.family, needed, self.means))
         return _strongest(paired.join(weights, PAIR).drop(*PAIR), k)
 
-    def predict(
-        self, targets: DataFrame, k: int = DEFAULT_NEIGHBORS, pairs: DataFrame | None = None
-    ) -> DataFrame:
-        """``user_id, item_id, prediction`` for every target, not clamped to the scale."""
-        targets = targets.select(*KEYS)
-        return self.combine(targets, self.neighbors(self.candidates(targets, pairs), k))
-
-    def predict_for_each_k(self, targets: DataFrame, ks: Sequence[int]) -> DataFrame:
-        """:meth:`predict` for several neighbourhood sizes ``k``, from a single search."""
-        each_k = F.explode(F.lit(list(ks)))
-        neighbors = self.neighbors(self.candidates(targets), max(ks)).withColumn("k", each_k)
-        wanted = targets.select(*KEYS, each_k.alias("k"))
-        return self.combine(wanted, neighbors.where("neighbor_rank <= k"), keys=[*KEYS, "k"])
-
     def combine(
         self, targets: DataFrame, neighbors: DataFrame, keys: Sequence[str] = KEYS
     ) -> DataFrame:
@@ -96,6 +119,10 @@ class Neighborhood(ABC):
     def _as_cells(self, rows: DataFrame) -> DataFrame:
         return rows.withColumnsRenamed({self.owner: "owner", self.member: "member"})
 
+    def _stored(self, candidates: DataFrame) -> DataFrame:
+        names = {"owner": self.owner, "member": self.member, "neighbor": "neighbor_id"}
+        return materialize(candidates.withColumnsRenamed(names))
+
     @property
     @abstractmethod
     def _users(self) -> KeyStats:

@@ -45,7 +45,7 @@ class KeyStats:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, **summaries: str) -> "KeyStats":
-        """Count the rows of each non-null key, and evaluate further SQL aggregates per key."""
+        """Count the rows of each key, which must not be null, with further SQL aggregates."""
         aggregates = (F.expr(f"{sql} AS {name}") for name, sql in summaries.items())
         table, totals = materialize_measured(
             rows.groupBy(key).agg(F.expr("count(*) AS size"), *aggregates),

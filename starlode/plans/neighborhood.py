@@ -124,7 +124,7 @@ def _weights(model: Neighborhood) -> DataFrame:
 
 
 def _explanations(model: Neighborhood, targets: DataFrame) -> DataFrame:
-    return model.neighbors(model.candidates(targets)).selectExpr(
+    return model.neighbors(targets).selectExpr(
         *KEYS,
         "neighbor_rank",
         "neighbor_id",

@@ -71,15 +71,18 @@ class HadoopPath:
                     with closing(piece._fs.open(piece._path)) as source:
                         self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
 
+    def require_free(self, *, replace_file: bool = False) -> None:
+        """Fail if this name is taken. A folder is never replaced; a file only on request."""
+        if self.exists() and (self.is_folder() or not replace_file):
+            raise FileExistsError(f"{self} already exists")
+
     @contextmanager
     def staged(self, *, replace_file: bool = False) -> Iterator["HadoopPath"]:
         """Yield a hidden sibling to write to, and give it this name once it is complete.
 
-        Readers thus never see a partial result, and a stopped job can simply be run again. An
-        existing folder is never replaced; an existing file only on request.
+        Readers thus never see a partial result, and a stopped job can simply be run again.
         """
-        if self.exists() and (self.is_folder() or not replace_file):
-            raise FileExistsError(f"{self} already exists")
+        self.require_free(replace_file=replace_file)
         name = f"_draft-{uuid.uuid4().hex}"
         draft = HadoopPath(self._context, self._path.getParent().toString()) / name
         try:

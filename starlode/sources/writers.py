@@ -19,6 +19,11 @@ from starlode.sources.formats import CSV_DIALECT, natural_order
 _COMPLETION_MARKER = "_SUCCESS"
 
 
+def check_output(spark: SparkSession, path: str, single_file: bool = False) -> None:
+    """Fail before a job does its work if it would not be able to publish at ``path``."""
+    HadoopPath(spark.sparkContext, path).require_free(replace_file=single_file)
+
+
 def write_table(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as read back."""
     spark = rows.sparkSession

@@ -93,8 +93,11 @@ def test_itemset_report(run, tmp_path, case, report):
     baskets = {"u1": "10 2 a", "u2": "10 2 a b", "u3": "10 2", "u4": "2 a", "u5": "c c"}
     lines = [f"{user},{item},5" for user, items in baskets.items() for item in items.split()]
     interactions = write_lines(tmp_path / "in.csv", ["user,item,rating", *lines])
-    run("frequent-sets", case, interactions, 2, tmp_path / "sets.txt")
-    assert (tmp_path / "sets.txt").read_text() == report
+    output = tmp_path / "report.txt"
+    run("frequent-sets", case, interactions, 2, output)
+    assert output.read_text() == report
+    run("frequent-sets", case, interactions, 2, output, "--n-chunks=2", "--max-size=2")
+    assert output.read_text().splitlines() == report.splitlines()[:2]
 
 
 def test_other_basket_cases_are_rejected(run):
@@ -102,6 +105,11 @@ def test_other_basket_cases_are_rejected(run):
         run("frequent-sets", 3, "unread", 2, "unwritten")
 
 
+def test_a_taken_output_stops_a_job_before_it_reads_anything(run, tmp_path):
+    with pytest.raises(SystemExit, match="already exists"):
+        run("predict-user-cf", "unread", "unread", tmp_path)
+
+
 def test_jaccard_pairs(run, training, tmp_path):
     run("jaccard-pairs", training, tmp_path / "out", "--n-bands", 60, "--band-size", 2)
     found = triples(folder_text(tmp_path / "out"))
@@ -109,6 +117,11 @@ def test_jaccard_pairs(run, training, tmp_path):
     assert list(found.values()) == [5 / 6] + [2 / 3] * 3 + [0.8] * 3 + [0.6] * 3
 
 
+def test_jaccard_pairs_with_short_scores(run, training, tmp_path):
+    run("jaccard-pairs", training, tmp_path / "out", "--threshold", 0.81, "--short-scores")
+    assert folder_text(tmp_path / "out") == "10, 20, 0.8333333\n"
+
+
 def test_cosine_pairs(run, training, tmp_path):
     run("cosine-pairs", training, tmp_path / "out.txt", "--single-file")
     expected = [0.912871] + [0.816497] * 3 + [0.894427] * 3 + [0.75] * 3
