@@ -8,18 +8,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from starlode.operators.sets import SetFamily
+from starlode.operators.sets import SetFamily, Subfamily
 from starlode.operators.sizing import spread
 from starlode.operators.skew import KeyStats, self_match
 from starlode.scratch import materialize
 
 
 class Copies:
-    """The groups of equal sets in a family, recognised by size and a 128-bit hash."""
+    """The groups of equal sets of at least ``min_size``, recognised by size and a 128-bit hash."""
 
-    def __init__(self, family: SetFamily):
+    def __init__(self, family: SetFamily, min_size: int = 1):
         self._family = family
-        self._groups = KeyStats.of(family.owners.table, "fingerprint", leader="min(owner)")
+        self._owners = family.owners.table.where(f"size >= {min_size}")
+        self._groups = KeyStats.of(self._owners, "fingerprint", leader="min(owner)")
 
     @cached_property
     def are_many(self) -> bool:
@@ -37,17 +38,15 @@ class Copies:
     @cached_property
     def leaders(self) -> SetFamily:
         """The family with every distinct set once."""
-        leaders = self._groups.table.selectExpr("leader AS owner")
-        cells = self._family.cells.select("owner", "member")
-        return SetFamily(materialize(self._family.owners.join(cells, leaders, "left_semi")))
+        return Subfamily(self._family, self._groups.table.selectExpr("leader AS owner"))
 
     def hand_down(self, per_leader: DataFrame) -> DataFrame:
         """Repeat each ``leader``'s row for every ``owner`` of its group."""
         keyed = self._groups.table.select("fingerprint", "leader").join(per_leader, "leader")
-        owners = self._family.owners.table.select("owner", "fingerprint")
+        owners = self._owners.select("owner", "fingerprint")
         return self._groups.join(owners, keyed).drop("fingerprint")
 
-    def expand(self, leader_pairs: DataFrame, min_size: int) -> DataFrame:
+    def expand(self, leader_pairs: DataFrame) -> DataFrame:
         """Turn scored pairs of leaders into those of all owners, adding the pairs of copies."""
         membership = materialize(self.hand_down(self.groups))
         by_leader = KeyStats.of(membership, "leader")
@@ -61,7 +60,7 @@ class Copies:
             "n_common",
             "similarity",
         )
-        copies = membership.where(f"n_copies > 1 AND size >= {min_size}").drop("n_copies")
+        copies = membership.where("n_copies > 1").drop("n_copies")
         within = (
             self_match(copies, "leader", largest=by_leader.largest)
             .where("owner_a < owner_b")

@@ -156,3 +156,19 @@ class Occurrences(SetFamily):
     def owners(self) -> KeyStats:
         """Per item: as ``size``, its support. Mining has no use for bitmaps or fingerprints."""
         return KeyStats.of(self.cells, "owner")
+
+
+class Subfamily(SetFamily):
+    """The ``chosen`` owners of a family. The whole's statistics serve as bounds on its own."""
+
+    def __init__(self, whole: SetFamily, chosen: DataFrame):
+        super().__init__(materialize(whole.owners.join(whole.cells, chosen, "left_semi")))
+        self._whole = whole
+
+    @property
+    def owners(self) -> KeyStats:
+        return self._whole.owners
+
+    @property
+    def members(self) -> KeyStats:
+        return self._whole.members

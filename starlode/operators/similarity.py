@@ -29,11 +29,11 @@ def search(
     family: SetFamily, measure: Measure, candidates: Callable[[SetFamily], DataFrame]
 ) -> DataFrame:
     """The similar pairs among ``candidates``. Where copies abound, each is searched only once."""
-    copies = Copies(family)
+    copies = Copies(family, measure.min_common)
     if not copies.are_many:
         return verify(family, candidates(family), measure)
     found = verify(copies.leaders, candidates(copies.leaders), measure)
-    return copies.expand(found, measure.min_common)
+    return copies.expand(found)
 
 
 def verify(family: SetFamily, candidates: DataFrame, measure: Measure) -> DataFrame:
@@ -103,7 +103,7 @@ def most_similar(family: SetFamily, k: int, measure: Measure = Jaccard()) -> Dat
     Columns: ``owner, neighbor_id, neighbor_rank, n_common, similarity``. No threshold applies.
     """
     family.both_axes()
-    copies = Copies(family)
+    copies = Copies(family, min_size=2)
     if copies.are_many:
         partners = _partners_through_leaders(copies, k, measure)
     else:
@@ -123,7 +123,7 @@ def _partners_through_leaders(copies: Copies, k: int, measure: Measure) -> DataF
 
     One more than ``k`` is kept throughout, because an owner is not its own partner.
     """
-    own_groups = copies.groups.where("size > 1").selectExpr("leader", "leader", "size", "1D")
+    own_groups = copies.groups.selectExpr("leader", "leader", "size", "1D")
     groups = _best(_partners(copies.leaders, measure), "owner", k).union(own_groups)
     first_ids = top_per_key(copies.hand_down(copies.groups), ["leader"], ["owner"], k + 1)
     partners = groups.toDF("leader", "group", "n_common", "similarity").join(

@@ -70,9 +70,9 @@ def test_large_sets_exactly_on_the_threshold(any_session):
 
 @pytest.mark.parametrize("min_common", [1, 3])
 def test_a_third_of_the_sets_are_copies(any_session, min_common):
-    sets = clustered_sets(4) | {100 + n: {0} if n % 3 else {0, 1, 2} for n in range(45)}
+    sets = clustered_sets(4) | {100 + n: {0} if n % 2 else {0, 1, 2} for n in range(60)}
     family = family_of(any_session, sets)
-    assert Copies(family).are_many
+    assert Copies(family, min_common).are_many
     found = as_dict(similarity.exact_join(family, Jaccard(min_common=min_common)))
     expected = scores(sets, jaccard, 0.5).items()
     assert found == {(a, b): s for (a, b), s in expected if len(sets[a] & sets[b]) >= min_common}
@@ -81,7 +81,7 @@ def test_a_third_of_the_sets_are_copies(any_session, min_common):
 def test_best_partners_among_many_copies(any_session):
     sets = clustered_sets(4) | {n * 2 - 20: [{0}, {0, 1}, {0, 1, 2}][n % 3] for n in range(90)}
     family = family_of(any_session, sets)
-    assert Copies(family).are_many
+    assert Copies(family, 2).are_many
     expected = []
     for owner, own in sets.items():
         partners = [p for p in sets if p != owner and len(own & sets[p]) > 1]
