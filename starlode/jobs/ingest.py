@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from starlode.functions.text import is_usable_brand
 from starlode.operators import ingest
 from starlode.operators.pairs import PAIR, normalized
+from starlode.operators.skew import balanced_join
 from starlode.scratch import materialize
 from starlode.session import concurrently
 from starlode.sources import layouts
@@ -49,8 +50,8 @@ def publish_valid_files(lines: DataFrame, layout: LineLayout, table_path: str) -
     """Publish the rows of the files without a bad line, and return the verdict on every file."""
     classified = materialize(ingest.classify_delimited(lines, layout).drop("raw_line"))
     verdicts = materialize(ingest.file_verdicts(classified))
-    rejected = verdicts.where("NOT accepted")
-    rows = classified.where("status = 'ok'").join(rejected, "file_name", "left_anti")
+    rejected = verdicts.where("NOT accepted").select("file_name")
+    rows = balanced_join(classified.where("status = 'ok'"), rejected, "file_name", "left_anti")
     write_table(rows.drop("status"), table_path)
     return verdicts
 

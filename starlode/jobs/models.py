@@ -16,6 +16,7 @@ from starlode.operators import top_items
 from starlode.operators.als import AlsTrainer
 from starlode.operators.factorization import AlsSettings, FactorModel
 from starlode.operators.ratings import complete, latest, without_holdout
+from starlode.operators.skew import balanced_join
 from starlode.scratch import materialize
 from starlode.session import concurrently
 from starlode.sources.store import Change, TableStore, replace, upsert
@@ -79,7 +80,8 @@ def fold_in_new_users(model_path: str, updates: DataFrame) -> DataFrame:
     """
     store = TableStore(updates.sparkSession, model_path)
     model = stored_model(store)
-    newcomers = latest(updates, "update_no").join(model.users, "user_id", "left_anti")
+    known = model.users.select("user_id")
+    newcomers = balanced_join(latest(updates, "update_no"), known, "user_id", "left_anti")
     added = materialize(model.solve_users(materialize(newcomers)))
     store.commit({"users": upsert(added, ["user_id"])})
     return added

@@ -12,7 +12,7 @@ from starlode.operators.itemsets import frequent_itemsets_by_group
 from starlode.operators.ranking import number_rows
 from starlode.operators.rules import without_each_item
 from starlode.operators.sets import Occurrences
-from starlode.operators.skew import KeyStats
+from starlode.operators.skew import balanced_join
 from starlode.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def next_level(occurrences: Occurrences, level: DataFrame) -> DataFrame:
     ends = level.selectExpr(
         "slice(items, 1, size(items) - 1) AS overlap", "element_at(items, -1) AS last_item"
     )
-    chained = KeyStats.of(starts, "overlap").join(starts, ends)
+    chained = balanced_join(starts, ends, "overlap")
     candidates = (
         without_each_item(chained.selectExpr("array_append(start, last_item) AS items"))
         .join(level.withColumnRenamed("items", "subset"), "subset")

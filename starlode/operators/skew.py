@@ -117,6 +117,13 @@ class KeyStats:
         return marked.withColumn("slice", number).drop("n_slices")
 
 
+def balanced_join(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:meth:`KeyStats.join` for uncounted rows. They are counted only if they must be shuffled."""
+    if fits_broadcast(others):
+        return rows.join(others, key, how)
+    return KeyStats.of(rows.dropna(subset=key), key).join(rows, others, how)
+
+
 def self_match(
     rows: DataFrame,
     key: str,

@@ -19,7 +19,7 @@ from starlode.operators.factorization import FactorModel
 from starlode.operators.ranking import top_per_key
 from starlode.operators.ratings import KEYS
 from starlode.operators.sizing import spread
-from starlode.operators.skew import KeyStats
+from starlode.operators.skew import KeyStats, balanced_join
 from starlode.scratch import materialize, materialize_measured
 
 # These bound what is sent to every task, whatever the number of items: a shortlist of some 66,000
@@ -62,8 +62,9 @@ def _later_twins(
     users: DataFrame, items: DataFrame, rated: DataFrame, firsts: DataFrame, twins: KeyStats
 ) -> DataFrame:
     """Of many items with one factor, the later ones matter only to who rated the ``firsts``."""
+    of_many = firsts.join(twins.table.where(f"size > {_SPARE}"), "features", "left_semi")
     used_up = (
-        rated.join(firsts.join(twins.table.where(f"size > {_SPARE}"), "features"), "item_id")
+        balanced_join(rated, of_many, "item_id")
         .groupBy("user_id", "features")
         .count()
         .where(f"count > {_SPARE}")
@@ -79,7 +80,8 @@ def _search(
     """``user_id, item_id, taste, features`` of unrated pairs that include each user's best."""
     shortlist, others = _split_items(items, n_items, rank, n)
     corners = [f"{end}(features[{at}])" for end in ("max", "min") for at in range(rank)]
-    cells = KeyStats.of(others, "cell", box=f"array({', '.join(corners)})", longest="max(length)")
+    box = F.expr(f"array({', '.join(corners)}) AS box")
+    cells = others.groupBy("cell").agg(box, F.max("length").alias("longest")).toArrow()
     listed = shortlist.toArrow().sort_by("item_id")
     numbered = listed.append_column("slot", pa.array(range(len(listed)), pa.int32()))
     slots = F.broadcast(users.sparkSession.createDataFrame(numbered))
@@ -89,14 +91,14 @@ def _search(
     screened = materialize(
         spread(users, "user_id")
         .join(excluded, "user_id", "left")
-        .select("user_id", "taste", _screen(listed, cells.table.toArrow(), rank, n).alias("found"))
+        .select("user_id", "taste", _screen(listed, cells, rank, n).alias("found"))
         .select("user_id", "taste", "found.*")
     )
     columns = [*KEYS, "taste", "features"]
     from_shortlist = screened.selectExpr("*", "explode(slots) AS slot").join(slots, "slot")
     visits = screened.selectExpr("user_id", "taste", "floor", "explode(cells) AS cell")
     from_cells = (
-        cells.join(others.drop("length"), visits)
+        balanced_join(visits, others.drop("length"), "cell")
         .where(dot("taste", "features", rank) >= F.col("floor"))
         .join(rated, KEYS, "left_anti")
     )

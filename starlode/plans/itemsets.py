@@ -11,7 +11,7 @@ from starlode.operators.baskets import identified, paged_lists, sorted_lists
 from starlode.operators.frequent_pairs import PairSearch, frequent_pairs
 from starlode.operators.itemsets import frequent_items, frequent_itemsets, labelled, sample_baskets
 from starlode.operators.sets import Occurrences
-from starlode.operators.skew import KeyStats
+from starlode.operators.skew import balanced_join
 from starlode.scratch import materialize, new_path
 from starlode.sources import exports
 from starlode.sources.tables import load_table
@@ -67,7 +67,7 @@ def frequent_brand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of brands that share many customers."""
     bought = _interactions(spark, data_dir).selectExpr("user_id", "item_id AS asin")
     listings = brand_listings(load_table(spark, data_dir, "product_meta"))
-    branded = KeyStats.of(bought, "asin").join(bought, listings)
+    branded = balanced_join(bought, listings, "asin")
     pairs = frequent_pairs(Occurrences.of(branded, "brand", "user_id"), PRODUCT_SUPPORT)
     return pairs.selectExpr("item_a AS brand_a", "item_b AS brand_b", "support")
 

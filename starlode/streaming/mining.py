@@ -16,6 +16,7 @@ from starlode.operators.lsh import MinHash, colliding_pairs, merge_minhashes, si
 from starlode.operators.pairs import PAIR, flag_touched, mirrored
 from starlode.operators.sets import Occurrences, SetFamily, unseen_cells
 from starlode.operators.similarity import verify
+from starlode.operators.skew import balanced_join
 from starlode.scratch import materialize
 from starlode.sources.store import Change, append, upsert
 from starlode.streaming.base import StreamingJob
@@ -37,11 +38,11 @@ class WatchSetSupport(StreamingJob):
 
     def changes(self, batch: DataFrame, batch_id: int) -> Mapping[str, Change]:
         """A set gains the baskets that contain it after the batch, less those that did before."""
-        relevant = batch.join(self.store.read("watched"), "item_id", "left_semi")
+        relevant = balanced_join(batch, self.store.read("watched"), "item_id", "left_semi")
         arrived = SetFamily.of(relevant, owner="item_id", member="user_id").cells
         stored = self.store.read("cells", like=arrived)
         new = unseen_cells(arrived, stored)
-        old = stored.join(new.select("member").distinct(), "member", "left_semi")
+        old = balanced_join(stored, new.select("member").distinct(), "member", "left_semi")
         both_states = old.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(
             new.selectExpr("*", "1 AS sign")
         )
@@ -94,7 +95,7 @@ class SimilarItems(StreamingJob):
         )
 
         involved = mirrored(candidates.select(*PAIR), "owner", "other").select("owner").distinct()
-        cells = stored.unionByName(new).join(involved, "owner", "left_semi")
+        cells = balanced_join(stored.unionByName(new), involved, "owner", "left_semi")
         raters = SetFamily(materialize(cells))
         found = verify(raters, candidates, self._measure).select(*PAIR, "similarity")
         outdated = flag_touched(self.store.read("pairs", like=found), touched).where("touched")

@@ -43,9 +43,14 @@ def model_path(spark, tmp_path):
     return str(tmp_path / "model")
 
 
-def test_factors_are_optimal_and_accurate_even_if_an_item_is_split(any_session):
+def test_factors_are_optimal_and_accurate_even_if_an_item_is_split(
+    any_session, strained, monkeypatch
+):
+    monkeypatch.setattr(als, "_MAX_RATINGS_PER_BLOCK", 600)
     rows = planted(1200)
-    model = AlsTrainer(table(any_session, RATED, rows)).fit()
+    trainer = AlsTrainer(table(any_session, RATED, rows))
+    assert trainer.splits_ids == (any_session is strained)
+    model = trainer.fit()
     users, items = vectors(model.users), vectors(model.items)
     assert_optimal(users, items, rows)
     assert model.items.where("item_id = 0").first().n_ratings == 1202
