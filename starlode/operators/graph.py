@@ -14,34 +14,40 @@ from starlode.operators.pairs import PAIR, mirrored, normalized
 from starlode.operators.ratings import KEYS
 from starlode.operators.sets import SetFamily
 from starlode.operators.similarity import prefix_candidates, verify
-from starlode.operators.skew import MAX_BROADCAST_KEYS, KeyStats
-from starlode.scratch import materialize, materialize_counted, materialize_measured
+from starlode.operators.skew import MAX_BROADCAST_KEYS, KeyStats, balanced_join
+from starlode.scratch import materialize, materialize_counted, materialize_measured, release
+
+_PASSES_PER_HASH = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the ends of stored ``id_a, id_b`` edges; a component is one of them.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to its neighbour
-    with the lowest hash. A fresh hash per pass shrinks any graph, even a chain, by a constant
-    factor, so the passes are logarithmic in number and ever cheaper.
+    with the lowest hash. A fresh hash shrinks any graph, even a chain, by a constant factor, so
+    the passes are logarithmic in number and ever cheaper. Each hash serves a few passes, which
+    lets a star of any size collapse in two.
     """
-    moves, n_edges = [], None
+    moves, edges, n_edges = [], edges.select(*PAIR), None
     while n_edges != 0:
-        own, other = (f"xxhash64({len(moves)}, {name})" for name in ("node", "other"))
+        seed = len(moves) // _PASSES_PER_HASH
+        own, other = (f"xxhash64({seed}, {name})" for name in ("node", "other"))
         hubs = KeyStats.of(
-            mirrored(edges.select(*PAIR), "node", "other"),
+            mirrored(edges, "node", "other"),
             "node",
             hub=f"min_by(if({other} < {own}, other, node), least({own}, {other}))",
         )
         moves.append(hubs.table.select("node", "hub"))
+        moved = previous = edges
         for end in "ab":
-            edges = hubs.keyed(f"id_{end}").attach(edges, f"hub AS hub_{end}")
-        edges, n_edges = materialize_counted(normalized(edges, "hub_a", "hub_b").distinct())
+            moved = hubs.keyed(f"id_{end}").attach(moved, f"hub AS hub_{end}")
+        edges, n_edges = materialize_counted(normalized(moved, "hub_a", "hub_b").distinct())
+        release(previous)
 
     labels = moves.pop().withColumnRenamed("hub", "component")
     for move in reversed(moves):
-        followed = move.join(labels.withColumnRenamed("node", "hub"), "hub", "left")
-        labels = followed.selectExpr("node", "coalesce(component, hub) AS component")
+        followed = balanced_join(move, labels.withColumnRenamed("node", "hub"), "hub", "left")
+        labels = materialize(followed.selectExpr("node", "coalesce(component, hub) AS component"))
     return labels
 
 

@@ -44,11 +44,15 @@ class KeyStats:
     slice_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, **summaries: str) -> "KeyStats":
-        """Count the rows of each key, which must not be null, with further SQL aggregates."""
+    def of(cls, rows: DataFrame, key: str, min_size: int = 1, **summaries: str) -> "KeyStats":
+        """Count the rows of each key, which must not be null, with further SQL aggregates.
+
+        Keys with fewer than ``min_size`` rows are left out.
+        """
         aggregates = (F.expr(f"{sql} AS {name}") for name, sql in summaries.items())
+        counted = rows.groupBy(key).agg(F.expr("count(*) AS size"), *aggregates)
         table, totals = materialize_measured(
-            rows.groupBy(key).agg(F.expr("count(*) AS size"), *aggregates),
+            counted.where(f"size >= {min_size}"),
             n_keys="count(*)",
             n_rows="coalesce(sum(size), 0)",
             largest="coalesce(max(size), 0)",

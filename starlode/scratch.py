@@ -5,16 +5,19 @@ Parquet under ``spark.checkpoint.dir``. It then survives the loss of any executo
 cut, and Spark knows its true size when it chooses a join strategy.
 
 All of it goes into one uniquely named folder per application, which is removed when the
-application ends.
+application ends. The shuffle files behind a table are dropped as soon as it is written.
 """
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,8 +26,12 @@ from pyspark.sql import functions as F
 from starlode.sources.filesystem import HadoopPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_writes_under_way: Counter[SparkSession] = Counter()
+_writes_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="starlode-")
+        HadoopPath(context, folder).make_temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -75,8 +83,40 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once into a scratch table and return that table, read by ``reader``."""
     spark = reader or rows.sparkSession
     path = new_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            HadoopPath(table.sparkSession.sparkContext, path).remove()
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark clean up after each write, and restore the setting after the last one."""
+    with _writes_lock:
+        ours = _writes_under_way[spark] or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _writes_lock:
+                _writes_under_way[spark] -= 1
+                if not _writes_under_way[spark]:
+                    del _writes_under_way[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

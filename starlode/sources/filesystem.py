@@ -60,13 +60,13 @@ class HadoopPath:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write(self, pieces: Iterable["str | HadoopPath"], *, replace: bool = False) -> None:
+    def write(self, pieces: Iterable["str | bytes | HadoopPath"], *, replace: bool = False) -> None:
         """Publish one file made of texts and other files, streaming through a fixed buffer."""
         with self.staged(replace_file=replace) as draft:
             with closing(self._fs.create(draft._path, False)) as target:
                 for piece in pieces:
-                    if isinstance(piece, str):
-                        target.write(bytearray(piece.encode()))
+                    if not isinstance(piece, HadoopPath):
+                        target.write(bytearray(piece.encode() if isinstance(piece, str) else piece))
                         continue
                     with closing(piece._fs.open(piece._path)) as source:
                         self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
