@@ -59,8 +59,14 @@ def _application_folder(context: SparkContext, parent: str) -> str:
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the scratch folder."""
-    parent = _scope_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+    """An unused path in the scratch folder, inside the current :func:`scope` if there is one."""
+    parent = _scope_folder.get()
+    return f"{parent}/{label}-{uuid.uuid4().hex}" if parent else lasting_path(spark, label)
+
+
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the scratch folder that lasts until the application ends."""
+    parent = _application_folder(spark.sparkContext, shared_folder(spark))
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
