@@ -2,14 +2,24 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starlode.llm.bpe import BpeCodec
-from starlode.llm.corpus import load
+from starlode.llm.corpus import KEY, Sample, held_out, load
 from starlode.llm.decontamination import contamination
+from starlode.llm.katz import KatzModel
+from starlode.llm.near_duplicates import Similarity, near_duplicate_groups
+from starlode.llm.quality_classifier import QualityClassifier
+from starlode.llm.quality_rules import apply_rules, learn_references
+from starlode.llm.repeats import Repeats
 from starlode.llm.style_tree import extract_main_text
+from starlode.llm.toxicity import ToxicityModel
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+LABEL_FOLDS = 5
+TEXT_FOLDS = 10
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +28,63 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under chains of 85% agreement in three-word shingles."""
+    settings = Similarity(width=3, percent=85)
+    return near_duplicate_groups(load(spark, data_dir, "documents"), settings).drop(*KEY)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, and which one most fully."""
     return contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document under the quality rules, with the corpus's own languages as references."""
+    docs = load(spark, data_dir, "documents")
+    return apply_rules(docs, learn_references(docs))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100 bytes that also occur earlier are removed."""
+    return Repeats.of(load(spark, data_dir, "documents")).remove_later().selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic; a fifth of the labels is held out."""
+    model = ToxicityModel.fit(training_sample(spark, data_dir, "toxic"))
+    return _predictions(load(spark, data_dir, "documents"), model.score(spark), MIN_TOXICITY)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of nine tenths of the corpus.
+
+    ``base_score`` is that under smoothed word frequencies alone, for comparison.
+    """
+    model = KatzModel.fit(load(spark, data_dir, "documents"), ~held_out(TEXT_FOLDS))
+    return model.score().selectExpr(
+        "doc_id",
+        "NOT is_training AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.lexicon.unigrams.n_tokens}L AS train_tokens",
+        "unigram_score AS base_score",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its labelled neighbours; a fifth of the labels is held out."""
+    model = QualityClassifier.fit(training_sample(spark, data_dir, "quality"))
+    return _predictions(load(spark, data_dir, "documents"), model.score(spark), MIN_QUALITY)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of their decoded text."""
     encoded = word_codec(spark).encode(load(spark, data_dir, "documents"), with_decoded=True)
@@ -43,3 +105,15 @@ def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeCode
         named = os.environ["TOKENIZER_DIR"]
         tokenizer_dir = named if "://" in named else f"file://{os.path.abspath(named)}"
     return BpeCodec(spark, f"{tokenizer_dir}/{VOCABULARY_FILE}")
+
+
+def training_sample(spark: SparkSession, data_dir: str, label: str) -> Sample:
+    """Documents with one column of ``labels``, none of them from the held-out fold."""
+    labels = load(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS))
+    docs = load(spark, data_dir, "documents")
+    return Sample.draw(docs, labels.selectExpr("doc_id", f"{label} AS label"))
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out(LABEL_FOLDS).alias("held_out"), score.alias("score"))
+    return scored.selectExpr("*", f"int(score >= {threshold}D) AS predicted")
