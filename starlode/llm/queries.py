@@ -8,6 +8,7 @@ from starlode.llm.bpe import BpeCodec
 from starlode.llm.corpus import KEY, Sample, held_out, load
 from starlode.llm.decontamination import contamination
 from starlode.llm.katz import KatzModel
+from starlode.llm.line_dedup import dedup_lines
 from starlode.llm.near_duplicates import Similarity, near_duplicate_groups
 from starlode.llm.quality_classifier import QualityClassifier
 from starlode.llm.quality_rules import apply_rules, learn_references
@@ -96,6 +97,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    return dedup_lines(load(spark, data_dir, "documents"))
+
+
 def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeCodec:
     """The production tokenizer, from the folder that ``TOKENIZER_DIR`` names unless one is given.
 
