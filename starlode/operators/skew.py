@@ -51,14 +51,19 @@ class KeyStats:
         """
         aggregates = (F.expr(f"{sql} AS {name}") for name, sql in summaries.items())
         counted = rows.groupBy(key).agg(F.expr("count(*) AS size"), *aggregates)
+        return cls.of_counts(counted.where(f"size >= {min_size}"), key)
+
+    @classmethod
+    def of_counts(cls, counted: DataFrame, key: str) -> "KeyStats":
+        """Store a table that already has one row per key, with its ``size``."""
         table, totals = materialize_measured(
-            counted.where(f"size >= {min_size}"),
+            counted,
             n_keys="count(*)",
             n_rows="coalesce(sum(size), 0)",
             largest="coalesce(max(size), 0)",
         )
-        limit = max(slice_rows(rows.sparkSession), math.ceil(totals["n_rows"] / MAX_BROADCAST_KEYS))
-        return cls(key, table, slice_rows=limit, **totals)
+        needed = math.ceil(totals["n_rows"] / MAX_BROADCAST_KEYS)
+        return cls(key, table, slice_rows=max(slice_rows(table.sparkSession), needed), **totals)
 
     @classmethod
     def of_each(cls, rows: DataFrame, keys: Sequence[str], **summaries: str) -> list["KeyStats"]:
