@@ -29,6 +29,7 @@ _LEAKS = (
     "doc long, variant int, doc_id long, item_id long, coverage double, "
     "tiles array<struct<item_start: long, text_start: long, length: long>>"
 )
+_TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
 _SIEVE_SLOTS_PER_SEED = 16
 
 
@@ -130,12 +131,12 @@ class SeedIndex:
                 tiles = self._tile(item, text, own[np.isin(seeds[own], shared)] - offsets[row])
                 if (covered := sum(tile.length for tile in tiles)) >= self._needed[item]:
                     coverage = covered / (self._offsets[item + 1] - self._offsets[item])
-                    found.append((row, item, coverage, [tile._asdict() for tile in tiles]))
+                    found.append((row, item, coverage, tiles))
         if found:
-            rows, items, coverages, tiles = map(pa.array, zip(*found))
+            rows, items, coverages, tiles = map(list, zip(*found))
             named = {name: batch[name].take(rows) for name in (*KEY, "doc_id")}
             measured = {"item_id": self._item_ids.take(items), "coverage": coverages}
-            yield pa.record_batch({**named, **measured, "tiles": tiles})
+            yield pa.record_batch({**named, **measured, "tiles": pa.array(tiles, _TILES)})
 
     def _postings(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = np.searchsorted(self._seeds, seeds)
