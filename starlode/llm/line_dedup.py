@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starlode.llm.corpus import KEY, keyed, matching
 from starlode.llm.linking import link_components
+from starlode.llm.sieve import sieved
 from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize, release
 
@@ -80,16 +81,19 @@ def _with_remainder(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
 def _kept_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     """``doc, variant, line_nos``: the lines that come first in their component."""
     lines = materialize(_distinct_lines(texts, settings))
+    places = lines.select("node", *_PLACE)
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = (
-            lines.join(nodes, "node", "left_semi")
+        wanted = materialize(
+            sieved(places, nodes, "node")
+            .join(nodes, "node", "left_semi")
             .groupBy(*KEY)
             .agg(F.expr("collect_list(struct(node, line_no)) AS wanted"))
         )
         picked = "transform(wanted, w -> struct(w.node, lines[w.line_no]))"
         return (
-            texts.join(wanted, list(KEY))
+            sieved(texts, wanted, "doc")
+            .join(wanted, list(KEY))
             .selectExpr("wanted", r"explode(array(split(text, '\n'))) AS lines")
             .selectExpr(f"inline({picked}) AS (node, line)")
             .distinct()
@@ -97,28 +101,28 @@ def _kept_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
         )
 
     components = link_components(lines.select("node", "buckets"), sets_of, settings.percent)
-    linked = materialize(lines.select("node", *_PLACE).join(components, "node"))
+    linked = materialize(sieved(places, components, "node").join(components, "node"))
     groups = KeyStats.of(linked, "component", first=f"min_by(node, struct({', '.join(_PLACE)}))")
     later = groups.attach(linked, "first").where("node != first")
-    kept = materialize(
-        lines.select(*_PLACE)
-        .join(later.select(*_PLACE), list(_PLACE), "left_anti")
-        .groupBy(*KEY)
-        .agg(F.collect_list("line_no").alias("line_nos"))
-    )
+    firsts = places.groupBy(*KEY).agg(F.collect_list("line_no").alias("firsts"))
+    losers = later.groupBy(*KEY).agg(F.collect_list("line_no").alias("losers"))
+    line_nos = "coalesce(array_except(firsts, losers), firsts) AS line_nos"
+    kept = materialize(firsts.join(losers, list(KEY), "left").selectExpr(*KEY, line_nos))
     release(lines, linked)
     return kept
 
 
 def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     """``node, doc, variant, line_no, buckets``: every distinct line, at its first place."""
-    step, span = 4, 4 * settings.width
+    # Two bytes per character find any shingle without counting from the start of the line. The
+    # rare character that takes four just makes shorter shingles here; verification counts it once.
+    step, span = 2, 2 * settings.width
     distinct = (
         texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
         .where(F.col("line").rlike(_HAS_WORD))
         .groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum"))
         .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("line").alias("line"))
-        .select("digest", "checksum", "place.*", _fixed_width(F.col("line")).alias("wide"))
+        .select("digest", "checksum", "place.*", F.encode("line", "UTF-16LE").alias("wide"))
     )
     # The rows of a line stay in the partition of its digest, so the minima need no shuffle.
     identity = ["digest", "checksum", *_PLACE]
@@ -129,36 +133,34 @@ def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     ).selectExpr(
         *identity,
         *(
-            f"xxhash64(substring(wide, least(start + {step * at}, {last}), {span})) AS {name}"
+            f"hash(substring(wide, least(start + {step * at}, {last}), {span})) AS {name}"
             for at, name in enumerate(hashes)
         ),
     )
 
-    # Each slot ranks the shingles by other bits of their hash, flipped by a mask of its own.
-    masks = random.Random(0)
+    # Each row of a band scrambles the hashes by a multiplier of its own. The bands then flip them
+    # by evenly spread masks, and so prefer different shingles.
+    draws = random.Random(0)
+    multipliers = [draws.getrandbits(31) | 1 << 30 | 1 for _ in range(settings.band_size)]
 
-    def minimum(slot: int) -> Column:
-        shift, mask = slot * 11 % 41, masks.getrandbits(64) - 2**63
-        return F.min(F.least(*(F.expr(f"({name} << {shift}) ^ {mask}L") for name in hashes)))
+    def minimum(band: int, multiplier: int) -> Column:
+        mask = (band * 2**64 + draws.getrandbits(64)) // settings.n_bands - 2**63
+        return F.min(F.least(*(F.expr(f"({name} * {multiplier}L << 24) ^ {mask}L") for name in hashes)))
 
-    size = settings.band_size
     buckets = (
-        F.xxhash64(F.lit(band), *(minimum(band * size + row) for row in range(size)))
+        F.xxhash64(F.lit(band), *(minimum(band, multiplier) for multiplier in multipliers))
         for band in range(settings.n_bands)
     )
     signed = shingles.groupBy(*identity).agg(F.array(*buckets).alias("buckets"))
     return signed.select(F.monotonically_increasing_id().alias("node"), *_PLACE, "buckets")
 
 
-def _fixed_width(line: Column) -> Column:
-    """Four bytes per character, so that any shingle is found without counting from the start."""
-    return F.encode(line, "UTF-32")
-
-
 def _shingles(line: Column, width: int) -> Column:
+    """The distinct shingle hashes of a line, cut from four bytes per character."""
+
     def of(wide: Column) -> Column:
         last = F.greatest(F.length(wide) - 4 * width + 1, F.lit(1))
         starts = F.sequence(F.lit(1), last, F.lit(4))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, 4 * width)))
 
-    return F.array_distinct(F.transform(F.array(_fixed_width(line)), of)[0])
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), of)[0])

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlode.llm.sieve import sieved
 from starlode.operators.graph import connected_components
 from starlode.operators.pairs import normalized
 from starlode.operators.sizing import spread
@@ -84,7 +85,7 @@ def _spokes(banded: DataFrame) -> tuple[DataFrame, int]:
     entries = banded.selectExpr("node", "posexplode(buckets) AS (band, bucket)")
     shared = KeyStats.of(entries, "bucket", min_size=2)
     members = materialize(
-        shared.attach(entries, "size").withColumn(
+        shared.attach(sieved(entries, shared.table, "bucket"), "size").withColumn(
             "reach", F.sum("size").over(Window.partitionBy("node"))
         )
     )

@@ -18,6 +18,7 @@ from starlode.llm import superminhash
 from starlode.llm.arrays import list_array, mix, offsets_of, owners_of, starts_run, sums_of
 from starlode.llm.corpus import KEY, NO_ID, keyed, matching
 from starlode.llm.linking import link_components
+from starlode.llm.sieve import sieved
 from starlode.llm.tasks import map_pieces
 from starlode.llm.words import Words
 from starlode.operators.ranking import top_per_key
@@ -66,8 +67,9 @@ def near_duplicate_groups(docs: DataFrame, settings: Similarity = Similarity())
     release(sketches)
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = rows.selectExpr("row AS node", *KEY).join(nodes, "node", "left_semi")
-        found = texts.join(wanted, list(KEY)).dropDuplicates(list(KEY)).select("node", "text")
+        wanted = materialize(rows.selectExpr("row AS node", *KEY).join(nodes, "node", "left_semi"))
+        found = sieved(texts, wanted, "doc").join(wanted, list(KEY))
+        found = found.dropDuplicates(list(KEY)).select("node", "text")
         return map_pieces(found, partial(_sets, settings), "node long, shingles array<long>")
 
     components = link_components(rows.select("node", "buckets"), sets_of, settings.percent)
