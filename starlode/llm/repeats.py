@@ -7,12 +7,13 @@ neighbouring windows with one anchor make a *fragment*. Equal windows have equal
 * a fragment whose anchor occurs once holds no repeat, and its bytes are never shuffled;
 * each anchor's fragments can be searched on their own, equal fragments just once.
 
-An anchor with too many different fragments for one task is dealt out again window by window.
-Hashes only route; repeats are found by comparing bytes. They are maximal within fragments, so a
-long passage appears as a chain of overlapping repeats that cover exactly the same bytes.
+Equal fragments are known by their anchor and a 64-bit digest; all other repeats are found by
+comparing bytes. An anchor with too many different fragments for one task is dealt out again window
+by window. Repeats are maximal within fragments, so a long passage appears as a chain of
+overlapping repeats that cover exactly the same bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from starlode.llm.arrays import (
     batches_of,
     list_array,
+    mix,
     offsets_of,
     owners_of,
     ranges,
@@ -36,11 +38,16 @@ from starlode.llm.tasks import PIECE_BYTES, map_pieces
 from starlode.llm.words import binary_array, utf8
 from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize, release
-from starlode.session import concurrently
 
+_FRAGMENT = ["fragment", "anchor"]
 _PLACE = "struct<doc: long, variant: int, start: int>"
+_SPANS = "array<struct<start: long, length: long>>"
+_DESCRIPTION = f"fragment long, anchor long, place {_PLACE}, has_copies boolean"
 _ANCHOR_PIECE_BYTES = 1 << 17
 
+# Turns a batch of whole anchors' fragments into rows of `offset, length, origin` within them.
+Report = Callable[[int, pa.RecordBatch], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -52,35 +59,43 @@ class Repeats:
     """
 
     texts: DataFrame
+    min_bytes: int
     places: DataFrame
     fragments: KeyStats
-    members: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, min_bytes: int = 100) -> "Repeats":
+        """Index the ``places`` of all fragments with a repeated anchor, and the distinct ones."""
         if min_bytes < 8:
             raise ValueError(f"min_bytes must be at least 8, got {min_bytes}")
         texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
-        places = _suspect_fragments(texts, min_bytes)
+        fields = "fragment: long, anchor: long, start: int, length: int"
+        everything = map_pieces(
+            texts,
+            partial(_fragments, min_bytes),
+            f"doc long, variant int, fragments array<struct<{fields}>>",
+            piece_bytes=_ANCHOR_PIECE_BYTES,
+        ).selectExpr(*KEY, "inline(fragments)")
+        repeated = KeyStats.of(everything, "anchor", min_size=2)
+        places = materialize(repeated.join(everything, repeated.table.drop("size"), "left_semi"))
+        release(repeated.table)
+
         place = "struct(doc, variant, start)"
-        fragments = KeyStats.of(
-            places,
-            "fragment",
-            anchor="first(anchor)",
-            content="first(content)",
-            place=f"min({place})",
-            has_copies=f"min({place}) < max({place})",
+        distinct = places.groupBy(*_FRAGMENT, "length").agg(
+            F.expr("count(*) AS size"),
+            F.expr(f"min({place}) AS place"),
+            F.expr(f"min({place}) < max({place}) AS has_copies"),
         )
-        return cls(texts, places, fragments, _search(fragments.table, min_bytes))
+        return cls(texts, min_bytes, places, KeyStats.of_counts(distinct, "fragment"))
 
     def occurrences(self) -> DataFrame:
         """``first_doc_id, first_start, length, doc_id, start``: every place of every repeat.
 
         The first three name the repeat. Starts count bytes from 0.
         """
-        members = self.members.select("fragment", "offset", "length", "origin")
+        members = self._search(_all_members).select(*_FRAGMENT, "offset", "length", "origin")
         return (
-            self.fragments.join(self.places.drop("length"), members)
+            self._at_every_place(members)
             .selectExpr(
                 f"nullif(origin.doc, {NO_ID}) AS first_doc_id",
                 "origin.start AS first_start",
@@ -97,19 +112,20 @@ class Repeats:
         ``spans`` are the maximal removed runs. ``kept`` is binary, since a run may end inside a
         character. An empty or null text has no bytes and no spans.
         """
+        members = self._search(_covering_members)
         in_first_copies = (
-            self.members.withColumn("own", F.expr(_shifted("place", "offset")))
-            .where("own != origin")
+            members.withColumn("own", F.expr(_shifted("place", "offset")))
+            .where("NOT own <=> origin")
             .select("own.*", "length")
         )
         # The repeats of a fragment with copies cover it from its start, so they merge into one cut.
         merged = (
-            self.members.where("has_copies")
-            .groupBy("fragment", "place")
+            members.where("has_copies")
+            .groupBy(*_FRAGMENT, "place")
             .agg(F.expr("max(offset + length) AS length"))
         )
         in_later_copies = (
-            self.fragments.join(self.places.select("fragment", *KEY, "start"), merged)
+            self._at_every_place(merged)
             .where("struct(doc, variant, start) != place")
             .select(*KEY, "start", "length")
         )
@@ -119,47 +135,45 @@ class Repeats:
             .agg(F.expr("collect_list(struct(start, length)) AS cuts"))
         )
         rows = self.texts.join(cuts, list(KEY), "left")
-        return map_pieces(
-            rows.selectExpr("bigint(doc_id) AS doc_id", "text", "cuts"),
-            _cut,
-            "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary",
-        )
+        rows = rows.selectExpr("bigint(doc_id) AS doc_id", "text", "cuts")
+        return map_pieces(rows, _cut, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
 
+    def _at_every_place(self, by_fragment: DataFrame) -> DataFrame:
+        return self.fragments.join(self.places.drop("length"), by_fragment, also_on=["anchor"])
 
-def _shifted(place: str, offset: str) -> str:
-    return f"struct({place}.doc AS doc, {place}.variant AS variant, {place}.start + {offset} AS start)"
+    def _search(self, report: Report) -> DataFrame:
+        """``fragment, anchor, place, has_copies, offset, length, origin``: repeats in fragments.
 
-
-def _digest(content: str) -> str:
-    return f"substring(unhex(sha2({content}, 256)), 1, 16)"
+        ``place`` is the fragment's first place in the corpus, ``origin`` that of the repeat.
+        """
+        min_bytes, anchors = self.min_bytes, KeyStats.of(self.fragments.table, "anchor", min_size=2)
+        fragments = self._with_content()
+        found = materialize(_search_by("anchor", anchors.ordinary(fragments), report, min_bytes))
+        if anchors.has_hot_keys:
+            crowded = materialize(anchors.cluster(anchors.hot(fragments)))
+            found = found.unionByName(_search_by_window(crowded, min_bytes))
+        release(fragments)
+        return found
+
+    def _with_content(self) -> DataFrame:
+        """The distinct fragments with their bytes, each read at its first place."""
+        wanted = self.fragments.table.groupBy(*(f"place.{name}" for name in KEY)).agg(
+            F.collect_list(F.struct(*_FRAGMENT, "place", "has_copies", "length")).alias("wanted")
+        )
+        rows = self.texts.join(wanted, list(KEY)).select("text", "wanted")
+        return materialize(map_pieces(rows, _contents, f"{_DESCRIPTION}, content binary"))
 
 
-def _suspect_fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """``doc, variant, start, anchor, fragment, content`` where the anchor occurs twice or more."""
-    schema = "doc long, variant int, fragments array<struct<anchor: long, start: int, length: int>>"
-    cut = map_pieces(texts, partial(_fragments, min_bytes), schema, piece_bytes=_ANCHOR_PIECE_BYTES)
-    fragments = cut.selectExpr(*KEY, "inline(fragments)")
-    repeated = KeyStats.of(fragments, "anchor", min_size=2)
-    wanted = materialize(
-        repeated.join(fragments, repeated.table.select("anchor"), "left_semi")
-        .groupBy(*KEY)
-        .agg(F.expr("collect_list(struct(anchor, start, length)) AS wanted"))
-    )
-    filled = "struct(f.start, f.anchor, substring(text, f.start + 1, f.length))"
-    suspects = materialize(
-        texts.join(wanted, list(KEY))
-        .selectExpr(*KEY, f"inline(transform(wanted, f -> {filled})) AS (start, anchor, content)")
-        .withColumn("fragment", F.expr(_digest("content")))
-    )
-    release(wanted, repeated.table)
-    return suspects
+def _shifted(place: str, offset: str) -> str:
+    return f"CAST(struct({place}.doc, {place}.variant, {place}.start + {offset}) AS {_PLACE})"
 
 
 def _fragments(min_bytes: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut each text into fragments, so that every window lies in exactly one."""
     data, offsets = utf8(batch["text"])
     span = max(8, 2 * min_bytes // 5)
-    anchors, covered, n_spans = span_hashes(data, span), 1, min_bytes - span + 1
+    anchors = hashes = span_hashes(data, span)
+    covered, n_spans = 1, min_bytes - span + 1
     while covered < n_spans:
         step = min(covered, n_spans - covered)
         anchors = np.minimum(anchors[:-step], anchors[step:])
@@ -173,89 +187,138 @@ def _fragments(min_bytes: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch
     n_parts = np.maximum(-((firsts - ends) // n_spans), 0)
     runs = owners_of(n_parts)
     starts, rows = firsts[runs] + n_spans * ranges(0, n_parts), rows[runs]
+    lengths = np.minimum(ends[runs] - starts, n_spans) + min_bytes - 1
+
+    # An anchor that outlasts a window beginning with it recurs in its fragment: list that twice.
+    leading = np.flatnonzero(hashes[: len(anchors)][:-1] == anchors[:-1])
+    leading = leading[anchors[leading] == anchors[leading + 1]]
+    last_starts = starts + lengths - min_bytes
+    recurs = np.searchsorted(leading, starts) < np.searchsorted(leading, last_starts)
+    starts, lengths, rows = (np.repeat(column, 1 + recurs) for column in (starts, lengths, rows))
+
+    digests = mix(lengths)
+    for skipped in range(0, n_spans + min_bytes, span):
+        digests = mix(digests ^ hashes[starts + np.minimum(skipped, lengths - span)])
     fragments = struct_array(
+        fragment=digests.view(np.int64),
         anchor=anchors[starts].view(np.int64),
         start=(starts - offsets[rows]).astype(np.int32),
-        length=(np.minimum(ends[runs] - starts, n_spans) + min_bytes - 1).astype(np.int32),
+        length=lengths.astype(np.int32),
     )
     lists = list_array(fragments, np.bincount(rows, minlength=len(batch)))
     yield batch.select(KEY).append_column("fragments", lists)
 
 
-def _search(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """``fragment, place, has_copies, offset, length, origin``: the repeats in distinct fragments.
+def _contents(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    data, offsets = utf8(batch["text"])
+    wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+    rows = owners_of(batch["wanted"].value_lengths().to_numpy())
+    lengths = wanted["length"].to_numpy()
+    starts = offsets[rows] + wanted["place"].field("start").to_numpy()
+    contents = binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
+    yield wanted.drop_columns("length").append_column("content", contents)
 
-    ``origin`` is the repeat's first place in the corpus, ``place`` that of the fragment.
-    """
-    anchors = KeyStats.of(fragments, "anchor", min_size=2)
-    ordinary = _search_by_anchor(anchors.ordinary(fragments), min_bytes)
-    if not anchors.has_hot_keys:
-        return materialize(ordinary)
 
+def _search_by(key: str, fragments: DataFrame, report: Report, min_bytes: int) -> DataFrame:
+    """Report on the fragments, keeping together those with one value of the column ``key``."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, key):
+            yield from report(min_bytes, batch)
+
+    schema = f"{_DESCRIPTION}, offset int, length int, origin {_PLACE}"
+    return fragments.repartition(key).sortWithinPartitions(key).mapInArrow(search, schema)
+
+
+def _search_by_window(fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """Search as if each window were a fragment; equal ones then merge before they are shuffled."""
     windows = (
-        anchors.cluster(anchors.hot(fragments))
-        .selectExpr("*", f"explode(sequence(0, length(content) - {min_bytes})) AS offset")
+        fragments.selectExpr("*", f"explode(sequence(0, length(content) - {min_bytes})) AS offset")
         .withColumn("content", F.expr(f"substring(content, offset + 1, {min_bytes})"))
-        .withColumn("window", F.expr(_digest("content")))
+        .withColumns({"window": F.xxhash64("content"), "checksum": F.crc32("content")})
     )
-    distinct, ordinary = concurrently(
-        fragments.sparkSession,
-        lambda: KeyStats.of(
-            windows,
-            "window",
-            content="if(count(*) > 1 OR any(has_copies), first(content), NULL)",
-            place=f"min({_shifted('place', 'offset')})",
-        ),
-        partial(materialize, ordinary),
+    counted = windows.groupBy("window", "checksum").agg(
+        F.expr("sum(1 + int(has_copies)) AS size"),
+        F.expr(f"min({_shifted('place', 'offset')}) AS place"),
+        F.expr("first(content) AS content"),
     )
-    as_fragments = distinct.table.dropna(subset="content").selectExpr(
-        "window AS fragment", "xxhash64(window) AS anchor", "content", "place", "true AS has_copies"
+    repeated = KeyStats.of_counts(counted.where("size > 1"), "window")
+    as_fragments = repeated.table.selectExpr(
+        "window AS fragment", "checksum AS anchor", "place", "true AS has_copies", "content"
     )
-    found = _search_by_anchor(as_fragments, min_bytes)
-    found = materialize(found.selectExpr("fragment AS window", "length", "origin"))
-    crowded = distinct.join(windows.drop("content"), found).select(*ordinary.columns)
-    return ordinary.unionByName(materialize(crowded))
-
-
-def _search_by_anchor(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    rows = fragments.select("anchor", "content", "fragment", "place", "has_copies")
-    return (
-        rows.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(
-            partial(_members, min_bytes),
-            f"fragment binary, place {_PLACE}, has_copies boolean, offset int, length int, "
-            f"origin {_PLACE}",
-        )
+    found = _search_by("fragment", as_fragments, _all_members, min_bytes).selectExpr(
+        "fragment AS window", "anchor AS checksum", "length", "origin"
     )
+    members = repeated.join(windows.drop("content"), materialize(found), also_on=["checksum"])
+    return materialize(members.drop("window", "checksum"))
 
 
-def _members(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_anchors(batches):
-        data, offsets = utf8(batch["content"])
-        has_copies = batch["has_copies"].to_numpy(zero_copy_only=False)
-        doc, variant, start = (field.to_numpy() for field in batch["place"].flatten())
-        for lengths, sizes, positions in maximal_repeats(data, offsets, has_copies, min_bytes):
-            rows, repeats = np.searchsorted(offsets, positions, "right") - 1, owners_of(sizes)
-            offset = (positions - offsets[rows]).astype(np.int32)
-            places = {"doc": doc[rows], "variant": variant[rows], "start": start[rows] + offset}
-            first = np.lexsort([*reversed(places.values()), repeats])[offsets_of(sizes)[:-1]]
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(rows) for name in ("fragment", "place", "has_copies")},
-                    "offset": offset,
-                    "length": lengths[repeats].astype(np.int32),
-                    "origin": struct_array(**places).take(first[repeats]),
-                }
-            )
+def _groups(min_bytes: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per occurrence of a repeat: its position in the batch, length, and the first's position."""
+    data, offsets = utf8(batch["content"])
+    doc, variant, start = (field.to_numpy() for field in batch["place"].flatten())
+    by_document, ranks = np.lexsort([variant, doc]), np.empty(len(batch), np.int64)
+    ranks[by_document] = np.cumsum(starts_run(doc[by_document], variant[by_document]))
+    corpus_order = ranges((ranks << 32) + start, np.diff(offsets))
+    has_copies = batch["has_copies"].to_numpy(zero_copy_only=False)
+    for lengths, sizes, positions in maximal_repeats(data, offsets, has_copies, min_bytes):
+        repeats, order = owners_of(sizes), corpus_order[positions]
+        is_first = order == np.minimum.reduceat(order, offsets_of(sizes)[:-1])[repeats]
+        firsts = np.empty(len(sizes), np.int64)
+        firsts[repeats[is_first]] = positions[is_first]
+        yield positions, lengths[repeats], np.where(is_first, positions, firsts[repeats])
+
+
+def _all_members(min_bytes: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for positions, lengths, firsts in _groups(min_bytes, batch):
+        yield _members(batch, positions, lengths, firsts)
 
 
-def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Re-cut batches sorted by anchor into pieces of bounded size that split no anchor."""
+def _covering_members(min_bytes: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A few rows that remove the same bytes as all members, of which periodic text has very many.
+
+    Later occurrences merge into runs without an origin. A first occurrence matters only for the
+    copies of its fragment, and there the one that spans the whole fragment covers the rest.
+    """
+    data, offsets = utf8(batch["content"])
+    longest_later, longest = np.zeros((2, len(data)), np.int64)
+    for positions, lengths, firsts in _groups(min_bytes, batch):
+        np.maximum.at(longest, positions, lengths)
+        np.maximum.at(longest_later, positions, lengths * (positions != firsts))
+    starts = np.flatnonzero(longest_later)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    _, starts, ends = _merged(rows, starts, starts + longest_later[starts])
+    yield _members(batch, starts, ends - starts, None)
+    whole = offsets[:-1][batch["has_copies"].to_numpy(zero_copy_only=False)]
+    yield _members(batch, whole, longest[whole], whole)
+
+
+def _members(
+    batch: pa.RecordBatch, positions: np.ndarray, lengths: np.ndarray, firsts: np.ndarray | None
+) -> pa.RecordBatch:
+    _, offsets = utf8(batch["content"])
+
+    def locate(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.searchsorted(offsets, wanted, "right") - 1
+        return rows, (wanted - offsets[rows]).astype(np.int32)
+
+    origins = pa.nulls(len(positions), batch["place"].type)
+    if firsts is not None:
+        rows, offset = locate(firsts)
+        doc, variant, start = batch["place"].take(rows).flatten()
+        origins = struct_array(doc=doc, variant=variant, start=start.to_numpy() + offset)
+    rows, offset = locate(positions)
+    columns = {name: batch[name].take(rows) for name in (*_FRAGMENT, "place", "has_copies")}
+    located = {"offset": offset, "length": lengths.astype(np.int32), "origin": origins}
+    return pa.record_batch(columns | located)
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Re-cut batches sorted by ``key`` into pieces of bounded size that split no key."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pa.concat_batches([rest, batch])
-        bounds = np.append(np.flatnonzero(starts_run(batch["anchor"].to_numpy())), len(batch))
+        bounds = np.append(np.flatnonzero(starts_run(batch[key].to_numpy())), len(batch))
         *complete, last = batches_of(np.diff(utf8(batch["content"])[1][bounds]), PIECE_BYTES)
         for piece in complete:
             yield batch[bounds[piece.start] : bounds[piece.stop]]
@@ -264,6 +327,13 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield rest
 
 
+def _merged(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join ranges, sorted by start, that touch or overlap within a row."""
+    reach, opens = np.maximum.accumulate(ends), starts_run(rows)
+    opens[1:] |= starts[1:] > reach[:-1]
+    return rows[opens], starts[opens], reach[np.roll(opens, -1)]
+
+
 def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Merge each text's cuts into maximal runs, and take those out."""
     data, offsets = utf8(batch["text"])
@@ -271,10 +341,7 @@ def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     start, length = (field.to_numpy() for field in batch["cuts"].flatten().flatten())
     order = np.argsort(offsets[rows] + start)
     starts = offsets[rows] + start[order]
-    reach = np.maximum.accumulate(starts + length[order])
-    opens = starts_run(rows)
-    opens[1:] |= starts[1:] > reach[:-1]
-    starts, ends, rows = starts[opens], reach[np.roll(opens, -1)], rows[opens]
+    rows, starts, ends = _merged(rows, starts, starts + length[order])
 
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))

@@ -17,6 +17,7 @@ from starlode.llm.words import eight_bytes
 # The left context of a suffix at the start of its string, and of an interval with several.
 _DIVERSE = -1
 _SUFFIXES_AT_ONCE = 1 << 16
+_PLACES_AT_ONCE = 1 << 18
 
 
 def maximal_repeats(
@@ -42,18 +43,19 @@ def maximal_repeats(
         suffixes = chosen[order]
         common[common < min_length] = 0
         found = list(left_diverse_intervals(common.tolist(), before[suffixes].tolist()))
-        if found:
-            repeat_lengths, firsts, lasts = np.array(found).T
-            sizes = lasts - firsts + 1
-            places, repeats = starts[suffixes[ranges(firsts, sizes)]], owners_of(sizes)
+        repeat_lengths, firsts, lasts = np.array(found, np.int64).reshape(-1, 3).T
+        sizes = lasts - firsts + 1
+        for part in batches_of(sizes, _PLACES_AT_ONCE):
+            places = starts[suffixes][ranges(firsts[part], sizes[part])]
+            repeats = owners_of(sizes[part])
             once = starts_run(repeats, places)
-            yield repeat_lengths, np.bincount(repeats[once]), places[once]
+            yield repeat_lengths[part], np.bincount(repeats[once]), places[once]
 
 
 def left_diverse_intervals(common: list[int], before: list[int]) -> Iterator[tuple[int, int, int]]:
     """Yields ``length, first, last`` for each common-prefix interval with diverse left contexts.
 
-    ``common[i]`` is the length that suffix i shares with the next, ``before[i]`` the byte before it.
+    ``common[i]`` is what suffix i shares with the next, ``before[i]`` the byte before it.
     """
     stack = [[0, 0, _DIVERSE]]
     for last, (length, context) in enumerate(zip(common, before)):
