@@ -1,6 +1,6 @@
 """A learnt combination of the factor, user-based and item-based predictors."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +30,23 @@ def evaluate_blend(
     """``predictor, weight, n_scored, rmse`` on the holdout, for each predictor and for ``blend``.
 
     The blend is a weighted sum of the centred predictions, clamped to the scale. Its weights are
-    learnt on a share of ``training`` that the predictors do not see, so no held-out rating
-    influences it. Without such rows the predictors are weighted equally.
+    learnt on a share of ``training`` that is kept from the predictors, so no held-out rating
+    influences it; without such rows they are equal. The predictors are then refitted on all rows.
     """
     spark = training.sparkSession
     set_aside = F.pmod(F.xxhash64(F.lit("validation"), *KEYS), 10_000) < validation_share * 10_000
     validation = training.where(set_aside)
-    targets = materialize(targets_of(holdout.select(*training.columns).unionByName(validation)))
-    predictions = materialize(
-        _predict_with_all(training.where(~set_aside), targets, listed_pairs, scale)
-    )
 
-    examples = with_truth(predictions, validation).withColumn("target", scale.center())
+    def predict(known: DataFrame, wanted: DataFrame) -> DataFrame:
+        targets = materialize(targets_of(wanted))
+        return materialize(_predict_with_all(known, targets, listed_pairs, scale))
+
+    trial, predictions = concurrently(
+        spark,
+        partial(predict, training.where(~set_aside), validation),
+        partial(predict, training, holdout),
+    )
+    examples = with_truth(trial, validation).withColumn("target", scale.center())
     fitted = ridge_by_key(examples, [], len(PREDICTORS), _REGULARIZATION).first()
     weights = fitted.solution if fitted else [1 / len(PREDICTORS)] * len(PREDICTORS)
 

@@ -92,14 +92,21 @@ def vectors(factors):
     return {row[0]: np.array(row.features) for row in factors.collect()}
 
 
-def assert_optimal(users, items, rows, regularization=0.5):
-    """Each user's factor is the ridge solution for their ratings, given the item factors."""
-    history = defaultdict(list)
+def optimal_factors(items, rows, regularization=0.5):
+    """Each user's ridge solution for their ratings, given the item factors."""
+    history, best = defaultdict(list), {}
     for user, item, rating in rows:
         if None not in (user, item, rating):
             history[user].append((items[item], rating - 3))
-    assert set(users) == set(history)
     for user, rated in history.items():
         x, y = map(np.array, zip(*rated))
-        best = np.linalg.solve(x.T @ x + regularization * len(y) * np.eye(x.shape[1]), x.T @ y)
-        assert users[user] == pytest.approx(best, abs=1e-4)
+        penalty = regularization * len(y) * np.eye(x.shape[1])
+        best[user] = np.linalg.solve(x.T @ x + penalty, x.T @ y)
+    return best
+
+
+def assert_optimal(users, items, rows, regularization=0.5):
+    best = optimal_factors(items, rows, regularization)
+    assert set(users) == set(best)
+    for user in users:
+        assert users[user] == pytest.approx(best[user], abs=1e-4)
