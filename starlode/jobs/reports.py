@@ -19,11 +19,16 @@ from starlode.sources import readers, writers
 BASKET_CASES = {1: ("item_id", "user_id"), 2: ("user_id", "item_id")}
 
 
-def report_product_ratings(spark: SparkSession, reviews_path: str, output_file: str) -> DataFrame:
-    """Write every product's mean rating to one CSV file sorted by ``asin``, replacing the last."""
-    writers.check_output(spark, output_file, single_file=True)
+def report_product_ratings(
+    spark: SparkSession, reviews_path: str, output_path: str, *, as_folder: bool = False
+) -> DataFrame:
+    """Write every product's mean rating to one CSV file sorted by ``asin``, replacing the last.
+
+    ``as_folder`` writes ordered part files instead, which no single machine has to copy.
+    """
+    writers.check_output(spark, output_path, single_file=not as_folder)
     report = materialize(aggregates.product_ratings(readers.read_reviews(spark, reviews_path)))
-    writers.write_sorted_csv(report, output_file, ["asin"], single_file=True)
+    writers.write_sorted_csv(report, output_path, ["asin"], single_file=not as_folder)
     return report
 
 
@@ -44,29 +49,30 @@ def report_frequent_sets(
     basket_case: int,
     interactions_path: str,
     support: int,
-    output_file: str,
+    output_path: str,
     *,
     max_size: int | None = None,
     n_chunks: int | None = None,
-    multiline: bool = False,
+    as_folder: bool = False,
 ) -> DataFrame:
     """Write all frequent itemsets to a text report with one line per set size.
 
     Case 1 finds the products that ``support`` users all reviewed; case 2 the users who all
     reviewed ``support`` products. With ``n_chunks``, the same sets are found by two-pass
-    partitioned mining. Returns ``itemset, set_size, support``.
+    partitioned mining. ``as_folder`` writes the report as ordered part files. Returns
+    ``itemset, set_size, support``.
     """
     if basket_case not in BASKET_CASES:
         raise ValueError(f"basket_case must be 1 or 2, got {basket_case!r}")
-    writers.check_output(spark, output_file, single_file=True)
-    interactions = readers.read_interactions(spark, interactions_path, multiline=multiline)
+    writers.check_output(spark, output_path, single_file=not as_folder)
+    interactions = readers.read_interactions(spark, interactions_path)
     occurrences = Occurrences.of(identified(interactions), *BASKET_CASES[basket_case])
     if n_chunks is None:
         found = frequent_itemsets(occurrences, support, max_size)
     else:
         found = partitioned_itemsets(occurrences, support, n_chunks, max_size)
     itemsets = materialize(labelled(found))
-    writers.write_itemset_report(itemsets, output_file)
+    writers.write_itemset_report(itemsets, output_path, single_file=not as_folder)
     return itemsets
 
 

@@ -161,4 +161,4 @@ def _rules(products: Occurrences) -> DataFrame:
 
 def _itemset_report(spark: SparkSession, data_dir: str, case: int, support: int) -> DataFrame:
     files, report = exports.interaction_files(spark, data_dir), new_path(spark, "itemsets") + ".txt"
-    return reports.report_frequent_sets(spark, case, files, support, report, multiline=True)
+    return reports.report_frequent_sets(spark, case, files, support, report)

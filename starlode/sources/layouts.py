@@ -1,6 +1,6 @@
 """The layouts of the delimited text feeds, as column expressions over a raw line.
 
-A line is split at every separator: quotes mean nothing and empty fields count.
+A line is split at every separator, and empty fields count. Only :class:`QuotedLayout` knows quotes.
 """
 
 import re
@@ -51,14 +51,41 @@ class LineLayout:
 
     def is_well_formed(self, parts: Column, *, allow_empty: bool = False) -> Column:
         """Whether a split line fits; expects the columns of :meth:`values` beside it."""
-        count = F.size(parts)
-        checks = [count >= self.min_fields if self.min_fields else count == len(self.fields)]
+        checks = [self._has_its_fields(F.size(parts))]
         for at, field in enumerate(self.fields):
             if not field.optional:
                 parsed = F.col(field.name).isNotNull()
                 checks.append(parsed | (F.get(parts, at) == "") if allow_empty else parsed)
         return reduce(and_, checks)
 
+    def _has_its_fields(self, count: Column) -> Column:
+        return count >= self.min_fields if self.min_fields else count == len(self.fields)
+
+
+@dataclass(frozen=True)
+class QuotedLayout(LineLayout):
+    """CSV with RFC 4180 quoting: the fields, and after them from one to ``n_ignored`` more."""
+
+    n_ignored: int = 2
+
+    def split(self, line: Column | str) -> Column:
+        """The unquoted fields; a single one if a quote is out of place or never closed."""
+        line = F.col(line) if isinstance(line, str) else line
+        field = r'"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+'
+        found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"))
+
+        def unquoted(text: Column) -> Column:
+            inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+            return F.when(text.startswith('"'), inner).otherwise(text)
+
+        most = len(self.fields) + self.n_ignored
+        is_sound = line.rlike(rf"\A(?:{field})(?:,(?:{field})){{0,{most}}}\z")
+        plain = F.when(~line.contains('"'), super().split(line))
+        return plain.when(is_sound, F.transform(found, unquoted)).otherwise(F.array(line))
+
+    def _has_its_fields(self, count: Column) -> Column:
+        return count.between(len(self.fields) + 1, len(self.fields) + self.n_ignored)
+
 
 _RATED = (Field("user_id", "bigint"), Field("item_id", "bigint"), Field("rating", "int"))
 

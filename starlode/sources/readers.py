@@ -8,19 +8,27 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starlode.operators.ranking import number_rows
 from starlode.scratch import materialize
 from starlode.session import small_table
 from starlode.sources import layouts
-from starlode.sources.formats import CSV_DIALECT, natural_order
-from starlode.sources.layouts import LineLayout
+from starlode.sources.formats import natural_order
+from starlode.sources.layouts import Field, LineLayout, QuotedLayout
 
 REVIEW_FIELDS = "asin string, overall double"
 METADATA_FIELDS = "asin string, brand string"
 
+# A quote that stays open for longer is reported as a malformed line.
+MAX_LINES_PER_RECORD = 1000
+
 
 class MalformedLineError(ValueError):
     """A line of an input file does not fit the file's layout."""
 
+    def __init__(self, file_name: str, number: int, expected: str, line: str):
+        super().__init__(f"{file_name}, line {number}: expected {expected}, found {line!r}")
+        self.line = line
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read JSON Lines, failing on a broken line. Without ``schema``, an extra pass infers it."""
@@ -37,16 +45,20 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return read_json_lines(spark, path, METADATA_FIELDS)
 
 
-def read_interactions(
-    spark: SparkSession, path: str, *, id_type: str = "string", multiline: bool = False
-) -> DataFrame:
-    """``user_id, item_id``: the first two fields of CSV files with a header.
+def read_interactions(spark: SparkSession, path: str, *, id_type: str = "string") -> DataFrame:
+    """``user_id, item_id``: the first two of three or four fields, from CSV files with a header.
 
-    Set ``multiline`` if quoted ids may hold line breaks; Spark then reads each file in one task.
+    Fields may be quoted, and an empty one is null. Any file is read by many tasks.
     """
-    schema = f"user_id {id_type}, item_id {id_type}, rest string"
-    reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=multiline, mode="FAILFAST")
-    return reader.csv(path, schema=schema).select("user_id", "item_id")
+    layout = QuotedLayout((Field("user_id", id_type), Field("item_id", id_type)))
+    try:
+        return read_strictly(spark, path, layout).drop("line_no")
+    except MalformedLineError as error:
+        if error.line.count('"') % 2 == 0:
+            raise
+    records = materialize(_parse(_whole_records(spark, path), layout).where("line_in_file > 1"))
+    _reject_first_fault(records, records.limit(0), layout)
+    return records.select(*layout.names)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -76,15 +88,7 @@ def read_strictly(spark: SparkSession, path: str, layout: LineLayout) -> DataFra
 
     An empty field is null. ``line_no`` runs through all files in the order of their names.
     """
-    parts = F.col("parts")
-    malformed = F.when(~layout.is_well_formed(parts, allow_empty=True), F.col("raw_line"))
-    lines = materialize(
-        _scan_text(spark, path)
-        .withColumn("parts", layout.split("raw_line"))
-        .withColumns(layout.values(parts))
-        .withColumn("malformed", malformed)
-        .drop("parts", "raw_line")
-    )
+    lines = materialize(_parse(_scan_text(spark, path), layout))
     is_header = f"{layout.has_header} AND split_start = 0 AND min_by(isnotnull(malformed), counter)"
     splits = _splits(lines, F.expr(f"count(malformed) - int({is_header}) AS n_suspects"))
     rows = _number_lines(lines, splits)
@@ -100,14 +104,50 @@ def _reject_first_fault(records: DataFrame, headers: DataFrame, layout: LineLayo
         faults = faults.join(headers, ["file_name", "malformed"], "left_anti")
     fault = faults.orderBy("line_no").first()
     if fault:
-        raise MalformedLineError(
-            f"{fault.file_name}, line {fault.line_in_file}: expected "
-            f"{layout.separator.join(layout.names)}, found {fault.malformed!r}"
-        )
+        expected = layout.separator.join(layout.names)
+        raise MalformedLineError(fault.file_name, fault.line_in_file, expected, fault.malformed)
+
+
+def _parse(lines: DataFrame, layout: LineLayout) -> DataFrame:
+    """Replace ``raw_line`` by its fields, and by ``malformed``, which holds it if it is."""
+    parts = F.col("parts")
+    malformed = F.when(~layout.is_well_formed(parts, allow_empty=True), F.col("raw_line"))
+    return (
+        lines.withColumn("parts", layout.split("raw_line"))
+        .withColumns(layout.values(parts))
+        .withColumn("malformed", malformed)
+        .drop("parts", "raw_line")
+    )
+
+
+def _whole_records(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines, with those that a quoted line break has parted put together again.
+
+    The lines with an odd number of quotes open and close such records in turn.
+    """
+    scanned = materialize(_scan_text(spark, path, lineSep="\n"))
+    lines = _number_lines(scanned, _splits(scanned))
+    unbalanced = lines.where("""regexp_count(raw_line, '"') % 2 = 1""").select("line_no")
+    spans = (
+        number_rows(unbalanced, ["line_no"], "turn")
+        .groupBy(F.expr("turn div 2"))
+        .agg(F.min("line_no").alias("opened"), F.max("line_no").alias("closed"))
+        .where(f"closed - opened < {MAX_LINES_PER_RECORD}")
+        .selectExpr("opened", "explode(sequence(opened, closed)) AS line_no")
+    )
+    joined = r"array_join(sort_array(collect_list(struct(line_no, raw_line))).raw_line, '\n')"
+    mended = (
+        lines.join(spans, "line_no")
+        .groupBy("file_name", "opened")
+        .agg(F.min("line_in_file").alias("line_in_file"), F.expr(f"{joined} AS raw_line"))
+        .withColumnRenamed("opened", "line_no")
+    )
+    records = lines.join(spans, "line_no", "left_anti").unionByName(mended)
+    return records.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", ""))
 
 
-def _scan_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).selectExpr(
+def _scan_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    return spark.read.text(path, **options).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS counter",

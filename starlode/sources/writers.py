@@ -17,6 +17,7 @@ from starlode.sources.filesystem import HadoopPath
 from starlode.sources.formats import CSV_DIALECT, natural_order
 
 _COMPLETION_MARKER = "_SUCCESS"
+_FOOTER_PART = "part-end"
 
 
 def check_output(spark: SparkSession, path: str, single_file: bool = False) -> None:
@@ -63,11 +64,12 @@ def triple_lines(rows: DataFrame) -> DataFrame:
     return rows.select(F.concat_ws(", ", *texts).alias("line"))
 
 
-def write_itemset_report(itemsets: DataFrame, path: str) -> None:
+def write_itemset_report(itemsets: DataFrame, path: str, *, single_file: bool = True) -> None:
     """Write ``itemset, set_size`` rows as one line per size: ``('a', 'b'), ('a', 'c')``.
 
     A line can be far too long for one task, so it is never assembled. Each itemset is written
     with the separator that precedes it, and its closing bracket serves as the record terminator.
+    In a folder, a line may therefore run on from one part file into the next.
     """
     first_of_size = sorted(itemsets.groupBy("set_size").agg(F.min("itemset")).collect())
     opens_line = F.lit(False)
@@ -79,7 +81,8 @@ def write_itemset_report(itemsets: DataFrame, path: str) -> None:
         F.concat(separator, F.expr("left(itemset, length(itemset) - 1)")).alias("piece")
     )
     writer = pieces.write.format("text").option("lineSep", ")")
-    _publish_file(itemsets.sparkSession, writer, path, footer="\n" if first_of_size else "")
+    publish = _publish_file if single_file else _publish_folder
+    publish(itemsets.sparkSession, writer, path, footer="\n" if first_of_size else "")
 
 
 def is_complete_folder(spark: SparkSession, path: str) -> bool:
@@ -88,9 +91,13 @@ def is_complete_folder(spark: SparkSession, path: str) -> bool:
     return folder.is_folder() and (folder / _COMPLETION_MARKER).exists()
 
 
-def _publish_folder(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+def _publish_folder(
+    spark: SparkSession, writer: DataFrameWriter, path: str, footer: str = ""
+) -> None:
     with HadoopPath(spark.sparkContext, path).staged() as draft:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(str(draft))
+        if footer:
+            (draft / _FOOTER_PART).write([footer])
 
 
 def _publish_file(

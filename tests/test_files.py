@@ -63,6 +63,41 @@ def test_interactions_are_read_by_position_as_text(spark, tmp_path):
     assert rows_of(readers.read_interactions(spark, path)) == [("007", "0010"), ("a,b", " c ")]
 
 
+@pytest.fixture
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 150)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.csv.parser.columnPruning.enabled", False)
+    return session
+
+
+@pytest.mark.parametrize("rest", ["5", "5,1700000000"])
+def test_one_interaction_file_is_read_by_many_tasks(small_splits, tmp_path, rest):
+    path = write_lines(tmp_path / "i.csv", [HEADER, *(f"{n},7,{rest}" for n in range(80))])
+    rows = readers.read_interactions(small_splits, path, id_type="bigint")
+    assert len(rows.inputFiles()) > 3
+    assert sorted(rows_of(rows)) == [(n, 7) for n in range(80)]
+
+
+@pytest.mark.parametrize("line", ["3,1", "2", "", "1,2,3,4,5,6", "x,2,3", '"1,2,3', '"1"1,2,3'])
+def test_a_malformed_interaction_line_is_named(spark, tmp_path, line):
+    path = write_lines(tmp_path / "i.csv", ["user,item,rating", "1,2,3", line, "4,5,6"])
+    with pytest.raises(readers.MalformedLineError, match=r"i\.csv, line 3"):
+        readers.read_interactions(spark, path, id_type="bigint")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_ids_with_line_breaks_stay_whole_across_splits(small_splits, tmp_path, line_end):
+    ids = [*filter(None, ODD_TEXTS), "a\nb,c,d\ne", "\n" * 200]
+    rows = list(zip(ids, reversed(ids)))
+    with open(tmp_path / "i.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([("user", "item", "rating"), *((*row, 5) for row in rows)])
+    found = readers.read_interactions(small_splits, str(tmp_path / "i.csv"))
+    assert rows_of(found) == in_order(rows)
+
+
 def test_json_schema_can_be_inferred(spark, tmp_path):
     path = write_lines(tmp_path / "r.json", ['{"asin": "001", "overall": 5}', '{"overall": 4.5}'])
     assert rows_of(readers.read_json_lines(spark, path)) == [("001", 5.0), (None, 4.5)]
