@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starlode.operators.sets import Occurrences
 from starlode.operators.sizing import spread
+from starlode.operators.skew import balanced_join
 from starlode.scratch import materialize
 from starlode.session import concurrently
 
@@ -23,7 +24,7 @@ def with_support(occurrences: Occurrences, itemsets: DataFrame) -> DataFrame:
     distinct = _distinct_sets(occurrences, itemsets)
     singles = distinct.where("size(items) = 1").selectExpr("set_key", "get(items, 0) AS owner")
     supports = (
-        _containing_baskets(occurrences, distinct.where("size(items) > 1"))
+        _containing_baskets(occurrences, _searches(occurrences, distinct.where("size(items) > 1")))
         .groupBy("set_key")
         .agg(F.count("*").alias("size"))
         .unionByName(singles.join(occurrences.owners.table, "owner").select("set_key", "size"))
@@ -32,14 +33,21 @@ def with_support(occurrences: Occurrences, itemsets: DataFrame) -> DataFrame:
         "items",
         f"if(size(items) = 0, {occurrences.members.n_keys}L, coalesce(size, 0)) AS support",
     )
-    return itemsets.join(counted, "items")
+    return balanced_join(itemsets, materialize(counted), "items")
 
 
 def with_baskets(occurrences: Occurrences, itemsets: DataFrame) -> DataFrame:
     """Repeat each non-empty itemset's row for every basket, as ``member``, that contains it."""
     distinct = _distinct_sets(occurrences, itemsets)
-    keyed = itemsets.join(distinct, "items")
-    return _containing_baskets(occurrences, distinct).join(keyed, "set_key").drop("set_key")
+    searches = materialize(_searches(occurrences, distinct))
+    keys = distinct.join(searches.select("set_key", "owner"), "set_key")
+    # A set has no more baskets than its rarest item, whose slices therefore serve for it too.
+    matches = occurrences.owners.join(
+        _containing_baskets(occurrences, searches),
+        materialize(balanced_join(itemsets, keys, "items")),
+        also_on=["set_key"],
+    )
+    return matches.drop("set_key", "owner")
 
 
 def _distinct_sets(occurrences: Occurrences, itemsets: DataFrame) -> DataFrame:
@@ -48,12 +56,11 @@ def _distinct_sets(occurrences: Occurrences, itemsets: DataFrame) -> DataFrame:
     return concurrently(itemsets.sparkSession, lambda: materialize(keyed), occurrences.both_axes)[0]
 
 
-def _containing_baskets(occurrences: Occurrences, distinct: DataFrame) -> DataFrame:
-    """``set_key, member``. A single item has no others to check, so it checks itself."""
-    items, cells = occurrences.owners, occurrences.cells
+def _searches(occurrences: Occurrences, distinct: DataFrame) -> DataFrame:
+    """``set_key, owner, others``: the rarest item and the rest. A single item is its own rest."""
     parts = distinct.selectExpr("set_key", "size(items) AS n_items", "explode(items) AS owner")
-    searches = (
-        items.attach(parts, "size")
+    return (
+        occurrences.owners.attach(parts, "size")
         .groupBy("set_key", "n_items")
         .agg(F.expr("sort_array(collect_list(struct(size, owner))).owner AS known"))
         .where("size(known) = n_items")
@@ -63,12 +70,17 @@ def _containing_baskets(occurrences: Occurrences, distinct: DataFrame) -> DataFr
             "slice(known, least(2, n_items), n_items) AS others",
         )
     )
+
+
+def _containing_baskets(occurrences: Occurrences, searches: DataFrame) -> DataFrame:
+    """``set_key, owner, member``: each set with its rarest item, in every basket that holds it."""
+    cells = occurrences.cells
     return (
-        items.join(cells, spread(searches, "set_key"))
-        .selectExpr("set_key", "member", "size(others) AS n_others", "explode(others) AS owner")
-        .join(cells, ["owner", "member"], "left_semi")
-        .groupBy("set_key", "member", "n_others")
+        occurrences.owners.join(cells, spread(searches, "set_key"))
+        .selectExpr("*", "size(others) AS n_others", "explode(others) AS other")
+        .join(cells.withColumnRenamed("owner", "other"), ["other", "member"], "left_semi")
+        .groupBy("set_key", "owner", "member", "n_others")
         .count()
         .where("count = n_others")
-        .select("set_key", "member")
+        .select("set_key", "owner", "member")
     )

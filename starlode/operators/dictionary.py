@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starlode.operators.ranking import number_rows
-from starlode.operators.skew import KeyStats
+from starlode.operators.skew import KeyStats, balanced_join
 from starlode.session import concurrently
 
 
@@ -32,7 +32,7 @@ class Dictionary:
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the id of each row's code, dropping rows whose code is unknown."""
-        return rows.join(self.table, self.code)
+        return balanced_join(rows, self.table, self.code)
 
 
 def dictionaries(rows: DataFrame, **codes: str) -> list[Dictionary]:

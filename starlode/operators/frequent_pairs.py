@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.sets import Occurrences, head_depth, head_matches_needed
-from starlode.operators.skew import self_match
+from starlode.operators.skew import balanced_join, self_match
 from starlode.scratch import materialize
 
 _PAIR = ["owner_a", "owner_b"]
@@ -21,17 +21,14 @@ class PairSearch:
     def __init__(self, occurrences: Occurrences, min_support: int):
         if min_support < 1:
             raise ValueError(f"min_support must be at least 1, got {min_support}")
-        self._min_support = min_support
+        self._min_support, self._occurrences = min_support, occurrences
         self._cells = materialize(
             occurrences.ranked_cells("size", min_size=min_support)
             .withColumn("in_head", F.col("remaining") >= head_depth(F.lit(min_support)))
             .drop("remaining")
         )
-        heads = self._cells.where("in_head").drop("in_head")
-        self._in_heads = self_match(heads, "member", largest=occurrences.members.largest).where(
-            "size_a < size_b OR (size_a = size_b AND owner_a < owner_b)"
-        )
-        counted = self._in_heads.groupBy(*_PAIR, "size_a", "size_b").count()
+        self._heads = self._cells.where("in_head").drop("in_head")
+        counted = self._pair_up(self._heads).groupBy(*_PAIR, "size_a", "size_b").count()
         self._candidates = materialize(
             counted.where(F.col("count") >= head_matches_needed(F.lit(min_support)))
         )
@@ -45,9 +42,17 @@ class PairSearch:
 
     def occurrences(self) -> DataFrame:
         """``owner_a, owner_b, member``: every basket of every pair that may be frequent."""
-        in_heads = self._in_heads.join(self._candidates, _PAIR, "left_semi")
+        paired = self._candidates.selectExpr("explode(array(owner_a, owner_b)) AS owner").distinct()
+        heads = self._occurrences.owners.join(self._heads, paired, "left_semi")
+        in_heads = self._occurrences.owners.keyed("owner_a").join(
+            self._pair_up(heads), self._candidates.select(*_PAIR), "left_semi", also_on=["owner_b"]
+        )
         return in_heads.unionByName(self._in_tails()).select(*_PAIR, "member")
 
+    def _pair_up(self, heads: DataFrame) -> DataFrame:
+        matches = self_match(heads, "member", largest=self._occurrences.members.largest)
+        return matches.where("size_a < size_b OR (size_a = size_b AND owner_a < owner_b)")
+
     def _in_tails(self) -> DataFrame:
         """The candidates' baskets that are in the tail of at least one of the two items, once."""
         probes = self._candidates.selectExpr(
@@ -55,7 +60,9 @@ class PairSearch:
         )
         tails = self._cells.where("NOT in_head").select("owner", "member")
         partners = self._cells.selectExpr("owner AS partner", "member", "in_head")
-        shared = probes.join(tails, "owner").join(partners, ["partner", "member"])
+        # A best-seller is in many pairs, and is looked up in one bulk basket for each of them.
+        steps = balanced_join(probes, tails, "owner")
+        shared = balanced_join(steps, partners, ["partner", "member"])
         once = shared.where("in_head OR owner = owner_a")
         return once.select(*_PAIR, "size_a", "size_b", "member")
 

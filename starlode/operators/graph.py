@@ -62,9 +62,9 @@ def similarity_groups(family: SetFamily, measure: Measure) -> DataFrame:
     copies = Copies(family)
     sets = copies.leaders
     links = materialize(verify(sets, prefix_candidates(sets, measure), measure).select(*PAIR))
+    others = copies.groups.selectExpr("leader AS other", "n_copies")
     linked_copies = (
-        mirrored(links, "leader", "other")
-        .join(copies.groups.selectExpr("leader AS other", "n_copies"), "other")
+        balanced_join(mirrored(links, "leader", "other"), others, "other")
         .groupBy("leader")
         .agg(F.sum("n_copies").alias("n_linked"))
     )
@@ -93,7 +93,7 @@ def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     """
     cells = ratings.select(*KEYS)
     stats = dict(zip(KEYS, KeyStats.of_each(cells, KEYS)))
-    counts = {axis: stats[axis].table for axis in KEYS}
+    counts, stored = {axis: stats[axis].table for axis in KEYS}, {}
     falls_short = f"size < {min_ratings}"
     n_short = stats[KEYS[0]].n_keys
     for axis, other in cycle([KEYS, KEYS[::-1]]):
@@ -105,12 +105,15 @@ def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
         else:
             lost = stats[axis].join(cells, short, "left_semi")
         counts[axis] = counts[axis].where(f"NOT {falls_short}")
-        counts[other], totals = materialize_measured(
+        lowered, totals = materialize_measured(
             counts[other]
             .join(lost.groupBy(other).count(), other, "left")
             .selectExpr(other, "size - coalesce(count, 0) AS size"),
             n_short=f"count_if({falls_short})",
         )
+        if other in stored:
+            release(stored[other])
+        counts[other] = stored[other] = lowered
         n_short = totals["n_short"]
 
     core = ratings

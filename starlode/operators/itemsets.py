@@ -18,7 +18,8 @@ from starlode.functions.text import itemset_label
 from starlode.operators.frequent_pairs import PairSearch
 from starlode.operators.sets import Occurrences
 from starlode.operators.sizing import spread
-from starlode.scratch import materialize, materialize_measured
+from starlode.operators.skew import balanced_join
+from starlode.scratch import materialize, materialize_measured, release
 
 # Listing every subset of `rest` finishes all remaining levels in one shuffle. That pays once no
 # row has more than 2 ** _LONGEST_LISTED subsets and the mean row at most _SUBSETS_PER_ROW.
@@ -55,12 +56,15 @@ def frequent_itemsets(
         .agg(F.sort_array(F.collect_list("owner_b")).alias("rest"))
         .selectExpr("array(owner_a) AS prefix", "rest", "1L AS weight")
     )
+    finished = []
     while room:
         database, shape = materialize_measured(
             rows.groupBy("prefix", "rest").agg(F.sum("weight").alias("weight")),
             longest="coalesce(max(size(rest)), 0)",
             subsets_per_row="coalesce(avg(pow(2, size(rest))), 0)",
         )
+        release(*finished)
+        finished = [database]
         if shape["longest"] <= _LONGEST_LISTED and shape["subsets_per_row"] <= _SUBSETS_PER_ROW:
             found = found.unionByName(_count_all_subsets(database, min_support, room))
             break
@@ -97,7 +101,9 @@ def frequent_itemsets_by_group(
         f"items[0].tag AS {group}", "items.id AS items", "support"
     )
     baskets = occurrences.members.table.groupBy(F.col("member.tag").alias(group))
-    return itemsets.join(materialize(baskets.agg(F.count("*").alias("n_baskets"))), group)
+    return balanced_join(
+        materialize(itemsets), materialize(baskets.agg(F.count("*").alias("n_baskets"))), group
+    )
 
 
 def labelled(itemsets: DataFrame) -> DataFrame:
@@ -142,8 +148,7 @@ def _branch(database: DataFrame, extensions: DataFrame) -> DataFrame:
     """The rows of the next level: one per frequent extension, with the extensions after it."""
     allowed = extensions.where("size(extensions) > 1").selectExpr("prefix", "extensions.item AS ok")
     return (
-        database.where("size(rest) > 1")
-        .join(allowed, "prefix")
+        balanced_join(database.where("size(rest) > 1"), allowed, "prefix")
         .selectExpr("prefix", "weight", "array_intersect(rest, ok) AS rest")
         .selectExpr("*", "posexplode(rest) AS (position, item)")
         .where("position + 1 < size(rest)")

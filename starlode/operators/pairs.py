@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from starlode.operators.skew import balanced_join
+
 PAIR = ["id_a", "id_b"]
 
 
@@ -23,5 +25,5 @@ def flag_touched(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     flagged = pairs
     for end in "ab":
         flags = owners.selectExpr(f"owner AS id_{end}", f"true AS touched_{end}")
-        flagged = flagged.join(flags, f"id_{end}", "left")
+        flagged = balanced_join(flagged, flags, f"id_{end}", "left")
     return flagged.selectExpr(*pairs.columns, "coalesce(touched_a, touched_b, false) AS touched")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starlode.operators.containment import with_baskets
 from starlode.operators.ranking import top_per_key
 from starlode.operators.sets import Occurrences
+from starlode.operators.skew import balanced_join
 
 
 def without_each_item(itemsets: DataFrame) -> DataFrame:
@@ -37,12 +38,14 @@ def derive_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) ->
     consequents = itemsets.where("size(items) = 1").selectExpr(
         "get(items, 0) AS item", "support AS item_support"
     )
-    return (
-        without_each_item(itemsets.where("size(items) > 1"))
-        .join(antecedents, "subset")
+    splits = without_each_item(itemsets.where("size(items) > 1"))
+    confident = (
+        balanced_join(splits, antecedents, "subset")
         .withColumn("confidence", F.expr("support / subset_support"))
         .where(F.col("confidence") >= min_confidence)
-        .join(consequents, "item")
+    )
+    return (
+        balanced_join(confident, consequents, "item")
         .selectExpr(
             "subset AS items",
             "item AS consequent",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.operators.sizing import fits_broadcast, narrowed, spread
-from starlode.scratch import materialize_counted, materialize_measured
+from starlode.scratch import materialize_measured
 from starlode.session import concurrently
 
 SLICE_ROWS_SETTING = "spark.starlode.sliceRows"
@@ -126,11 +126,18 @@ class KeyStats:
         return marked.withColumn("slice", number).drop("n_slices")
 
 
-def balanced_join(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, others: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """:meth:`KeyStats.join` for uncounted rows. They are counted only if they must be shuffled."""
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(others):
-        return rows.join(others, key, how)
-    return KeyStats.of(rows.dropna(subset=key), key).join(rows, others, how)
+        return rows.join(others, keys, how)
+    hashed_rows, hashed_others = (x.withColumn("_key", F.xxhash64(*keys)) for x in (rows, others))
+    hot = KeyStats.of(hashed_rows, "_key", min_size=slice_rows(rows.sparkSession) + 1)
+    if not hot.has_hot_keys:
+        return rows.join(others, keys, how)
+    return hot.join(hashed_rows, hashed_others, how, also_on=keys).drop("_key")
 
 
 def self_match(
@@ -177,24 +184,28 @@ def _tile_grids(
 ) -> DataFrame | None:
     """The number of slices on each side of the hot keys; ``None`` if there are none.
 
-    Should there be more hot keys than may be broadcast, the lightest are joined in one piece.
+    Should there be more hot keys than may be broadcast, all tiles grow until few enough remain.
     """
     limit = slice_rows(rows.sparkSession)
     if largest is not None and largest <= limit:
         return None
     fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
-    grids, n_hot = materialize_counted(
+    grids, totals = materialize_measured(
         rows.sample(fraction, seed=0)
         .groupBy(key)
         .agg(
             F.expr(f"greatest(ceil(count_if({left}) / {fraction * limit}D), 1) AS n_slices_a"),
             F.expr(f"greatest(ceil(count_if({right}) / {fraction * limit}D), 1) AS n_slices_b"),
         )
-        .where("n_slices_a * n_slices_b > 1")
-        .orderBy(F.expr("n_slices_a * n_slices_b").desc())
-        .limit(MAX_BROADCAST_KEYS)
+        .where("n_slices_a * n_slices_b > 1"),
+        n_hot="count(*)",
+        n_slices="sum(greatest(n_slices_a, n_slices_b))",
     )
-    return grids if n_hot else None
+    if totals["n_hot"] > MAX_BROADCAST_KEYS:
+        growth = math.ceil(totals["n_slices"] / MAX_BROADCAST_KEYS)
+        fewer = (f"ceil(n_slices_{end} / {growth}) AS n_slices_{end}" for end in "ab")
+        grids = grids.selectExpr(key, *fewer).where("n_slices_a * n_slices_b > 1")
+    return grids if totals["n_hot"] else None
 
 
 def _tiled(rows: DataFrame, key: str, grids: DataFrame, own: str, every: str) -> DataFrame:

@@ -38,6 +38,15 @@ def test_a_scope_removes_its_own_tables_and_nothing_else(session, tmp_path):
     assert (tmp_path / "theirs").exists()
 
 
+def test_only_scratch_tables_can_be_released(session, tmp_path):
+    session.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs = session.read.parquet(str(tmp_path / "theirs"))
+    ours = scratch.materialize(theirs)
+    scratch.release(ours, theirs)
+    assert not any(file.exists() for file in files_of(ours))
+    assert all(file.exists() for file in files_of(theirs))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

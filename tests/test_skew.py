@@ -54,6 +54,22 @@ def test_tiled_self_match_returns_every_pair_once(rows, either):
     assert rows_of(matches) == in_order(expected)
 
 
+def test_tiles_grow_rather_than_leave_hot_keys_out(strained, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 10)
+    rows = strained.range(600).selectExpr("if(id < 200, 0, id % 40) AS key", "id AS n")
+    grids = skew._tile_grids(rows, "key", "true", "true", None).collect()
+    assert [grid.key for grid in grids] == [0] and grids[0].n_slices_a > 1
+    assert self_match(rows, "key").count() == 210**2 + 39 * 10**2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_balanced_join_on_several_columns(strained, rows, how):
+    rows = rows.selectExpr("key", "nullif(n % 2, key) AS parity", "n")
+    others = table(strained, "key int, parity int, tag string", [(0, 1, "a"), (0, None, "b")])
+    on = ["key", "parity"]
+    assert rows_of(skew.balanced_join(rows, others, on, how)) == rows_of(rows.join(others, on, how))
+
+
 def test_the_pairs_of_a_hot_key_are_spread_over_all_tasks(rows):
     per_task = self_match(rows, "key").groupBy(F.spark_partition_id()).count()
     counts = [row["count"] for row in per_task.collect()]
