@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlode import scratch
 from starlode.functions.ratings import Means
+from starlode.functions.sketches import fingerprint
 from starlode.jobs.similarity import publish_pairs
 from starlode.operators.als import AlsTrainer
 from starlode.operators.baskets import sorted_lists
@@ -30,6 +30,8 @@ from starlode.sources.writers import check_output, is_complete_folder, write_tri
 
 logger = logging.getLogger(__name__)
 
+_ORIGIN_FILE = "_TRAINING_ROWS"
+
 
 @dataclass(frozen=True)
 class AccuracyReport:
@@ -141,14 +143,15 @@ def predict_from_similar_items(
 ) -> PredictionRun:
     """Write the similar items of the training rows to ``pairs_path``, then predict from them.
 
-    A rerun after a stop skips the search if its pairs are complete. The returned predictions also
-    list ``partner_ids``: the user's items that the pairs offered as neighbours.
+    A rerun skips the search if the path holds the complete pairs of the same training rows, and
+    fails if it holds anything else. The returned predictions also list ``partner_ids``: the user's
+    items that the pairs offered as neighbours.
     """
     check_output(spark, output_path, single_file)
     ratings, holdout = _read_inputs(spark, ratings_path, holdout_path)
     model = ItemBased(training_set(ratings, holdout), means)
-    pairs = read_pairs(spark, _complete_pairs(spark, model.family, pairs_path))
-    targets = targets_of(holdout)
+    _ensure_pairs(spark, model.family, pairs_path)
+    pairs, targets = read_pairs(spark, pairs_path), targets_of(holdout)
     candidates = model.listed_candidates(targets, pairs)
     predictions = (
         model.combine(targets, model.best_of(candidates, k))
@@ -158,16 +161,21 @@ def predict_from_similar_items(
     return _publish(predictions, holdout, output_path, single_file)
 
 
-def _complete_pairs(spark: SparkSession, raters: SetFamily, pairs_path: str) -> str:
-    """The path of a complete pairs folder, which is written unless it is there already."""
-    if is_complete_folder(spark, pairs_path):
-        logger.info("Reusing the similar items in %s", pairs_path)
-        return pairs_path
-    if HadoopPath(spark.sparkContext, pairs_path).exists():
-        logger.warning("%s is incomplete; leaving it alone and searching again", pairs_path)
-        pairs_path = scratch.new_path(spark, "pairs")
-    publish_pairs(jaccard_join(raters), pairs_path)
-    return pairs_path
+def _ensure_pairs(spark: SparkSession, raters: SetFamily, pairs_path: str) -> None:
+    """Publish the similar items with a fingerprint of their input, unless they are there."""
+    folder = HadoopPath(spark.sparkContext, pairs_path)
+    origin = " ".join(map(str, raters.cells.selectExpr(fingerprint("owner, member")).first()[0]))
+    if not folder.exists():
+        with folder.staged() as draft:
+            publish_pairs(jaccard_join(raters), str(draft))
+            (draft / _ORIGIN_FILE).write([origin])
+        return
+    is_signed = is_complete_folder(spark, pairs_path) and (folder / _ORIGIN_FILE).exists()
+    if not is_signed or (folder / _ORIGIN_FILE).read_text() != origin:
+        raise FileExistsError(
+            f"{folder} does not hold the complete pairs of these training rows; name another path"
+        )
+    logger.info("Reusing the similar items in %s", pairs_path)
 
 
 def _read_inputs(spark: SparkSession, ratings_path: str, holdout_path: str) -> list[DataFrame]:

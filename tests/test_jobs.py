@@ -67,6 +67,8 @@ def test_product_report_is_one_file_that_a_rerun_replaces(run, reviews, tmp_path
         assert output.read_text() == (
             'asin,rating_avg\n,5.0\n"",\n001,4.0\n002,1.0\n003,2.0\n004,3.0\n005,4.0\n'
         )
+    run("product-ratings", reviews, tmp_path / "parts", "--as-folder")
+    assert folder_text(tmp_path / "parts") == output.read_text()
 
 
 def test_brand_report_averages_reviews_not_products(run, reviews, tmp_path):
@@ -98,6 +100,8 @@ def test_itemset_report(run, tmp_path, case, report):
     assert output.read_text() == report
     run("frequent-sets", case, interactions, 2, output, "--n-chunks=2", "--max-size=2")
     assert output.read_text().splitlines() == report.splitlines()[:2]
+    run("frequent-sets", case, interactions, 2, tmp_path / "parts", "--as-folder")
+    assert folder_text(tmp_path / "parts") == report
 
 
 def test_other_basket_cases_are_rejected(run):
@@ -171,10 +175,12 @@ def test_an_empty_holdout_gives_five_empty_bands(spark, training, tmp_path):
     assert (list(report.bands.values()), report.rmse) == ([0] * 5, None)
 
 
-def test_chained_job_reuses_complete_pairs_only(spark, ratings, holdout, tmp_path):
-    def partners(pairs, output):
+def test_chained_job_reuses_only_complete_pairs_of_the_same_training_rows(
+    spark, ratings, holdout, tmp_path, monkeypatch
+):
+    def partners(pairs, output, held_out=holdout):
         paths = str(tmp_path / pairs), str(tmp_path / output)
-        result = prediction.predict_from_similar_items(spark, ratings, holdout, *paths)
+        result = prediction.predict_from_similar_items(spark, ratings, held_out, *paths)
         return {(row.user_id, row.item_id): row.partner_ids for row in result.predictions.collect()}
 
     fresh = partners("fresh", "out1")
@@ -185,10 +191,17 @@ def test_chained_job_reuses_complete_pairs_only(spark, ratings, holdout, tmp_pat
         for user, item, _ in HOLDOUT
     }
 
+    monkeypatch.delattr(prediction, "jaccard_join")
+    assert partners("fresh", "out2") == fresh
+
     write_lines(tmp_path / "stopped" / "part-00000", ["10, 60, 0.9"])
-    assert partners("stopped", "out2") == fresh
-    (tmp_path / "stopped" / "_SUCCESS").touch()
-    assert partners("stopped", "out3") == {**dict.fromkeys(fresh, []), (2, 60): [10]}
+    write_lines(tmp_path / "single.txt", ["10, 60, 0.9"])
+    other = write_lines(tmp_path / "other.csv", ["user,item,rating", "2,10,4"])
+    for pairs, held_out in [("stopped", holdout), ("single.txt", holdout), ("fresh", other)]:
+        with pytest.raises(FileExistsError, match="complete pairs of these training rows"):
+            partners(pairs, "out3", held_out)
+    assert folder_text(tmp_path / "stopped") == (tmp_path / "single.txt").read_text()
+    assert triples(folder_text(tmp_path / "fresh")) == listed
 
 
 def test_exported_ratings_decode_to_the_reviews(spark, data_dir, tmp_path):
