@@ -39,3 +39,8 @@ def pearson_weight(means: Means, suffix: str = "") -> Column:
 
     spread = f"sqrt(greatest({co_moment(x, x, xx)} * {co_moment(y, y, yy)}, 0D))"
     return F.expr(f"coalesce(try_divide({co_moment(x, y, xy)}, {spread}), 0D)")
+
+
+def strength(weight: str = "weight") -> Column:
+    """What neighbours are ranked by: the weight rounded, so that equal weights tie."""
+    return F.rint(F.col(weight) * 10**WEIGHT_DECIMALS)

@@ -47,13 +47,13 @@ def fingerprint(member: str) -> str:
     )
 
 
-def minhash_signature(member: str, length: int) -> Column:
+def minhash_signature(member: str, length: int) -> str:
     """An array of the minima of ``length`` independent hashes (Broder, 1997)."""
     minima = ", ".join(f"min(xxhash64({seed}, {member}))" for seed in range(length))
-    return F.expr(f"array({minima})")
+    return f"array({minima})"
 
 
-def hyperplane_signature(member: str, length: int) -> Column:
+def hyperplane_signature(member: str, length: int) -> str:
     """A text of bits: the set's side of ``length`` random hyperplanes (Charikar, 2002).
 
     A hyperplane's coordinate for a member is a hash, so no hyperplane is ever stored.
@@ -62,4 +62,4 @@ def hyperplane_signature(member: str, length: int) -> Column:
         f"if(sum(shiftright(xxhash64({seed}, {member}), 36)) >= 0, '1', '0')"
         for seed in range(length)
     )
-    return F.expr(f"concat({bits})")
+    return f"concat({bits})"

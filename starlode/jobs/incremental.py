@@ -2,6 +2,7 @@
 
 Each class wraps one table store. Every step is one commit, so a stop leaves the last complete
 version, and input that was already applied changes nothing. After a stop, just run all steps again.
+A refresh first narrows the stored rows to those around the update, and works on those alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,14 @@ from starlode.functions.correlation import WEIGHT_DECIMALS, pearson_terms, pears
 from starlode.functions.measures import Jaccard, Measure
 from starlode.functions.ratings import Means
 from starlode.operators import aggregates
+from starlode.operators.containment import with_support
 from starlode.operators.cooccurrence import correlations, sum_over_shared_members
+from starlode.operators.itemsets import frequent_itemsets
 from starlode.operators.pairs import PAIR, flag_touched
 from starlode.operators.ratings import KEYS, latest, newer_than_stored
-from starlode.operators.sets import SetFamily, unseen_cells
-from starlode.operators.similarity import exact_join, prefix_candidates
+from starlode.operators.sets import GrownFamily, Occurrences, SetFamily, sharing, unseen_cells
+from starlode.operators.similarity import exact_join, prefix_candidates, search_around
+from starlode.operators.skew import balanced_join
 from starlode.scratch import materialize
 from starlode.sources.store import Change, TableStore, append, keep_highest, upsert
 
@@ -102,7 +106,9 @@ class SimilarItems:
         if "pairs" not in self._store:
             raters = SetFamily.of(ratings, owner="item_id", member="user_id")
             pairs = exact_join(raters, self._measure).select(*PAIR, "similarity")
-            self._store.commit({"cells": append(raters.cells), "pairs": upsert(pairs, PAIR)})
+            sizes = upsert(raters.owners.table.select("owner", "size"), ["owner"])
+            changes = {"cells": append(raters.cells), "sizes": sizes, "pairs": upsert(pairs, PAIR)}
+            self._store.commit(changes)
 
     def read(self) -> DataFrame:
         """``id_a, id_b, similarity`` as they are now."""
@@ -116,26 +122,41 @@ class SimilarItems:
         """
         stored = self._store.read("cells")
         new = unseen_cells(SetFamily.of(updates, owner="item_id", member="user_id").cells, stored)
-        touched = new.select("owner").distinct()
-        raters = SetFamily(
-            stored.selectExpr("*", "true AS value").union(new.selectExpr("*", "false")),
-            old_size="count_if(value)",
-        )
-        listed = materialize(flag_touched(self.read(), touched))
-        suspects = prefix_candidates(raters, self._measure, touching=touched)
-        suspects = suspects.unionByName(listed.where("touched").select(*PAIR)).distinct()
-        reviewed = materialize(self._before_and_after(raters, suspects))
-
+        raters = GrownFamily(self._cells_around(new, stored), new)
+        listed = flag_touched(self.read(), raters.grown)
+
+        def suspects(sets: SetFamily) -> DataFrame:
+            earlier = listed.where("touched").select(*PAIR)
+            for end in PAIR:
+                present = sets.own_statistics.selectExpr(f"owner AS {end}")
+                earlier = balanced_join(earlier, present, end, "left_semi")
+            found = prefix_candidates(sets, self._measure, touching=raters.grown)
+            return found.unionByName(earlier).distinct()
+
+        reviewed = materialize(search_around(raters, suspects, self._before_and_after))
         rewritten = reviewed.where("change_kind IN ('added', 'rescored')")
         pairs = upsert(
             rewritten.selectExpr(*PAIR, "similarity_after AS similarity"),
             PAIR,
             delete=reviewed.where("change_kind = 'removed'"),
         )
-        self._store.commit({"cells": append(new), "pairs": pairs})
+        grown = raters.owners.table.where("size > old_size")
+        sizes = upsert(grown.select("owner", "size"), ["owner"])
+        self._store.commit({"cells": append(new), "sizes": sizes, "pairs": pairs})
         same = listed.where("NOT touched")
         return reviewed.union(same.selectExpr(*PAIR, "similarity", "similarity", "'unchanged'"))
 
+    def _cells_around(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """The stored cells of the grown items, and of all that are or were similar to one.
+
+        Such an item has enough of its raters among theirs, which rules out a best-seller.
+        """
+        their_raters = sharing(stored, new, "owner").unionByName(new)
+        met = sharing(stored, their_raters, "member").groupBy("owner").count()
+        sized = self._store.read("sizes").join(materialize(met), "owner")
+        partners = sized.where(F.col("count") >= self._measure.needed_with_any("size"))
+        return sharing(stored, partners.select("owner").union(new.select("owner")), "owner")
+
     def _before_and_after(self, raters: SetFamily, pairs: DataFrame) -> DataFrame:
         """Both scores from one pass over the shared raters, whose ``value`` says they are old."""
         measure = self._measure
@@ -189,8 +210,16 @@ class ItemWeights:
         """
         stored = self._store.read("ratings")
         pending = materialize(newer_than_stored(updates, stored))
+
+        def around(axis: str) -> DataFrame:
+            return sharing(stored, pending, axis).select(*KEYS).union(pending.select(*KEYS))
+
+        # A changed pair is two items of an updating user, one of them updated: all their common
+        # raters have rated an updated item.
+        of_their_items = sharing(stored, around("user_id"), "item_id")
+        relevant = sharing(of_their_items, around("item_id"), "user_id")
         cells = (
-            stored.selectExpr(*KEYS, "rating AS old")
+            relevant.selectExpr(*KEYS, "rating AS old")
             .join(pending, KEYS, "full")
             .selectExpr(
                 "item_id AS owner",
@@ -215,3 +244,48 @@ class ItemWeights:
         rows = changed.selectExpr(*PAIR, "n_common_after AS n_common", "weight_after AS weight")
         self._store.commit({"ratings": rating_change(pending), "weights": upsert(rows, PAIR)})
         return changed
+
+
+class FrequentSets:
+    """All itemsets that ``min_support`` baskets hold, and the baskets behind them."""
+
+    def __init__(self, spark: SparkSession, path: str, item: str, basket: str, min_support: int):
+        self._store, self._columns = TableStore(spark, path), (item, basket)
+        self._min_support = min_support
+
+    def create(self, interactions: DataFrame) -> None:
+        """Write the frequent sets of ``interactions``, unless the table exists."""
+        if "sets" not in self._store:
+            occurrences = Occurrences.of(interactions, *self._columns)
+            sets = upsert(frequent_itemsets(occurrences, self._min_support), ["items"])
+            self._store.commit({"cells": append(occurrences.cells), "sets": sets})
+
+    def read(self) -> DataFrame:
+        """``items, support`` as they are now."""
+        return self._store.read("sets")
+
+    def refresh(self, interactions: DataFrame) -> DataFrame:
+        """Take in more interactions, mining only among the items of the baskets that grew.
+
+        Returns every frequent set with ``support_before``, ``support_after`` and ``change_kind``.
+        """
+        stored, before = self._store.read("cells"), self.read().toDF("items", "support_before")
+        new = unseen_cells(Occurrences.of(interactions, *self._columns).cells, stored)
+        grown_baskets = sharing(stored, new, "member").unionByName(new)
+        old = materialize(sharing(stored, grown_baskets, "owner"))
+        mined = frequent_itemsets(Occurrences(old.unionByName(new)), self._min_support)
+        mined = materialize(mined.toDF("items", "support_after").join(before, "items", "left"))
+
+        newcomers = mined.where("support_before IS NULL").drop("support_before")
+        added = with_support(Occurrences(old), newcomers)
+        added = added.withColumnRenamed("support", "support_before")
+        changed = materialize(mined.where("support_after > support_before").unionByName(added))
+        sets = upsert(changed.selectExpr("items", "support_after AS support"), ["items"])
+        self._store.commit({"cells": append(new), "sets": sets})
+
+        same = before.join(changed, "items", "left_anti")
+        change_kind = f"""CASE WHEN support_before < {self._min_support} THEN 'added'
+                               WHEN support_before < support_after THEN 'grown'
+                               ELSE 'unchanged' END AS change_kind"""
+        everything = changed.unionByName(same.withColumn("support_after", F.col("support_before")))
+        return everything.selectExpr("items", "support_before", "support_after", change_kind)

@@ -8,11 +8,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from starlode.operators.pairs import PAIR
 from starlode.operators.sets import SetFamily, Subfamily
 from starlode.operators.sizing import spread
 from starlode.operators.skew import KeyStats, self_match
 from starlode.scratch import materialize
 
+# Groups up to this size make at most two pairs per owner.
+_FEW_COPIES = 5
+
 
 class Copies:
     """The groups of equal sets of at least ``min_size``, recognised by size and a 128-bit hash."""
@@ -27,6 +31,8 @@ class Copies:
         """Whether pairing the copies, or verifying those pairs, would outweigh all other work."""
         pairs = "double(n_copies) * (n_copies - 1) / 2"
         owners = self._family.owners
+        if self._groups.largest <= _FEW_COPIES:
+            return False
         verdict = f"sum({pairs}) > {2 * owners.n_keys} OR sum({pairs} * size) > {4 * owners.n_rows}"
         return bool(self.groups.selectExpr(verdict).first()[0])
 
@@ -46,24 +52,24 @@ class Copies:
         owners = self._owners.select("owner", "fingerprint")
         return self._groups.join(owners, keyed).drop("fingerprint")
 
+    @property
+    def own_pairs(self) -> DataFrame:
+        """``id_a, id_b, size``: each leader with copies paired with itself, standing for them."""
+        with_copies = self.groups.where("n_copies > 1")
+        return with_copies.selectExpr("leader AS id_a", "leader AS id_b", "size")
+
     def expand(self, leader_pairs: DataFrame) -> DataFrame:
-        """Turn scored pairs of leaders into those of all owners, adding the pairs of copies."""
-        membership = materialize(self.hand_down(self.groups))
-        by_leader = KeyStats.of(membership, "leader")
-        across = leader_pairs
+        """Turn pairs of leaders, :attr:`own_pairs` among them, into those of all their owners."""
+        pairs, membership = materialize(leader_pairs), materialize(self.hand_down(self.groups))
+        by_leader, scores = KeyStats.of(membership, "leader"), pairs.drop(*PAIR).columns
+        across = pairs.where("id_a != id_b")
         for end in "ab":
             followers = membership.selectExpr(f"leader AS id_{end}", f"owner AS owner_{end}")
             across = by_leader.keyed(f"id_{end}").join(followers, spread(across, *across.columns))
         across = across.selectExpr(
-            "least(owner_a, owner_b) AS id_a",
-            "greatest(owner_a, owner_b) AS id_b",
-            "n_common",
-            "similarity",
-        )
-        copies = membership.where("n_copies > 1").drop("n_copies")
-        within = (
-            self_match(copies, "leader", largest=by_leader.largest)
-            .where("owner_a < owner_b")
-            .selectExpr("owner_a", "owner_b", "size_a AS n_common", "1D AS similarity")
+            "least(owner_a, owner_b) AS id_a", "greatest(owner_a, owner_b) AS id_b", *scores
         )
-        return across.union(within)
+        own = pairs.where("id_a = id_b").selectExpr("id_a AS leader", *scores)
+        copies = by_leader.join(membership.select("leader", "owner"), own)
+        within = self_match(copies, "leader", largest=by_leader.largest).where("owner_a < owner_b")
+        return across.union(within.select("owner_a", "owner_b", *(f"{name}_a" for name in scores)))

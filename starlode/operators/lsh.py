@@ -6,6 +6,7 @@ share a bucket. Candidates are then scored exactly, so a pair can be missed but
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import sha256
 from itertools import count, islice
 
@@ -17,8 +18,8 @@ from starlode.functions.measures import Cosine, Jaccard, Measure
 from starlode.operators.pairs import PAIR
 from starlode.operators.sets import PROFILE, SetFamily
 from starlode.operators.similarity import could_be_similar, search
-from starlode.operators.skew import self_match
-from starlode.scratch import materialize
+from starlode.operators.sizing import n_tasks_for
+from starlode.operators.skew import KeyStats, self_match
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,13 @@ class MinHash:
         if min(self.n_bands, self.band_size) < 1:
             raise ValueError("n_bands and band_size must be at least 1")
 
-    def signature(self) -> Column:
+    def signature(self) -> str:
         return sketches.minhash_signature("member", self.n_bands * self.band_size)
 
-    def buckets(self, n_sets: int = 0) -> Column:
-        """An array with one bucket per band of the ``signature`` column."""
+    def buckets(self, n_sets: int = 0, of: str = "signature") -> Column:
+        """An array with one bucket per band of a signature column."""
         bands = (
-            f"xxhash64({band}, slice(signature, {band * self.band_size + 1}, {self.band_size}))"
+            f"xxhash64({band}, slice({of}, {band * self.band_size + 1}, {self.band_size}))"
             for band in range(self.n_bands)
         )
         return F.expr(f"array({', '.join(bands)})")
@@ -69,7 +70,7 @@ class Hyperplanes:
         if min(self.n_bits, self.n_orders, self.n_neighbors) < 1:
             raise ValueError("n_bits, n_orders and n_neighbors must be at least 1")
 
-    def signature(self) -> Column:
+    def signature(self) -> str:
         return sketches.hyperplane_signature("member", self.n_bits)
 
     def buckets(self, n_sets: int) -> Column:
@@ -99,29 +100,50 @@ class Hyperplanes:
 Scheme = MinHash | Hyperplanes
 
 
+class SignedFamily(SetFamily):
+    """A family whose owner statistics include a ``signature``, all from one aggregation."""
+
+    def __init__(self, family: SetFamily, scheme: Scheme):
+        super().__init__(family.cells.select("owner", "member"))
+        self._scheme = scheme
+
+    @cached_property
+    def owners(self) -> KeyStats:
+        """The narrow cells are shuffled before they are aggregated.
+
+        A partial signature per owner and input partition would be many times larger than the
+        cells it stands for. Ranges keep an ordinary owner together and share out a hot one.
+        """
+        ordered = self.cells.repartitionByRange(n_tasks_for(self.cells), "owner", "member")
+        signature = self._scheme.signature()
+        return KeyStats.of(ordered, "owner", signature=signature, **self._owner_summaries())
+
+
 def jaccard_join(
     family: SetFamily, measure: Jaccard = Jaccard(), scheme: MinHash = MinHash()
 ) -> DataFrame:
     """The similar pairs that MinHash finds, as ``id_a, id_b, n_common, similarity``."""
-    return search(family, measure, lambda sets: candidate_pairs(sets, scheme, measure))
+    return _hashed_join(family, measure, scheme)
 
 
 def cosine_join(
     family: SetFamily, measure: Cosine = Cosine(), scheme: Hyperplanes = Hyperplanes()
 ) -> DataFrame:
     """The similar pairs that random hyperplanes find, as ``id_a, id_b, n_common, similarity``."""
-    return search(family, measure, lambda sets: candidate_pairs(sets, scheme, measure))
+    return _hashed_join(family, measure, scheme)
 
 
-def signatures(family: SetFamily, scheme: Scheme) -> DataFrame:
-    """``owner, signature`` with the set's size and bitmap.
+def _hashed_join(family: SetFamily, measure: Measure, scheme: Scheme) -> DataFrame:
+    def candidates(sets: SetFamily) -> DataFrame:
+        n_sets = sets.owners.n_keys
+        return colliding_pairs(sets.own_statistics, scheme.buckets(n_sets), measure, n_sets=n_sets)
 
-    The narrow cells are shuffled before they are aggregated: a partial signature per owner and
-    input partition would be many times larger than the cells it stands for.
-    """
-    bitmap = (F.expr(f"{sql} AS {name}") for name, sql in sketches.bitmap("member").items())
-    by_owner = family.owners.cluster(family.cells.select("owner", "member")).groupBy("owner")
-    return by_owner.agg(scheme.signature().alias("signature"), F.count("*").alias("size"), *bitmap)
+    return search(SignedFamily(family, scheme), measure, candidates)
+
+
+def signatures(family: SetFamily, scheme: Scheme) -> DataFrame:
+    """A stored table of ``owner, signature`` with the set's size and bitmap."""
+    return SignedFamily(family, scheme).owners.table.select("owner", "signature", *PROFILE)
 
 
 def merge_minhashes(stored: DataFrame, additions: DataFrame) -> DataFrame:
@@ -139,8 +161,9 @@ def merge_minhashes(stored: DataFrame, additions: DataFrame) -> DataFrame:
 
 def candidate_pairs(family: SetFamily, scheme: Scheme, measure: Measure | None = None) -> DataFrame:
     """:func:`colliding_pairs` of a whole family."""
-    signed, n_sets = materialize(signatures(family, scheme)), family.owners.n_keys
-    return colliding_pairs(signed, scheme.buckets(n_sets), measure, n_sets=n_sets)
+    signed = SignedFamily(family, scheme).owners
+    buckets = scheme.buckets(signed.n_keys)
+    return colliding_pairs(signed.table, buckets, measure, n_sets=signed.n_keys)
 
 
 def colliding_pairs(

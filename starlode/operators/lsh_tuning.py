@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions.measures import Jaccard
 from starlode.operators.copies import Copies
-from starlode.operators.lsh import MinHash, colliding_pairs, signatures
-from starlode.operators.pairs import PAIR
+from starlode.operators.lsh import MinHash, signatures
 from starlode.operators.sets import SetFamily
 from starlode.operators.similarity import prefix_candidates, verify
+from starlode.operators.skew import KeyStats, balanced_join, self_match
 from starlode.scratch import materialize
 from starlode.session import concurrently
 
+_MASK_BITS = 63
+
 
 def recall_by_layout(
     family: SetFamily, layouts: Sequence[MinHash], measure: Jaccard = Jaccard()
@@ -24,48 +26,84 @@ def recall_by_layout(
     Only distinct sets are searched. A pair of them then counts for all pairs of their copies, and
     copies of one set, which every layout finds, are counted without being listed.
     """
-    spark = family.cells.sparkSession
     copies = Copies(family)
     sets = copies.leaders
-    owners, _ = sets.both_axes()
+    sets.both_axes()
     longest = max(layouts, key=lambda layout: layout.n_bands * layout.band_size)
-    collide = partial(colliding_pairs, materialize(signatures(sets, longest)), n_sets=owners.n_keys)
-    likely, *collisions = concurrently(
-        spark,
-        partial(prefix_candidates, sets, measure),
-        *(partial(collide, layout.buckets()) for layout in layouts),
-    )
-    sightings = [verify(sets, likely, measure).selectExpr(*PAIR, "similarity", "0L AS layouts")]
-    for at, pairs in enumerate(collisions):
-        sightings.append(pairs.selectExpr(*PAIR, "NULL AS similarity", f"{1 << at}L AS layouts"))
-    across = (
-        reduce(DataFrame.unionByName, sightings)
-        .groupBy(*PAIR)
-        .agg(F.max("similarity").alias("similarity"), F.bit_or("layouts").alias("layouts"))
-        .join(copies.groups.selectExpr("leader AS id_a", "n_copies AS copies_a"), "id_a")
-        .join(copies.groups.selectExpr("leader AS id_b", "n_copies AS copies_b"), "id_b")
-        .selectExpr("similarity", "layouts", "copies_a * copies_b AS n_pairs")
-    )
-    within = copies.groups.selectExpr(
-        f"if(size >= {measure.min_common}, 1D, NULL) AS similarity",
-        "-1L AS layouts",
-        "n_copies * (n_copies - 1) div 2 AS n_pairs",
+    weights = copies.groups.selectExpr("leader AS owner", "n_copies")
+    signed, similar = concurrently(
+        family.cells.sparkSession,
+        lambda: materialize(signatures(sets, longest).join(weights, "owner")),
+        lambda: materialize(verify(sets, prefix_candidates(sets, measure), measure)),
     )
-    rows = F.array(*(_layout_figures(at, layout) for at, layout in enumerate(layouts)))
-    report = across.unionByName(within).agg(rows.alias("rows")).select(F.inline("rows"))
+    for end in "ab":
+        columns = (f"{name} AS {name}_{end}" for name in ("signature", "n_copies"))
+        described = signed.selectExpr(f"owner AS id_{end}", *columns)
+        similar = balanced_join(similar, described, f"id_{end}")
+
+    def figures(layout: MinHash) -> DataFrame:
+        shares_bucket = F.arrays_overlap(*(layout.buckets(of=f"signature_{end}") for end in "ab"))
+        true_pairs = similar.select(
+            "similarity",
+            F.expr("n_copies_a * n_copies_b AS n_true"),
+            shares_bucket.alias("is_found"),
+        )
+        n_within = "n_copies * (n_copies - 1) div 2"
+        within = copies.groups.selectExpr(
+            "1D AS similarity",
+            f"if(size >= {measure.min_common}, {n_within}, 0) AS n_true",
+            "true AS is_found",
+            f"{n_within} AS n_candidates",
+        )
+        parts = [within, true_pairs, _candidate_counts(signed, layout)]
+        expected = F.sum(layout.chance() * F.col("n_true"))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).agg(
+            F.lit(layout.n_bands).alias("n_bands"),
+            F.lit(layout.band_size).alias("band_size"),
+            F.expr("coalesce(sum(n_true), 0) AS n_true"),
+            F.coalesce(expected, F.lit(0.0)).alias("expected_found"),
+            F.expr("coalesce(sum(n_candidates), 0) AS n_candidates"),
+            F.expr("coalesce(sum(n_true) FILTER (WHERE is_found), 0) AS n_found"),
+        )
+
+    rows = concurrently(signed.sparkSession, *(partial(figures, layout) for layout in layouts))
+    report = reduce(DataFrame.unionByName, rows)
     return report.withColumn("recall", F.try_divide("n_found", "n_true"))
 
 
-def _layout_figures(at: int, layout: MinHash) -> Column:
-    def pairs_where(condition: str, name: str) -> Column:
-        return F.expr(f"coalesce(sum(n_pairs) FILTER (WHERE {condition}), 0)").alias(name)
+def _candidate_counts(signed: DataFrame, layout: MinHash) -> DataFrame:
+    """``n_candidates`` per pair, in the first band in which it collides.
 
-    is_true, is_candidate = "similarity IS NOT NULL", f"bit_get(layouts, {at}) = 1"
-    return F.struct(
-        F.lit(layout.n_bands).alias("n_bands"),
-        F.lit(layout.band_size).alias("band_size"),
-        pairs_where(is_true, "n_true"),
-        F.coalesce(F.sum(layout.chance() * F.col("n_pairs")), F.lit(0.0)).alias("expected_found"),
-        pairs_where(is_candidate, "n_candidates"),
-        pairs_where(f"{is_true} AND {is_candidate}", "n_found"),
+    The sum can thus be taken inside the tiled join, and no pair is ever shuffled. A set carries a
+    bit for each earlier band in which it has company; most pairs have none in common.
+    """
+    each_bucket = F.posexplode(layout.buckets()).alias("band", "bucket")
+    entries = signed.select("owner", "n_copies", each_bucket)
+    shared = KeyStats.of(entries, "bucket", min_size=2)
+    by_owner = (
+        shared.attach(entries)
+        .groupBy("owner", "n_copies")
+        .agg(F.expr("sort_array(collect_list(struct(band, bucket))) AS shared"))
+    )
+    bit = f"shiftleft(1L, entry.band % {_MASK_BITS})"
+    accompanied = materialize(
+        by_owner.selectExpr("*", "posexplode(shared.bucket) AS (n_earlier, bucket)").selectExpr(
+            "bucket",
+            "owner",
+            "n_copies",
+            "slice(shared.bucket, 1, n_earlier) AS earlier",
+            f"aggregate(slice(shared, 1, n_earlier), 0L, (bits, entry) -> bits | {bit}) AS bands",
+        )
     )
+
+    def bucket_of_first_common_band(end: str) -> str:
+        lower_bands = "((bands_a & bands_b) - 1) & ~(bands_a & bands_b)"
+        return f"get(earlier_{end}, bit_count(bands_{end} & {lower_bands}))"
+
+    is_first_collision = f"""CASE
+        WHEN owner_a >= owner_b THEN false
+        WHEN bands_a & bands_b = 0 THEN true
+        WHEN {bucket_of_first_common_band("a")} = {bucket_of_first_common_band("b")} THEN false
+        ELSE NOT arrays_overlap(earlier_a, earlier_b) END"""
+    pairs = self_match(accompanied, "bucket", largest=shared.largest).where(is_first_collision)
+    return pairs.selectExpr("n_copies_a * n_copies_b AS n_candidates")

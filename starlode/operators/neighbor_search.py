@@ -4,21 +4,28 @@ A target is an ``owner, member`` cell whose value is wanted. Its candidates are
 hold the member: the item's raters for user-based prediction, the user's items for item-based.
 
 Listing those holders is cheap unless the member is a best-seller or a bulk account, and then it
-would be quadratic. So each target takes the shorter of two exact routes: directly through the
-member's holders, or on a detour through the owner's own possible neighbours, its *reach*.
+would be quadratic. So each target takes the shortest of some exact routes: directly through the
+member's holders, on a detour through the owner's own possible neighbours, its *reach*, or, where
+several best-sellers make both long, through :mod:`starlode.operators.crowds`.
 
 Both searches return ``owner, member, neighbor, value``, the value being the neighbour's.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlode.functions.correlation import strength
+from starlode.functions.ratings import Means
 from starlode.functions.sketches import fingerprint
-from starlode.operators.pairs import mirrored, normalized
+from starlode.operators.cooccurrence import correlate_pairs
+from starlode.operators.crowds import Crowds, popularity_limit
+from starlode.operators.pairs import PAIR, mirrored, normalized
 from starlode.operators.ranking import top_per_key
 from starlode.operators.sets import SetFamily
 from starlode.operators.sizing import narrowed, spread
-from starlode.operators.skew import KeyStats
+from starlode.operators.skew import KeyStats, balanced_join
 from starlode.scratch import materialize, materialize_measured
 
 _TARGET = ["owner", "member"]
@@ -29,34 +36,47 @@ _TAKES_DETOUR = "n_holders > reach"
 # the routes of all targets are this many times longer than one pass.
 _STEPS_PER_CELL = 8
 
+# A crowd's shortlist has this many owners for each neighbour that a target could need.
+_SHORTLIST_SLACK = 4
+
 
-def correlatable_candidates(family: SetFamily, targets: DataFrame, k: int) -> DataFrame:
+def correlatable_candidates(
+    family: SetFamily, targets: DataFrame, k: int, means: Means = Means.TRUNCATED
+) -> DataFrame:
     """Candidates that include each target's ``k`` best correlated.
 
     A correlation takes two shared members. One of those is not the owner's most popular member,
     so a detour leaves that one out.
     """
     owners, members = family.both_axes()
-    cells = family.cells.select(*_TARGET)
+    limit = popularity_limit(family)
     reach = (
-        members.attach(narrowed(cells, targets.select("owner")), "size")
+        members.attach(narrowed(family.cells.select(*_TARGET), targets.select("owner")), "size")
         .groupBy("owner")
-        .agg(F.expr("sum(size) - max(size) AS reach"), F.expr("max_by(member, size) AS top"))
+        .agg(
+            F.expr("sum(size) - max(size) AS reach"),
+            F.expr(f"sum(if(size > {limit}, 0, size)) AS reach_past_crowds"),
+            F.expr("max_by(member, size) AS top"),
+        )
     )
+    is_crowded = f"least(n_holders, reach) > 2 * reach_past_crowds + {limit}"
     routed, routes = materialize_measured(
         members.attach(owners.join(targets, reach), "size AS n_holders"),
         n_steps="coalesce(sum(least(n_holders, reach)), 0)",
+        n_crowded_steps=f"coalesce(sum(if({is_crowded}, least(n_holders, reach), 0)), 0)",
     )
-    is_costly = routes["n_steps"] > _STEPS_PER_CELL * owners.n_rows
-    eligible = _first_of_equals(family, k + 1) if is_costly else family.cells
+    n_steps, affordable, found = routes["n_steps"], _STEPS_PER_CELL * owners.n_rows, []
+    if routes["n_crowded_steps"] > affordable:
+        candidates, settled = _through_crowds(family, routed.where(is_crowded), k, means)
+        routed = routed.join(settled, _TARGET, "left_anti")
+        n_steps -= routes["n_crowded_steps"]
+        found.append(candidates)
+
+    eligible = _first_of_equals(family, k + 1) if n_steps > affordable else family.cells
     holders = eligible.withColumnRenamed("owner", "neighbor")
-
-    detours = routed.where(_TAKES_DETOUR).selectExpr("owner", "member AS wanted", "top")
-    steps = owners.join(cells, detours).where("member != top").drop("top")
-    met = members.join(holders.drop("value"), spread(steps, "owner", "wanted"))
-    reached = met.selectExpr("owner", "wanted AS member", "neighbor")
-    by_detour = _holding_the_member(reached, holders, routed).distinct()
-    return _direct(routed, holders, members).unionByName(by_detour)
+    found.append(_direct(routed.where(f"NOT {_TAKES_DETOUR}"), holders, members))
+    found.append(_by_detour(family, family.cells, routed.where(_TAKES_DETOUR), holders))
+    return reduce(DataFrame.unionByName, found)
 
 
 def listed_candidates(family: SetFamily, targets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -69,7 +89,8 @@ def listed_candidates(family: SetFamily, targets: DataFrame, pairs: DataFrame) -
     holders = family.cells.withColumnRenamed("owner", "neighbor")
 
     reached = linked.join(links, spread(routed.where(_TAKES_DETOUR).select(*_TARGET), *_TARGET))
-    listed = _direct(routed, holders, members).join(links, ["owner", "neighbor"], "left_semi")
+    direct = _direct(routed.where(f"NOT {_TAKES_DETOUR}"), holders, members)
+    listed = direct.join(links, ["owner", "neighbor"], "left_semi")
     return listed.unionByName(_holding_the_member(reached, holders, routed))
 
 
@@ -82,10 +103,78 @@ def _first_of_equals(family: SetFamily, count: int) -> DataFrame:
 
 
 def _direct(routed: DataFrame, holders: DataFrame, members: KeyStats) -> DataFrame:
-    targets = spread(routed.where(f"NOT {_TAKES_DETOUR}").select(*_TARGET), *_TARGET)
+    targets = spread(routed.select(*_TARGET), *_TARGET)
     return members.join(holders, targets).where("owner != neighbor").select(*_CANDIDATE)
 
 
+def _by_detour(
+    family: SetFamily, ways: DataFrame, routed: DataFrame, holders: DataFrame
+) -> DataFrame:
+    """The holders that share one of the owner's cells in ``ways``, other than its top."""
+    detours = routed.selectExpr("owner", "member AS wanted", "top")
+    steps = family.owners.join(ways.select(*_TARGET), detours).where("member != top").drop("top")
+    met = family.members.join(holders.drop("value"), spread(steps, "owner", "wanted"))
+    reached = met.selectExpr("owner", "wanted AS member", "neighbor")
+    return _holding_the_member(reached, holders, routed).distinct()
+
+
+def _through_crowds(
+    family: SetFamily, routed: DataFrame, k: int, means: Means
+) -> tuple[DataFrame, DataFrame]:
+    """Candidates for targets with a popular member, and the targets for which they suffice.
+
+    *Close* neighbours share an unpopular member and are all listed. The others have the weight of
+    their crowds, so the best are on the shortlist, unless close ones have taken up its places.
+    """
+    crowds, length = Crowds(family), _SHORTLIST_SLACK * (k + 1)
+    holders = family.cells.withColumnRenamed("owner", "neighbor")
+    placed = family.owners.join(routed, crowds.membership)
+    targets = materialize(
+        crowds.leaders.members.attach(placed, "size AS n_crowds").where(
+            "reach_past_crowds + n_crowds < least(n_holders, reach)"
+        )
+    )
+    close = _by_detour(family, crowds.other_cells, targets, holders)
+    shortlists = _shortlists(crowds, targets.select("leader", "member").distinct(), length, means)
+    listed = crowds.sizes.join(targets.select("leader", *_TARGET), shortlists, also_on=["member"])
+    candidates = materialize(
+        close.withColumn("is_close", F.lit(True))
+        .unionByName(listed.select(*_CANDIDATE, F.lit(False).alias("is_close")))
+        .groupBy(*_CANDIDATE)
+        .agg(F.expr("any(is_close) AS is_close"), F.expr("NOT every(is_close) AS is_listed"))
+    )
+    exhausted = (
+        candidates.groupBy(*_TARGET)
+        .agg(
+            F.expr("count_if(is_listed) AS n_listed"),
+            F.expr("count_if(NOT is_close AND owner != neighbor) AS n_distant"),
+        )
+        .where(f"n_listed = {length} AND n_distant < {k}")
+    )
+    settled = materialize(targets.select(*_TARGET).join(exhausted, _TARGET, "left_anti"))
+    kept = candidates.where("owner != neighbor").join(settled, _TARGET, "left_semi")
+    return kept.select(*_CANDIDATE), settled
+
+
+def _shortlists(crowds: Crowds, wanted: DataFrame, length: int, means: Means) -> DataFrame:
+    """Per ``leader, member``: the holders, as ``neighbor, value``, that rank first by crowd."""
+    leaders = crowds.leaders
+    holding = leaders.cells.withColumnRenamed("owner", "crowd")
+    met = materialize(
+        leaders.members.join(holding, spread(wanted, "leader", "member")).selectExpr(
+            "*", "least(leader, crowd) AS id_a", "greatest(leader, crowd) AS id_b"
+        )
+    )
+    weighted = met.join(correlate_pairs(leaders, met.select(*PAIR).distinct(), means), PAIR)
+    best = top_per_key(weighted, ["leader", "member"], [strength().desc(), "crowd"], length)
+    firsts = top_per_key(crowds.membership, ["leader"], ["owner"], length)
+    owners = balanced_join(
+        materialize(best), firsts.selectExpr("leader AS crowd", "owner AS neighbor"), "crowd"
+    )
+    listed = top_per_key(owners, ["leader", "member"], [strength().desc(), "neighbor"], length)
+    return materialize(listed.select("leader", "member", "neighbor", "value"))
+
+
 def _holding_the_member(reached: DataFrame, holders: DataFrame, routed: DataFrame) -> DataFrame:
     held = reached.join(narrowed(holders, routed.select("member")), ["neighbor", "member"])
     return held.where("owner != neighbor").select(*_CANDIDATE)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlode.functions.correlation import WEIGHT_DECIMALS
+from starlode.functions.correlation import strength
 from starlode.functions.measures import Jaccard
 from starlode.functions.ratings import FIVE_STARS, Means, Scale
 from starlode.operators.cooccurrence import correlate_pairs
@@ -86,7 +86,8 @@ class Neighborhood(ABC):
         if pairs is not None:
             return self.best_of(self.listed_candidates(targets, pairs), k)
         wanted = self._as_cells(targets.select(*KEYS))
-        return self.best_of(self._stored(correlatable_candidates(self.family, wanted, k)), k)
+        candidates = correlatable_candidates(self.family, wanted, k, self.means)
+        return self.best_of(self._stored(candidates), k)
 
     def listed_candidates(self, targets: DataFrame, pairs: DataFrame) -> DataFrame:
         """``user_id, item_id, neighbor_id, value`` of all that ``pairs`` offers, stored."""
@@ -224,9 +225,7 @@ def predict_user_mean(
 
 
 def _strongest(weighted: DataFrame, k: int) -> DataFrame:
-    """Weights are compared rounded, so that equal weights tie and the smaller id wins."""
-    strength = F.rint(F.col("weight") * 10**WEIGHT_DECIMALS)
-    return top_per_key(weighted, KEYS, [strength.desc(), "neighbor_id"], k, rank="neighbor_rank")
+    return top_per_key(weighted, KEYS, [strength().desc(), "neighbor_id"], k, rank="neighbor_rank")
 
 
 def _weighted_mean() -> Column:

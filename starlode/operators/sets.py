@@ -14,7 +14,7 @@ from starlode.functions import sketches
 from starlode.functions.sketches import BITMAP_COLUMNS
 from starlode.operators.pairs import PAIR, mirrored
 from starlode.operators.sizing import narrowed, spread
-from starlode.operators.skew import KeyStats
+from starlode.operators.skew import KeyStats, balanced_join
 from starlode.scratch import materialize
 from starlode.session import concurrently
 
@@ -50,6 +50,11 @@ def unseen_cells(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     return materialize(arrived.join(stored.join(arrived, cell, "left_semi"), cell, "left_anti"))
 
 
+def sharing(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose ``key`` is in ``rows``. For few keys this is a scan, no shuffle."""
+    return balanced_join(stored, materialize(rows.select(key).distinct()), key, "left_semi")
+
+
 class SetFamily:
     """Many sets, from a stored table of distinct ``owner, member`` rows and an optional ``value``.
 
@@ -69,14 +74,22 @@ class SetFamily:
     @cached_property
     def owners(self) -> KeyStats:
         """Per owner: the ``size``, bitmap and ``fingerprint`` of its set."""
-        summaries = {"fingerprint": sketches.fingerprint("member"), **sketches.bitmap("member")}
-        return KeyStats.of(self.cells, "owner", **summaries, **self._summaries)
+        return KeyStats.of(self.cells, "owner", **self._owner_summaries())
+
+    def _owner_summaries(self) -> dict[str, str]:
+        sketched = {"fingerprint": sketches.fingerprint("member"), **sketches.bitmap("member")}
+        return sketched | self._summaries
 
     @cached_property
     def members(self) -> KeyStats:
         """Per member: as ``size``, the number of sets that hold it."""
         return KeyStats.of(self.cells, "member", **self._summaries)
 
+    @property
+    def own_statistics(self) -> DataFrame:
+        """The rows of ``owners`` for exactly the sets of this family."""
+        return self.owners.table
+
     def both_axes(self) -> list[KeyStats]:
         """``owners`` and ``members``, computed side by side."""
         return concurrently(self.cells.sparkSession, lambda: self.owners, lambda: self.members)
@@ -158,12 +171,41 @@ class Occurrences(SetFamily):
         return KeyStats.of(self.cells, "owner")
 
 
+class GrownFamily(SetFamily):
+    """Sets of which some have just gained members. A cell's ``value`` says that it is old.
+
+    Owners have an ``old_size``, and count as copies only if they were equal before, too.
+    """
+
+    def __init__(self, old: DataFrame, new: DataFrame):
+        flagged = (
+            cells.select("owner", "member", F.lit(is_old).alias("value"))
+            for cells, is_old in ((old, True), (new, False))
+        )
+        super().__init__(materialize(DataFrame.union(*flagged)))
+
+    @property
+    def grown(self) -> DataFrame:
+        """The ``owner`` of each set that has gained a member."""
+        return self.owners.table.where("size > old_size").select("owner")
+
+    def _owner_summaries(self) -> dict[str, str]:
+        return super()._owner_summaries() | {
+            "fingerprint": sketches.fingerprint("member, value"),
+            "old_size": "count_if(value)",
+        }
+
+
 class Subfamily(SetFamily):
     """The ``chosen`` owners of a family. The whole's statistics serve as bounds on its own."""
 
     def __init__(self, whole: SetFamily, chosen: DataFrame):
         super().__init__(materialize(whole.owners.join(whole.cells, chosen, "left_semi")))
-        self._whole = whole
+        self._whole, self._chosen = whole, chosen
+
+    @property
+    def own_statistics(self) -> DataFrame:
+        return self.owners.table.join(self._chosen, "owner", "left_semi")
 
     @property
     def owners(self) -> KeyStats:

@@ -12,10 +12,17 @@ from starlode.functions.measures import Cosine, Jaccard, Measure
 from starlode.functions.sketches import largest_possible_overlap
 from starlode.operators.cooccurrence import sum_over_shared_members
 from starlode.operators.copies import Copies
+from starlode.operators.crowds import Crowds, popularity_limit
 from starlode.operators.pairs import PAIR, mirrored, normalized
 from starlode.operators.ranking import top_per_key
-from starlode.operators.sets import PROFILE, SetFamily, head_depth, head_matches_needed
-from starlode.operators.skew import self_match
+from starlode.operators.sets import (
+    PROFILE,
+    GrownFamily,
+    SetFamily,
+    head_depth,
+    head_matches_needed,
+)
+from starlode.operators.skew import balanced_join, self_match
 from starlode.scratch import materialize
 
 
@@ -33,7 +40,22 @@ def search(
     if not copies.are_many:
         return verify(family, candidates(family), measure)
     found = verify(copies.leaders, candidates(copies.leaders), measure)
-    return copies.expand(found)
+    return copies.expand(found.union(copies.own_pairs.selectExpr(*PAIR, "size", "1D")))
+
+
+def search_around(
+    family: GrownFamily,
+    candidates: Callable[[SetFamily], DataFrame],
+    score: Callable[[SetFamily, DataFrame], DataFrame],
+) -> DataFrame:
+    """What ``score`` keeps of the ``candidates`` with a grown set; copies are searched once."""
+    copies = Copies(family)
+    if not copies.are_many:
+        return score(family, candidates(family))
+    grown = family.grown.withColumnRenamed("owner", "id_a")
+    own_pairs = copies.own_pairs.join(grown, "id_a", "left_semi").select(*PAIR)
+    pairs = materialize(candidates(copies.leaders).select(*PAIR).union(own_pairs))
+    return copies.expand(score(copies.leaders, pairs))
 
 
 def verify(family: SetFamily, candidates: DataFrame, measure: Measure) -> DataFrame:
@@ -107,24 +129,51 @@ def most_similar(family: SetFamily, k: int, measure: Measure = Jaccard()) -> Dat
     if copies.are_many:
         partners = _partners_through_leaders(copies, k, measure)
     else:
-        partners = _partners(family, measure)
+        partners = _partners(family, k, measure)
     best = _best(partners, "owner", k, rank="neighbor_rank")
     return best.select("owner", "neighbor_id", "neighbor_rank", "n_common", "similarity")
 
 
-def _partners(family: SetFamily, measure: Measure) -> DataFrame:
-    pairs = sum_over_shared_members(family, {"n_common": "1L"}, carry=["size"])
+def _partners(family: SetFamily, k: int, measure: Measure) -> DataFrame:
+    """Enough partners to include each owner's ``k`` best."""
+    crowds = Crowds(family)
+    if crowds.link_owners:
+        pairs = family.overlaps(top_candidates(family, crowds, k)).where("n_common > 1")
+    else:
+        pairs = sum_over_shared_members(family, {"n_common": "1L"}, carry=["size"])
     scored = pairs.select(*PAIR, "n_common", measure.similarity().alias("similarity"))
     return mirrored(scored, "owner", "neighbor_id")
 
 
+def top_candidates(family: SetFamily, crowds: Crowds, k: int) -> DataFrame:
+    """A stored table of the pairs that share an unpopular member, and the best of all others.
+
+    Of the sets that share a given number of popular members with an owner, the smallest are the
+    most similar, and sharing more only helps them.
+    """
+    close = self_match(crowds.other_cells, "member", largest=popularity_limit(family))
+    sized = crowds.membership.join(family.owners.table.select("owner", "size"), "owner")
+    smallest = top_per_key(sized, ["leader"], ["size", "owner"], k + 1)
+    own = crowds.leaders.owners.table.where("size > 1").select("owner", "owner", "size")
+    related = sum_over_shared_members(crowds.leaders, {"n_common": "1L"})
+    reachable = balanced_join(
+        materialize(mirrored(related, "leader", "crowd").union(own)),
+        smallest.selectExpr("leader AS crowd", "owner AS partner", "size"),
+        "crowd",
+    )
+    best = materialize(top_per_key(reachable, ["leader", "n_common"], ["size", "partner"], k + 1))
+    distant = crowds.sizes.join(crowds.membership, best)
+    pairs = normalized(close, "owner_a", "owner_b").union(normalized(distant, "owner", "partner"))
+    return materialize(pairs.distinct())
+
+
 def _partners_through_leaders(copies: Copies, k: int, measure: Measure) -> DataFrame:
     """Enough partners to include each owner's best: the first ids of its group's best groups.
 
     One more than ``k`` is kept throughout, because an owner is not its own partner.
     """
     own_groups = copies.groups.selectExpr("leader", "leader", "size", "1D")
-    groups = _best(_partners(copies.leaders, measure), "owner", k).union(own_groups)
+    groups = _best(_partners(copies.leaders, k, measure), "owner", k).union(own_groups)
     first_ids = top_per_key(copies.hand_down(copies.groups), ["leader"], ["owner"], k + 1)
     partners = groups.toDF("leader", "group", "n_common", "similarity").join(
         materialize(first_ids.selectExpr("leader AS group", "owner AS neighbor_id")), "group"

@@ -5,18 +5,43 @@ from pyspark.sql import DataFrame
 # Before a step that multiplies its rows, this much stored input is already worth a task.
 _BYTES_PER_TASK = 1 << 20
 
+# Beyond this much per task, there are more tasks than the session has shuffle partitions.
+_MAX_BYTES_PER_TASK = 64 << 20
+
+# What Spark reports for a source that it knows nothing about.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash rows over all cores, or for a large input all shuffle partitions, before they multiply.
+    """Hash rows over all cores, and over more tasks as the input grows, before they multiply.
 
     The explicit count keeps adaptive execution from merging partitions that only look small.
     """
+    return rows.repartition(n_tasks_for(rows), *columns)
+
+
+def n_tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share heavy work on ``rows``, by the size of the tables behind them."""
     spark = rows.sparkSession
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
-    useful = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
-    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(useful, allowed), *columns)
+    sizes = [int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size())]
+    n_bytes = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    useful = max(spark.sparkContext.defaultParallelism, sum(sizes) // _BYTES_PER_TASK)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(useful, usual), n_bytes // _MAX_BYTES_PER_TASK)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep the result of small tables from being written as one tiny file per shuffle partition.
+
+    Adaptive execution sees to that by itself, unless the session has turned its merging off.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        return rows
+    n_files = n_tasks_for(rows)
+    is_small = 2 * n_files < int(settings.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_files) if is_small else rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -1,13 +1,19 @@
 """Queries that keep stored tables current, by merges and by streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.jobs import incremental
+from starlode.jobs.reports import BASKET_CASES
+from starlode.operators.baskets import identified
+from starlode.operators.itemsets import labelled
 from starlode.operators.neighborhood import ItemBased
 from starlode.operators.ratings import KEYS, training_set
-from starlode.plans.itemsets import IS_FREQUENT
+from starlode.plans.itemsets import IS_FREQUENT, PRODUCT_SUPPORT, USER_SUPPORT
 from starlode.scratch import new_path
+from starlode.session import concurrently
 from starlode.sources.tables import load_feed, load_table, load_tables
 from starlode.streaming.mining import SimilarItems, WatchSetSupport
 from starlode.streaming.ratings import FactorRefresh, LatestRatings, PredictionMonitor
@@ -17,6 +23,9 @@ from starlode.streaming.reviews import BrandRatings, MonthlyProductRatings, Prod
 # The loads from this instant on are merged into a table built from the earlier ones.
 FIRST_NEW_LOAD = "2023-10-01 00:00:00+00:00"
 
+# The interaction file that lands after the frequent sets of all others have been stored.
+NEW_CATEGORY = "grooming"
+
 
 def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings table after all deliveries of updates, with what changed for each key."""
@@ -56,6 +65,22 @@ def refresh_item_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.refresh(updates)
 
 
+def refresh_frequent_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one more interaction file changes in the stored frequent product and reviewer sets."""
+    interactions = identified(load_table(spark, data_dir, "interactions"))
+    is_new = F.col("category") == NEW_CATEGORY
+
+    def refresh(case: int, support: int) -> DataFrame:
+        item, basket = BASKET_CASES[case]
+        table = incremental.FrequentSets(spark, new_path(spark, "sets"), item, basket, support)
+        table.create(interactions.where(~is_new))
+        changes = labelled(table.refresh(interactions.where(is_new)))
+        return changes.select(F.lit(case).alias("basket_case"), "*")
+
+    cases = partial(refresh, 1, PRODUCT_SUPPORT), partial(refresh, 2, USER_SUPPORT)
+    return DataFrame.unionByName(*concurrently(spark, *cases))
+
+
 def stream_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's mean rating, kept current as raw review files land."""
     job = ProductRatings(spark, new_path(spark, "products"), new_path(spark, "quarantine"))

@@ -5,6 +5,7 @@ that a batch's new pairs can affect.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from starlode.functions.measures import Jaccard
 from starlode.operators.baskets import identified
 from starlode.operators.containment import as_itemset, with_baskets
 from starlode.operators.lsh import MinHash, colliding_pairs, merge_minhashes, signatures
-from starlode.operators.pairs import PAIR, flag_touched, mirrored
-from starlode.operators.sets import Occurrences, SetFamily, unseen_cells
-from starlode.operators.similarity import verify
+from starlode.operators.pairs import PAIR, flag_touched
+from starlode.operators.sets import GrownFamily, Occurrences, SetFamily, sharing, unseen_cells
+from starlode.operators.similarity import search_around, verify
 from starlode.operators.skew import balanced_join
 from starlode.scratch import materialize
 from starlode.sources.store import Change, append, upsert
@@ -84,20 +85,26 @@ class SimilarItems(StreamingJob):
         stored = self.store.read("cells", like=arrived)
         new = unseen_cells(arrived, stored)
 
+        measure, buckets = self._measure, self._scheme.buckets()
         additions = signatures(SetFamily(new), self._scheme)
         signed = self.store.read("signatures", like=additions)
         touched = materialize(merge_minhashes(signed, additions))
         everything = touched.withColumn("touched", F.lit(True)).unionByName(
             signed.join(touched, "owner", "left_anti").withColumn("touched", F.lit(False))
         )
-        candidates = materialize(
-            colliding_pairs(everything, self._scheme.buckets(), self._measure, either="touched")
-        )
-
-        involved = mirrored(candidates.select(*PAIR), "owner", "other").select("owner").distinct()
-        cells = balanced_join(stored.unionByName(new), involved, "owner", "left_semi")
-        raters = SetFamily(materialize(cells))
-        found = verify(raters, candidates, self._measure).select(*PAIR, "similarity")
+        entries = everything.select("owner", "touched", F.explode(buckets).alias("bucket"))
+        nearby = sharing(entries, entries.where("touched"), "bucket").select("owner").distinct()
+        nearby = materialize(everything.join(nearby, "owner", "left_semi"))
+
+        def candidates(sets: SetFamily) -> DataFrame:
+            own = nearby.join(sets.own_statistics, "owner", "left_semi")
+            options = {"either": "touched", "n_sets": sets.owners.n_keys}
+            return materialize(colliding_pairs(own, buckets, measure, **options))
+
+        old = balanced_join(stored, nearby.select("owner"), "owner", "left_semi")
+        raters = GrownFamily(old, new)
+        found = search_around(raters, candidates, partial(verify, measure=measure))
+        found = found.select(*PAIR, "similarity")
         outdated = flag_touched(self.store.read("pairs", like=found), touched).where("touched")
         return {
             "cells": append(new),

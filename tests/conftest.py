@@ -9,6 +9,7 @@ import pytest
 from starlode.operators.skew import SLICE_ROWS_SETTING
 from starlode.session import build_session
 from tests.awkward_tables import awkward_rows, write_warehouse
+from tests.plan_audit import report_writes
 
 pytest.register_assert_rewrite("tests.sql_check")
 
@@ -23,7 +24,8 @@ def spark():
     }
     session = build_session("starlode tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with report_writes():
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +48,8 @@ def any_session(request):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,12 +1,22 @@
 """Stored tables equal a full recomputation, however often and in whatever order updates come."""
 
+import pyarrow.dataset as ds
 import pytest
 
-from starlode.jobs.incremental import CurrentRatings, ItemWeights, ProductTotals, SimilarItems
+from starlode.jobs.incremental import (
+    CurrentRatings,
+    FrequentSets,
+    ItemWeights,
+    ProductTotals,
+    SimilarItems,
+)
 from starlode.operators.aggregates import product_ratings
+from starlode.operators.itemsets import frequent_itemsets
+from starlode.operators.sets import Occurrences
 from starlode.sources.store import TableStore
 from starlode.sources.tables import load_table, load_tables
-from tests.helpers import rows_of
+from tests.helpers import RATED, rows_of, table
+from tests.plan_audit import watching_writes
 
 
 @pytest.fixture
@@ -20,13 +30,13 @@ def inputs(spark, awkward_dir):
 def test_deliveries_merge_in_any_order_and_twice(spark, inputs, tmp_path):
     ratings, updates, everything = inputs
     for batch_no in (3, 1, 3, 2, 1):
-        table = CurrentRatings(spark, tmp_path / "merged")
-        table.create(ratings)
-        table.merge(updates.where(f"batch_no = {batch_no}"))
+        merged = CurrentRatings(spark, tmp_path / "merged")
+        merged.create(ratings)
+        merged.merge(updates.where(f"batch_no = {batch_no}"))
     assert TableStore(spark, tmp_path / "merged").version == 4
     rebuilt = CurrentRatings(spark, tmp_path / "rebuilt")
     rebuilt.create(everything)
-    assert rows_of(table.read().drop("update_no")) == rows_of(rebuilt.read().drop("update_no"))
+    assert rows_of(merged.read().drop("update_no")) == rows_of(rebuilt.read().drop("update_no"))
 
 
 def test_a_review_load_counts_once(spark, awkward_dir, tmp_path):
@@ -50,3 +60,42 @@ def test_a_refreshed_table_equals_a_rebuilt_one(spark, inputs, tmp_path, kind):
     again = kept.refresh(updates)
     assert (again.where("change_kind != 'unchanged'") if kind is SimilarItems else again).isEmpty()
     assert rows_of(kept.read()) == rows_of(rebuilt.read())
+
+
+@pytest.mark.parametrize("kind", [SimilarItems, ItemWeights])
+def test_one_update_writes_only_rows_of_its_own_niche(spark, tmp_path, kind):
+    niche = "explode(array(0L, 10 * (id div 5) + 1, 10 * (id div 5) + 2)) AS item_id"
+    columns = ["id AS line_no", "id AS user_id", niche, "int(id % 5) AS rating"]
+    ratings = spark.range(5000).selectExpr(*columns)
+    stored, written = kind(spark, tmp_path), []
+    stored.create(ratings)
+    with watching_writes(lambda _, path: written.append(ds.dataset(path).count_rows())):
+        changes = stored.refresh(table(spark, f"update_no bigint, {RATED}", [(1, 7, 1, 5)]))
+    assert sum(written) < 400
+    changed = changes.where("change_kind != 'unchanged'") if kind is SimilarItems else changes
+    assert rows_of(changed.select("id_a", "id_b")) == [(1, 2) if kind is SimilarItems else (0, 1)]
+
+
+def test_copies_that_grow_together_or_apart_are_refreshed(spark, tmp_path):
+    rows = [(item, user, item, 5) for item in range(30) for user in (1, 2)]
+    updates = [(0, 3, item, 5) for item in range(20)] + [(0, user, 0, 5) for user in (4, 5)]
+    stored = SimilarItems(spark, tmp_path)
+    stored.create(table(spark, f"line_no bigint, {RATED}", rows))
+    changes = stored.refresh(table(spark, f"update_no bigint, {RATED}", updates))
+    assert sorted(rows_of(changes.groupBy("similarity_after", "change_kind").count())) == [
+        (2 / 5, "removed", 10),
+        (3 / 5, "rescored", 19),
+        (2 / 3, "rescored", 19 * 10),
+        (1.0, "unchanged", 19 * 9 + 45),
+    ]
+
+
+def test_refreshed_frequent_sets_equal_those_mined_anew(spark, awkward_dir, tmp_path):
+    interactions = load_table(spark, awkward_dir, "interactions")
+    stored = FrequentSets(spark, tmp_path, "item_id", "user_id", 60)
+    stored.create(interactions.where("category != '07'"))
+    first, again = (stored.refresh(interactions.where("category = '07'")) for _ in range(2))
+    assert {row.change_kind for row in first.collect()} >= {"added", "grown"}
+    assert {row.change_kind for row in again.collect()} == {"unchanged"}
+    mined = frequent_itemsets(Occurrences.of(interactions, "item_id", "user_id"), 60)
+    assert rows_of(stored.read()) == rows_of(mined)

@@ -1,15 +1,20 @@
 """Neighbour search where listing every candidate would be quadratic."""
 
 import random
+from functools import partial
 
 from starlode.functions.ratings import Means
 from starlode.operators.cooccurrence import correlations
+from starlode.operators.crowds import Crowds
 from starlode.operators.neighbor_search import correlatable_candidates
 from starlode.operators.neighborhood import ItemBased, UserBased
+from starlode.operators.sets import SetFamily
+from starlode.operators.similarity import most_similar, top_candidates
 from starlode.plans import neighborhood, neighborhood_sql
 from starlode.plans.ratings import load_training
+from starlode.session import concurrently
 from tests.awkward_tables import write_warehouse
-from tests.helpers import RATED, rows_of, table
+from tests.helpers import RATED, family_of, in_order, raters_in, rows_of, table
 from tests.sql_check import assert_same_table, run_sql
 
 
@@ -38,6 +43,46 @@ def test_a_crowd_of_identical_accounts_is_thinned_without_changing_a_neighbor(sp
     assert correlatable_candidates(family, targets, k=3).count() <= len(holdout) * 16 * 4
 
 
+def best_seller_ratings(n_users):
+    """Everyone rates three best-sellers and a niche item. The first sixty share one more."""
+    rng = random.Random(n_users)
+    rated = [(u, i) for u in range(n_users) for i in (0, 1, 2, 10 + u // 2, *[5][: u < 60])]
+    return [(u, i, 1 + 2 * i % 5 if u < 60 else rng.randint(1, 5)) for u, i in rated]
+
+
+def test_several_best_sellers_change_no_neighbor(any_session, tmp_path):
+    rows = best_seller_ratings(1100)
+    holdout = [(u, i, rating) for u, i, rating in rows if u % 4 == 0 and i == u % 3]
+    ratings = [(line_no, *row) for line_no, row in enumerate(rows)]
+    folder = write_warehouse(tmp_path, {"ratings": ratings, "holdout": holdout})
+    found = neighborhood.user_neighbors(any_session, folder).toArrow()
+    assert_same_table(found, run_sql(neighborhood_sql.USER_NEIGHBORS, folder))
+
+
+def test_several_best_sellers_change_no_top_ten(any_session):
+    sets = raters_in((item, user) for user, item, stars in best_seller_ratings(300) if stars != 2)
+    expected = []
+    for owner, own in sets.items():
+        scores = {o: len(own & s) / len(own | s) for o, s in sets.items() if len(own & s) > 1}
+        best = sorted(scores.keys() - {owner}, key=lambda other: (-scores[other], other))[:10]
+        expected += [(owner, o, at, len(own & sets[o]), scores[o]) for at, o in enumerate(best, 1)]
+    assert rows_of(most_similar(family_of(any_session, sets), 10)) == in_order(expected)
+
+
+def test_twice_the_users_under_three_best_sellers_make_twice_the_candidates(spark):
+    def n_candidates(n_users):
+        held_out = {(user, user % 3) for user in range(0, n_users, 4)}
+        rows = [row for row in best_seller_ratings(n_users) if row[:2] not in held_out]
+        family = UserBased(table(spark, RATED, rows)).family
+        targets = table(spark, "owner bigint, member bigint", held_out)
+        neighbors = correlatable_candidates(family, targets, k=3)
+        sets = SetFamily(family.cells.drop("value"))
+        return neighbors.count(), top_candidates(sets, Crowds(sets), k=10).count()
+
+    small, large = concurrently(spark, partial(n_candidates, 2000), partial(n_candidates, 4000))
+    assert all(1.5 * before < after < 2.2 * before for before, after in zip(small, large))
+
+
 def test_half_stars_and_text_ids(spark):
     rows = [("a", "x", 4.5), ("a", "y", 4.0), ("b", "x", 1.5), ("b", "y", 2.5), ("c", "x", 3.5)]
     model = ItemBased(table(spark, "user_id string, item_id string, rating double", rows), "exact")
