@@ -1,7 +1,7 @@
 """Nested views of the user by item relation: baskets, rating profiles and sparse vectors.
 
 These are for export. No algorithm in the library reads them, because one row must hold a key's
-whole list; :func:`paged_lists` is the form for keys whose list is too long for a row.
+whole list. Each also comes in pages, for keys whose list is too long for a row.
 """
 
 from collections.abc import Sequence
@@ -51,15 +51,17 @@ def profiles(ratings: DataFrame) -> DataFrame:
 
     ``ratings`` has one row per user and item.
     """
-    entries = ratings.selectExpr(
-        """stack(2, 'user', user_id, named_struct('other_id', item_id, 'rating', rating),
-                    'item', item_id, named_struct('other_id', user_id, 'rating', rating))
-           AS (axis, owner_id, entry)"""
-    )
-    listed = sorted_lists(entries, ["axis", "owner_id"], "entry", "profile")
+    listed = sorted_lists(_profile_entries(ratings), ["axis", "owner_id"], "entry", "profile")
     return listed.selectExpr("*", "bigint(size(profile)) AS n_ratings")
 
 
+def profile_pages(ratings: DataFrame, page_size: int) -> DataFrame:
+    """``axis, owner_id, page, profile``: :func:`profiles` in rows of bounded size."""
+    entries = _profile_entries(ratings).selectExpr("struct(axis, owner_id) AS owner", "entry")
+    pages = paged_lists(entries, "owner", "entry", "profile", page_size)
+    return pages.select("owner.*", "page", "profile")
+
+
 def matrix_cells(ratings: DataFrame) -> DataFrame:
     """``user_id, item_id, user_idx, item_idx``: the ones of the binary user by item matrix."""
     rated, users, items = _with_dictionaries(ratings)
@@ -79,6 +81,22 @@ def sparse_item_vectors(ratings: DataFrame) -> DataFrame:
     )
 
 
+def item_vector_pages(ratings: DataFrame, page_size: int) -> DataFrame:
+    """``item_id, item_idx, n_dims, page, user_idxs``: the item vectors in rows of bounded size."""
+    rated, users, items = _with_dictionaries(ratings)
+    pages = paged_lists(users.encode(rated), "item_id", "user_idx", "user_idxs", page_size)
+    n_dims = f"{len(users)}L AS n_dims"
+    return items.encode(pages).selectExpr("item_id", "item_idx", n_dims, "page", "user_idxs")
+
+
+def _profile_entries(ratings: DataFrame) -> DataFrame:
+    return ratings.selectExpr(
+        """stack(2, 'user', user_id, named_struct('other_id', item_id, 'rating', rating),
+                    'item', item_id, named_struct('other_id', user_id, 'rating', rating))
+           AS (axis, owner_id, entry)"""
+    )
+
+
 def _with_dictionaries(ratings: DataFrame) -> tuple[DataFrame, Dictionary, Dictionary]:
     rated = ratings.select(*KEYS).dropna()
     return rated, *dictionaries(rated, user_id="user_idx", item_id="item_idx")

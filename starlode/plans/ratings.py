@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starlode.functions.ratings import FIVE_STARS
 from starlode.operators import baskets, graph, ratings
 from starlode.operators.ratings import KEYS, training_set
+from starlode.plans.itemsets import PAGE_SIZE
 from starlode.scratch import new_path
 from starlode.sources.tables import load_table, load_tables
 from starlode.sources.writers import write_table
@@ -42,6 +43,11 @@ def rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.profiles(ratings.latest(load_table(spark, data_dir, "ratings")))
 
 
+def rating_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating profiles in pages of a thousand, for users and items too large for one row."""
+    return baskets.profile_pages(ratings.latest(load_table(spark, data_dir, "ratings")), PAGE_SIZE)
+
+
 def user_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's mean training rating: the fallback of neighbourhood prediction."""
     return ratings.user_means(_last_training_rows(spark, data_dir))
@@ -62,6 +68,11 @@ def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.sparse_item_vectors(load_table(spark, data_dir, "ratings"))
 
 
+def item_vector_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item vectors in pages of a thousand users, for items too popular for one row."""
+    return baskets.item_vector_pages(load_table(spark, data_dir, "ratings"), PAGE_SIZE)
+
+
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings among users and items with five or more each, enough for correlations."""
     return graph.dense_core(training_set(load_table(spark, data_dir, "ratings")), min_ratings=5)

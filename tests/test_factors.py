@@ -8,17 +8,28 @@ from pyspark.sql import functions as F
 
 from starlode.functions.ratings import FIVE_STARS
 from starlode.jobs import models
-from starlode.operators import als, top_items
+from starlode.operators import top_items
 from starlode.operators.als import AlsTrainer
 from starlode.operators.blending import evaluate_blend
 from starlode.operators.evaluation import hit_rate
 from starlode.operators.factorization import AlsSettings, FactorModel
 from starlode.plans import factors as queries
 from starlode.plans.ratings import load_training
+from starlode.session import concurrently
 from starlode.sources.tables import load_tables
-from tests.helpers import RATED, assert_optimal, rows_of, stored_rows, table, vectors
+from tests.awkward_tables import write_warehouse
+from tests.helpers import (
+    RATED,
+    assert_optimal,
+    optimal_factors,
+    rows_of,
+    stored_rows,
+    table,
+    vectors,
+)
 
 BIG = 3_000_000_000
+BRIEF = AlsSettings(iterations=3)
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
 
@@ -39,32 +50,35 @@ def rmse(errors):
 
 @pytest.fixture
 def model_path(spark, tmp_path):
-    models.train_model(table(spark, RATED, planted(60)), str(tmp_path / "model"))
+    models.train_model(table(spark, RATED, planted(60)), str(tmp_path / "model"), BRIEF)
     return str(tmp_path / "model")
 
 
-def test_factors_are_optimal_and_accurate_even_if_an_item_is_split(
-    any_session, strained, monkeypatch
-):
-    monkeypatch.setattr(als, "_MAX_RATINGS_PER_BLOCK", 600)
+def test_factors_are_optimal_and_depend_on_neither_slices_nor_partitions(spark, strained):
     rows = planted(1200)
-    trainer = AlsTrainer(table(any_session, RATED, rows))
-    assert trainer.splits_ids == (any_session is strained)
-    model = trainer.fit()
+    model, sliced = concurrently(
+        spark,
+        lambda: AlsTrainer(table(spark, RATED, rows).repartition(2)).fit(),
+        lambda: AlsTrainer(table(strained, RATED, rows[::-1]).repartition(5)).fit(),
+    )
     users, items = vectors(model.users), vectors(model.items)
     assert_optimal(users, items, rows)
     assert model.items.where("item_id = 0").first().n_ratings == 1202
     truth = [(BIG + u, i, 2 if (u + i) % 2 else -2) for u in range(50) for i in items]
     assert rmse(r - users[u] @ items[i] for u, i, r in truth) < 0.6
+    for ours, theirs in [(users, vectors(sliced.users)), (items, vectors(sliced.items))]:
+        assert all(ours[key] == pytest.approx(theirs[key], abs=1e-4) for key in ours)
 
 
-def test_inputs_too_large_for_blocks_are_fitted_by_joins(spark, monkeypatch):
-    ratings, settings = table(spark, RATED, planted(200)), AlsSettings(iterations=8)
-    in_blocks = rows_of(AlsTrainer(ratings).fit(settings).predict(ratings))
-    monkeypatch.setattr(als, "_MAX_BLOCKS", 0)
-    model = AlsTrainer(ratings).fit(settings)
-    assert_optimal(vectors(model.users), vectors(model.items), planted(200))
-    assert rmse(a[-1] - b[-1] for a, b in zip(in_blocks, rows_of(model.predict(ratings)))) < 0.05
+def test_exactly_the_set_number_of_iterations_runs(spark):
+    rows = [row for row in planted(40) if None not in row]
+    trainer = AlsTrainer(table(spark, RATED, rows))
+    users = vectors(trainer.fit(AlsSettings(iterations=0)).users)
+    for _ in range(BRIEF.iterations):
+        items = optimal_factors(users, [(item, user, rating) for user, item, rating in rows])
+        users = optimal_factors(items, rows)
+    found = vectors(trainer.fit(BRIEF).users)
+    assert all(found[user] == pytest.approx(users[user], abs=1e-4) for user in users)
 
 
 def test_a_saved_model_predicts_the_same(spark, tmp_path):
@@ -197,3 +211,19 @@ def test_hit_rate_counts_each_liked_item_once(spark):
     shelf = [(1, 30, 1), (1, 10, 2), (2, 10, 1), (2, 20, 2)]
     recommended = table(spark, "user_id bigint, item_id bigint, rec_rank int", shelf)
     assert rows_of(hit_rate(recommended, table(spark, RATED, holdout))) == [(4, 2, 0.5, 0.375)]
+
+
+def test_both_recommenders_find_what_a_users_camp_likes(spark, tmp_path):
+    rows = [(u, i, 5 if (u + i) % 2 else 1) for u in range(30) for i in range(24)]
+    holdout = [(u, i, rating) for u, i, rating in rows if u < 2 and (rating == 1 or i < 2)]
+    lines = [(line_no, *row) for line_no, row in enumerate(rows)]
+    folder = write_warehouse(tmp_path, {"ratings": lines, "holdout": holdout})
+    found = rows_of(queries.recommendation_hit_rate(spark, folder))
+    assert found == [("als", 2, 2, 1.0, 1.0), ("item_cf", 2, 2, 1.0, 1.0)]
+
+
+def test_the_factor_model_beats_the_midpoint_in_every_fold(spark, data_dir):
+    folds = queries.cross_validate_predictors(spark, data_dir).collect()
+    keys = {row[:2] for row in stored_rows(data_dir, "ratings", *RATING_COLUMNS)}
+    assert sum(fold.n_keys for fold in folds) == len(keys)
+    assert all(fold.rmse_als < 0.9 * fold.baseline_rmse for fold in folds)

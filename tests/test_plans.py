@@ -1,44 +1,31 @@
 """Properties of the physical plans that the results cannot show."""
 
-import re
+import inspect
+from importlib import import_module
 
 import pytest
-from pyspark.sql import DataFrameWriter
-
-from starlode.plans import factors, itemsets, neighborhood, ratings, reviews, similarity
-from starlode.session import concurrently
-
-QUERIES = [
-    reviews.export_reviews_as_ratings,
-    ratings.dense_rating_core,
-    itemsets.basket_recommendations,
-    similarity.similar_items_cosine_lsh,
-    similarity.top_similar_items,
-    neighborhood.predict_ratings_user_cf,
-    neighborhood.recommend_items_item_cf,
-    factors.als_top_recommendations,
-]
-
-
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def test_no_step_is_a_cross_join_a_global_window_or_python_per_row(
-    strained, awkward_dir, monkeypatch
-):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments, **options):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    runs = (lambda query=query: physical_plan(query(strained, awkward_dir)) for query in QUERIES)
-    text = "\n".join(concurrently(strained, *runs) + plans)
-    assert len(plans) > 5 * len(QUERIES)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", text)
-    assert not re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", text)
+
+from starlode.plans import itemsets, ratings, reviews
+from starlode.scratch import materialize
+from tests.plan_audit import audited, physical_plan
+from tests.test_queries_match_sql import AREAS, STATED
+from tests.test_unusual_tables import EXPECTATIONS
+
+
+def test_every_query_is_among_those_whose_plans_are_audited():
+    modules = [import_module(f"starlode.plans.{area}") for area in [*AREAS, "factors"]]
+    queries = {
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith(("_", "load_"))
+    }
+    assert queries == {query for query, _ in STATED.values()} | set(EXPECTATIONS)
+
+
+def test_the_audit_sees_stored_steps(spark):
+    with pytest.raises(AssertionError, match="cross join"):
+        audited(lambda: materialize(spark.range(2).toDF("other").crossJoin(spark.range(2))))
 
 
 @pytest.mark.parametrize(

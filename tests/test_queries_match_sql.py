@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from tests.plan_audit import audited
 from tests.sql_check import assert_same_table, run_sql
 
 AREAS = ["reviews", "ingest", "ratings", "itemsets", "similarity", "neighborhood", "updates"]
@@ -34,6 +35,10 @@ def warehouses(spark, strained, data_dir, awkward_dir, empty_dir):
 @pytest.mark.parametrize("warehouse", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(name, warehouse, warehouses, ahead):
-    result = ahead(lambda name, warehouse: STATED[name][0](*warehouses[warehouse]).toArrow())
+    def run(name, warehouse):
+        query, inputs = STATED[name][0], warehouses[warehouse]
+        return (audited(query, *inputs) if warehouse == "awkward" else query(*inputs)).toArrow()
+
+    result = ahead(run)
     (_, sql), (_, folder) = STATED[name], warehouses[warehouse]
     assert_same_table(result, run_sql(sql, folder))
