@@ -8,6 +8,7 @@ with the smallest id, a null id last, and there the topmost.
 
 import random
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class LineSimilarity:
     """Lines are linked if their sets of ``width``-character shingles agree to ``percent``.
 
     A shorter line is its own only shingle. Shingles are compared by 64-bit hashes. The default
-    bands find a pair at 80% with a chance of 99.8%, and one at 85% of 99.99%.
+    bands find a pair at exactly 80% with a chance of 99.8%; 97% if it has only five shingles.
     """
 
     width: int = 10
@@ -83,7 +84,7 @@ def _kept_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     lines = materialize(_distinct_lines(texts, settings))
     places = lines.select("node", *_PLACE)
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
+    def lines_of(nodes: DataFrame) -> DataFrame:
         wanted = materialize(
             sieved(places, nodes, "node")
             .join(nodes, "node", "left_semi")
@@ -95,12 +96,12 @@ def _kept_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
             sieved(texts, wanted, "doc")
             .join(wanted, list(KEY))
             .selectExpr("wanted", r"explode(array(split(text, '\n'))) AS lines")
-            .selectExpr(f"inline({picked}) AS (node, line)")
+            .selectExpr(f"inline({picked}) AS (node, content)")
             .distinct()
-            .select("node", _shingles(F.col("line"), settings.width).alias("shingles"))
         )
 
-    components = link_components(lines.select("node", "buckets"), sets_of, settings.percent)
+    as_set = partial(_shingles, width=settings.width)
+    components = link_components(lines.drop(*_PLACE), lines_of, settings.percent, as_set)
     linked = materialize(sieved(places, components, "node").join(components, "node"))
     groups = KeyStats.of(linked, "component", first=f"min_by(node, struct({', '.join(_PLACE)}))")
     later = groups.attach(linked, "first").where("node != first")
@@ -145,7 +146,8 @@ def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
 
     def minimum(band: int, multiplier: int) -> Column:
         mask = (band * 2**64 + draws.getrandbits(64)) // settings.n_bands - 2**63
-        return F.min(F.least(*(F.expr(f"({name} * {multiplier}L << 24) ^ {mask}L") for name in hashes)))
+        ranks = (F.expr(f"({name} * {multiplier}L << 24) ^ {mask}L") for name in hashes)
+        return F.min(F.least(*ranks))
 
     buckets = (
         F.xxhash64(F.lit(band), *(minimum(band, multiplier) for multiplier in multipliers))

@@ -14,7 +14,7 @@ not linked to the rest are compared with all of their bucket.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlode.llm.sieve import sieved
@@ -27,37 +27,46 @@ from starlode.session import concurrently
 
 # A tile meets about this many shingles, or a few hundred members, from either side of a star.
 _TILE_WEIGHT = 1 << 18
-_MEMBER_WEIGHT = 256
+_MEMBER_WEIGHT = 768
 
 
 def link_components(
-    banded: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int
+    banded: DataFrame,
+    contents_of: Callable[[DataFrame], DataFrame],
+    percent: int,
+    as_set: Callable[[Column], Column] = lambda content: content,
 ) -> DataFrame:
     """``node, component`` for every node with a link; a component is named by one of its nodes.
 
     ``banded`` is a stored table of a unique ``node`` and its ``buckets``, one for each of at most
-    63 bands. ``sets_of`` adds the distinct ``shingles`` to a table of nodes. A link takes
-    ``100 * intersection >= percent * union``.
+    63 bands. ``contents_of`` adds the ``content`` to a table of nodes, which ``as_set`` turns into
+    an array of distinct values. A link takes ``100 * intersection >= percent * union``.
     """
     spokes, n_spokes = _spokes(banded)
     if not n_spokes:
         return spokes.selectExpr("node", "node AS component")
     nodes = spokes.selectExpr("explode(array(pivot, node)) AS node").distinct()
-    stars, sets = concurrently(
+    stars, contents = concurrently(
         banded.sparkSession,
         lambda: KeyStats.of(spokes, "pivot"),
-        lambda: materialize(sets_of(nodes).select("node", "shingles")),
+        lambda: materialize(contents_of(nodes).select("node", "content")),
     )
-    pivot_sets = sets.selectExpr("node AS pivot", "shingles AS theirs")
+    centres = stars.table.join(contents.toDF("pivot", "centre"), "pivot")
+    difference = "concat(array_except(ours, theirs), array_except(theirs, ours))"
+    n_different = "size(ours) + size(theirs) - 2 * size(array_intersect(ours, theirs))"
     tested = materialize(
-        stars.join(spokes.join(sets, "node"), pivot_sets).selectExpr(
+        stars.join(spokes.join(contents, "node"), centres)
+        .withColumns({"ours": as_set(F.col("content")), "theirs": as_set(F.col("centre"))})
+        .withColumn("delta", F.expr(f"if(size > 1, {difference}, NULL)"))
+        .selectExpr(
             *spokes.columns,
-            "size(shingles) AS n",
+            "size(ours) AS n",
             "size(theirs) AS n_theirs",
-            "concat(array_except(shingles, theirs), array_except(theirs, shingles)) AS delta",
-        ).withColumn("n_delta", F.size("delta"))
+            "delta",
+            f"if(delta IS NULL, {n_different}, size(delta)) AS n_delta",
+        )
     )
-    release(sets, spokes)
+    release(contents, spokes)
 
     links = tested.where(_is_similar("n_delta", "n + n_theirs", percent))
     components = connected_components(links.selectExpr("pivot AS id_a", "node AS id_b"))

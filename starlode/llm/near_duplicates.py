@@ -25,7 +25,9 @@ from starlode.operators.ranking import top_per_key
 from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize, release
 
-_SKETCHES = "doc_id long, doc long, variant int, n_shingles long, sums array<long>, buckets array<long>"
+_SKETCHES = (
+    "doc_id long, doc long, variant int, n_shingles long, sums array<long>, buckets array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, settings: Similarity = Similarity())
         wanted = materialize(rows.selectExpr("row AS node", *KEY).join(nodes, "node", "left_semi"))
         found = sieved(texts, wanted, "doc").join(wanted, list(KEY))
         found = found.dropDuplicates(list(KEY)).select("node", "text")
-        return map_pieces(found, partial(_sets, settings), "node long, shingles array<long>")
+        return map_pieces(found, partial(_sets, settings), "node long, content array<long>")
 
     components = link_components(rows.select("node", "buckets"), sets_of, settings.percent)
     copies = KeyStats.of(rows, "node", min_size=2)
@@ -128,4 +130,4 @@ def _sketch(settings: Similarity, batch: pa.RecordBatch) -> Iterator[pa.RecordBa
 def _sets(settings: Similarity, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     shingles, sizes = shingle_sets(batch["text"], settings.width)
     lists = list_array(shingles.view(np.int64), sizes)
-    yield pa.record_batch({"node": batch["node"], "shingles": lists})
+    yield pa.record_batch({"node": batch["node"], "content": lists})

@@ -57,7 +57,7 @@ def test_estimates_are_unbiased_and_vary_less_than_minhash():
 
 def test_groups_equal_those_of_all_pairs(any_session):
     rng = random.Random(2)
-    popular, absent, long, chain = prose(rng, 90), prose(rng, 90), prose(rng, 60_000), [prose(rng, 80)]
+    popular, absent, long, *chain = (prose(rng, n) for n in (90, 90, 60_000, 80))
     for _ in range(25):
         chain.append(mutated(rng, chain[-1], 1))
     rng.shuffle(chain)
@@ -85,7 +85,7 @@ def test_links_that_bypass_the_pivot_are_found_across_tiles(strained, monkeypatc
     monkeypatch.setattr(linking, "_TILE_WEIGHT", 2000)
     rng = random.Random(3)
     sets = {node: set(rng.sample(range(13), rng.randint(7, 9))) for node in range(70)}
-    columns = {"node": list(sets), "buckets": [[7]] * 70, "shingles": list(map(list, sets.values()))}
+    columns = {"node": list(sets), "buckets": [[7]] * 70, "content": list(map(list, sets.values()))}
     nodes = materialize(strained.createDataFrame(pa.table(columns)))
     found = dict(linking.link_components(nodes, lambda _: nodes, 80).collect())
     groups = {node: found.get(node, node) for node in sets}
