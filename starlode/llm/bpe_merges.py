@@ -25,7 +25,7 @@ class Merges:
         self._rank_of[self._result] = ranks
         parts_ready = np.maximum(self._rank_of[self._left], self._rank_of[self._right]) < ranks
         if not (parts_ready & (self._rank_of[self._result] == ranks)).all():
-            raise ValueError("each token must have one merge rule, which follows those of its parts")
+            raise ValueError("each token must have one merge rule, after those of its parts")
         self._build_trie(rules)
 
     def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -44,14 +44,16 @@ class QualityClassifier:
     @classmethod
     def fit(cls, sample: Sample, n_topics: int = 32, n_neighbors: int = 7) -> "QualityClassifier":
         """Learn from a sample in which 1 marks good documents."""
-        terms = np.zeros((len(sample.labels), sum(_TERM_GROUPS)), np.float32)
-        for piece in pieces_of(sample.texts):
-            terms[piece] = term_frequencies(sample.texts[piece])
-        idf = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-        weighted = _unit_rows(terms * idf.astype(np.float32))
-        _, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
+        width = sum(_TERM_GROUPS)
+        blocks = [term_frequencies(sample.texts[piece]) for piece in pieces_of(sample.texts)]
+        blocks = blocks or [np.zeros((0, width), np.float32)]
+        n_holders = sum(np.count_nonzero(terms, axis=0) for terms in blocks)
+        idf = 1 + np.log((1 + len(sample.labels)) / (1 + n_holders))
+        weighted = (_unit_rows(terms * idf) for terms in blocks)
+        _, directions = np.linalg.eigh(sum(rows.T @ rows for rows in weighted))
         projection = idf[:, None] * directions[:, -n_topics:]
-        return cls(projection, _unit_rows(terms @ projection), sample.labels, n_neighbors)
+        examples = _unit_rows(np.vstack([terms @ projection for terms in blocks]))
+        return cls(projection, examples, sample.labels, n_neighbors)
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The share of good documents among a text's neighbours, weighted by cosine similarity.

@@ -71,8 +71,8 @@ class ToxicityModel:
         paces = [_paces(examples, seen.sum())[:, None], 1.0, 0.2]
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         for step in range(1, settings.steps + 1):
-            gradients = compact.gradients(examples)
-            for values, pace, mean, square, slope in zip(parameters, paces, means, squares, gradients):
+            states = zip(parameters, paces, means, squares, compact.gradients(examples))
+            for values, pace, mean, square, slope in states:
                 mean += 0.2 * (slope - mean)
                 square += 0.1 * (slope**2 - square)
                 direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-9)

@@ -54,7 +54,8 @@ def test_documents_round_trip(spark, path):
         assert decoded[doc_id].text == found[doc_id].decoded
     assert codec.encode(documents(spark, [])).count() == 0
 
-    odd = spark.createDataFrame([(1, None), (2, [70, None, -1, 10**6, 71])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, [70, None, -1, 10**6, 71])]
+    odd = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert dict(codec.decode(odd).collect()) == {1: "", 2: library.decode([70, 71])}
 
 

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starlode.llm.corpus import Sample
+from starlode.llm import queries
+from starlode.llm.corpus import Sample, load
 from starlode.llm.quality_classifier import QualityClassifier, term_frequencies
 from starlode.llm.toxicity import N_BUCKETS, Bags, ToxicityModel
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, numbered, prose, words
@@ -61,7 +62,7 @@ def test_the_end_of_a_long_text_counts(toxicity):
 
 def test_toxicity_is_the_softmax_of_the_mean_vector_and_has_its_gradients():
     rng = np.random.default_rng(0)
-    model = ToxicityModel(rng.normal(size=(N_BUCKETS, 2)), rng.normal(size=(2, 2)), rng.normal(size=2))
+    model = ToxicityModel(*(rng.normal(size=shape) for shape in [(N_BUCKETS, 2), (2, 2), 2]))
     texts = pa.array(["Abcd é abcd"])
     buckets = np.concatenate([Bags.of(pa.array([word])).buckets for word in ["abcd", "é", "abcd"]])
     assert len(buckets) == 2 * (4 + 3 + 2) + 1
@@ -120,3 +121,13 @@ def test_a_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     assert first.texts == second.texts and (first.labels == second.labels).all()
     assert 10 <= len(first.labels) <= 20 and sum(map(len, first.texts.to_pylist())) <= 800
     assert len(Sample.draw(documents(spark, []), labels).labels) == 0
+
+
+@pytest.mark.parametrize(
+    ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
+)
+def test_held_out_documents_are_classified_as_labelled(spark, data_dir, query, label):
+    labels = load(spark, data_dir, "labels")
+    held_out = query(spark, data_dir).where("held_out").join(labels, "doc_id")
+    share_flagged = dict(held_out.groupBy(label).avg("predicted").collect())
+    assert share_flagged[1] > 0.8 and share_flagged[0] < 0.1

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,14 +65,15 @@ def test_planted_leaks_are_caught_and_clean_documents_kept(any_session):
         ",\n".join(item).upper(): 1.0,
         " ".join(item[:20]): 0.5,
     }
-    clean = [*ODD_TEXTS, " zz ".join([" ".join(item[:19])] * 3), *(prose(rng, 300) for _ in range(9))]
+    just_under_half = " zz ".join([" ".join(item[:19])] * 3)
+    clean = [*ODD_TEXTS, just_under_half, *(prose(rng, 300) for _ in range(9))]
     rows = numbered([*leaks, *clean])
     docs = documents(any_session, [*rows, rows[0], (None, " ".join(item))])
     items = benchmark(any_session, [None, "", "two words", " ".join(item), " ".join(item)])
 
     found = by_id(contamination(docs, items))
     for doc_id, text in [*rows, (None, " ".join(item))]:
-        expected = (True, 2, pytest.approx(leaks[text]), 3) if text in leaks else (False, 0, 0, None)
+        expected = (True, 2, leaks[text], 3) if text in leaks else (False, 0, 0, None)
         assert found[doc_id][1:] == expected
     kept = decontaminate(docs, items)
     assert kept.columns == docs.columns

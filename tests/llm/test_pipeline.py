@@ -101,4 +101,5 @@ def test_digests_and_counts_of_the_queries(spark, corpus):
 
     scored = queries.language_model_scores(spark, folder).collect()
     assert all(row.held_out == is_held_out(row.doc_id, 10) for row in scored)
-    assert {row.train_tokens for row in scored} == {sum(x.n_tokens for x in scored if not x.held_out)}
+    n_tokens = sum(row.n_tokens for row in scored if not row.held_out)
+    assert {row.train_tokens for row in scored} == {n_tokens}

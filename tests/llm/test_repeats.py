@@ -24,7 +24,8 @@ def all_maximal_repeats(strings, min_length):
             for end in range(start + min_length, len(content) + 1):
                 for _ in range(1 + has_copies):
                     left, right = content[start - 1 : start], content[end : end + 1]
-                    seen[content[start:end]].append((offset + start, left or object(), right or object()))
+                    sighting = offset + start, left or object(), right or object()
+                    seen[content[start:end]].append(sighting)
         offset += len(content)
     return sorted(
         (len(content), sorted(set(places)))
@@ -43,7 +44,7 @@ def removal(rows, min_bytes):
             if (window := data[start : start + min_bytes]) in seen:
                 gone[start : start + min_bytes] = [True] * min_bytes
             seen.add(window)
-        runs = [list(run) for removed, run in groupby(range(len(data)), gone.__getitem__) if removed]
+        runs = [list(run) for cut, run in groupby(range(len(data)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, removed in zip(data, gone) if not removed)
         results[doc_id] = (len(data), [(run[0], len(run)) for run in runs], kept)
     return results
@@ -56,15 +57,18 @@ PIECES = st.lists(st.sampled_from([b"aaaa", b"abab", b"b", b"\0\0\0"]), max_size
 @given(st.lists(st.tuples(PIECES, st.booleans()), min_size=1, max_size=4))
 def test_the_stack_scan_finds_all_maximal_repeats_with_all_their_places(strings):
     contents, has_copies = zip(*strings)
+    batches = maximal_repeats(*utf8(pa.array(contents)), np.array(has_copies), 8)
     found = [
         (length, sorted(own.tolist()))
-        for lengths, sizes, places in maximal_repeats(*utf8(pa.array(contents)), np.array(has_copies), 8)
+        for lengths, sizes, places in batches
         for length, own in zip(lengths, np.split(places, np.cumsum(sizes)))
     ]
     assert sorted(found) == all_maximal_repeats(strings, 8)
 
 
-@pytest.mark.parametrize(("session", "min_bytes"), [("spark", 100), ("strained", 100), ("strained", 12)])
+@pytest.mark.parametrize(
+    ("session", "min_bytes"), [("spark", 100), ("strained", 100), ("strained", 12)]
+)
 def test_removal_equals_that_window_by_window(request, session, min_bytes):
     rng = random.Random(9)
     passage, line, base = prose(rng, 60), prose(rng, 14)[:80], prose(rng, 150)

@@ -36,7 +36,7 @@ def table(spark, rows):
 
 
 def texts(spark, rows, settings=Pruning()):
-    return {row.page_id: row.text for row in extract_main_text(table(spark, rows), settings).collect()}
+    return dict(extract_main_text(table(spark, rows), settings).drop("url").collect())
 
 
 def unlabelled_page(number, body):
@@ -56,9 +56,9 @@ def test_single_pages(spark):
 
 def test_entropy_alone_removes_a_template(any_session):
     rng = random.Random(1)
-    bodies = [["Summary", *(" ".join(words(rng, 20)) for _ in range(1 + at % 3))] for at in range(60)]
+    bodies = [["Summary", *(" ".join(words(rng, 20)) for _ in range(1 + n % 3))] for n in range(60)]
     bodies[40:] = [bodies[0]] * 20
-    rows = [(at, f"https://Big.test:80/{at}", unlabelled_page(at, b)) for at, b in enumerate(bodies)]
+    rows = [(n, f"https://Big.test:80/{n}", unlabelled_page(n, b)) for n, b in enumerate(bodies)]
     rows.append((60, "https://other.test/", unlabelled_page(0, ["alone"])))
     found = texts(any_session, rows, Pruning(use_markup=False))
     assert found.pop(60).startswith("Home Archive alone Tell a friend")
