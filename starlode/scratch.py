@@ -23,6 +23,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starlode.operators.sizing import in_few_files
 from starlode.sources.filesystem import HadoopPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -87,7 +88,10 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, read by ``reader``."""
-    spark = reader or rows.sparkSession
+    return _store(in_few_files(rows), reader or rows.sparkSession)
+
+
+def _store(rows: DataFrame, spark: SparkSession) -> DataFrame:
     path = new_path(spark, "table")
     with _dropping_shuffle_files(rows.sparkSession):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
@@ -129,7 +133,7 @@ def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, di
     """Materialize ``rows`` and evaluate SQL aggregates over them in the same pass."""
     observation = Observation()
     columns = [F.expr(aggregate).alias(name) for name, aggregate in metrics.items()]
-    table = materialize(rows.observe(observation, *columns))
+    table = _store(in_few_files(rows).observe(observation, *columns), rows.sparkSession)
     return table, observation.get
 
 

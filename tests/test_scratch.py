@@ -47,6 +47,15 @@ def test_only_scratch_tables_can_be_released(session, tmp_path):
     assert all(file.exists() for file in files_of(theirs))
 
 
+@pytest.mark.parametrize("n_rows", [0, 1000])
+def test_a_small_result_takes_few_files_however_many_partitions_made_it(session, n_rows):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 3 * session.sparkContext.defaultParallelism)
+    rows = session.range(1000).where(f"id < {n_rows}").selectExpr("-id AS n").distinct()
+    stored, count = scratch.materialize_counted(rows)
+    assert count == n_rows and len(files_of(stored)) <= session.sparkContext.defaultParallelism
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
