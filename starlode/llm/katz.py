@@ -75,12 +75,17 @@ class KatzModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, is_training: Column | None = None, settings: KatzSettings = KatzSettings()
+        cls,
+        docs: DataFrame,
+        is_training: Column | None = None,
+        settings: KatzSettings = KatzSettings(),
     ) -> "KatzModel":
         """Learn from the rows for which ``is_training`` is true; repeated rows count each time."""
         if settings.order < 2:
             raise ValueError(f"order must be at least 2, got {settings.order}")
-        lexicon, corpus = Lexicon.learn(docs, F.lit(True) if is_training is None else is_training)
+        is_training = F.lit(True) if is_training is None else is_training
+        lexicon = Lexicon.learn(docs.where(is_training))
+        corpus = lexicon.encode(docs, is_training)
         n_shards = math.ceil((lexicon.unigrams.n_tokens + 1) / settings.shard_tokens)
         estimator = Estimator(settings, lexicon.unigrams, n_shards)
 
@@ -105,7 +110,7 @@ class KatzModel:
         probabilities of the whole text with its end token, which is all an empty or null text
         has. Without training rows every token is unknown, and both scores are 0.
         """
-        blocks = self.corpus if docs is None else self.lexicon.encode(docs)
+        blocks = self.corpus if docs is None else self.lexicon.encode(docs, F.lit(False))
         n_turns = max(1, min(_TURNS, blocks.n_blocks))
 
         def turn(number: int) -> DataFrame:
@@ -179,7 +184,7 @@ class Estimator:
         yield _stored(shard, np.hstack(kept)).append_column("spectra", pa.array([spectra]))
 
     def send_masses(self, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """For each context, the discounted counts of its words in it and in the next shorter one."""
+        """Per context, the discounted counts of its words in it and in the next shorter one."""
         n = self.settings.order
         rows = unpack(shard["payload"], n + 1)
         events = rows.compress(rows[0] != START, axis=1)
@@ -278,7 +283,7 @@ class Estimator:
         return np.where(counts > 0, self.discounted(1, counts), unknown) / total
 
     def _grams(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends before each text and at each of its tokens, and the texts' lengths."""
+        """The n-grams that end before each text and at its tokens, and the texts' lengths."""
         n, lengths = self.settings.order, block["lengths"][0].values.to_numpy()
         firsts = offsets_of(lengths + n)
         padded = np.full(firsts[-1], START)
@@ -304,8 +309,10 @@ class Estimator:
 
 def _keys(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each n-gram, to which padding makes no difference."""
-    multipliers = mix(np.arange(len(grams))) | np.uint64(1)
-    return mix(sum(words.view(np.uint64) * factor for words, factor in zip(grams, multipliers)))
+    keys = np.zeros(grams.shape[1], np.uint64)
+    for words, factor in zip(grams, mix(np.arange(len(grams))) | np.uint64(1)):
+        keys += words.view(np.uint64) * factor
+    return keys
 
 
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -339,7 +346,9 @@ def _requests(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.hstack([distinct, lone]), gram_of, distinct.shape[1] + word_of
 
 
-def _packets(shards: np.ndarray, sender: int, rows: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
+def _packets(
+    shards: np.ndarray, sender: int, rows: np.ndarray, firsts: np.ndarray
+) -> pa.RecordBatch:
     columns = [shards, np.full(len(shards), sender), np.diff(firsts, append=rows.shape[1])]
     return pa.record_batch([*columns, pack(rows, firsts)], ["shard", "sender", "n_rows", "payload"])
 

@@ -1,8 +1,9 @@
 """Turns texts into word ids by way of a vocabulary that no machine has to hold.
 
-Texts travel in *blocks* of a few megabytes. A block asks the vocabulary for each of its distinct
-words once. Ids ascend as words get rarer, so frequent words take one byte, and a word's count
-follows from its id and the short list of distinct counts.
+Texts travel in *blocks* of a few megabytes. A fixed number of the most frequent words is broadcast;
+a block asks the vocabulary table for each of its other words once, so that join has no hot key.
+Ids ascend as words get rarer, so frequent words take one byte, and a word's count follows from its
+id and the short list of distinct counts.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,13 @@ from starlode.llm.packets import pack, unpack
 from starlode.llm.tasks import map_pieces
 from starlode.llm.words import Words
 from starlode.operators.ranking import number_rows
-from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize, materialize_counted, release
 
 # The ids that are no words: an unused place, the time before a text, any word not in training.
 NOTHING, START, UNKNOWN, FIRST_WORD = range(4)
 
+BROADCAST_WORDS = 1 << 19
+
 _END_HASH = 0
 _BLOCK_BYTES = 3 << 20
 _DOCUMENT_COLUMNS = "doc_ids array<long>, is_training array<boolean>, lengths array<long>"
@@ -60,7 +63,7 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored table of ``block, doc_ids, is_training, lengths, tokens``, and its number of rows."""
+    """A stored table of ``block, doc_ids, is_training, lengths, tokens``, and its size."""
 
     table: DataFrame
     n_blocks: int
@@ -74,76 +77,88 @@ class Lexicon:
     64-bit hash. Every text, even an empty or null one, also has one end token.
     """
 
-    words: KeyStats
-    ids: DataFrame
+    frequent: Broadcast[pd.Index]
+    rare: DataFrame
     unigrams: Unigrams
 
     @classmethod
-    def learn(cls, docs: DataFrame, is_training: Column) -> tuple["Lexicon", Blocks]:
-        """The lexicon of the training rows, and all rows encoded with it."""
-        hashed = _hashed_blocks(docs, is_training)
-        entries = hashed.selectExpr("inline(arrays_zip(words, counts)) AS (word, n)")
-        words = KeyStats.of(entries, "word", n="sum(n)")
-        known = words.table.where("n > 0").selectExpr("word", "-n AS rarity")
-        ids = number_rows(known, ["rarity", "word"], "rank")
-        steps = known.groupBy("rarity").agg(F.count("*"), F.expr(f"any(word = {_END_HASH})"))
+    def learn(cls, docs: DataFrame) -> "Lexicon":
+        """Count and number the words of all rows."""
+        texts = docs.selectExpr("coalesce(text, '') AS text")
+        parts = map_pieces(texts, _count_words, "word long, n long", piece_bytes=2 * _BLOCK_BYTES)
+        counts = materialize(parts.groupBy("word").agg(F.expr("-sum(n) AS rarity")))
+        ranked = number_rows(counts, ["rarity", "word"], "rank")
+        release(counts)
+
+        steps = ranked.groupBy("rarity").agg(F.count("*"), F.expr(f"any(word = {_END_HASH})"))
         rarity, n_words, has_end = np.array(sorted(steps.collect()), np.int64).reshape(-1, 3).T
         unigrams = Unigrams(
             np.append(np.arange(FIRST_WORD), FIRST_WORD + offsets_of(n_words)),
             np.append([0, -rarity @ has_end, 0], -rarity),
         )
-        lexicon = cls(words, ids.selectExpr("word", f"rank + {FIRST_WORD} AS id"), unigrams)
-        return lexicon, lexicon._translate(hashed)
-
-    def encode(self, docs: DataFrame) -> Blocks:
-        """Other documents in this lexicon's ids."""
-        return self._translate(_hashed_blocks(docs, F.lit(False)))
-
-    def _translate(self, hashed: DataFrame) -> Blocks:
-        asked = hashed.selectExpr("block", "posexplode(words) AS (place, word)")
-        answers = self.words.join(asked, self.ids).select("block", "place", "id")
-        translated = (
-            hashed.drop("words", "counts")
-            .withColumnRenamed("block", "own_block")
-            .groupBy("own_block")
-            .cogroup(answers.groupBy("block"))
-            .applyInArrow(_with_ids, f"block long, {_DOCUMENT_COLUMNS}, tokens binary")
+        is_frequent = F.col("rank") < BROADCAST_WORDS
+        head = ranked.where(is_frequent).select("rank", "word").toArrow().sort_by("rank")
+        frequent = docs.sparkSession.sparkContext.broadcast(pd.Index(head["word"].to_numpy()))
+        rare = ranked.where(~is_frequent).selectExpr("word", f"rank + {FIRST_WORD} AS id")
+        return cls(frequent, rare, unigrams)
+
+    def encode(self, docs: DataFrame, is_training: Column) -> Blocks:
+        """All rows in this lexicon's ids, with their flag, which is false where it is null."""
+        rows = docs.select(
+            F.col("doc_id").cast("long"),
+            F.coalesce("text", F.lit("")).alias("text"),
+            F.coalesce(is_training, F.lit(False)).alias("is_training"),
+        )
+        frequent = self.frequent
+        drafts = map_pieces(
+            rows,
+            lambda batch: _draft_block(frequent.value, batch),
+            f"{_DOCUMENT_COLUMNS}, rare array<long>, tokens binary",
+            piece_bytes=_BLOCK_BYTES,
         )
-        blocks = Blocks(*materialize_counted(translated))
-        release(hashed)
+        drafts = materialize(drafts.withColumn("block", F.monotonically_increasing_id()))
+        asked = drafts.selectExpr("block AS asker", "posexplode(rare) AS (place, word)")
+        answers = asked.join(self.rare, "word").select("asker", "place", "id")
+        together = drafts.groupBy("block").cogroup(answers.groupBy("asker"))
+        schema = f"block long, {_DOCUMENT_COLUMNS}, tokens binary"
+        blocks = Blocks(*materialize_counted(together.applyInArrow(_with_rare_ids, schema)))
+        release(drafts)
         return blocks
 
 
-def _hashed_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
-    """Blocks whose tokens point into their own ``words``, which have training ``counts``."""
-    rows = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(is_training, F.lit(False)).alias("is_training"),
-    )
-    schema = f"{_DOCUMENT_COLUMNS}, words array<long>, counts array<int>, tokens binary"
-    blocks = map_pieces(rows, _hash_block, schema, piece_bytes=_BLOCK_BYTES)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens as places in a list of distinct hashes, that list, and the texts' lengths."""
+    words = Words.of(pc.ascii_lower(texts))
+    tokens, distinct = pd.factorize(np.insert(words.hashes(), np.cumsum(words.counts), _END_HASH))
+    return tokens, distinct.view(np.int64), words.counts + 1
+
 
+def _count_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    tokens, distinct, _ = _tokenize(batch["text"])
+    yield pa.record_batch({"word": distinct, "n": np.bincount(tokens)})
 
-def _hash_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    words = Words.of(pc.ascii_lower(batch["text"]))
-    tokens, distinct = pd.factorize(np.insert(words.hashes(), np.cumsum(words.counts), _END_HASH))
-    in_training = np.repeat(batch["is_training"].to_numpy(zero_copy_only=False), words.counts + 1)
+
+def _draft_block(frequent: pd.Index, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A block in which the highest ids stand, for now, for the words of its list ``rare``."""
+    tokens, distinct, lengths = _tokenize(batch["text"])
+    ranks = frequent.get_indexer(distinct)
+    rare = np.flatnonzero(ranks < 0)
+    ranks[rare] = len(frequent) + np.arange(len(rare))
     lists = {
         "doc_ids": batch["doc_id"],
         "is_training": batch["is_training"],
-        "lengths": words.counts + 1,
-        "words": distinct.view(np.int64),
-        "counts": np.bincount(tokens[in_training], minlength=len(distinct)).astype(np.int32),
+        "lengths": lengths,
+        "rare": distinct[rare],
     }
     row = {name: list_array(values, [len(values)]) for name, values in lists.items()}
-    yield pa.record_batch({**row, "tokens": pack([tokens])})
+    yield pa.record_batch({**row, "tokens": pack([(FIRST_WORD + ranks)[tokens]])})
 
 
-def _with_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
-    (tokens,) = unpack(block["tokens"].combine_chunks(), 1)
-    ids = np.full(tokens.max() + 1, UNKNOWN)
+def _with_rare_ids(draft: pa.Table, answers: pa.Table) -> pa.Table:
+    (tokens,) = unpack(draft["tokens"].combine_chunks(), 1)
+    ids = np.full(len(draft["rare"][0]), UNKNOWN)
     ids[answers["place"].to_numpy()] = answers["id"].to_numpy()
-    documents = {name: block[name] for name in ("doc_ids", "is_training", "lengths")}
-    return pa.table({"block": block["own_block"], **documents, "tokens": pack([ids[tokens]])})
+    first_rare = tokens.max() + 1 - len(ids)
+    is_rare = tokens >= first_rare
+    tokens[is_rare] = ids[tokens[is_rare] - first_rare]
+    return draft.drop_columns(["rare", "tokens"]).append_column("tokens", pack([tokens]))

@@ -46,6 +46,7 @@ def unpack(packets: pa.Array, width: int) -> np.ndarray:
 
 def deal(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order of rows by address, the first row of each address in it, and those."""
-    ordered = np.sort(addresses << 32 | np.arange(len(addresses)))
-    firsts = np.flatnonzero(starts_run(ordered >> 32))
-    return ordered & 0xFFFFFFFF, firsts, ordered[firsts] >> 32
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    firsts = np.flatnonzero(starts_run(narrow[order]))
+    return order, firsts, addresses[order[firsts]]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starlode.llm import lexicon
 from starlode.llm.katz import LEAST_DISCOUNT, UNIT, KatzModel, KatzSettings, good_turing
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, tokens
 
@@ -20,8 +21,7 @@ class PlainKatz:
         self.order, self.followers, self.totals = settings.order, defaultdict(dict), Counter()
         for size in range(1, self.order + 1):
             counts = Counter(gram[-size:] for text in texts for gram in self.grams(text))
-            spectrum = Counter(counts.values())
-            losses = good_turing(np.array([spectrum[r] for r in range(settings.max_discounted + 2)]))
+            losses = good_turing(np.bincount(list(counts.values()))[: settings.max_discounted + 2])
             for gram, count in counts.items():
                 self.totals[gram[:-1]] += count
                 if size == 1 or count >= settings.min_count:
@@ -36,7 +36,8 @@ class PlainKatz:
     def weight(self, context):
         seen = self.followers[context]
         freed = 1 - sum(seen.values()) / max(self.totals[context], 1)
-        return freed / (1 - sum(self.probability(context[1:], w) for w in seen)) if context else freed
+        taken = sum(self.probability(context[1:], word) for word in seen) if context else 0
+        return freed / (1 - taken)
 
     def probability(self, context, word):
         if word in self.followers[context]:
@@ -65,7 +66,8 @@ def test_good_turing_by_hand():
 def test_probabilities_sum_to_one_in_every_context():
     model = PlainKatz([text for _, text in corpus()], KatzSettings())
     vocabulary = [*model.followers[()], UNKNOWN]
-    for context in [(START, START), ("the", "same"), ("of", "the"), (UNKNOWN, "the"), ("a", UNKNOWN)]:
+    contexts = [(START, START), ("the", "same"), ("of", "the"), (UNKNOWN, "the"), ("a", UNKNOWN)]
+    for context in contexts:
         assert sum(model.probability(context, word) for word in vocabulary) == pytest.approx(1)
 
 
@@ -77,7 +79,8 @@ def test_probabilities_sum_to_one_in_every_context():
         ("spark", KatzSettings(order=4, max_discounted=3, shard_tokens=2000)),
     ],
 )
-def test_scores_equal_the_plain_model(request, session, settings):
+def test_scores_equal_the_plain_model(request, monkeypatch, session, settings):
+    monkeypatch.setattr(lexicon, "BROADCAST_WORDS", 50)
     rows = corpus()
     training = [text for doc_id, text in rows if doc_id % 4]
     plain = PlainKatz(training, settings)
@@ -92,8 +95,8 @@ def test_scores_equal_the_plain_model(request, session, settings):
     for doc_id, text in rows:
         own, row = [*tokens(text), END], found[doc_id]
         assert (row.n_tokens, row.n_known) == (len(own), sum(word in counts for word in own))
-        assert row.unigram_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / total) for w in own))
-        assert row.score == pytest.approx(plain.score(text))
+        unigram_score = sum(math.log10((counts[word] + 0.1) / total) for word in own)
+        assert (row.unigram_score, row.score) == pytest.approx((unigram_score, plain.score(text)))
 
 
 def test_other_documents_are_scored_whole(spark):
