@@ -5,13 +5,17 @@ spelling (van Antwerpen and Neubeck, 2024). So a cheap guess can be proved right
 Words are lists of base token ids, given as one array and their lengths.
 """
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 
 from starlode.llm.arrays import offsets_of, owners_of, starts_run
 
+_LONG_WORD = 256
+
 
 class Merges:
     """The merge rules ``(left, right, result)`` of a vocabulary, in order of priority."""
@@ -38,8 +42,12 @@ class Merges:
 
         token_at = np.full(len(symbols), -1)
         token_at[places] = tokens
-        redone = failed[words]
+        redone = (failed & (lengths <= _LONG_WORD))[words]
         token_at[redone] = self.merge_exactly(symbols[redone], words[redone])
+        offsets = offsets_of(lengths)
+        for word in np.flatnonzero(failed & (lengths > _LONG_WORD)):
+            span = slice(offsets[word], offsets[word + 1])
+            token_at[span] = self._merge_long_word(symbols[span].tolist())
         begins = token_at >= 0
         return token_at[begins], np.bincount(words[begins], minlength=len(lengths))
 
@@ -106,6 +114,35 @@ class Merges:
             tokens = token_at[places]
         return token_at
 
+    def _merge_long_word(self, tokens: list[int]) -> list[int]:
+        """:meth:`merge_exactly` with a heap, since a pass per rule would be slow on such a word."""
+        end, due = len(tokens), []
+        before, after = list(range(-1, end)), list(range(1, end + 1))
+
+        def rank_at(at: int) -> int | None:
+            if at < 0 or tokens[at] < 0 or after[at] == end:
+                return None
+            return self._ranks_by_pair.get(tokens[at] * self._n_ids + tokens[after[at]])
+
+        def consider(places: Iterable[int]) -> None:
+            for at in places:
+                if (rank := rank_at(at)) is not None:
+                    heapq.heappush(due, (rank, at))
+
+        consider(range(end))
+        while due:
+            rank, at = heapq.heappop(due)
+            if rank_at(at) == rank:
+                tokens[at], tokens[after[at]] = int(self._result[rank]), -1
+                after[at] = after[after[at]]
+                before[after[at]] = at
+                consider((before[at], at))
+        return tokens
+
+    @cached_property
+    def _ranks_by_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left * self._n_ids + right)
         return np.where(ranks < 0, self._never, ranks)

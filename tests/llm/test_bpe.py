@@ -32,6 +32,7 @@ def test_awkward_texts_match_the_library(path):
     code_points = [*range(0x600), *rng.sample(range(0xE000, 0x20000), 2000)]
     texts += [f"a{chr(code)} b {chr(code)}e." for code in code_points]
     texts += [letter * n for letter in "a!. " for n in (2, 3, 7, 33, 1001)]
+    texts += ["".join(rng.choices(letters, k=100_000)) for letters in ("ab", "etaoinshrdlu", "漢字")]
     library, vocabulary = Tokenizer.from_file(str(path)), Vocabulary(path.read_text())
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     ids = vocabulary.encode(pa.array(texts))
