@@ -58,9 +58,7 @@ def drop_duplicate_lines(docs: DataFrame, settings: LineSimilarity = LineSimilar
 def _with_remainder(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     kept = _kept_lines(keyed(docs), settings)
     lines = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
-    blanks = F.filter(
-        F.sequence(F.lit(0), F.size("lines") - 1), lambda at: ~F.col("lines")[at].rlike(_HAS_WORD)
-    )
+    blanks = F.array_compact(F.transform("lines", lambda x, at: F.when(~x.rlike(_HAS_WORD), at)))
     staying = F.sort_array(F.concat("blanks", "kept"))
     return (
         docs.join(kept, matching(docs, kept), "left")

@@ -54,5 +54,10 @@ def test_long_lines_repeated_rows_and_emptied_documents(spark):
     assert sorted(row[:2] for row in kept.collect()) == [(1, long), (1, long), (2, "own"), (3, "")]
 
 
+def test_a_document_of_very_many_lines(spark):
+    docs = documents(spark, [(1, "\n".join(["again", ""] * 50_000))])
+    assert drop_duplicate_lines(docs).first().text == "again" + "\n" * 50_000
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
