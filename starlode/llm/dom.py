@@ -85,12 +85,12 @@ class Page:
         parts = _MARKUP.split(source)
         for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
-                self._pending.append(html.unescape(text))
+                self._pending.append(_decoded(text))
             if slash:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
-        self._pending.append(html.unescape(parts[-1]))
+        self._pending.append(_decoded(parts[-1]))
         self._end_block()
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -140,6 +140,14 @@ class Page:
         self._pending.clear()
 
 
+def _decoded(text: str) -> str:
+    """Text with its character references resolved, however many digits they have."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def fingerprint(text: str | bytes) -> int:
     """A hash that fits Spark's signed longs."""
     return xxh3_64_intdigest(text.encode() if isinstance(text, str) else text) >> 1

@@ -25,6 +25,7 @@ PAGES = {
     "<form><div class='has-sidebar'><article>wrapped</article></div></form>": "wrapped",
     "<div class=header-ad>x</div><div class='read shadow'>kept</div><p hidden>x": "kept",
     "<table><tr><td>a<td>b<tr><td>c</table><UL><LI>d<LI>e</UL>": "a b c d e",
+    f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "long " * 200_000: " ".join(["long"] * 200_000),
 }
