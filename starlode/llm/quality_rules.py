@@ -7,6 +7,7 @@ shuffles nothing.
 """
 
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -26,7 +27,10 @@ CHARACTER_CLASSES = {
 MAX_LANGUAGES = 1000
 
 _SPACE = r"[\x20\x09-\x0D]"
+_NOT_PLAIN = f"[^ {string.ascii_lowercase}]+"
 _WINDOW_WORDS = 5
+_PATTERNS = tuple(CHARACTER_CLASSES.values())
+_PROFILE = "struct<lang: string, classes: array<double>, at: array<int>, words: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -44,8 +48,8 @@ class Rules:
     """A text fails the base rules with under ``min_words``, or too many in repeated windows.
 
     Otherwise some language must lie within both distances. A histogram of few things is noise, so
-    characters are judged from ``min_characters`` on and common words from ``min_terms`` on, and
-    each limit is widened by the distance that chance alone would give at that length.
+    characters are judged from ``min_characters`` on and common words from ``min_sample`` words
+    on, and each limit is widened by the distance that chance alone would give at that length.
     """
 
     min_words: int = 10
@@ -53,25 +57,25 @@ class Rules:
     max_class_distance: float = 0.2
     max_word_distance: float = 0.25
     min_characters: int = 100
-    min_terms: int = 30
+    min_sample: int = 30
 
 
 def learn_references(docs: DataFrame, n_words: int = 16, rules: Rules = Rules()) -> list[Reference]:
     """A reference for every ``lang``, null included, from all its texts of ``min_characters``.
 
     Class shares are medians over the texts, which junk among them does not move. Word shares are
-    those of all its terms; ties go to the earlier word in code point order.
+    those of all its words, as written; ties go to the earlier word in code point order.
     """
     texts = docs.select("lang", "text").where(F.length("text") >= max(rules.min_characters, 1))
     shares = _bound(_class_counts(F.col("text")), _shares)
-    medians = (F.median(F.round(F.col("shares")[at], 3)) for at in range(len(CHARACTER_CLASSES) + 1))
+    medians = (F.median(F.round(F.col("shares")[at], 3)) for at in range(len(_PATTERNS) + 1))
     by_language = texts.select("lang", shares.alias("shares")).groupBy("lang").agg(*medians)
     languages = by_language.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    counts = texts.select("lang", F.explode(_terms(F.col("text"))).alias("word")).groupBy("lang", "word")
-    counts = counts.count().where("word != ''")
+    each_word = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    counts = each_word.groupBy("lang", "word").count()
     common = top_per_key(counts, ["lang"], [F.desc("count"), "word"], n_words)
     totals = counts.groupBy("lang").agg(F.lit(None).alias("word"), F.sum("count").alias("count"))
     found = common.unionByName(totals).collect()
@@ -80,12 +84,14 @@ def learn_references(docs: DataFrame, n_words: int = 16, rules: Rules = Rules())
     for lang, *class_shares in languages:
         own = {word: count for owner, word, count in found if owner == lang}
         total, words = own.pop(None, 1), sorted(own.keys() - {None})
-        word_counts = [*(own[word] for word in words), total - sum(own.values())]
-        references.append(Reference(lang, _normalized(class_shares), words, _normalized(word_counts)))
+        word_shares = _normalized([*(own[word] for word in words), total - sum(own.values())])
+        references.append(Reference(lang, _normalized(class_shares), words, word_shares))
     return references
 
 
-def apply_rules(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()
+) -> DataFrame:
     """For every row its ``doc_id``, counts, distances and whether it is ``kept``.
 
     ``n_words``, ``word_chars``: the words between ASCII white space, and their code points.
@@ -98,25 +104,26 @@ def apply_rules(docs: DataFrame, references: Sequence[Reference], rules: Rules =
     text is too short for it. Without references the base rules alone decide.
     """
     text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split(text, _SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counts = _bound(
-        words,
-        lambda words: F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            _bound(lines, _n_repeats).cast("long").alias("n_dup_lines"),
-            _n_repeat_words(words).cast("long").alias("n_repeat_words"),
-        ),
-    )
-    measured = docs.select("doc_id", counts.alias("n"), _best_fit(text, references, rules).alias("fit"))
+
+    def measure(words: Column) -> Column:
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_dup_lines": _bound(lines, _n_repeats),
+            "n_repeat_words": _n_repeat_words(words),
+        }
+        named = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+        return F.struct(named.alias("n"), _best_fit(text, words, references, rules).alias("fit"))
+
+    # A generator keeps the optimiser from copying the measurements into each column made of them.
+    measured = docs.select("doc_id", F.inline(F.transform(F.array(_words(text)), measure)))
     base_failed = (
         f"n.n_words < {rules.min_words} "
         f"OR 100 * n.n_repeat_words > {rules.max_repeat_percent} * n.n_words"
     )
-    # A generator keeps the optimiser from copying the measurements into each column made of them.
-    return measured.selectExpr("doc_id", "inline(array(struct(n, fit)))").selectExpr(
+    return measured.selectExpr(
         "doc_id",
         "n.*",
         f"{base_failed} AS base_failed",
@@ -137,7 +144,7 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _best_fit(text: Column, references: Sequence[Reference], rules: Rules) -> Column:
+def _best_fit(text: Column, words: Column, references: Sequence[Reference], rules: Rules) -> Column:
     """The distances from the reference whose limits the text exceeds least; null without any."""
     vocabulary = sorted({word for reference in references for word in reference.words})
     profiles = F.array(
@@ -147,32 +154,31 @@ def _best_fit(text: Column, references: Sequence[Reference], rules: Rules) -> Co
                 F.lit(list(reference.class_shares)),
                 F.lit([vocabulary.index(word) for word in reference.words]),
                 F.lit(list(reference.word_shares)),
-            ).cast("struct<lang: string, classes: array<double>, at: array<int>, words: array<double>>")
+            ).cast(_PROFILE)
             for reference in references or [Reference(None, [], [], [])]
         )
     )
 
-    def histograms(terms: Column) -> Column:
-        common = F.filter(terms, lambda term: term.isin(vocabulary))
-        return F.struct(
-            _class_counts(text).alias("classes"),
-            _occurrences(common, vocabulary).alias("words"),
-            F.size(terms).alias("n_terms"),
-            F.length(text).alias("n_characters"),
-        )
+    histograms = F.struct(
+        _class_counts(text).alias("classes"),
+        _occurrences(words, vocabulary).alias("words"),
+        F.size(words).alias("n_words"),
+        F.length(text).alias("n_characters"),
+    )
 
     def fit(own: Column, profile: Column) -> Column:
-        listed = F.transform(profile["at"], lambda at: own["words"][at] / own["n_terms"])
-        word_shares = _bound(listed, lambda x: F.array_append(x, F.greatest(1 - _total(x), F.lit(0))))
+        listed = F.transform(profile["at"], lambda at: own["words"][at] / own["n_words"])
+        word_shares = _bound(listed, _with_the_rest)
         class_distance = F.when(
             own["n_characters"] >= max(rules.min_characters, 1),
             jensen_shannon(_shares(own["classes"]), profile["classes"]),
         )
         word_distance = F.when(
-            own["n_terms"] >= max(rules.min_terms, 1), jensen_shannon(word_shares, profile["words"])
+            own["n_words"] >= max(rules.min_sample, 1),
+            jensen_shannon(word_shares, profile["words"]),
         )
         class_limit = _widened(rules.max_class_distance, profile["classes"], own["n_characters"])
-        word_limit = _widened(rules.max_word_distance, profile["words"], own["n_terms"])
+        word_limit = _widened(rules.max_word_distance, profile["words"], own["n_words"])
         return _bound(
             F.array(class_distance, word_distance),
             lambda both: F.struct(
@@ -183,10 +189,7 @@ def _best_fit(text: Column, references: Sequence[Reference], rules: Rules) -> Co
             ),
         )
 
-    best = _bound(
-        _bound(F.array_remove(_terms(text), ""), histograms),
-        lambda own: F.array_min(F.transform(profiles, lambda profile: fit(own, profile))),
-    )
+    best = _bound(histograms, lambda own: F.array_min(F.transform(profiles, lambda x: fit(own, x))))
     return F.when(F.lit(bool(references)), best)
 
 
@@ -195,32 +198,42 @@ def _widened(limit: float, bins: Column, n: Column) -> Column:
     return F.sqrt(limit**2 + (F.size(bins) - 1) / (8 * math.log(2) * F.greatest(n, F.lit(1))))
 
 
-def _terms(text: Column) -> Column:
-    """Lower-cased runs of letters; an empty one may stand at either end."""
-    return F.split(F.lower(text), r"[^\p{L}\p{M}]+")
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SPACE), "")
+
+
+def _class_counts(text: Column) -> Column:
+    """Blanks and a-z make up most of many texts, so they are counted without the slow patterns."""
+
+    def with_plain(others: Column) -> Column:
+        n_unspaced = F.length(F.replace(text, F.lit(" ")))
+        plain = _bound(n_unspaced, lambda n: F.array(n - F.length(others), F.length(text) - n))
+        return F.zip_with(_peeled(others, _PATTERNS), plain, lambda a, b: F.coalesce(a + b, a))
 
+    return _bound(F.concat_ws("", F.regexp_extract_all(text, F.lit(_NOT_PLAIN), 0)), with_plain)
 
-def _class_counts(text: Column, patterns: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
+
+def _peeled(text: Column, patterns: Sequence[str]) -> Column:
+    """How many characters each pattern takes off a text in turn, and how many remain."""
     if not patterns:
         return F.array(F.length(text))
     return _bound(
         F.regexp_replace(text, patterns[0], ""),
-        lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _class_counts(rest, patterns[1:])
-        ),
+        lambda rest: F.array_prepend(_peeled(rest, patterns[1:]), F.length(text) - F.length(rest)),
     )
 
 
-def _occurrences(found: Column, vocabulary: list[str]) -> Column:
-    """How often each word of a sorted vocabulary was found: its run in a sort of both, less one."""
+def _occurrences(words: Column, vocabulary: list[str]) -> Column:
+    """How often each word of a sorted vocabulary occurs: its run in a sort of both, less one."""
+    found = F.filter(words, lambda word: word.isin(vocabulary))
     padded = F.sort_array(F.concat(found, F.lit(vocabulary).cast("array<string>")))
 
-    def run_ends(words: Column) -> Column:
-        ends = F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at + 1)), at))
+    def run_ends(runs: Column) -> Column:
+        ends = F.transform(runs, lambda word, at: F.when(~word.eqNullSafe(F.get(runs, at + 1)), at))
         return F.array_compact(ends)
 
     def gaps(ends: Column) -> Column:
-        return F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1)) - 1)
+        return F.transform(ends, lambda end, at: F.coalesce(end - F.get(ends, at - 1) - 1, end))
 
     return _bound(_bound(padded, run_ends), gaps)
 
@@ -268,5 +281,9 @@ def _shares(counts: Column) -> Column:
     return _bound(_total(counts), lambda total: F.transform(counts, lambda count: count / total))
 
 
+def _with_the_rest(shares: Column) -> Column:
+    return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0)))
+
+
 def _normalized(values: Sequence[float]) -> list[float]:
     return [value / sum(values) if any(values) else 1 / len(values) for value in values]

@@ -5,8 +5,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from starlode.llm.corpus import load
 from starlode.llm.quality_rules import Reference, Rules, apply_rules, learn_references
+from starlode.llm.queries import quality_verdicts
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -46,7 +49,8 @@ def test_counts_and_base_rules_without_references(spark):
     rng = random.Random(7)
     noise = ["".join(rng.choices("aab#é   \n\r", k=rng.randint(1, 150))) for _ in range(150)]
     at_the_limit = " ".join(["v w x y z"] * 2 + [f"u{at}" for at in range(40)])
-    rows = numbered([*ODD_TEXTS, *noise, "a a a a a", "a a a a a a", at_the_limit, prose(rng, 50_000)])
+    edges = ["a a a a a", "a a a a a a", at_the_limit, prose(rng, 50_000)]
+    rows = numbered([*ODD_TEXTS, *noise, *edges])
     found = by_id(apply_rules(documents(spark, [*rows, rows[0], (None, "x")]), []))
     for doc_id, text in [*rows, (None, "x")]:
         assert found[doc_id][1:7] == base_counts(text)
@@ -56,12 +60,12 @@ def test_counts_and_base_rules_without_references(spark):
 def test_distances_by_hand(spark):
     near = Reference("near", [0.6, 0.2, 0.1, 0.05, 0.05, 0.0], ["ab", "zz"], [0.3, 0.2, 0.5])
     far = Reference("far", [0.0, 0.0, 0.0, 1.0, 0.0, 0.0], ["c", "yy"], [0.0, 1.0, 0.0])
-    rules = Rules(min_words=1, min_characters=1, min_terms=1)
-    row = apply_rules(documents(spark, [(1, "Ab ab, c 1#")]), [far, near], rules).first()
+    rules = Rules(min_words=1, min_characters=1, min_sample=1)
+    row = apply_rules(documents(spark, [(1, "Ab ab c, 1#")]), [far, near], rules).first()
     assert row.nearest_lang == "near"
     classes = [count / 11 for count in (4, 3, 1, 1, 1, 1)]
     assert row.class_distance == pytest.approx(distance(classes, near.class_shares))
-    assert row.word_distance == pytest.approx(distance([2 / 3, 0, 1 / 3], near.word_shares))
+    assert row.word_distance == pytest.approx(distance([1 / 4, 0, 3 / 4], near.word_shares))
 
 
 def test_prose_of_any_length_stays_and_junk_goes(spark):
@@ -81,3 +85,10 @@ def test_prose_of_any_length_stays_and_junk_goes(spark):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert apply_rules(docs, learn_references(docs)).count() == 0
+
+
+def test_verdicts_agree_with_the_labels(spark, data_dir):
+    verdicts = quality_verdicts(spark, data_dir).where("NOT base_failed")
+    labelled = verdicts.join(load(spark, data_dir, "labels"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    assert kept[1] > 0.98 and kept[0] < 0.05
