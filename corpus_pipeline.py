@@ -12,8 +12,7 @@ from starlode.llm.corpus import load
 from starlode.llm.decontamination import decontaminate
 from starlode.llm.line_dedup import drop_duplicate_lines
 from starlode.llm.near_duplicates import drop_near_duplicates
-from starlode.llm.quality_classifier import QualityClassifier
-from starlode.llm.queries import MIN_QUALITY, training_sample, word_codec
+from starlode.llm.queries import MIN_QUALITY, quality_model, word_codec
 from starlode.scratch import materialize, release
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -21,8 +20,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Each row is judged on its own."""
-    model = QualityClassifier.fit(training_sample(spark, sf_dir, "quality"))
-    return docs.select(*COLUMNS).where(model.score(spark) >= MIN_QUALITY)
+    return docs.select(*COLUMNS).where(quality_model(spark, sf_dir).score(spark) >= MIN_QUALITY)
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

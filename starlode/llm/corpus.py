@@ -1,13 +1,18 @@
 """The tables of a corpus, the identity of a document, and samples of labelled documents."""
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlode.scratch import materialize, release
+from starlode.llm.tasks import release_memory, ship_package
+
+Model = TypeVar("Model")
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -55,40 +60,52 @@ def held_out(n_folds: int) -> Column:
 
 @dataclass(frozen=True)
 class Sample:
-    """Whole texts with their 0/1 labels, few enough for one machine."""
+    """Whole texts with their 0/1 labels, few enough for one task."""
 
     texts: pa.Array
     labels: np.ndarray
 
-    @classmethod
-    def draw(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 32 << 20
-    ) -> "Sample":
-        """Draw from the documents that ``labels`` (``doc_id, label``) marks with 0 or 1.
-
-        Documents are taken in the order of a hash of their id, up to ``max_rows`` of them; a text
-        that would exceed ``max_bytes`` in all is passed over. An id with both labels counts as 1.
-        """
-        order = [F.xxhash64("doc"), *KEY]
-        chosen = (
-            labels.where("doc_id IS NOT NULL AND int(label) IN (0, 1)")
-            .groupBy(F.col("doc_id").cast("long").alias("doc"))
-            .agg(F.expr("max(int(label)) AS label"))
-            .orderBy(*order[:2])
-            .limit(max_rows)
-        )
-        found = materialize(keyed(docs).join(F.broadcast(chosen), "doc"))
-        sizes = found.select(*KEY, F.octet_length("text")).distinct().orderBy(*order).take(max_rows)
-        room, taken = max_bytes, {name: [] for name in KEY}
-        for doc, variant, n_bytes in sizes:
-            if n_bytes <= room:
-                room -= n_bytes
-                taken["doc"].append(doc)
-                taken["variant"].append(variant)
-        if not taken["doc"]:
-            return cls(pa.array([], pa.string()), np.zeros(0, np.int32))
-        keys = F.broadcast(docs.sparkSession.createDataFrame(pa.table(taken)))
-        table = found.join(keys, list(KEY), "left_semi").distinct().toArrow()
-        release(found)
-        table = table.sort_by([(name, "ascending") for name in KEY])
-        return cls(table["text"].combine_chunks(), table["label"].to_numpy())
+
+def fit_on_sample(
+    fit: Callable[[Sample], Model],
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 8000,
+    max_bytes: int = 32 << 20,
+) -> Model:
+    """Fit a model to some of the documents that ``labels`` (``doc_id, label``) marks with 0 or 1.
+
+    Documents are taken in the order of a hash of their id, up to ``max_rows`` of them; a text that
+    would exceed ``max_bytes`` in all is passed over. An id with both labels counts as 1. The
+    fitting runs on an executor, and only the model comes back.
+    """
+    order = [F.xxhash64("doc"), *KEY]
+    chosen = (
+        labels.where("doc_id IS NOT NULL AND int(label) IN (0, 1)")
+        .groupBy(F.col("doc_id").cast("long").alias("doc"))
+        .agg(F.expr("max(int(label)) AS label"))
+        .orderBy(*order[:2])
+        .limit(max_rows)
+    )
+    found = keyed(docs).join(F.broadcast(chosen), "doc").distinct()
+    ordered = found.repartition(1).sortWithinPartitions(*order)
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, taken_labels, room = [pa.array([], pa.string())], [], max_bytes
+        for batch in batches:
+            rows = []
+            for row, n_bytes in enumerate(batch["n_bytes"].to_pylist()):
+                if n_bytes <= room and len(taken_labels) < max_rows:
+                    room -= n_bytes
+                    rows.append(row)
+                    taken_labels.append(batch["label"][row].as_py())
+            texts.append(batch["text"].take(pa.array(rows, pa.int32())).cast(pa.string()))
+        model = fit(Sample(pa.concat_arrays(texts), np.array(taken_labels, np.int32)))
+        texts.clear()
+        release_memory()
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    ship_package(docs.sparkSession)
+    rows = ordered.selectExpr("text", "label", "octet_length(text) AS n_bytes")
+    trained = rows.mapInArrow(train, "model binary").collect() or next(train([])).to_pylist()
+    return pickle.loads(trained[0]["model"])

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starlode.llm.bpe import BpeCodec
-from starlode.llm.corpus import KEY, Sample, held_out, load
+from starlode.llm.corpus import KEY, fit_on_sample, held_out, load
 from starlode.llm.decontamination import contamination
 from starlode.llm.katz import KatzModel
 from starlode.llm.line_dedup import dedup_lines
@@ -59,7 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic; a fifth of the labels is held out."""
-    model = ToxicityModel.fit(training_sample(spark, data_dir, "toxic"))
+    model = fit_on_sample(ToxicityModel.fit, *training_tables(spark, data_dir, "toxic"))
     return _predictions(load(spark, data_dir, "documents"), model.score(spark), MIN_TOXICITY)
 
 
@@ -82,8 +82,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by its labelled neighbours; a fifth of the labels is held out."""
-    model = QualityClassifier.fit(training_sample(spark, data_dir, "quality"))
-    return _predictions(load(spark, data_dir, "documents"), model.score(spark), MIN_QUALITY)
+    score = quality_model(spark, data_dir).score(spark)
+    return _predictions(load(spark, data_dir, "documents"), score, MIN_QUALITY)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +113,15 @@ def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeCode
     return BpeCodec(spark, f"{tokenizer_dir}/{VOCABULARY_FILE}")
 
 
-def training_sample(spark: SparkSession, data_dir: str, label: str) -> Sample:
-    """Documents with one column of ``labels``, none of them from the held-out fold."""
+def quality_model(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The production quality classifier of a corpus."""
+    return fit_on_sample(QualityClassifier.fit, *training_tables(spark, data_dir, "quality"))
+
+
+def training_tables(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """The documents, and one column of their ``labels`` without the held-out fold."""
     labels = load(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS))
-    docs = load(spark, data_dir, "documents")
-    return Sample.draw(docs, labels.selectExpr("doc_id", f"{label} AS label"))
+    return load(spark, data_dir, "documents"), labels.selectExpr("doc_id", f"{label} AS label")
 
 
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:

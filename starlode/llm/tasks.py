@@ -35,7 +35,9 @@ def text_function(
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([function(texts[piece]) for piece in pieces_of(texts, piece_bytes)])
+        results = [function(texts[piece]) for piece in pieces_of(texts, piece_bytes)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return apply
 
@@ -54,10 +56,17 @@ def map_pieces(
         for batch in batches:
             for piece in pieces_of(batch[by], piece_bytes):
                 yield from function(batch[piece])
+            del batch
+            release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed buffers back; a worker is reused, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Send this package's source to the executors, so that it need not be installed there."""

@@ -1,13 +1,14 @@
 """Toxicity and quality by held-out accuracy, and their arithmetic against plain NumPy."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from starlode.llm import queries
-from starlode.llm.corpus import Sample, load
+from starlode.llm.corpus import Sample, fit_on_sample, load
 from starlode.llm.quality_classifier import QualityClassifier, term_frequencies
 from starlode.llm.toxicity import N_BUCKETS, Bags, ToxicityModel
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, numbered, prose, words
@@ -115,12 +116,12 @@ def test_a_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     docs = documents(spark, [(at, "x" * (900 if at % 5 == 0 else 10)) for at in range(50)] * 2)
     rows = [(at, at % 2) for at in range(48)] + [(48, None), (49, 7), (None, 1), (99, 1)]
     labels = spark.createDataFrame(rows, "doc_id long, label int")
-    whole = Sample.draw(docs, labels)
-    assert whole.labels.tolist() == [at % 2 for at in range(48)]
-    first, second = (Sample.draw(docs.repartition(n), labels, 20, 800) for n in (1, 5))
+    draw = partial(fit_on_sample, lambda sample: sample)
+    assert sorted(draw(docs, labels).labels) == [0] * 24 + [1] * 24
+    first, second = (draw(docs.repartition(n), labels, 20, 800) for n in (1, 5))
     assert first.texts == second.texts and (first.labels == second.labels).all()
     assert 10 <= len(first.labels) <= 20 and sum(map(len, first.texts.to_pylist())) <= 800
-    assert len(Sample.draw(documents(spark, []), labels).labels) == 0
+    assert len(draw(documents(spark, []), labels).labels) == 0
 
 
 @pytest.mark.parametrize(
