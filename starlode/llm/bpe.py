@@ -22,9 +22,6 @@ from starlode.llm.tasks import map_pieces, ship_package
 from starlode.llm.words import binary_array, is_space, utf8
 from starlode.sources.filesystem import HadoopPath
 
-# Larger pieces repeat more of their words.
-_PIECE_BYTES = 4 << 20
-
 # A special token travels as a word of one letter from here on, which no byte is written as.
 _FIRST_SPECIAL_LETTER = 0x200
 
@@ -72,7 +69,7 @@ class BpeCodec:
 
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
         schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-        return map_pieces(texts, encode, schema, piece_bytes=_PIECE_BYTES)
+        return map_pieces(texts, encode, schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id, text`` for rows of ``doc_id, ids``. Null and unknown ids are skipped."""
