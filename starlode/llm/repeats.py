@@ -160,7 +160,7 @@ class Repeats:
         wanted = self.fragments.table.groupBy(*(f"place.{name}" for name in KEY)).agg(
             F.collect_list(F.struct(*_FRAGMENT, "place", "has_copies", "length")).alias("wanted")
         )
-        rows = self.texts.join(wanted, list(KEY)).select("text", "wanted")
+        rows = self.texts.join(wanted, list(KEY)).dropDuplicates(list(KEY)).select("text", "wanted")
         return materialize(map_pieces(rows, _contents, f"{_DESCRIPTION}, content binary"))
 
 
