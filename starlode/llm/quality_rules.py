@@ -10,6 +10,7 @@ import math
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,14 +68,15 @@ def learn_references(docs: DataFrame, n_words: int = 16, rules: Rules = Rules())
     those of all its words, as written; ties go to the earlier word in code point order.
     """
     texts = docs.select("lang", "text").where(F.length("text") >= max(rules.min_characters, 1))
-    shares = _bound(_class_counts(F.col("text")), _shares)
+    text = F.col("text")
+    shares = _bound(_bound(_not_plain(text), partial(_class_counts, text)), _shares)
     medians = (F.median(F.round(F.col("shares")[at], 3)) for at in range(len(_PATTERNS) + 1))
     by_language = texts.select("lang", shares.alias("shares")).groupBy("lang").agg(*medians)
     languages = by_language.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    each_word = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    each_word = texts.select("lang", F.explode(_words(text)).alias("word"))
     counts = each_word.groupBy("lang", "word").count()
     common = top_per_key(counts, ["lang"], [F.desc("count"), "word"], n_words)
     totals = counts.groupBy("lang").agg(F.lit(None).alias("word"), F.sum("count").alias("count"))
@@ -106,19 +108,21 @@ def apply_rules(
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
-    def measure(words: Column) -> Column:
+    def measure(words: Column, others: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(others, F.lit("[#*$%&|<>]")),
             "n_dup_lines": _bound(lines, _n_repeats),
             "n_repeat_words": _n_repeat_words(words),
         }
         named = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-        return F.struct(named.alias("n"), _best_fit(text, words, references, rules).alias("fit"))
+        fit = _best_fit(text, words, _class_counts(text, others), references, rules)
+        return F.struct(named.alias("n"), fit.alias("fit"))
 
     # A generator keeps the optimiser from copying the measurements into each column made of them.
-    measured = docs.select("doc_id", F.inline(F.transform(F.array(_words(text)), measure)))
+    measures = F.zip_with(F.array(_words(text)), F.array(_not_plain(text)), measure)
+    measured = docs.select("doc_id", F.inline(measures))
     base_failed = (
         f"n.n_words < {rules.min_words} "
         f"OR 100 * n.n_repeat_words > {rules.max_repeat_percent} * n.n_words"
@@ -144,7 +148,9 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _best_fit(text: Column, words: Column, references: Sequence[Reference], rules: Rules) -> Column:
+def _best_fit(
+    text: Column, words: Column, classes: Column, references: Sequence[Reference], rules: Rules
+) -> Column:
     """The distances from the reference whose limits the text exceeds least; null without any."""
     vocabulary = sorted({word for reference in references for word in reference.words})
     profiles = F.array(
@@ -160,7 +166,7 @@ def _best_fit(text: Column, words: Column, references: Sequence[Reference], rule
     )
 
     histograms = F.struct(
-        _class_counts(text).alias("classes"),
+        classes.alias("classes"),
         _occurrences(words, vocabulary).alias("words"),
         F.size(words).alias("n_words"),
         F.length(text).alias("n_characters"),
@@ -202,15 +208,15 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SPACE), "")
 
 
-def _class_counts(text: Column) -> Column:
-    """Blanks and a-z make up most of many texts, so they are counted without the slow patterns."""
+def _not_plain(text: Column) -> Column:
+    """A text without blanks and a-z, which make up most of many texts and need no slow pattern."""
+    return F.concat_ws("", F.regexp_extract_all(text, F.lit(_NOT_PLAIN), 0))
 
-    def with_plain(others: Column) -> Column:
-        n_unspaced = F.length(F.replace(text, F.lit(" ")))
-        plain = _bound(n_unspaced, lambda n: F.array(n - F.length(others), F.length(text) - n))
-        return F.zip_with(_peeled(others, _PATTERNS), plain, lambda a, b: F.coalesce(a + b, a))
 
-    return _bound(F.concat_ws("", F.regexp_extract_all(text, F.lit(_NOT_PLAIN), 0)), with_plain)
+def _class_counts(text: Column, not_plain: Column) -> Column:
+    n_unspaced = F.length(F.replace(text, F.lit(" ")))
+    plain = _bound(n_unspaced, lambda n: F.array(n - F.length(not_plain), F.length(text) - n))
+    return F.zip_with(_peeled(not_plain, _PATTERNS), plain, lambda a, b: F.coalesce(a + b, a))
 
 
 def _peeled(text: Column, patterns: Sequence[str]) -> Column:
@@ -245,20 +251,26 @@ def _n_repeats(values: Column) -> Column:
 def _n_repeat_words(words: Column) -> Column:
     """Sort the windows to find the repeated ones, then add up what their places cover."""
 
-    def repeated_starts(pairs: Column) -> Column:
-        def has_twin(pair: Column, at: Column) -> Column:
-            before, after = (F.get(pairs, at + step)["window"] for step in (-1, 1))
-            return (before == pair["window"]) | (after == pair["window"])
+    def by_hash(windows: Column, place_mask: Column) -> Column:
+        """A window's start goes into the low bits of its hash, so a sort of numbers orders both."""
+        keys = F.transform(windows, lambda x, at: F.xxhash64(x).bitwiseOR(place_mask) - at)
+        return F.transform(F.sort_array(keys), lambda key: place_mask - key.bitwiseAND(place_mask))
 
-        return F.sort_array(F.filter(pairs, has_twin)["start"])
+    def repeated_starts(windows: Column, starts: Column) -> Column:
+        def has_twin(start: Column, at: Column) -> Column:
+            before, after = (windows[F.get(starts, at + step)] for step in (-1, 1))
+            return (before == windows[start]) | (after == windows[start])
+
+        return F.sort_array(F.filter(starts, has_twin))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
         return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(_WINDOW_WORDS))))
 
     def count(windows: Column) -> Column:
-        pairs = F.transform(windows, lambda x, at: F.struct(x.alias("window"), at.alias("start")))
-        slowly = _bound(_bound(F.sort_array(pairs), repeated_starts), covered)
+        place_mask = F.pow(F.lit(2), F.ceil(F.log2(F.size(windows) + 1))).cast("long") - 1
+        starts = _bound(place_mask, partial(by_hash, windows)).cast("array<int>")
+        slowly = _bound(_bound(starts, partial(repeated_starts, windows)), covered)
         return F.when(_n_repeats(windows) > 0, slowly).otherwise(0)
 
     windows = F.transform(
