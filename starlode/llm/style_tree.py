@@ -2,7 +2,8 @@
 
 The pages of a host are merged into one tree. A node whose layout and text are alike on all its
 pages belongs to the template; the more they vary, the more important it is. Merging is counting:
-each task counts its own pages first, so a host of any size spreads over the cluster.
+each task counts its own pages first, so a host of any size spreads over the cluster. A tree stays a
+table of nodes, from which every page fetches only its own.
 
 Entropy cannot judge a host with one page, nor tell reader comments from the article, since both
 vary. So a branch also has no importance if the markup declares it furniture, or declares an
@@ -22,26 +23,32 @@ from pyspark.sql import functions as F
 from starlode.llm.dom import Branch, Page, fingerprint
 from starlode.llm.tasks import map_pieces
 from starlode.operators.skew import balanced_join
-from starlode.scratch import materialize
+from starlode.scratch import materialize, release
 
 _HOST = r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?([^/:?#]+)"
 
 # How fast a node's own layout outweighs its descendants as its styles multiply.
 _ATTENUATION = 0.9
 
+# Copies of a page on one host are judged once.
+_PAGE = ["host", "digest"]
+_BRANCHES = (
+    "host string, digest long, place long, path long, parent long, has_text boolean, "
+    "has_children boolean"
+)
+_NO_PARENT = -1
+
 
 @dataclass(frozen=True)
 class Pruning:
     """A branch goes if it and all branches in it have less than ``min_importance``.
 
-    A node can be part of a template only if it stands on ``min_pages`` pages and on ``min_share``
-    of its host's pages, which also bounds a host's tree by the size of ``1 / min_share`` pages.
+    A node can be part of a template if it stands on ``min_pages`` pages, however large its host.
     Without ``use_markup``, entropy alone decides.
     """
 
     min_importance: float = 0.6
     min_pages: int = 3
-    min_share: float = 0.005
     use_markup: bool = True
 
 
@@ -53,9 +60,22 @@ def extract_main_text(pages: DataFrame, settings: Pruning = Pruning()) -> DataFr
     host is judged by its markup alone. If nothing on a page varies, as when a host has only copies
     of it, entropy removes nothing. Repeated rows count as pages of their own.
     """
-    nodes = F.expr("collect_list(struct(path, n_styles, presentation, content)) AS nodes")
-    trees = materialize(site_style_trees(pages, settings).groupBy("host").agg(nodes))
-    rows = balanced_join(_with_hosts(pages), trees, "host", "left")
+    hosted = _with_hosts(pages).withColumn("digest", F.xxhash64("html"))
+    outline = partial(_outline, settings)
+    sources = hosted.where("host != ''").select(*_PAGE, "html")
+    branches = materialize(map_pieces(sources, outline, _BRANCHES, by="html").distinct())
+    nodes = site_style_trees(pages, settings)
+    fields = "place, path, parent, has_text, has_children, n_styles, presentation, content"
+    outlines = (
+        balanced_join(branches, nodes.drop("n_pages"), ["host", "path"], "left")
+        .groupBy(*_PAGE)
+        .agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS branches"))
+    )
+    judge = partial(_find_templates, settings)
+    schema = "host string, digest long, template array<long>"
+    templates = materialize(map_pieces(outlines, judge, schema, by="host"))
+    release(branches, nodes)
+    rows = balanced_join(hosted, templates, _PAGE, "left")
     prune = partial(_prune, settings)
     return map_pieces(rows, prune, "page_id long, url string, text string", by="html")
 
@@ -72,7 +92,7 @@ def site_style_trees(pages: DataFrame, settings: Pruning = Pruning()) -> DataFra
         "host string, path long, is_style boolean, feature long, n long",
         by="html",
     )
-    nodes = materialize(
+    return materialize(
         counted.groupBy("host", "path", "is_style", "feature")
         .agg(F.expr("sum(n) AS n"))
         .groupBy("host", "path")
@@ -83,11 +103,6 @@ def site_style_trees(pages: DataFrame, settings: Pruning = Pruning()) -> DataFra
             F.expr("avg(ln(n)) FILTER (WHERE NOT is_style) AS text_spread"),
         )
         .where(f"n_pages >= {max(settings.min_pages, 2)}")
-    )
-    roots = nodes.where("path = 0").selectExpr("host", "n_pages AS host_pages")
-    return (
-        balanced_join(nodes, roots, "host")
-        .where(f"n_pages >= {settings.min_share} * host_pages")
         .selectExpr(
             "host",
             "path",
@@ -118,23 +133,44 @@ def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(columns, ["host", "path", "is_style", "feature", "n"])
 
 
+def _outline(settings: Pruning, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A row without text for every eligible branch of every page."""
+    rows = []
+    for host, digest, html in zip(*(batch[name].to_pylist() for name in (*_PAGE, "html"))):
+        for place, b in enumerate(_eligible(Page(html), settings)):
+            parent = b.parent.path if b.parent else _NO_PARENT
+            rows.append((host, digest, place, b.path, parent, bool(b.texts), bool(b.n_children)))
+    names = [*_PAGE, "place", "path", "parent", "has_text", "has_children"]
+    yield pa.record_batch([*map(pa.array, zip(*rows))], names)
+
+
+def _find_templates(settings: Pruning, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The paths of the unimportant text, for the pages that have both that and other text."""
+    templates = []
+    for outline in batch["branches"]:
+        branches = outline.as_py()
+        peaks = _peak_importance(branches)
+        paths = [branch["path"] for branch in branches if branch["has_text"]]
+        template = [path for path in paths if peaks[path] < settings.min_importance]
+        templates.append(template if 0 < len(template) < len(paths) else None)
+    column = pa.array(templates, pa.list_(pa.int64()))
+    yield batch.select(_PAGE).append_column("template", column).filter(column.is_valid())
+
+
 def _prune(settings: Pruning, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    trees, texts = {}, []
-    for row, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
-        if host not in trees:
-            trees[host] = {node["path"]: node for node in batch["nodes"][row].as_py() or ()}
+    texts = []
+    for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
         page = Page(html)
-        eligible = _eligible(page) if settings.use_markup else page.branches
-        peaks = _peak_importance(eligible, trees[host])
-        kept = {b for b in eligible if b.texts and peaks[b] >= settings.min_importance}
-        kept = kept or set(eligible)
-        texts.append(" ".join(text for branch, text in page.blocks if branch in kept))
+        kept = {branch.path for branch in _eligible(page, settings)}.difference(template or ())
+        texts.append(" ".join(text for branch, text in page.blocks if branch.path in kept))
     columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string())]
     yield pa.record_batch(columns, ["page_id", "url", "text"])
 
 
-def _eligible(page: Page) -> list[Branch]:
+def _eligible(page: Page, settings: Pruning) -> list[Branch]:
     """The branches that the markup does not rule out, each after its parent."""
+    if not settings.use_markup:
+        return page.branches
     wrappers = set()
     for branch in reversed(page.branches):
         if branch.is_article or branch in wrappers:
@@ -150,24 +186,24 @@ def _eligible(page: Page) -> list[Branch]:
     return [b for b in page.branches if (b in article if article else b not in furniture)]
 
 
-def _peak_importance(branches: list[Branch], tree: dict[int, dict]) -> dict[Branch, float]:
-    """The highest composite importance in each branch, from the leaves up.
+def _peak_importance(branches: list[dict]) -> dict[int, float]:
+    """The highest composite importance under each path of a page, from the leaves up.
 
     A composite mixes a node's presentation with the mean importance of its text and children.
     A node that is not in the site's tree is this page's own, and has importance 1.
     """
     peaks, parts = defaultdict(float), defaultdict(list)
     for branch in reversed(branches):
-        node = tree.get(branch.path)
-        if branch.texts:
-            parts[branch].append(node["content"] if node else 1.0)
-        if not parts[branch]:
+        path, parent, in_tree = branch["path"], branch["parent"], branch["n_styles"] is not None
+        if branch["has_text"]:
+            parts[path].append(branch["content"] if in_tree else 1.0)
+        if not parts[path]:
             continue
-        composite = math.fsum(parts[branch]) / len(parts[branch])
-        if node and branch.n_children:
-            inherited = _ATTENUATION ** node["n_styles"]
-            composite = inherited * composite + (1 - inherited) * node["presentation"]
-        peaks[branch] = max(peaks[branch], composite, *parts[branch])
-        peaks[branch.parent] = max(peaks[branch.parent], peaks[branch])
-        parts[branch.parent].append(composite)
+        composite = math.fsum(parts[path]) / len(parts[path])
+        if in_tree and branch["has_children"]:
+            inherited = _ATTENUATION ** branch["n_styles"]
+            composite = inherited * composite + (1 - inherited) * branch["presentation"]
+        peaks[path] = max(peaks[path], composite, *parts[path])
+        peaks[parent] = max(peaks[parent], peaks[path])
+        parts[parent].append(composite)
     return peaks

@@ -66,6 +66,15 @@ def test_entropy_alone_removes_a_template(any_session):
     assert found == {at: " ".join(body) for at, body in enumerate(bodies)}
 
 
+def test_a_small_section_of_a_large_host_loses_its_template(any_session):
+    rng = random.Random(2)
+    bodies = [" ".join(words(rng, 20)) for _ in range(1004)]
+    section = [f"<div class=jobs>{unlabelled_page(n, [bodies[n]])}</div>" for n in range(4)]
+    pages = [*section, *(f"<div><p>{body}</div>" for body in bodies[4:])]
+    rows = [(n, f"https://big.test/{n}", html) for n, html in enumerate(pages)]
+    assert texts(any_session, rows) == dict(enumerate(bodies))
+
+
 def test_importance_by_hand(spark):
     pages = ["<div><p>same<p>a</div>", "<div><p>same<p>b</div>", "<div><h1>same<p>c</div>"]
     rows = [(at, "http://h.test/", html) for at, html in enumerate(pages)]
