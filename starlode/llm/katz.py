@@ -52,14 +52,14 @@ _TURNS = 3
 class KatzSettings:
     """Counts up to ``max_discounted`` are discounted.
 
-    As Katz proposes, an n-gram of two words or more with less than ``min_count`` gives all its
-    mass to backoff; it is counted all the same. ``smoothing`` is what the plain unigram score adds
-    to every count. ``shard_tokens`` sizes the shards and has no effect on results.
+    The model holds every n-gram, unless ``min_count`` is raised: one of two words or more with a
+    lower count then gives all its mass to backoff. ``smoothing`` is what the plain unigram score
+    adds to every count. ``shard_tokens`` sizes the shards and has no effect on results.
     """
 
     order: int = 3
     max_discounted: int = 5
-    min_count: int = 2
+    min_count: int = 1
     smoothing: float = 0.1
     shard_tokens: int = 600_000
 

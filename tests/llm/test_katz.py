@@ -75,6 +75,7 @@ def test_probabilities_sum_to_one_in_every_context():
     ("session", "settings"),
     [
         ("strained", KatzSettings(shard_tokens=700)),
+        ("strained", KatzSettings(min_count=2, shard_tokens=700)),
         ("spark", KatzSettings(order=2, min_count=1)),
         ("spark", KatzSettings(order=4, max_discounted=3, shard_tokens=2000)),
     ],
@@ -99,6 +100,14 @@ def test_scores_equal_the_plain_model(request, monkeypatch, session, settings):
         assert (row.unigram_score, row.score) == pytest.approx((unigram_score, plain.score(text)))
 
 
+def test_n_grams_seen_once_stay_in_the_model(spark):
+    rows = corpus()
+    whole = PlainKatz([text for _, text in rows], KatzSettings(min_count=1))
+    found = by_id(KatzModel.fit(documents(spark, rows)).score())
+    expected = [whole.score(text) for _, text in rows]
+    assert [found[doc_id].score for doc_id, _ in rows] == pytest.approx(expected)
+
+
 def test_other_documents_are_scored_whole(spark):
     rows, long = corpus(), prose(random.Random(18), 60_000)
     model = KatzModel.fit(documents(spark, rows))
