@@ -35,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more."""
+    """Drop the documents that hold half of a benchmark item, or 13 of its words in a row."""
     return decontaminate(docs.select(*COLUMNS), load(spark, sf_dir, "benchmark"))
 
 

@@ -2,7 +2,7 @@
 
 Documents meet items on shared seeds, runs of a few tokens. Where the seeds could cover enough of
 an item, greedy string tiling lays the longest non-overlapping matches, and the share of the item
-under tiles decides. Tokens are lower-cased words without punctuation.
+under tiles decides, or one long tile. Tokens are lower-cased words without punctuation.
 
 The seed index is broadcast, so no text is shuffled and a popular seed is no hot key. A benchmark
 too large for one index is cut into several, with one pass over the documents each.
@@ -38,12 +38,14 @@ class Tiling:
     """An item has leaked if tiles of ``min_match`` tokens or more cover ``min_coverage`` of it.
 
     They must also cover ``min_tokens``, so a shorter item, a null or an empty one never leaks:
-    a few common words prove nothing. ``index_bytes`` is the benchmark text per broadcast index.
+    a few common words prove nothing. One tile of ``long_tile`` tokens is a leak at any coverage.
+    ``index_bytes`` is the benchmark text per broadcast index.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     min_tokens: int = 8
+    long_tile: int = 13
     index_bytes: int = 16 << 20
 
 
@@ -106,6 +108,7 @@ class SeedIndex:
         self._tokens, self._offsets = words.hashes(), offsets_of(words.counts)
         share = np.ceil(np.round(settings.min_coverage * words.counts, 9))
         self._needed = np.maximum(share, settings.min_tokens)
+        self._long_tile = max(settings.long_tile, settings.min_tokens, self._width)
         starts = ranges(self._offsets[:-1], np.maximum(words.counts - self._width + 1, 0))
         seeds = window_hashes(self._tokens, self._width)[starts]
         order = np.argsort(seeds)
@@ -129,7 +132,8 @@ class SeedIndex:
             text = tokens[offsets[row] : offsets[row + 1]]
             for item, shared in self._candidates(seeds[own]):
                 tiles = self._tile(item, text, own[np.isin(seeds[own], shared)] - offsets[row])
-                if (covered := sum(tile.length for tile in tiles)) >= self._needed[item]:
+                covered = sum(tile.length for tile in tiles)
+                if covered >= self._needed[item] or (tiles and tiles[0].length >= self._long_tile):
                     coverage = covered / (self._offsets[item + 1] - self._offsets[item])
                     found.append((row, item, coverage, tiles))
         if found:
@@ -143,7 +147,7 @@ class SeedIndex:
         return first, np.searchsorted(self._seeds, seeds, "right") - first
 
     def _candidates(self, seeds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The items of which a document's seeds cover enough, each with those seeds.
+        """The items of which a document's seeds cover enough or a long run, each with those seeds.
 
         Every tile is made of seeds, so no other item can have leaked.
         """
@@ -156,6 +160,9 @@ class SeedIndex:
         bounds = np.append(np.flatnonzero(starts_run(items)), len(items))
         gains = np.minimum(np.diff(starts, append=len(self._tokens)), self._width)
         enough = np.add.reduceat(gains, bounds[:-1]) >= self._needed[items[bounds[:-1]]]
+        span = self._long_tile - self._width
+        opens_run = np.pad(starts, (0, span), constant_values=-1)[span:] - starts == span
+        enough |= np.logical_or.reduceat(opens_run, bounds[:-1])
         for at in np.flatnonzero(enough):
             yield int(items[bounds[at]]), seeds[bounds[at] : bounds[at + 1]]
 

@@ -64,8 +64,10 @@ def test_planted_leaks_are_caught_and_clean_documents_kept(any_session):
         " zz ".join(" ".join(item[at : at + 5]) for at in range(35, -1, -5)): 1.0,
         ",\n".join(item).upper(): 1.0,
         " ".join(item[:20]): 0.5,
+        " ".join([*item[:10], "zz", *item[10:20]]): 0.5,
+        " zz ".join([" ".join(item[:19])] * 3): 19 / 40,
     }
-    just_under_half = " zz ".join([" ".join(item[:19])] * 3)
+    just_under_half = " zz ".join([" ".join(item[:12]), " ".join(item[12:19])] * 3)
     clean = [*ODD_TEXTS, just_under_half, *(prose(rng, 300) for _ in range(9))]
     rows = numbered([*leaks, *clean])
     docs = documents(any_session, [*rows, rows[0], (None, " ".join(item))])
@@ -80,6 +82,14 @@ def test_planted_leaks_are_caught_and_clean_documents_kept(any_session):
     assert {row.text for row in kept.collect()} == set(clean)
 
 
+def test_one_long_tile_is_a_leak_at_any_coverage(spark):
+    item = [f"w{at}" for at in range(59)]
+    texts = [item[:29], item[:13], item[-13:], item[20:32], [*item[:12], "zz", *item[9:21]]]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, benchmark(spark, [" ".join(item)])).collect()
+    assert {x.doc_id: x.coverage for x in leaks} == {0: 29 / 59, 1: 13 / 59, 2: 13 / 59}
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ["a b c"])).count() == 0
     assert decontaminate(documents(spark, [(1, "a b c d e")]), benchmark(spark, [])).count() == 1
