@@ -4,33 +4,40 @@ Documents meet items on shared seeds, runs of a few tokens. Where the seeds coul
 an item, greedy string tiling lays the longest non-overlapping matches, and the share of the item
 under tiles decides, or one long tile. Tokens are lower-cased words without punctuation.
 
-The seed index is broadcast, so no text is shuffled and a popular seed is no hot key. A benchmark
-too large for one index is cut into several, with one pass over the documents each.
+Executors list the seeds of both sides, which are joined with the frequent ones cut into slices. A
+bitmap of bounded size keeps most unshared seeds out of that join. Documents are read once, however
+large the benchmark, and their text is not shuffled: every tile is made of shared seeds.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlode.llm.arrays import below, offsets_of, owners_of, ranges, starts_run
+from starlode.llm.arrays import below, offsets_of, starts_run
 from starlode.llm.corpus import KEY, keyed, matching
 from starlode.llm.tasks import map_pieces
 from starlode.llm.tiling import Tile, greedy_tiles
 from starlode.llm.words import Words, window_hashes
-from starlode.scratch import materialize
+from starlode.operators.skew import balanced_join
+from starlode.scratch import materialize, materialize_counted, release
 
+_DOCUMENT = "doc long, variant int, doc_id long"
+_SEEDS = "n_tokens long, seed long, tokens array<long>, starts array<long>"
 _LEAKS = (
-    "doc long, variant int, doc_id long, item_id long, coverage double, "
+    f"{_DOCUMENT}, item_id long, coverage double, "
     "tiles array<struct<item_start: long, text_start: long, length: long>>"
 )
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
-_SIEVE_SLOTS_PER_SEED = 16
+
+# A sieve that is too small only lets more seeds into the join.
+_SIEVE_WORDS_PER_SEED = 16
+_MAX_SIEVE_WORDS = 1 << 22
+_OPEN_SIEVE = ~np.zeros(1, np.uint64)
 
 
 @dataclass(frozen=True)
@@ -39,34 +46,40 @@ class Tiling:
 
     They must also cover ``min_tokens``, so a shorter item, a null or an empty one never leaks:
     a few common words prove nothing. One tile of ``long_tile`` tokens is a leak at any coverage.
-    ``index_bytes`` is the benchmark text per broadcast index.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     min_tokens: int = 8
     long_tile: int = 13
-    index_bytes: int = 16 << 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tiling()) -> DataFrame:
     """``doc_id, item_id, coverage, tiles`` and the document's key, for every leaked item.
 
-    ``benchmark`` has ``item_id, text``. Tiles give token positions, longest first.
+    ``benchmark`` has ``item_id, text``. Tiles give token positions, longest first. Repeated rows
+    count once.
     """
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text")
-    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    n_indexes = math.ceil(n_bytes / settings.index_bytes)
+    width = settings.min_match
+    item_seeds, n_seeds = materialize_counted(_item_seeds(benchmark, settings))
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve_of(item_seeds, n_seeds))
     texts = keyed(docs).selectExpr(*KEY, "bigint(doc_id) AS doc_id", "text")
-
-    def search(part: int) -> DataFrame:
-        own = items.where(f"pmod(xxhash64(item_id, text), {n_indexes}) = {part}").distinct()
-        index = docs.sparkSession.sparkContext.broadcast(SeedIndex(own.toArrow(), settings))
-        leaks = materialize(map_pieces(texts, lambda batch: index.value.leaks(batch), _LEAKS))
-        index.unpersist()
-        return leaks
-
-    return reduce(DataFrame.unionByName, map(search, range(n_indexes)))
+    listed = map_pieces(texts, lambda x: _seeds(width, sieve.value, x), f"{_DOCUMENT}, {_SEEDS}")
+    text_seeds = materialize(listed.selectExpr(*KEY, "doc_id", "seed", "starts AS text_starts"))
+    sieve.unpersist()
+    candidates = (
+        balanced_join(text_seeds, item_seeds, "seed")
+        .groupBy(*KEY, "doc_id", "item_id", "item_variant", "n_tokens", "needed")
+        .agg(
+            F.expr("sum(size(item_starts)) AS n_starts"),
+            F.expr("collect_set(struct(tokens, item_starts, text_starts)) AS shared"),
+        )
+        .where(f"n_starts * {width} >= needed OR n_starts > {settings.long_tile - width}")
+    )
+    judge = partial(_leaks, settings)
+    leaks = materialize(candidates.mapInArrow(lambda batches: map(judge, batches), _LEAKS))
+    release(item_seeds, text_seeds)
+    return leaks
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tiling()) -> DataFrame:
@@ -99,78 +112,80 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tili
     return docs.join(leaks, matching(docs, leaks), "left_anti")
 
 
-class SeedIndex:
-    """The tokens of some benchmark items, and where each of their seeds begins."""
-
-    def __init__(self, items: pa.Table, settings: Tiling):
-        self._width, self._item_ids = settings.min_match, items["item_id"].combine_chunks()
-        words = Words.terms_of(items["text"].combine_chunks())
-        self._tokens, self._offsets = words.hashes(), offsets_of(words.counts)
-        share = np.ceil(np.round(settings.min_coverage * words.counts, 9))
-        self._needed = np.maximum(share, settings.min_tokens)
-        self._long_tile = max(settings.long_tile, settings.min_tokens, self._width)
-        starts = ranges(self._offsets[:-1], np.maximum(words.counts - self._width + 1, 0))
-        seeds = window_hashes(self._tokens, self._width)[starts]
-        order = np.argsort(seeds)
-        self._seeds, self._starts = seeds[order], starts[order]
-        self._sieve = np.zeros(_SIEVE_SLOTS_PER_SEED * len(seeds) + 1, bool)
-        self._sieve[below(seeds, len(self._sieve))] = True
-
-    def leaks(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The rows of :func:`find_leaks` for a batch of documents."""
-        words = Words.terms_of(batch["text"])
-        tokens, offsets = words.hashes(), offsets_of(words.counts)
-        seeds = window_hashes(tokens, self._width)
-        hits = np.flatnonzero(self._sieve[below(seeds, len(self._sieve))])
-        rows = np.searchsorted(offsets, hits, "right") - 1
-        real = (self._postings(seeds[hits])[1] > 0) & (hits + self._width <= offsets[rows + 1])
-        hits, rows = hits[real], rows[real]
-
-        found = []
-        firsts = np.flatnonzero(starts_run(rows))
-        for row, own in zip(rows[firsts].tolist(), np.split(hits, firsts[1:])):
-            text = tokens[offsets[row] : offsets[row + 1]]
-            for item, shared in self._candidates(seeds[own]):
-                tiles = self._tile(item, text, own[np.isin(seeds[own], shared)] - offsets[row])
-                covered = sum(tile.length for tile in tiles)
-                if covered >= self._needed[item] or (tiles and tiles[0].length >= self._long_tile):
-                    coverage = covered / (self._offsets[item + 1] - self._offsets[item])
-                    found.append((row, item, coverage, tiles))
-        if found:
-            rows, items, coverages, tiles = map(list, zip(*found))
-            named = {name: batch[name].take(rows) for name in (*KEY, "doc_id")}
-            measured = {"item_id": self._item_ids.take(items), "coverage": coverages}
-            yield pa.record_batch({**named, **measured, "tiles": pa.array(tiles, _TILES)})
-
-    def _postings(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first = np.searchsorted(self._seeds, seeds)
-        return first, np.searchsorted(self._seeds, seeds, "right") - first
-
-    def _candidates(self, seeds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The items of which a document's seeds cover enough or a long run, each with those seeds.
-
-        Every tile is made of seeds, so no other item can have leaked.
-        """
-        seeds = np.unique(seeds)
-        first, n_places = self._postings(seeds)
-        starts = self._starts[ranges(first, n_places)]
-        order = np.argsort(starts)
-        starts, seeds = starts[order], seeds[owners_of(n_places)[order]]
-        items = np.searchsorted(self._offsets, starts, "right") - 1
-        bounds = np.append(np.flatnonzero(starts_run(items)), len(items))
-        gains = np.minimum(np.diff(starts, append=len(self._tokens)), self._width)
-        enough = np.add.reduceat(gains, bounds[:-1]) >= self._needed[items[bounds[:-1]]]
-        span = self._long_tile - self._width
-        opens_run = np.pad(starts, (0, span), constant_values=-1)[span:] - starts == span
-        enough |= np.logical_or.reduceat(opens_run, bounds[:-1])
-        for at in np.flatnonzero(enough):
-            yield int(items[bounds[at]]), seeds[bounds[at] : bounds[at + 1]]
-
-    def _tile(self, item: int, text: np.ndarray, seed_starts: np.ndarray) -> list[Tile]:
-        """Tile an item with the stretches of a text that lie under their shared seeds."""
-        places = np.unique(seed_starts[:, None] + np.arange(self._width))
-        places = np.insert(places, np.flatnonzero(np.diff(places) > 1) + 1, -1).tolist()
-        stretches = [None if place < 0 else int(text[place]) for place in places]
-        tokens = self._tokens[self._offsets[item] : self._offsets[item + 1]].tolist()
-        tiles = greedy_tiles(tokens, stretches, self._width)
-        return [tile._replace(text_start=places[tile.text_start]) for tile in tiles]
+def _item_seeds(benchmark: DataFrame, settings: Tiling) -> DataFrame:
+    """A row for each distinct seed of each item, with the tokens ``needed`` to cover that item."""
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text")
+    listed = map_pieces(
+        items.distinct().selectExpr("item_id", "xxhash64(text) AS item_variant", "text"),
+        partial(_seeds, settings.min_match, _OPEN_SIEVE),
+        f"item_id long, item_variant long, {_SEEDS}",
+    )
+    share = f"ceil(round({settings.min_coverage}D * n_tokens, 9))"
+    needed = f"greatest({share}, {settings.min_tokens}) AS needed"
+    return listed.selectExpr("*", needed).withColumnRenamed("starts", "item_starts")
+
+
+def _sieve_of(seeds: DataFrame, n_seeds: int) -> np.ndarray:
+    """A bitmap with a bit for each seed, whose high half picks the word and low end the bit."""
+    sieve = np.zeros(min(_SIEVE_WORDS_PER_SEED * n_seeds + 1, _MAX_SIEVE_WORDS), np.int64)
+    word = F.expr(f"shiftright(shiftrightunsigned(seed, 32) * {len(sieve)}, 32) AS word")
+    bits = F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")
+    filled = seeds.groupBy(word).agg(bits).toArrow()
+    sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve.view(np.uint64)
+
+
+def _seeds(width: int, sieve: np.ndarray, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct seeds that pass the sieve, with their tokens and where they start."""
+    words = Words.terms_of(batch["text"])
+    tokens, offsets = words.hashes(), offsets_of(words.counts)
+    seeds = window_hashes(tokens, width)
+    hits = np.flatnonzero(sieve[below(seeds, len(sieve))] >> (seeds & np.uint64(63)) & np.uint64(1))
+    rows = np.searchsorted(offsets, hits, "right") - 1
+    order = np.lexsort([seeds[hits], rows])
+    order = order[hits[order] + width <= offsets[rows[order] + 1]]
+    hits, rows = hits[order], rows[order]
+
+    firsts = np.flatnonzero(starts_run(rows, seeds[hits]))
+    spelt = tokens[hits[firsts, None] + np.arange(width)].view(np.int64).ravel()
+    owners = batch.drop_columns("text").take(rows[firsts])
+    found = {
+        "n_tokens": words.counts[rows[firsts]],
+        "seed": seeds[hits[firsts]].view(np.int64),
+        "tokens": pa.ListArray.from_arrays(np.arange(0, len(spelt) + 1, width), spelt),
+        "starts": pa.ListArray.from_arrays(np.append(firsts, len(hits)), hits - offsets[rows]),
+    }
+    yield pa.record_batch({**dict(zip(owners.column_names, owners.columns)), **found})
+
+
+def _leaks(settings: Tiling, candidates: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of :func:`find_leaks` among some pairs of a document and an item."""
+    long_tile = max(settings.long_tile, settings.min_tokens)
+    rows, coverages, tilings = [], [], []
+    for row, needed in enumerate(candidates["needed"].to_pylist()):
+        tiles = _tile(candidates["shared"][row].as_py(), settings.min_match)
+        covered = sum(tile.length for tile in tiles)
+        if covered >= needed or (tiles and tiles[0].length >= long_tile):
+            rows.append(row)
+            coverages.append(covered / candidates["n_tokens"][row].as_py())
+            tilings.append(tiles)
+    leaks = candidates.select([*KEY, "doc_id", "item_id"]).take(pa.array(rows, pa.int64()))
+    leaks = leaks.append_column("coverage", pa.array(coverages, pa.float64()))
+    return leaks.append_column("tiles", pa.array(tilings, _TILES))
+
+
+def _tile(shared: list[dict], width: int) -> list[Tile]:
+    """Tile the stretches of an item and of a text that lie under their shared seeds."""
+    item_places, item = _stretches(shared, "item_starts")
+    text_places, text = _stretches(shared, "text_starts")
+    return [Tile(item_places[i], text_places[t], n) for i, t, n in greedy_tiles(item, text, width)]
+
+
+def _stretches(shared: list[dict], side: str) -> tuple[list[int], list[int | None]]:
+    """The places and tokens under one side's seeds, with ``None`` after every stretch."""
+    tokens = {}
+    for seed in shared:
+        for start in seed[side]:
+            tokens.update(enumerate(seed["tokens"], start))
+    places = sorted({*tokens, *(place + 1 for place in tokens)})
+    return places, [tokens.get(place) for place in places]

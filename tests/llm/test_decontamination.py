@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starlode.llm.decontamination import Tiling, contamination, decontaminate, find_leaks
+from starlode.llm.decontamination import contamination, decontaminate, find_leaks
 from starlode.llm.tiling import greedy_tiles
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, words
 
@@ -40,7 +40,7 @@ def test_tiling_follows_its_definition(item, text, min_match):
     assert greedy_tiles(item, text, min_match) == tiles_by_definition(item, text, min_match)
 
 
-def test_seeds_lose_no_leak_however_the_benchmark_is_cut(spark):
+def test_seeds_lose_no_leak_however_they_are_sliced(any_session):
     rng = random.Random(5)
     items, texts = ([rng.choices("abc", k=rng.randint(0, n)) for _ in range(14)] for n in (20, 35))
     expected = {}
@@ -49,8 +49,8 @@ def test_seeds_lose_no_leak_however_the_benchmark_is_cut(spark):
             tiles = tiles_by_definition(item, text, 4)
             if sum(n for _, _, n in tiles) >= max(8, len(item) / 2):
                 expected[doc_id, item_id] = tiles
-    docs = documents(spark, list(enumerate(map(" ".join, texts))))
-    leaks = find_leaks(docs, benchmark(spark, map(" ".join, items)), Tiling(index_bytes=150))
+    docs = documents(any_session, list(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, benchmark(any_session, map(" ".join, items)))
     assert expected
     assert {(x.doc_id, x.item_id): list(map(tuple, x.tiles)) for x in leaks.collect()} == expected
 
@@ -90,6 +90,20 @@ def test_one_long_tile_is_a_leak_at_any_coverage(spark):
     assert {x.doc_id: x.coverage for x in leaks} == {0: 29 / 59, 1: 13 / 59, 2: 13 / 59}
 
 
+def test_the_benchmark_is_not_collected(strained, monkeypatch):
+    items = [f"which of these is {' '.join(f'w{n}x{at}' for at in range(8))}" for n in range(30)]
+    docs, collected = documents(strained, list(enumerate(items))), set()
+
+    def watched(fetch):
+        return lambda rows: collected.update(rows.columns) or fetch(rows)
+
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(docs), name, watched(getattr(type(docs), name)))
+    leaks = find_leaks(docs, benchmark(strained, items)).collect()
+    assert sorted((x.doc_id, x.item_id) for x in leaks) == [(n, n) for n in range(30)]
+    assert not collected & {"text", "tokens", "seed"}
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ["a b c"])).count() == 0
     assert decontaminate(documents(spark, [(1, "a b c d e")]), benchmark(spark, [])).count() == 1
