@@ -107,7 +107,7 @@ class Vocabulary:
 
         # The base token of each letter: within a word in row 0, at its end in row 1.
         self._symbols = np.full((2, _FIRST_SPECIAL_LETTER + len(specials)), -1)
-        suffix, letters = model.get("end_of_word_suffix") or "", _byte_letters()
+        suffix, letters = model.get("end_of_word_suffix") or "", byte_letters()
         for letter in letters:
             self._symbols[:, ord(letter)] = ids[letter], ids[letter + suffix]
         self._symbols[:, _FIRST_SPECIAL_LETTER:] = list(specials.values())
@@ -189,7 +189,7 @@ def _concatenate(lists: pa.ListArray, groups: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(groups), lists.values)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter for each byte: itself where it is visible, else the next from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
     others = [byte for byte in range(256) if byte not in visible]
