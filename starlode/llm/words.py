@@ -64,6 +64,12 @@ class Words:
         inside[marks[marks < len(data)]] = False
         return cls._runs(data, offsets, inside)
 
+    @classmethod
+    def search_terms_of(cls, texts: pa.Array) -> "Words":
+        """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
+        data, offsets = utf8(pc.ascii_lower(texts))
+        return cls._runs(data, offsets, _IN_TERM[data])
+
     @classmethod
     def _runs(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> "Words":
         joined = np.zeros(len(data) + 1, bool)
