@@ -14,5 +14,8 @@ give every row a result. Rows equal in id and text are one document and get the
 ``repeats``             removal of repeated passages
 ``decontamination``     documents that hold benchmark items
 ``bpe``                 token ids, and text again
+``token_counts``        numbers of tokens, without the ids
+``search``              the best documents for queries
+``vector_codes``        embeddings compressed to a few bytes
 ``queries``             each operator applied to a folder of tables
 """

@@ -1,5 +1,6 @@
 """Each operator applied to a whole table of a corpus folder, with its production settings."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,16 @@ from starlode.llm.near_duplicates import Similarity, near_duplicate_groups
 from starlode.llm.quality_classifier import QualityClassifier
 from starlode.llm.quality_rules import apply_rules, learn_references
 from starlode.llm.repeats import Repeats
+from starlode.llm.search import SearchIndex
 from starlode.llm.style_tree import extract_main_text
+from starlode.llm.token_counts import TokenCounter
 from starlode.llm.toxicity import ToxicityModel
+from starlode.llm.vector_codes import ProductQuantizer, with_group_errors
+from starlode.scratch import release
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+COUNTING_VOCABULARY_FILE = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 512
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
 LABEL_FOLDS = 5
@@ -102,15 +109,49 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(load(spark, data_dir, "documents"))
 
 
-def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeCodec:
-    """The production tokenizer, from the folder that ``TOKENIZER_DIR`` names unless one is given.
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it overflows a context of 512."""
+    counter = TokenCounter(spark, tokenizer_path(COUNTING_VOCABULARY_FILE))
+    counts = counter.count(load(spark, data_dir, "documents"))
+    return counts.selectExpr("*", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    index = SearchIndex.build(load(spark, data_dir, "documents"))
+    best = index.search(load(spark, data_dir, "benchmark"))
+    release(index.segments)
+    return best
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with its error and that of its whole label."""
+    embeddings = load(spark, data_dir, "embeddings")
+    quantizer = ProductQuantizer.fit(embeddings)
+    entries = ",".join(map(str, quantizer.codebooks.ravel().tolist()))
+    return with_group_errors(quantizer.encode(embeddings, ["label"]), "label").selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{hashlib.sha256(entries.encode()).hexdigest()}' AS codebooks_sha256",
+    )
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer file, in the folder that ``TOKENIZER_DIR`` names unless one is given.
 
     That variable names a folder of the submitting machine, unless it holds a URI.
     """
     if tokenizer_dir is None:
         named = os.environ["TOKENIZER_DIR"]
         tokenizer_dir = named if "://" in named else f"file://{os.path.abspath(named)}"
-    return BpeCodec(spark, f"{tokenizer_dir}/{VOCABULARY_FILE}")
+    return f"{tokenizer_dir}/{name}"
+
+
+def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeCodec:
+    """The production tokenizer."""
+    return BpeCodec(spark, tokenizer_path(VOCABULARY_FILE, tokenizer_dir))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityClassifier:

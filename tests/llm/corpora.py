@@ -2,8 +2,11 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 
+from starlode.llm.corpus import SCHEMAS
+
 COMMON_WORDS = "the of and to a in is that it for was on".split()
 SYLLABLES = "ka lo mi ter sun vo ré ül ban dri ño pex gu wa zi".split()
 
@@ -103,3 +106,11 @@ def components(sets, percent):
                     new, old = sorted([label[a], label[b]])
                     label = {key: new if own == old else own for key, own in label.items()}
     return label
+
+
+def corpus_sql(sql, data_dir):
+    """The result of DuckDB SQL on the tables of a corpus folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(sql).to_arrow_table()
