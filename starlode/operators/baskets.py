@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.dictionary import Dictionary, dictionaries
-from starlode.operators.ranking import number_rows
+from starlode.operators.ranking import number_within
 from starlode.operators.ratings import KEYS
-from starlode.operators.skew import KeyStats
 
 
 def identified(interactions: DataFrame) -> DataFrame:
@@ -37,13 +36,9 @@ def paged_lists(rows: DataFrame, key: str, value: str, name: str, page_size: int
     """
     if page_size < 1:
         raise ValueError(f"page_size must be at least 1, got {page_size}")
-    numbered = number_rows(rows.select(key, value).dropna().distinct(), [key, value], "position")
-    starts = KeyStats.of(numbered, key, start="min(position)")
-    return (
-        starts.attach(numbered, "start")
-        .groupBy(key, F.expr(f"(position - start) div {page_size} AS page"))
-        .agg(F.sort_array(F.collect_list(value)).alias(name))
-    )
+    numbered = number_within(rows.select(key, value).dropna().distinct(), key, value, "position")
+    pages = numbered.groupBy(key, F.expr(f"position div {page_size} AS page"))
+    return pages.agg(F.sort_array(F.collect_list(value)).alias(name))
 
 
 def profiles(ratings: DataFrame) -> DataFrame:

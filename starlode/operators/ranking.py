@@ -1,11 +1,14 @@
 """Ranking and numbering without sending a table, or a large group, through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize
+from starlode.session import small_table
 
 
 def top_per_key(
@@ -32,17 +35,27 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number rows from 0 without gaps, ascending by the unique columns ``order``.
 
     The rows are sorted by range. Each range counts its own rows and is shifted by the sizes of
-    the ranges before it, which take one row per partition.
+    the ranges before it. The shifts are a broadcast table with one row per partition.
     """
     placed = materialize(
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _counter"
         )
     )
-    extents = placed.groupBy("_range").agg(F.min("_counter"), F.count("*")).collect()
-    shifts, rows_before = [0] * (max(extents)[0] + 1 if extents else 1), 0
-    for number, first_counter, n_rows in sorted(extents):
-        shifts[number] = rows_before - first_counter
-        rows_before += n_rows
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
-    return placed.selectExpr(*rows.columns, f"_counter + {shift} AS {name}")
+    extents = sorted(placed.groupBy("_range").agg(F.min("_counter"), F.count("*")).collect())
+    rows_before = accumulate((n_rows for _, _, n_rows in extents), initial=0)
+    shifts = small_table(
+        rows.sparkSession,
+        "_range int, _shift bigint",
+        _range=[number for number, _, _ in extents],
+        _shift=[before - first for (_, first, _), before in zip(extents, rows_before)],
+    )
+    shifted = placed.join(F.broadcast(shifts), "_range")
+    return shifted.selectExpr(*rows.columns, f"_counter + _shift AS {name}")
+
+
+def number_within(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """:func:`number_rows` for each non-null ``key`` apart, however many rows it has."""
+    numbered = number_rows(rows, [key, order], name)
+    starts = KeyStats.of(numbered, key, _start=f"min({name})")
+    return starts.attach(numbered, "_start").selectExpr(*rows.columns, f"{name} - _start AS {name}")
