@@ -1,6 +1,6 @@
 """Choices that depend on how large a table is, by Spark's own size estimates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Before a step that multiplies its rows, this much stored input is already worth a task.
 _BYTES_PER_TASK = 1 << 20
@@ -11,6 +11,11 @@ _MAX_BYTES_PER_TASK = 64 << 20
 # What Spark reports for a source that it knows nothing about.
 _UNKNOWN_SIZE = 2**63 - 1
 
+_MAX_BLOCKS_PER_BUCKET = 32
+
+# Spark's default limit for a bucketed table.
+_MAX_BUCKETS = 100_000
+
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash rows over all cores, and over more tasks as the input grows, before they multiply.
@@ -31,6 +36,12 @@ def n_tasks_for(rows: DataFrame) -> int:
     return max(min(useful, usual), n_bytes // _MAX_BYTES_PER_TASK)
 
 
+def n_buckets_for(spark: SparkSession, n_blocks: int) -> int:
+    """How many buckets, and so tasks, should share blocks of a few megabytes each."""
+    usual = min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(usual, n_blocks // _MAX_BLOCKS_PER_BUCKET), _MAX_BUCKETS)
+
+
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Keep the result of small tables from being written as one tiny file per shuffle partition.
 

@@ -117,13 +117,18 @@ class KeyStats:
         """Repeat each row for every ``slice`` of its key."""
         return self._with_slice(rows, _every_slice("n_slices"))
 
+    def with_n_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the ``n_slices`` of each row's key, which is null unless the key is hot."""
+        if not self.has_hot_keys:
+            return rows.withColumn("n_slices", F.lit(None).cast("long"))
+        return rows.join(self._hot_keys(), self.key, "left")
+
     def _hot_keys(self) -> DataFrame:
         hot = self.table.where(f"size > {self.slice_rows}")
         return F.broadcast(hot.selectExpr(self.key, f"ceil(size / {self.slice_rows}) AS n_slices"))
 
     def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
-        marked = rows.join(self._hot_keys(), self.key, "left")
-        return marked.withColumn("slice", number).drop("n_slices")
+        return self.with_n_slices(rows).withColumn("slice", number).drop("n_slices")
 
 
 def balanced_join(

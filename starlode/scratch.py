@@ -12,7 +12,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -91,8 +91,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _store(in_few_files(rows), reader or rows.sparkSession)
 
 
-def _store(rows: DataFrame, spark: SparkSession) -> DataFrame:
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove every scratch table that it made for that."""
     path = new_path(spark, "table")
+    with scope(spark):
+        return _store(in_few_files(build()), spark, path)
+
+
+def _store(rows: DataFrame, spark: SparkSession, path: str | None = None) -> DataFrame:
+    path = path or new_path(spark, "table")
     with _dropping_shuffle_files(rows.sparkSession):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
@@ -100,6 +107,24 @@ def _store(rows: DataFrame, spark: SparkSession) -> DataFrame:
     return table
 
 
+def materialize_bucketed(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """A scratch table that later joins and groupings on ``column`` read without a shuffle.
+
+    ``rows`` should come from ``repartition(n_buckets, column)``, so that a bucket is one file. The
+    catalog is needed only to declare the buckets, and keeps no entry.
+    """
+    spark, name = rows.sparkSession, f"starlode_{uuid.uuid4().hex}"
+    path = new_path(spark, "table")
+    with _dropping_shuffle_files(spark):
+        rows.write.bucketBy(n_buckets, column).saveAsTable(name, format="parquet", path=path)
+    try:
+        table = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _table_paths[table] = path
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned and nothing will read again.
 
