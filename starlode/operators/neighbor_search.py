@@ -6,7 +6,8 @@ hold the member: the item's raters for user-based prediction, the user's items f
 Listing those holders is cheap unless the member is a best-seller or a bulk account, and then it
 would be quadratic. So each target takes the shortest of some exact routes: directly through the
 member's holders, on a detour through the owner's own possible neighbours, its *reach*, or, where
-several best-sellers make both long, through :mod:`starlode.operators.crowds`.
+several best-sellers make both long, through :mod:`starlode.operators.crowds`. Before it sets out on
+a long route, it tries :mod:`starlode.operators.early_stopping`.
 
 Both searches return ``owner, member, neighbor, value``, the value being the neighbour's.
 """
@@ -21,6 +22,7 @@ from starlode.functions.ratings import Means
 from starlode.functions.sketches import fingerprint
 from starlode.operators.cooccurrence import correlate_pairs
 from starlode.operators.crowds import Crowds, popularity_limit
+from starlode.operators.early_stopping import meet_in_order, page_size
 from starlode.operators.pairs import PAIR, mirrored, normalized
 from starlode.operators.ranking import top_per_key
 from starlode.operators.sets import SetFamily
@@ -30,10 +32,12 @@ from starlode.scratch import materialize, materialize_measured
 
 _TARGET = ["owner", "member"]
 _CANDIDATE = [*_TARGET, "neighbor", "value"]
+_STEPS = "least(n_holders, reach)"
 _TAKES_DETOUR = "n_holders > reach"
+_IS_SPARED = "value = spared.value AND coalesce(member = spared.member, true)"
 
-# Looking for owners with identical ratings takes two passes over the cells. It is worth that once
-# the routes of all targets are this many times longer than one pass.
+# Each shortcut takes some passes over the cells. It is worth those once the routes that it could
+# shorten are this many times longer than one pass.
 _STEPS_PER_CELL = 8
 
 # A crowd's shortlist has this many owners for each neighbour that a target could need.
@@ -43,39 +47,43 @@ _SHORTLIST_SLACK = 4
 def correlatable_candidates(
     family: SetFamily, targets: DataFrame, k: int, means: Means = Means.TRUNCATED
 ) -> DataFrame:
-    """Candidates that include each target's ``k`` best correlated.
-
-    A correlation takes two shared members. One of those is not the owner's most popular member,
-    so a detour leaves that one out.
-    """
+    """Candidates that include each target's ``k`` best correlated."""
     owners, members = family.both_axes()
-    limit = popularity_limit(family)
-    reach = (
-        members.attach(narrowed(family.cells.select(*_TARGET), targets.select("owner")), "size")
-        .groupBy("owner")
-        .agg(
-            F.expr("sum(size) - max(size) AS reach"),
-            F.expr(f"sum(if(size > {limit}, 0, size)) AS reach_past_crowds"),
-            F.expr("max_by(member, size) AS top"),
-        )
+    limit, crowds = popularity_limit(family), Crowds(family)
+    kinds = {
+        "all": "true",
+        "long": f"{_STEPS} > {2 * page_size(k)}",
+        "crowded": f"{_STEPS} > 2 * reach_past_crowds + {limit}",
+    }
+    totals = {kind: f"coalesce(sum(if({test}, {_STEPS}, 0)), 0)" for kind, test in kinds.items()}
+    reach = _reach(family, targets, means)
+    routed, n_steps = materialize_measured(
+        members.attach(owners.join(targets, reach), "size AS n_holders"), **totals
     )
-    is_crowded = f"least(n_holders, reach) > 2 * reach_past_crowds + {limit}"
-    routed, routes = materialize_measured(
-        members.attach(owners.join(targets, reach), "size AS n_holders"),
-        n_steps="coalesce(sum(least(n_holders, reach)), 0)",
-        n_crowded_steps=f"coalesce(sum(if({is_crowded}, least(n_holders, reach), 0)), 0)",
-    )
-    n_steps, affordable, found = routes["n_steps"], _STEPS_PER_CELL * owners.n_rows, []
-    if routes["n_crowded_steps"] > affordable:
-        candidates, settled = _through_crowds(family, routed.where(is_crowded), k, means)
-        routed = routed.join(settled, _TARGET, "left_anti")
-        n_steps -= routes["n_crowded_steps"]
+    affordable, found = _STEPS_PER_CELL * owners.n_rows, []
+
+    if n_steps["long"] > affordable:
+        long, other_route = routed.where(kinds["long"]), "reach"
+        if n_steps["crowded"] > affordable:
+            long = crowds.leaders.members.attach(long, "size AS n_crowds", how="left")
+            by_crowds = f"if({kinds['crowded']}, reach_past_crowds + n_crowds, NULL)"
+            other_route = f"least(reach, {by_crowds})"
+        patience = f"if(n_holders <= 2 * {other_route}, n_holders, ceil({other_route} / 2))"
+        long = long.selectExpr(*_TARGET, "n_holders", f"{patience} AS patience")
+        candidates, settled = meet_in_order(family, long, k, means)
+        routed, n_steps = materialize_measured(routed.join(settled, _TARGET, "left_anti"), **totals)
+        found.append(candidates)
+
+    if n_steps["crowded"] > affordable:
+        crowded = routed.where(kinds["crowded"])
+        candidates, settled = _through_crowds(family, crowds, crowded, k, means)
+        routed, n_steps = materialize_measured(routed.join(settled, _TARGET, "left_anti"), **totals)
         found.append(candidates)
 
-    eligible = _first_of_equals(family, k + 1) if n_steps > affordable else family.cells
+    eligible = _first_of_equals(family, k + 1) if n_steps["all"] > affordable else family.cells
     holders = eligible.withColumnRenamed("owner", "neighbor")
     found.append(_direct(routed.where(f"NOT {_TAKES_DETOUR}"), holders, members))
-    found.append(_by_detour(family, family.cells, routed.where(_TAKES_DETOUR), holders))
+    found.append(_by_detour(family, family.cells, routed.where(_TAKES_DETOUR), holders, _IS_SPARED))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -94,6 +102,30 @@ def listed_candidates(family: SetFamily, targets: DataFrame, pairs: DataFrame) -
     return listed.unionByName(_holding_the_member(reached, holders, routed))
 
 
+def _reach(family: SetFamily, targets: DataFrame, means: Means) -> DataFrame:
+    """``owner, reach, reach_past_crowds, spared``: the lengths of detours, and what they leave out.
+
+    A correlation takes two shared members to which the owner gave different values. So a detour
+    can spare all members with one value, and spares those with the most holders. Only a fraction
+    that truncation would move from its own mean needs no second value; there one member is spared.
+    """
+    cells = family.members.attach(narrowed(family.cells, targets.select("owner")), "size")
+    by_value = cells.groupBy("owner", "value").agg(
+        F.expr("sum(size) AS n_holders"),
+        F.expr(f"sum(if(size > {popularity_limit(family)}, 0, size)) AS n_past_crowds"),
+        F.expr("max(size) AS top_size"),
+        F.expr("max_by(member, size) AS top"),
+    )
+    is_own_mean = "true" if means is Means.EXACT else "value = rint(value)"
+    n_spared = f"if({is_own_mean}, n_holders, top_size)"
+    spared = f"named_struct('value', value, 'member', if({is_own_mean}, NULL, top))"
+    return by_value.groupBy("owner").agg(
+        F.expr(f"sum(n_holders) - max({n_spared}) AS reach"),
+        F.expr("sum(n_past_crowds) AS reach_past_crowds"),
+        F.expr(f"max_by({spared}, {n_spared}) AS spared"),
+    )
+
+
 def _first_of_equals(family: SetFamily, count: int) -> DataFrame:
     """The cells of the first ``count`` owners with the same ratings; later ones lose all ties."""
     profile = F.expr(fingerprint("member, value")).alias("profile")
@@ -108,25 +140,25 @@ def _direct(routed: DataFrame, holders: DataFrame, members: KeyStats) -> DataFra
 
 
 def _by_detour(
-    family: SetFamily, ways: DataFrame, routed: DataFrame, holders: DataFrame
+    family: SetFamily, ways: DataFrame, routed: DataFrame, holders: DataFrame, skip: str = "false"
 ) -> DataFrame:
-    """The holders that share one of the owner's cells in ``ways``, other than its top."""
-    detours = routed.selectExpr("owner", "member AS wanted", "top")
-    steps = family.owners.join(ways.select(*_TARGET), detours).where("member != top").drop("top")
+    """The holders that share one of the owner's cells in ``ways``, other than those to ``skip``."""
+    detours = routed.selectExpr("owner", "member AS wanted", "spared")
+    steps = family.owners.join(ways, detours).where(f"NOT ({skip})").drop("spared", "value")
     met = family.members.join(holders.drop("value"), spread(steps, "owner", "wanted"))
     reached = met.selectExpr("owner", "wanted AS member", "neighbor")
     return _holding_the_member(reached, holders, routed).distinct()
 
 
 def _through_crowds(
-    family: SetFamily, routed: DataFrame, k: int, means: Means
+    family: SetFamily, crowds: Crowds, routed: DataFrame, k: int, means: Means
 ) -> tuple[DataFrame, DataFrame]:
     """Candidates for targets with a popular member, and the targets for which they suffice.
 
     *Close* neighbours share an unpopular member and are all listed. The others have the weight of
     their crowds, so the best are on the shortlist, unless close ones have taken up its places.
     """
-    crowds, length = Crowds(family), _SHORTLIST_SLACK * (k + 1)
+    length = _SHORTLIST_SLACK * (k + 1)
     holders = family.cells.withColumnRenamed("owner", "neighbor")
     placed = family.owners.join(routed, crowds.membership)
     targets = materialize(

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starlode.operators.sets import SetFamily
+from tests.plan_audit import watching_writes
 
 RATED = "user_id bigint, item_id bigint, rating int"
 
@@ -63,6 +64,20 @@ def clustered_sets(seed, n_sets=90, n_members=60):
     return sets
 
 
+def best_seller_ratings(n_users):
+    """Everyone rates three best-sellers and a niche item. The first sixty share one more."""
+    rng = random.Random(n_users)
+    rated = [(u, i) for u in range(n_users) for i in (0, 1, 2, 10 + u // 2, *[5][: u < 60])]
+    return [(u, i, 1 + 2 * i % 5 if u < 60 else rng.randint(1, 5)) for u, i in rated]
+
+
+def dozen_best_seller_ratings(n_users):
+    """Everyone rates five of twelve best-sellers and then a niche item."""
+    rng = random.Random(n_users)
+    rated = [(u, i) for u in range(n_users) for i in [*rng.sample(range(12), 5), 20 + u // 2]]
+    return [(user, item, rng.randint(1, 5)) for user, item in rated]
+
+
 def stored_rows(data_dir, name, *columns):
     """The rows of a warehouse table that have a value in all these columns."""
     stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).drop_null()
@@ -110,3 +125,15 @@ def assert_optimal(users, items, rows, regularization=0.5):
     assert set(users) == set(best)
     for user in users:
         assert users[user] == pytest.approx(best[user], abs=1e-4)
+
+
+def rows_stored_by(action, having=()):
+    """What an action returns, and how many rows it writes to scratch tables with these columns."""
+    counts = []
+
+    def count(rows, path):
+        if set(having) <= set(rows.columns):
+            counts.append(sum(part.count_rows() for part in pq.ParquetDataset(path).fragments))
+
+    with watching_writes(count):
+        return action(), sum(counts)

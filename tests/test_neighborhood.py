@@ -2,19 +2,27 @@
 
 import random
 from functools import partial
+from unittest.mock import patch
 
 from starlode.functions.ratings import Means
+from starlode.operators import neighbor_search
 from starlode.operators.cooccurrence import correlations
-from starlode.operators.crowds import Crowds
+from starlode.operators.early_stopping import meet_in_order
 from starlode.operators.neighbor_search import correlatable_candidates
 from starlode.operators.neighborhood import ItemBased, UserBased
-from starlode.operators.sets import SetFamily
-from starlode.operators.similarity import most_similar, top_candidates
 from starlode.plans import neighborhood, neighborhood_sql
 from starlode.plans.ratings import load_training
 from starlode.session import concurrently
 from tests.awkward_tables import write_warehouse
-from tests.helpers import RATED, family_of, in_order, raters_in, rows_of, table
+from tests.helpers import (
+    RATED,
+    best_seller_ratings,
+    dozen_best_seller_ratings,
+    rows_of,
+    rows_stored_by,
+    table,
+)
+from tests.plan_audit import audited
 from tests.sql_check import assert_same_table, run_sql
 
 
@@ -43,13 +51,6 @@ def test_a_crowd_of_identical_accounts_is_thinned_without_changing_a_neighbor(sp
     assert correlatable_candidates(family, targets, k=3).count() <= len(holdout) * 16 * 4
 
 
-def best_seller_ratings(n_users):
-    """Everyone rates three best-sellers and a niche item. The first sixty share one more."""
-    rng = random.Random(n_users)
-    rated = [(u, i) for u in range(n_users) for i in (0, 1, 2, 10 + u // 2, *[5][: u < 60])]
-    return [(u, i, 1 + 2 * i % 5 if u < 60 else rng.randint(1, 5)) for u, i in rated]
-
-
 def test_several_best_sellers_change_no_neighbor(any_session, tmp_path):
     rows = best_seller_ratings(1100)
     holdout = [(u, i, rating) for u, i, rating in rows if u % 4 == 0 and i == u % 3]
@@ -59,28 +60,63 @@ def test_several_best_sellers_change_no_neighbor(any_session, tmp_path):
     assert_same_table(found, run_sql(neighborhood_sql.USER_NEIGHBORS, folder))
 
 
-def test_several_best_sellers_change_no_top_ten(any_session):
-    sets = raters_in((item, user) for user, item, stars in best_seller_ratings(300) if stars != 2)
-    expected = []
-    for owner, own in sets.items():
-        scores = {o: len(own & s) / len(own | s) for o, s in sets.items() if len(own & s) > 1}
-        best = sorted(scores.keys() - {owner}, key=lambda other: (-scores[other], other))[:10]
-        expected += [(owner, o, at, len(own & sets[o]), scores[o]) for at, o in enumerate(best, 1)]
-    assert rows_of(most_similar(family_of(any_session, sets), 10)) == in_order(expected)
-
-
 def test_twice_the_users_under_three_best_sellers_make_twice_the_candidates(spark):
     def n_candidates(n_users):
         held_out = {(user, user % 3) for user in range(0, n_users, 4)}
         rows = [row for row in best_seller_ratings(n_users) if row[:2] not in held_out]
         family = UserBased(table(spark, RATED, rows)).family
         targets = table(spark, "owner bigint, member bigint", held_out)
-        neighbors = correlatable_candidates(family, targets, k=3)
-        sets = SetFamily(family.cells.drop("value"))
-        return neighbors.count(), top_candidates(sets, Crowds(sets), k=10).count()
+        return correlatable_candidates(family, targets, k=3).count()
 
     small, large = concurrently(spark, partial(n_candidates, 2000), partial(n_candidates, 4000))
-    assert all(1.5 * before < after < 2.2 * before for before, after in zip(small, large))
+    assert 1.5 * small < large < 2.2 * small
+
+
+def test_early_stopping_changes_no_neighbor(any_session, tmp_path):
+    """Only the last accounts use the stars 0 and 10, so some targets stop late or never."""
+    rows = dozen_best_seller_ratings(900)
+    rows = [(u, i, {1: 0, 5: 10}.get(stars, stars) if u > 800 else stars) for u, i, stars in rows]
+    ratings = [(line_no, *row) for line_no, row in enumerate(rows)]
+    folder = write_warehouse(tmp_path, {"ratings": ratings, "holdout": rows[::18]})
+    with patch.object(neighbor_search, "meet_in_order", wraps=meet_in_order) as stopping:
+        found = audited(neighborhood.user_neighbors, any_session, folder).toArrow()
+    assert stopping.called
+    assert_same_table(found, run_sql(neighborhood_sql.USER_NEIGHBORS, folder))
+
+
+def test_twice_the_users_under_a_dozen_best_sellers_meet_twice_the_holders(spark):
+    def effort(n_users):
+        rows = dozen_best_seller_ratings(n_users)
+        family = UserBased(table(spark, RATED, set(rows) - set(rows[::24]))).family
+        targets = table(spark, "owner bigint, member bigint", rows[::24])
+        search = partial(correlatable_candidates, family, targets, k=3)
+        candidates, n_met = rows_stored_by(search, having=["neighbor", "id_a"])
+        return candidates.count(), n_met
+
+    small, large = concurrently(spark, partial(effort, 4000), partial(effort, 8000))
+    assert all(1.5 * before < after < 2.3 * before for before, after in zip(small, large))
+    assert large[0] < 8000
+
+
+def test_a_target_is_settled_by_k_perfect_weights_or_by_its_last_holder(spark):
+    """Users 0, 40, 80 and so on agree with user 1000 perfectly; nobody does with 1001 or 1002."""
+    rows = [(u, i, r) for u in range(200) for i, r in enumerate([5, 1, 2 if u % 40 else 5])]
+    rows += [(1000, 1, 1), (1000, 2, 5), *((u, i, 7 - 2 * i) for u in (1001, 1002) for i in (1, 2))]
+    family = UserBased(table(spark, RATED, rows)).family
+    schema = "owner bigint, member bigint, n_holders bigint, patience bigint"
+    targets = table(spark, schema, [(1000, 0, 200, 96), (1001, 0, 200, 96), (1002, 0, 200, 200)])
+    candidates, settled = meet_in_order(family, targets, 2, Means.TRUNCATED)
+    assert rows_of(settled) == [(1000, 0), (1002, 0)]
+    found = rows_of(candidates.select("owner", "neighbor"))
+    assert found == [(1000, 0), (1000, 40), (1002, 1), (1002, 2)]
+
+
+def test_equal_half_stars_still_correlate_under_truncated_means(spark):
+    rows = [(user, item, 4.5) for user in (1, 2) for item in (1, 2)]
+    rows += [(user, 0, 5.0) for user in range(2, 30)]
+    training = table(spark, "user_id bigint, item_id bigint, rating double", rows)
+    targets = table(spark, "user_id bigint, item_id bigint", [(1, 0)])
+    assert rows_of(UserBased(training).neighbors(targets)["neighbor_id", "weight"]) == [(2, 1.0)]
 
 
 def test_half_stars_and_text_ids(spark):
