@@ -27,9 +27,12 @@ class Measure(ABC):
         if self.min_common < 1:
             raise ValueError(f"min_common must be at least 1, got {self.min_common}")
 
-    @abstractmethod
-    def similarity(self) -> Column:
+    def similarity(
+        self, n_common: str = "n_common", size_a: str = "size_a", size_b: str = "size_b"
+    ) -> Column:
         """The similarity; 0 where a set is empty."""
+        scale = self._denominator(n_common, size_a, size_b)
+        return F.expr(f"coalesce(try_divide({n_common}, {scale}), 0D)")
 
     def accepts(self) -> Column:
         """Whether a pair is similar, decided in integers, so the threshold itself qualifies."""
@@ -47,6 +50,9 @@ class Measure(ABC):
     def _whole(self, overlap: str) -> Column:
         return F.expr(f"greatest(ceil({overlap} * {_SLACK}D), {self.min_common})")
 
+    @abstractmethod
+    def _denominator(self, n_common: str, size_a: str, size_b: str) -> str: ...
+
     @abstractmethod
     def _reaches(self, ratio: Fraction) -> str: ...
 
@@ -60,8 +66,8 @@ class Measure(ABC):
 class Jaccard(Measure):
     """Size of the intersection over size of the union."""
 
-    def similarity(self) -> Column:
-        return F.expr("coalesce(try_divide(n_common, size_a + size_b - n_common), 0D)")
+    def _denominator(self, n_common: str, size_a: str, size_b: str) -> str:
+        return f"{size_a} + {size_b} - {n_common}"
 
     def _reaches(self, ratio: Fraction) -> str:
         return f"n_common * {ratio.denominator} >= (size_a + size_b - n_common) * {ratio.numerator}"
@@ -76,8 +82,8 @@ class Jaccard(Measure):
 class Cosine(Measure):
     """Cosine of the angle between the sets' binary vectors."""
 
-    def similarity(self) -> Column:
-        return F.expr("coalesce(try_divide(n_common, sqrt(double(size_a) * size_b)), 0D)")
+    def _denominator(self, n_common: str, size_a: str, size_b: str) -> str:
+        return f"sqrt(double({size_a}) * {size_b})"
 
     def _reaches(self, ratio: Fraction) -> str:
         return (

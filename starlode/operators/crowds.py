@@ -31,12 +31,6 @@ class Crowds:
         popular = family.members.table.where(f"size > {popularity_limit(family)}")
         self._popular = F.broadcast(popular.select("member"))
 
-    @property
-    def link_owners(self) -> bool:
-        """Whether there are two popular members, which is what it takes to relate two sets."""
-        is_any = self._family.members.largest > popularity_limit(self._family)
-        return is_any and len(self._popular.take(2)) == 2
-
     @property
     def other_cells(self) -> DataFrame:
         """The cells whose member is not popular."""

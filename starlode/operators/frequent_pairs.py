@@ -24,6 +24,7 @@ class PairSearch:
         self._min_support, self._occurrences = min_support, occurrences
         self._cells = materialize(
             occurrences.ranked_cells("size", min_size=min_support)
+            .drop("popularity")
             .withColumn("in_head", F.col("remaining") >= head_depth(F.lit(min_support)))
             .drop("remaining")
         )

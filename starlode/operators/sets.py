@@ -97,7 +97,7 @@ class SetFamily:
     def ranked_cells(self, *statistics: str, min_size: int = 1) -> DataFrame:
         """The cells that another set could share, with owner ``statistics`` and ``remaining``.
 
-        Members are ordered from rare to popular. ``remaining`` is at least the number of members
+        Members are ordered by their ``popularity``. ``remaining`` is at least the number of members
         of the set from this one on: exactly that for ordinary sets, while a set too large to sort
         in one task is ranked through its histogram of popularities, in which ties share a rank.
         """
@@ -118,7 +118,7 @@ class SetFamily:
             histogram = large.groupBy("owner", "popularity").count()
             ranks = histogram.withColumn("remaining", so_far).drop("count").join(described, "owner")
             ranked = ranked.unionByName(owners.join(large, ranks, also_on=["popularity"]))
-        return ranked.drop("popularity")
+        return ranked
 
     def describe_pairs(self, pairs: DataFrame, *statistics: str, how: str = "inner") -> DataFrame:
         """Add owner statistics to both ends of each pair, as ``*_a`` and ``*_b``."""

@@ -12,7 +12,6 @@ from starlode.functions.measures import Cosine, Jaccard, Measure
 from starlode.functions.sketches import largest_possible_overlap
 from starlode.operators.cooccurrence import sum_over_shared_members
 from starlode.operators.copies import Copies
-from starlode.operators.crowds import Crowds, popularity_limit
 from starlode.operators.pairs import PAIR, mirrored, normalized
 from starlode.operators.ranking import top_per_key
 from starlode.operators.sets import (
@@ -22,9 +21,13 @@ from starlode.operators.sets import (
     head_depth,
     head_matches_needed,
 )
-from starlode.operators.skew import balanced_join, self_match
+from starlode.operators.skew import self_match
+from starlode.operators.top_partners import top_partners
 from starlode.scratch import materialize
 
+# Up to this many meetings of two sets per cell, counting all overlaps beats searching for the best.
+_MATCHES_PER_CELL = 64
+
 
 def exact_join(family: SetFamily, measure: Measure) -> DataFrame:
     """Every pair of similar sets."""
@@ -80,6 +83,7 @@ def prefix_candidates(
     remaining = F.col("remaining")
     heads = (
         family.ranked_cells(*PROFILE, min_size=measure.min_common)
+        .drop("popularity")
         .where(remaining >= head_depth(measure.needed_with_any("size")))
         .withColumn("as_smaller", remaining >= head_depth(measure.needed_overlap("size", "size")))
     )
@@ -136,37 +140,16 @@ def most_similar(family: SetFamily, k: int, measure: Measure = Jaccard()) -> Dat
 
 def _partners(family: SetFamily, k: int, measure: Measure) -> DataFrame:
     """Enough partners to include each owner's ``k`` best."""
-    crowds = Crowds(family)
-    if crowds.link_owners:
-        pairs = family.overlaps(top_candidates(family, crowds, k)).where("n_common > 1")
-    else:
-        pairs = sum_over_shared_members(family, {"n_common": "1L"}, carry=["size"])
+    members = family.members
+    # The most popular member takes no part in the join that counts overlaps.
+    n_matches = members.table.selectExpr("coalesce(sum(pow(size, 2)) - pow(max(size), 2), 0) / 2")
+    if n_matches.first()[0] > _MATCHES_PER_CELL * members.n_rows:
+        return top_partners(family, k, measure)
+    pairs = sum_over_shared_members(family, {"n_common": "1L"}, carry=["size"])
     scored = pairs.select(*PAIR, "n_common", measure.similarity().alias("similarity"))
     return mirrored(scored, "owner", "neighbor_id")
 
 
-def top_candidates(family: SetFamily, crowds: Crowds, k: int) -> DataFrame:
-    """A stored table of the pairs that share an unpopular member, and the best of all others.
-
-    Of the sets that share a given number of popular members with an owner, the smallest are the
-    most similar, and sharing more only helps them.
-    """
-    close = self_match(crowds.other_cells, "member", largest=popularity_limit(family))
-    sized = crowds.membership.join(family.owners.table.select("owner", "size"), "owner")
-    smallest = top_per_key(sized, ["leader"], ["size", "owner"], k + 1)
-    own = crowds.leaders.owners.table.where("size > 1").select("owner", "owner", "size")
-    related = sum_over_shared_members(crowds.leaders, {"n_common": "1L"})
-    reachable = balanced_join(
-        materialize(mirrored(related, "leader", "crowd").union(own)),
-        smallest.selectExpr("leader AS crowd", "owner AS partner", "size"),
-        "crowd",
-    )
-    best = materialize(top_per_key(reachable, ["leader", "n_common"], ["size", "partner"], k + 1))
-    distant = crowds.sizes.join(crowds.membership, best)
-    pairs = normalized(close, "owner_a", "owner_b").union(normalized(distant, "owner", "partner"))
-    return materialize(pairs.distinct())
-
-
 def _partners_through_leaders(copies: Copies, k: int, measure: Measure) -> DataFrame:
     """Enough partners to include each owner's best: the first ids of its group's best groups.
 
