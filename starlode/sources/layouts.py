@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from starlode.functions.text import parse_integer
 
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'{_OPEN_FIELD}"|(?!")[^,\r\n]*+'
+
 
 @dataclass(frozen=True)
 class Field:
@@ -71,22 +74,36 @@ class QuotedLayout(LineLayout):
     def split(self, line: Column | str) -> Column:
         """The unquoted fields; a single one if a quote is out of place or never closed."""
         line = F.col(line) if isinstance(line, str) else line
-        field = r'"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+'
-        found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"))
+        found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
 
         def unquoted(text: Column) -> Column:
             inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
             return F.when(text.startswith('"'), inner).otherwise(text)
 
-        most = len(self.fields) + self.n_ignored
-        is_sound = line.rlike(rf"\A(?:{field})(?:,(?:{field})){{0,{most}}}\z")
+        is_sound = self._ends_in(line, _FIELD)
         plain = F.when(~line.contains('"'), super().split(line))
         return plain.when(is_sound, F.transform(found, unquoted)).otherwise(F.array(line))
 
+    def opens_record(self, line: Column) -> Column:
+        """Whether a line leaves a quote open if it begins a record, but not if it continues one."""
+        return self._ends_in(line, _OPEN_FIELD) & ~self._ends_in(_in_quotes(line), _OPEN_FIELD)
+
+    def closes_record(self, line: Column) -> Column:
+        """Whether a line that begins inside quotes ends its record."""
+        return self._ends_in(_in_quotes(line), rf"(?:{_FIELD})\r?")
+
+    def _ends_in(self, line: Column, last: str) -> Column:
+        most = len(self.fields) + self.n_ignored
+        return line.rlike(rf"\A(?:(?:{_FIELD}),){{0,{most}}}(?:{last})\z")
+
     def _has_its_fields(self, count: Column) -> Column:
         return count.between(len(self.fields) + 1, len(self.fields) + self.n_ignored)
 
 
+def _in_quotes(line: Column) -> Column:
+    return F.concat(F.lit('"'), line)
+
+
 _RATED = (Field("user_id", "bigint"), Field("item_id", "bigint"), Field("rating", "int"))
 
 RATINGS = LineLayout((*_RATED, Field("ts", "bigint", optional=True)), header_repeats=True)

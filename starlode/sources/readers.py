@@ -8,19 +8,17 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starlode.operators.ranking import number_rows
-from starlode.scratch import materialize
+from starlode.scratch import materialize, materialize_measured, release
 from starlode.session import small_table
 from starlode.sources import layouts
 from starlode.sources.formats import natural_order
 from starlode.sources.layouts import Field, LineLayout, QuotedLayout
+from starlode.sources.records import whole_records
 
 REVIEW_FIELDS = "asin string, overall double"
+AUTHORED_REVIEW_FIELDS = f"{REVIEW_FIELDS}, reviewer_id string, review_time timestamp"
 METADATA_FIELDS = "asin string, brand string"
 
-# A quote that stays open for longer is reported as a malformed line.
-MAX_LINES_PER_RECORD = 1000
-
 
 class MalformedLineError(ValueError):
     """A line of an input file does not fit the file's layout."""
@@ -51,14 +49,7 @@ def read_interactions(spark: SparkSession, path: str, *, id_type: str = "string"
     Fields may be quoted, and an empty one is null. Any file is read by many tasks.
     """
     layout = QuotedLayout((Field("user_id", id_type), Field("item_id", id_type)))
-    try:
-        return read_strictly(spark, path, layout).drop("line_no")
-    except MalformedLineError as error:
-        if error.line.count('"') % 2 == 0:
-            raise
-    records = materialize(_parse(_whole_records(spark, path), layout).where("line_in_file > 1"))
-    _reject_first_fault(records, records.limit(0), layout)
-    return records.select(*layout.names)
+    return read_unordered(spark, path, layout)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -68,12 +59,12 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 def read_holdout(spark: SparkSession, path: str) -> DataFrame:
     """``user_id, item_id, rating`` from three-field CSV files with a header."""
-    return read_strictly(spark, path, layouts.HOLDOUT).drop("line_no")
+    return read_unordered(spark, path, layouts.HOLDOUT)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """``id_a, id_b`` from ``a, b, score`` lines; the score is ignored."""
-    return read_strictly(spark, path, layouts.SCORED_PAIRS).select("id_a", "id_b")
+    return read_unordered(spark, path, layouts.SCORED_PAIRS).select("id_a", "id_b")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -83,6 +74,45 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "line_in_file AS line_no", "raw_line")
 
 
+def read_unordered(spark: SparkSession, path: str, layout: LineLayout) -> DataFrame:
+    """:func:`read_strictly` without ``line_no``, for jobs in which the order of lines is no matter.
+
+    Faults are counted while the rows are stored. Lines are numbered only if there is one to name,
+    or if a quoted field runs over several of them.
+    """
+    at_start = f"{layout.has_header} AND split_start = 0"
+    is_quoted = isinstance(layout, QuotedLayout)
+    opens = layout.opens_record(F.col("malformed")) if is_quoted else F.lit(False)
+    lines, found = materialize_measured(
+        _parse(_scan_text(spark, path), layout).select(
+            *layout.names,
+            F.expr("malformed IS NOT NULL AS is_malformed"),
+            opens.alias("opens"),
+            F.expr(f"if({at_start}, file_name, NULL) AS file_name"),
+            F.expr(f"if({at_start}, counter, NULL) AS counter"),
+        ),
+        n_malformed="count_if(is_malformed)",
+        n_opening="count_if(opens)",
+    )
+    headers = (
+        lines.where("file_name IS NOT NULL")
+        .groupBy("file_name")
+        .agg(F.min("counter").alias("counter"), F.expr("min_by(is_malformed, counter) AS is_odd"))
+    )
+    n_headers = dict(headers.groupBy("is_odd").count().collect()) if found["n_malformed"] else {}
+    if found["n_opening"] or found["n_malformed"] > n_headers.get(True, 0):
+        release(lines)
+        read = _read_multiline if found["n_opening"] else read_strictly
+        return read(spark, path, layout).select(*layout.names)
+
+    records = lines.where("NOT is_malformed")
+    if layout.has_header and n_headers.keys() != {True}:
+        # A header that would pass for a record is known by its place alone.
+        firsts = records.where("counter IS NOT NULL").join(headers, "counter", "left_anti")
+        records = records.where("counter IS NULL").unionByName(firsts)
+    return records.select(*layout.names)
+
+
 def read_strictly(spark: SparkSession, path: str, layout: LineLayout) -> DataFrame:
     """Typed rows of delimited files, or :class:`MalformedLineError` naming the first bad line.
 
@@ -120,30 +150,13 @@ def _parse(lines: DataFrame, layout: LineLayout) -> DataFrame:
     )
 
 
-def _whole_records(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines, with those that a quoted line break has parted put together again.
-
-    The lines with an odd number of quotes open and close such records in turn.
-    """
+def _read_multiline(spark: SparkSession, path: str, layout: QuotedLayout) -> DataFrame:
     scanned = materialize(_scan_text(spark, path, lineSep="\n"))
-    lines = _number_lines(scanned, _splits(scanned))
-    unbalanced = lines.where("""regexp_count(raw_line, '"') % 2 = 1""").select("line_no")
-    spans = (
-        number_rows(unbalanced, ["line_no"], "turn")
-        .groupBy(F.expr("turn div 2"))
-        .agg(F.min("line_no").alias("opened"), F.max("line_no").alias("closed"))
-        .where(f"closed - opened < {MAX_LINES_PER_RECORD}")
-        .selectExpr("opened", "explode(sequence(opened, closed)) AS line_no")
-    )
-    joined = r"array_join(sort_array(collect_list(struct(line_no, raw_line))).raw_line, '\n')"
-    mended = (
-        lines.join(spans, "line_no")
-        .groupBy("file_name", "opened")
-        .agg(F.min("line_in_file").alias("line_in_file"), F.expr(f"{joined} AS raw_line"))
-        .withColumnRenamed("opened", "line_no")
-    )
-    records = lines.join(spans, "line_no", "left_anti").unionByName(mended)
-    return records.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", ""))
+    whole = whole_records(_number_lines(scanned, _splits(scanned)), layout)
+    records = materialize(_parse(whole, layout).where(f"line_in_file > {int(layout.has_header)}"))
+    release(scanned)
+    _reject_first_fault(records, records.limit(0), layout)
+    return records.select(*layout.names)
 
 
 def _scan_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -187,5 +200,5 @@ def _number_lines(lines: DataFrame, splits: list[Row]) -> DataFrame:
     return (
         lines.join(shifts, ["file_name", "split_start"])
         .selectExpr("*", "counter + overall AS line_no", "counter + in_file AS line_in_file")
-        .drop("split_start", "counter", "overall", "in_file")
+        .drop("counter", "overall", "in_file")
     )

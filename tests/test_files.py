@@ -2,6 +2,8 @@
 
 import csv
 import io
+import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -98,6 +100,41 @@ def test_ids_with_line_breaks_stay_whole_across_splits(small_splits, tmp_path, l
     assert rows_of(found) == in_order(rows)
 
 
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    long_id = "line\n" * 5000
+    path = write_lines(tmp_path / "i.csv", ['"user\nid",item,rating', f'"{long_id}",7,5', "8,9,5"])
+    assert rows_of(readers.read_interactions(spark, path)) == [("8", "9"), (long_id, "7")]
+
+
+def test_stray_quotes_do_not_upset_the_records_around_them(small_splits, tmp_path):
+    records = ['5" disk,b,1', 'a,5",2', '"x\ny",b,3', 'a,"\n",4', '"p\nq","r\n\ns",5', '"a","b",6']
+    records += ['3" nail,"u\n""v""\nw",7', "plain,line,8"]
+    expected = []
+    for seed in range(2):
+        lines = [HEADER, *random.Random(seed).choices(records, k=70)]
+        with open(write_lines(tmp_path / f"{seed}.csv", lines), newline="") as file:
+            expected += [tuple(record[:2]) for record in list(csv.reader(file))[1:]]
+    assert rows_of(readers.read_interactions(small_splits, str(tmp_path))) == in_order(expected)
+
+
+def test_an_unclosed_quote_is_named_among_records_of_several_lines(spark, tmp_path):
+    write_lines(tmp_path / "1.csv", [HEADER, '"a\nb",c,5', '"open,c,5', "d,e,5", '"f\ng",h,5'])
+    write_lines(tmp_path / "2.csv", [HEADER, 'close",c,5'])
+    with pytest.raises(readers.MalformedLineError, match=r"1\.csv, line 4") as raised:
+        readers.read_interactions(spark, str(tmp_path))
+    assert raised.value.line == '"open,c,5'
+
+
+@pytest.mark.parametrize("id_type, parse", [("string", str), ("bigint", int)])
+def test_clean_files_are_never_numbered(small_splits, tmp_path, id_type, parse):
+    write_lines(tmp_path / "a.csv", [HEADER, *(f'{n},"7",5' for n in range(60))])
+    write_lines(tmp_path / "b.csv", ["1,7,5", "1,7,5"])
+    write_lines(tmp_path / "c.csv", [HEADER])
+    with patch.object(readers, "_splits", side_effect=AssertionError):
+        rows = readers.read_interactions(small_splits, str(tmp_path), id_type=id_type)
+    assert rows_of(rows) == in_order((parse(n), parse(7)) for n in [1, *range(60)])
+
+
 def test_json_schema_can_be_inferred(spark, tmp_path):
     path = write_lines(tmp_path / "r.json", ['{"asin": "001", "overall": 5}', '{"overall": 4.5}'])
     assert rows_of(readers.read_json_lines(spark, path)) == [("001", 5.0), (None, 4.5)]
