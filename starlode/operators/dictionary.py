@@ -2,37 +2,66 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlode.operators.ranking import number_rows
 from starlode.operators.skew import KeyStats, balanced_join
+from starlode.scratch import materialize
 from starlode.session import concurrently
 
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Numbers the ids of one column from 0, without gaps, in ascending order."""
+    """``table`` has a column of ids and one that numbers them from 0, in ascending order."""
 
-    stats: KeyStats
-    code: str
     table: DataFrame
+    stats: KeyStats | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, code: str) -> "Dictionary":
         """The dictionary of the non-null ids in ``column``, with its numbers named ``code``."""
         stats = KeyStats.of(rows.dropna(subset=column), column)
-        return cls(stats, code, number_rows(stats.table.select(column), [column], code))
+        return cls(number_rows(stats.table.select(column), [column], code), stats)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Dictionary":
+        """A dictionary whose ``table`` was written to ``path``."""
+        return cls(spark.read.parquet(path))
 
     def __len__(self) -> int:
-        return self.stats.n_keys
+        return self.stats.n_keys if self.stats else self.table.count()
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the code of each row's id, dropping rows whose id is unknown."""
-        return self.stats.join(rows, self.table)
+        if self.stats:
+            return self.stats.join(rows, self.table)
+        return balanced_join(rows, self.table, self.table.columns[0])
+
+    def decode(self, rows: DataFrame, **ids_of: str) -> DataFrame:
+        """Add the id of each row's code, dropping rows whose code is unknown.
+
+        Columns are named as in ``table``, or by one ``id_column=code_column`` argument for each.
+        """
+        for id_, code in ids_of.items() or [self.table.columns]:
+            rows = balanced_join(rows, self.table.toDF(id_, code), code)
+        return rows
+
+    def decode_lists(self, rows: DataFrame, codes: str, ids: str) -> DataFrame:
+        """Add the array ``ids``, which has the id of each of ``codes`` at the same position.
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Add the id of each row's code, dropping rows whose code is unknown."""
-        return balanced_join(rows, self.table, self.code)
+        A null or unknown code gives a null id; null and empty arrays stay so. Only positions and
+        codes are joined, with a code that is in very many arrays cut into slices.
+        """
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        entries = numbered.select("_row", F.posexplode(codes).alias("position", "code"))
+        lists = (
+            balanced_join(entries, self.table.toDF("id", "code"), "code", "left")
+            .groupBy("_row")
+            .agg(F.expr("sort_array(collect_list(struct(position, id))).id AS _ids"))
+        )
+        decoded = F.when(F.col(codes).isNotNull(), F.coalesce("_ids", F.array()))
+        return numbered.join(lists, "_row", "left").withColumn(ids, decoded).drop("_row", "_ids")
 
 
 def dictionaries(rows: DataFrame, **codes: str) -> list[Dictionary]:

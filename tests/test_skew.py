@@ -1,6 +1,7 @@
 """Slicing and tiling change how work is spread, never its result."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starlode.operators.dictionary import Dictionary
 from starlode.operators.ranking import number_rows, top_per_key
 from starlode.operators.skew import KeyStats, self_match
 from tests.helpers import in_order, rows_of, table
+from tests.plan_audit import physical_plan
 
 # Key 0 holds a third of the rows.
 ROWS = [(0 if n % 3 == 0 else n % 41, n) for n in range(300)]
@@ -92,6 +94,16 @@ def test_numbering_is_dense_and_ordered_across_partitions(spark):
     assert dict(numbered.collect()) == {value: idx for idx, value in enumerate(sorted(ids))}
 
 
+def test_the_plan_of_a_numbering_does_not_grow_with_its_partitions(spark):
+    def plan_length(n_partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", False)
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        return len(re.sub(r"\d+", "", physical_plan(number_rows(session.range(999), ["id"], "n"))))
+
+    assert plan_length(2) == plan_length(40)
+
+
 def test_dictionary_round_trip_in_code_point_order(any_session):
     ids = ["", " ", "007", "10", "2", "A", "a", "\uff5e", "\U0001f331"]
     rows = table(any_session, "id string", zip([*reversed(ids), *["2"] * 30, None]))
@@ -101,6 +113,23 @@ def test_dictionary_round_trip_in_code_point_order(any_session):
     assert rows_of(decoded.select("id")) == rows_of(rows.dropna())
 
 
+def test_pairs_and_lists_come_back_through_a_written_dictionary(any_session, tmp_path):
+    ids = ["", " ", "007", "10", "2"]
+    written = Dictionary.of(table(any_session, "id string", zip(ids)), "id", "code")
+    written.table.write.parquet(str(tmp_path / "ids"))
+    dictionary = Dictionary.read(any_session, str(tmp_path / "ids"))
+    assert len(dictionary) == len(ids)
+
+    pairs = [(0, 4), *[(2, 1)] * 30]
+    decoded = dictionary.decode(table(any_session, "a bigint, b bigint", pairs), x="a", y="b")
+    assert rows_of(decoded.select("x", "y")) == [(ids[a], ids[b]) for a, b in pairs]
+
+    lists = [None, [], [4, 0, 4, 3], [None, 9, 1], *[[2, 1]] * 30, list(range(5)) * 400]
+    rows = table(any_session, "code array<bigint>", zip(lists))
+    expected = [(codes, codes and list(map(dict(enumerate(ids)).get, codes))) for codes in lists]
+    assert rows_of(dictionary.decode_lists(rows, "code", "id")) == in_order(expected)
+
+
 def test_pages_put_together_give_the_whole_list(rows):
     pages = paged_lists(rows.union(rows), "key", "n", "ns", 7).where("key = 0").orderBy("page")
     whole = [n for key, n in ROWS if key == 0]
