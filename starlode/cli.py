@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from starlode.functions.ratings import Means
-from starlode.jobs import prediction, reports, similarity
+from starlode.jobs import prediction, related, reports, similarity
 from starlode.session import build_session
 from starlode.sources.readers import MalformedLineError
 
@@ -17,6 +17,8 @@ JOBS: dict[str, Callable] = {
     "frequent-sets": reports.report_frequent_sets,
     "jaccard-pairs": similarity.find_jaccard_pairs,
     "cosine-pairs": similarity.find_cosine_pairs,
+    "related-products": related.find_related_products,
+    "split-ratings": prediction.split_ratings,
     "predict-als": prediction.predict_with_factors,
     "predict-user-cf": prediction.predict_from_users,
     "predict-item-cf": prediction.predict_from_items,

@@ -20,13 +20,19 @@ from starlode.operators.evaluation import error_histogram, with_truth
 from starlode.operators.factorization import AlsSettings
 from starlode.operators.lsh import jaccard_join
 from starlode.operators.neighborhood import DEFAULT_NEIGHBORS, ItemBased, UserBased
-from starlode.operators.ratings import KEYS, targets_of, training_set, without_holdout
+from starlode.operators.ratings import (
+    KEYS,
+    split_off_latest,
+    targets_of,
+    training_set,
+    without_holdout,
+)
 from starlode.operators.sets import SetFamily
 from starlode.scratch import materialize
 from starlode.session import concurrently
 from starlode.sources.filesystem import HadoopPath
 from starlode.sources.readers import read_holdout, read_pairs, read_ratings
-from starlode.sources.writers import check_output, is_complete_folder, write_triples
+from starlode.sources.writers import check_output, is_complete_folder, write_csv, write_triples
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +59,25 @@ class PredictionRun:
     accuracy: AccuracyReport
 
 
+def split_ratings(
+    spark: SparkSession, ratings_path: str, training_path: str, holdout_path: str
+) -> DataFrame:
+    """Split ratings into the training and holdout files that the prediction jobs read.
+
+    Each user's latest rating is held out, unless it is their only one. Of several lines for one
+    user and item, only the last counts. Returns all written rows with their ``subset``.
+    """
+    for path in (training_path, holdout_path):
+        check_output(spark, path)
+    rows = materialize(split_off_latest(read_ratings(spark, ratings_path)))
+    concurrently(
+        spark,
+        partial(write_csv, rows.where("subset = 'training'").drop("subset"), training_path),
+        partial(write_csv, rows.where("subset = 'holdout'").drop("subset", "ts"), holdout_path),
+    )
+    return rows
+
+
 def predict_with_factors(
     spark: SparkSession,
     ratings_path: str,

@@ -27,7 +27,7 @@ def find_jaccard_pairs(
     ``short_scores`` writes the similarities in single precision, as in ``0.6666667``.
     """
     check_output(spark, output_path, single_file)
-    raters = _read_raters(spark, ratings_path)
+    raters = read_raters(spark, ratings_path)
     pairs = jaccard_join(raters, Jaccard(threshold), MinHash(n_bands, band_size))
     if short_scores:
         pairs = pairs.selectExpr(*PAIR, "float(similarity) AS similarity")
@@ -47,7 +47,7 @@ def find_cosine_pairs(
 ) -> DataFrame:
     """Write the pairs of items with similar rater vectors, found by random hyperplanes."""
     check_output(spark, output_path, single_file)
-    raters = _read_raters(spark, ratings_path)
+    raters = read_raters(spark, ratings_path)
     pairs = cosine_join(raters, Cosine(threshold), Hyperplanes(n_bits, n_orders, n_neighbors))
     return publish_pairs(pairs, output_path, single_file)
 
@@ -59,6 +59,7 @@ def publish_pairs(pairs: DataFrame, output_path: str, single_file: bool = False)
     return rows
 
 
-def _read_raters(spark: SparkSession, ratings_path: str) -> SetFamily:
+def read_raters(spark: SparkSession, ratings_path: str) -> SetFamily:
+    """The users of every item in a ratings file."""
     rated = read_interactions(spark, ratings_path, id_type="bigint")
     return SetFamily.of(rated, owner="item_id", member="user_id")

@@ -46,6 +46,18 @@ def training_set(ratings: DataFrame, holdout: DataFrame | None = None) -> DataFr
     return materialize(rows.select(*KEYS, "rating"))
 
 
+def split_off_latest(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating, ts, subset`` for the last line of every user and item.
+
+    The ``subset`` is 'holdout' for a user's latest rating, unless it is their only one, and else
+    'training'. The latest has the highest ``ts``, null being earliest, then the later line.
+    """
+    winners = materialize(latest(ratings, "line_no", "ts"))
+    users = KeyStats.of(winners, "user_id", last_line="max_by(line_no, struct(ts, line_no))")
+    subset = "if(size > 1 AND line_no = last_line, 'holdout', 'training') AS subset"
+    return users.attach(winners, "size", "last_line").selectExpr(*KEYS, "rating", "ts", subset)
+
+
 def targets_of(holdout: DataFrame) -> DataFrame:
     """The distinct pairs of user and item that ``holdout`` asks a prediction for."""
     return complete(holdout).select(*KEYS).distinct()

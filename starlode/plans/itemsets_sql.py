@@ -8,7 +8,7 @@ _LABEL = "'(''' || array_to_string(items, ''', ''') || ''')'"
 _DESCRIBED = f"{_LABEL} AS itemset, len(items)::INTEGER AS set_size"
 
 
-def _mined(source: str) -> str:
+def mined(source: str) -> str:
     """Common tables that end in ``frequent``, given ``part, needed, basket, item`` rows.
 
     A set grows by one larger item at a time, carrying the list of baskets that contain it.
@@ -26,7 +26,7 @@ def _mined(source: str) -> str:
 ), frequent AS (SELECT *, len(baskets) AS support FROM grown)"""
 
 
-_PRODUCT_SETS = _mined("SELECT 0, 50, user_id, item_id FROM bought")
+_PRODUCT_SETS = mined("SELECT 0, 50, user_id, item_id FROM bought")
 
 _RULES = f"""{_PRODUCT_SETS}, rules AS (
     SELECT x.items, x.baskets, y.item AS consequent, whole.support,
@@ -70,7 +70,7 @@ GROUP BY item_id, page
 FREQUENT_PRODUCT_SETS_REPORT = f"WITH {_PRODUCT_SETS} SELECT {_DESCRIBED}, support FROM frequent"
 
 FREQUENT_REVIEWER_SETS_REPORT = f"""
-WITH {_mined("SELECT 0, 40, item_id, user_id FROM bought")}
+WITH {mined("SELECT 0, 40, item_id, user_id FROM bought")}
 SELECT {_DESCRIBED}, support FROM frequent
 """
 
@@ -131,7 +131,7 @@ _BY_CATEGORY = """
 """
 
 FREQUENT_SETS_BY_CATEGORY = f"""
-WITH {_mined(_BY_CATEGORY)}
+WITH {mined(_BY_CATEGORY)}
 SELECT category, {_DESCRIBED}, support, n_baskets
 FROM frequent JOIN (
     SELECT category, count(DISTINCT user_id) AS n_baskets FROM ({_BY_CATEGORY}) GROUP BY category
@@ -147,7 +147,7 @@ _BY_CHUNK = f"""
 """
 
 CHUNK_CANDIDATE_SETS = f"""
-WITH {_mined(_BY_CHUNK)}, candidates AS (
+WITH {mined(_BY_CHUNK)}, candidates AS (
     SELECT items, count(*)::INTEGER AS n_chunks FROM frequent GROUP BY items
 ), containing AS (
     SELECT items, n_chunks, user_id

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starlode.functions.ratings import FIVE_STARS
+from starlode.jobs.prediction import split_ratings
 from starlode.operators import baskets, graph, ratings
 from starlode.operators.ratings import KEYS, training_set
 from starlode.plans.itemsets import PAGE_SIZE
 from starlode.scratch import new_path
+from starlode.sources import exports
 from starlode.sources.tables import load_table, load_tables
 from starlode.sources.writers import write_table
 
@@ -28,6 +30,12 @@ def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(rows, new_path(spark, "training"))
 
 
+def make_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ratings file split into each user's latest rating and the training rest, as two files."""
+    outputs = new_path(spark, "training"), new_path(spark, "holdout")
+    return split_ratings(spark, exports.rating_files(spark, data_dir), *outputs)
+
+
 def holdout_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout's cold users and items, its overlap with the ratings and its conflicts."""
     return ratings.audit_holdout(*load_tables(spark, data_dir, "ratings", "holdout"))

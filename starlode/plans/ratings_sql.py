@@ -108,3 +108,14 @@ WITH RECURSIVE {LATEST}, peeled AS (
 )
 SELECT user_id, item_id, rating FROM peeled WHERE settled
 """
+
+MAKE_HOLDOUT_SPLIT = """
+SELECT user_id, item_id, rating, ts,
+       if(row_number() OVER latest_first = 1 AND count(*) OVER (PARTITION BY user_id) > 1,
+          'holdout', 'training') AS subset
+FROM (
+    SELECT * FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY user_id, item_id)
+)
+WINDOW latest_first AS (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, line_no DESC)
+"""

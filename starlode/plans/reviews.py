@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlode.jobs import reports
+from starlode.jobs import related, reports
 from starlode.operators import aggregates
 from starlode.operators.heavy_hitters import heavy_hitters
 from starlode.scratch import new_path
@@ -41,3 +41,9 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reviews_as_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews as ratings with dense integer ids, written with their two dictionaries."""
     return reports.export_ratings(load_table(spark, data_dir, "reviews"), new_path(spark, "export"))
+
+
+def related_products_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar pairs and frequent sets of products, found on integer ids and named by asin."""
+    reviews = exports.authored_review_files(spark, data_dir)
+    return related.find_related_products(spark, reviews, new_path(spark, "related"))

@@ -1,5 +1,8 @@
 """The results of the review queries, stated in DuckDB SQL."""
 
+from starlode.plans.itemsets_sql import mined
+from starlode.plans.similarity_sql import overlaps
+
 USABLE_LISTINGS = "(SELECT asin, brand FROM product_meta WHERE brand NOT IN ('', 'null'))"
 
 PRODUCT_RATING_REPORT = "SELECT asin, avg(overall) AS rating_avg FROM reviews GROUP BY asin"
@@ -44,3 +47,18 @@ QUALIFY row_number() OVER (
     PARTITION BY reviewer_id, asin ORDER BY review_time DESC NULLS LAST, overall DESC
 ) = 1
 """
+
+_EXPORTED = f"({EXPORT_REVIEWS_AS_RATINGS})"
+
+RELATED_PRODUCTS_FROM_REVIEWS = f"""
+WITH {mined(f"SELECT 0, 50, user_id, item_id FROM {_EXPORTED}")}, related AS (
+    SELECT 'similar' AS kind, [id_a, id_b] AS item_ids, n_common AS support, jaccard AS similarity
+    FROM {overlaps(_EXPORTED)} WHERE jaccard >= 0.5
+    UNION ALL SELECT 'frequent', items, support, NULL FROM frequent
+)
+SELECT kind, '(''' || string_agg(asin, ''', ''' ORDER BY item_id) || ''')' AS itemset,
+       item_ids, support, similarity
+FROM (SELECT *, unnest(item_ids) AS item_id FROM related)
+JOIN (SELECT DISTINCT item_id, asin FROM {_EXPORTED}) USING (item_id)
+GROUP BY kind, item_ids, support, similarity
+"""

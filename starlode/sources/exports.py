@@ -27,6 +27,12 @@ def review_files(spark: SparkSession, data_dir: str) -> str:
     return _json(load_table(spark, data_dir, "reviews").select("asin", "overall"), "reviews")
 
 
+def authored_review_files(spark: SparkSession, data_dir: str) -> str:
+    """Reviews as JSON Lines, with who wrote them and when."""
+    reviews = load_table(spark, data_dir, "reviews")
+    return _json(reviews.select("asin", "overall", "reviewer_id", "review_time"), "reviews")
+
+
 def metadata_files(spark: SparkSession, data_dir: str) -> str:
     """The catalogue as JSON Lines."""
     return _json(load_table(spark, data_dir, "product_meta").select("asin", "brand"), "metadata")
@@ -59,7 +65,9 @@ def listed_pair_files(spark: SparkSession, data_dir: str) -> str:
 
 def _json(rows: DataFrame, label: str) -> str:
     path = scratch.new_path(rows.sparkSession, label)
-    rows.write.json(path)
+    rows.write.option("timeZone", "UTC").json(
+        path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    )
     return path
 
 

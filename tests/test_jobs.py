@@ -6,7 +6,7 @@ import pytest
 
 from starlode.cli import main
 from starlode.jobs import prediction, reports
-from starlode.sources.readers import read_ratings
+from starlode.sources.readers import read_holdout, read_ratings
 from starlode.sources.tables import load_table
 from tests.helpers import folder_text, rows_of, write_lines
 
@@ -212,3 +212,31 @@ def test_exported_ratings_decode_to_the_reviews(spark, data_dir, tmp_path):
         .join(spark.read.parquet(str(tmp_path / "items")), "item_id")
     )
     assert rows_of(decoded.select(*exported.columns)) == rows_of(exported)
+
+
+def test_related_products_come_back_under_their_asins(run, tmp_path):
+    reviewers = {"007": "abc", "10": "abcd", "": "ab", "x,y ": "e", "2": "e"}
+    objects = [{"asin": x, "reviewer_id": r, "overall": 5} for x in reviewers for r in reviewers[x]]
+    objects += [objects[0], {"asin": "2", "reviewer_id": "a", "overall": 4.5}]
+    path = write_lines(tmp_path / "reviews.json", map(json.dumps, objects))
+    run("related-products", path, tmp_path / "out", "--support", 3, "--threshold", 0.6)
+    assert folder_text(tmp_path / "out" / "similar").splitlines() == [
+        "asin_a,asin_b,similarity",
+        f'"",007,{2 / 3}',
+        "007,10,0.75",
+        '2,"x,y ",1.0',
+    ]
+    assert (tmp_path / "out" / "frequent.txt").read_text() == "('007'), ('10')\n('007', '10')\n"
+    written = {entry.name for entry in (tmp_path / "out").glob("[a-z]*")}
+    assert written == {"ratings", "users", "items", "similar", "frequent.txt"}
+    with pytest.raises(SystemExit, match="already exists"):
+        run("related-products", path, tmp_path / "out")
+
+
+def test_a_split_holds_out_each_users_latest_rating(spark, run, tmp_path):
+    lines = ["1,10,1,99", "1,10,2,5", "1,20,3,7", "2,10,4,", "2,20,0,", "3,10,5,1", "3,20,,9"]
+    path = write_lines(tmp_path / "ratings.csv", ["user,item,rating,ts", *lines])
+    run("split-ratings", path, tmp_path / "training", tmp_path / "holdout")
+    training = read_ratings(spark, str(tmp_path / "training")).drop("line_no")
+    assert rows_of(training) == [(1, 10, 2, 5), (2, 10, 4, None), (3, 10, 5, 1)]
+    assert rows_of(read_holdout(spark, str(tmp_path / "holdout"))) == [(1, 20, 3), (2, 20, 0)]
