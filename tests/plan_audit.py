@@ -34,6 +34,27 @@ def audited(query, *arguments):
     return result
 
 
+def scans_of(action):
+    """Every scan behind the tables that an action stores: its columns, and if it is shuffled."""
+
+    def visit(node, is_shuffled):
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan"):
+            scans.append((set(node.schema().fieldNames()), is_shuffled))
+        if name == "Exchange" or "CoGroups" in name:
+            is_shuffled = name == "Exchange"
+        for at in range(children.size()):
+            visit(children.apply(at), is_shuffled)
+
+    def visit_plan(rows, path):
+        visit(rows._jdf.queryExecution().executedPlan().initialPlan(), False)
+
+    scans = []
+    with watching_writes(visit_plan):
+        action()
+    return scans
+
+
 @contextmanager
 def watching_writes(watcher):
     """Call ``watcher(rows, path)`` after each Parquet write of this thread and those it starts."""

@@ -27,7 +27,7 @@ from tests.helpers import (
     table,
     vectors,
 )
-from tests.plan_audit import watching_writes
+from tests.plan_audit import scans_of
 
 BIG = 3_000_000_000
 BRIEF = AlsSettings(iterations=3)
@@ -71,25 +71,9 @@ def test_factors_are_optimal_and_depend_on_neither_slices_nor_partitions(spark,
         assert all(ours[key] == pytest.approx(theirs[key], abs=1e-4) for key in ours)
 
 
-def shuffled_inputs(node, is_shuffled=False):
-    """The columns of every table that reaches a shuffle, and of every other, in a physical plan."""
-    name, children = node.nodeName(), node.children()
-    if name.startswith("Scan"):
-        yield set(node.schema().fieldNames()), is_shuffled
-    if name == "Exchange" or "CoGroups" in name:
-        is_shuffled = name == "Exchange"
-    for at in range(children.size()):
-        yield from shuffled_inputs(children.apply(at), is_shuffled)
-
-
 def test_no_half_step_moves_the_ratings(strained):
-    trainer, scans = AlsTrainer(table(strained, RATED, planted(200))), []
-
-    def note_scans(rows, path):
-        scans.extend(shuffled_inputs(rows._jdf.queryExecution().executedPlan().initialPlan()))
-
-    with watching_writes(note_scans):
-        trainer.fit(AlsSettings(iterations=2))
+    trainer = AlsTrainer(table(strained, RATED, planted(200)))
+    scans = scans_of(lambda: trainer.fit(AlsSettings(iterations=2)))
     moved = [is_shuffled for columns, is_shuffled in scans if "block" in columns]
     assert len(moved) >= 4 and not any(moved)
     assert strained.catalog.listTables() == []
