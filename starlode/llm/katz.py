@@ -6,29 +6,32 @@
 Counts are discounted by Good-Turing, and ``weight(h)`` hands exactly the freed mass to the other
 words. What the unigrams free is the probability of meeting an unknown word.
 
-The model is a table of shards, none of which is broadcast. As in Brants et al. (2007) an n-gram
-lives with all others that end in the same two words, so one request finds it and everything that
-it backs off to. Each block of texts sends its distinct n-grams once, however often they occur.
-N-grams are arrays with one row per word, the newest first, padded with ``NOTHING``.
+The model is two tables of shards (:mod:`starlode.llm.ngrams`), one of counts and one of weights.
+Both are written once, bucketed by shard, and are neither broadcast nor shuffled. Only packets of
+numbers travel: each block of texts sends its distinct n-grams once, however often they occur.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlode.llm.arrays import below, mix, offsets_of, ranges, starts_run, sums_of
-from starlode.llm.lexicon import NOTHING, START, Blocks, Lexicon, Unigrams
+from starlode.llm import ngrams
+from starlode.llm.arrays import offsets_of, ranges, starts_run, sums_of
+from starlode.llm.lexicon import FIRST_WORD, NOTHING, START, Blocks, Lexicon, Unigrams
+from starlode.llm.ngrams import Level, Placement
 from starlode.llm.packets import deal, pack, unpack
 from starlode.llm.tasks import map_pieces, pieces_of
-from starlode.scratch import materialize, materialize_measured, release
+from starlode.llm.words import utf8
+from starlode.operators.sizing import n_buckets_for
+from starlode.operators.skew import MAX_BROADCAST_KEYS
+from starlode.scratch import materialize, materialize_bucketed
 
 # Discounted counts are whole multiples of 1 / UNIT, so their sums do not depend on any order.
 UNIT = 1 << 16
@@ -37,11 +40,12 @@ UNIT = 1 << 16
 LEAST_DISCOUNT = UNIT // 128
 
 _PACKETS = "shard long, sender long, n_rows long, payload binary"
+_COUNTS = "shard long, counts binary, spectra array<long>"
+_WEIGHTS = "shard long, weights binary"
 _SCORES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, unigram_score double, "
     "score double"
 )
-_STORED = -1
 _ONE = np.float32(1).view(np.uint32)
 
 # Blocks are scored in turns, each of which frees its shuffle files before the next.
@@ -66,11 +70,12 @@ class KatzSettings:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``shards`` holds every n-gram with its count and weight; ``corpus`` is what was fitted."""
+    """``counts`` and ``weights`` have a row per shard; ``corpus`` is what was fitted."""
 
     lexicon: Lexicon
     estimator: "Estimator"
-    shards: DataFrame
+    counts: DataFrame
+    weights: DataFrame
     corpus: Blocks
 
     @classmethod
@@ -86,39 +91,51 @@ class KatzModel:
         is_training = F.lit(True) if is_training is None else is_training
         lexicon = Lexicon.learn(docs.where(is_training))
         corpus = lexicon.encode(docs, is_training)
-        n_shards = math.ceil((lexicon.unigrams.n_tokens + 1) / settings.shard_tokens)
-        estimator = Estimator(settings, lexicon.unigrams, n_shards)
+        placement = _placement(corpus, lexicon.unigrams, settings.shard_tokens)
+        estimator = Estimator(settings, lexicon.unigrams, placement)
+        n_buckets = n_buckets_for(docs.sparkSession, placement.n_shards)
 
         occurrences = map_pieces(corpus.table, estimator.send_counts, _PACKETS, "tokens", 1)
-        n_cells = (settings.order - 1) * (settings.max_discounted + 2)
-        counted, spectra = materialize_measured(
-            _by_shard(occurrences, estimator.count, f"{_PACKETS}, spectra array<long>"),
-            **{f"n{at}": f"coalesce(sum(spectra[{at}]), 0)" for at in range(n_cells)},
-        )
-        estimator = estimator.with_discounts(np.array([spectra[f"n{at}"] for at in range(n_cells)]))
-
-        counts = counted.drop("spectra")
-        masses = map_pieces(counts, estimator.send_masses, _PACKETS, "payload", 1)
-        shards = materialize(_by_shard(counts.unionByName(masses), estimator.weigh, _PACKETS))
-        release(counted)
-        return cls(lexicon, estimator, shards, corpus)
+        by_shard = occurrences.repartition(n_buckets, "shard").sortWithinPartitions("shard")
+        counted = by_shard.mapInArrow(estimator.count, _COUNTS)
+        counts = materialize_bucketed(counted, "shard", n_buckets)
+        spectra = np.zeros((settings.order - 1, settings.max_discounted + 2), np.int64)
+        for cell, n in counts.select(F.posexplode("spectra")).groupBy("pos").sum("col").collect():
+            spectra.flat[cell] = n
+        fitted, counts = estimator.with_discounts(spectra), counts.drop("spectra")
+
+        masses = map_pieces(counts, fitted.send_masses, _PACKETS, "counts", 1)
+        together = counts.groupBy("shard").cogroup(masses.groupBy("shard"))
+        weighed = together.applyInArrow(lambda own, sent: fitted.weigh(own, sent), _WEIGHTS)
+        weights = materialize_bucketed(weighed, "shard", n_buckets)
+        return cls(lexicon, fitted, counts, weights, corpus)
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """``doc_id, is_training, n_tokens, n_known, unigram_score, score`` for every row.
 
-        The rows are ``docs``, or else all that :meth:`fit` was given. Scores are log10
-        probabilities of the whole text with its end token, which is all an empty or null text
-        has. Without training rows every token is unknown, and both scores are 0.
+        The rows are ``docs``, or else all that :meth:`fit` was given; an empty table stays empty.
+        Scores are log10 probabilities of the whole text with its end token, which is all an empty
+        or null text has. Without training rows every token is unknown, and both scores are 0. A
+        text is never cut, and takes about forty times its size in memory.
         """
         blocks = self.corpus if docs is None else self.lexicon.encode(docs, F.lit(False))
-        n_turns = max(1, min(_TURNS, blocks.n_blocks))
+        estimator, n_turns = self.estimator, max(1, min(_TURNS, blocks.n_blocks))
+        shards, address = self.weights.join(self.counts.hint("merge"), "shard", "left"), ["shard"]
+        # A model far smaller than the texts is copied, so that no shard has too much to answer.
+        n_copies = blocks.n_blocks // (n_turns * estimator.placement.n_shards) + 1
+        if n_copies > 1:
+            shards = shards.selectExpr("*", f"explode(sequence(0L, {n_copies - 1})) AS copy")
+            address.append("copy")
 
         def turn(number: int) -> DataFrame:
             own = blocks.table.where(f"pmod(xxhash64(block), {n_turns}) = {number}")
-            requests = map_pieces(own, self.estimator.send_requests, _PACKETS, "tokens", 1)
-            answers = _by_shard(self.shards.unionByName(requests), self.estimator.answer, _PACKETS)
-            together = own.groupBy("block").cogroup(answers.groupBy("sender"))
-            return materialize(together.applyInArrow(self.estimator.evaluate(), _SCORES))
+            requests = map_pieces(own, estimator.send_requests, _PACKETS, "tokens", 1)
+            requests = requests.selectExpr("*", f"pmod(hash(sender), {n_copies}L) AS copy")
+            asked = shards.groupBy(*address).cogroup(requests.groupBy(*address))
+            answers = asked.applyInArrow(lambda held, sent: estimator.answer(held, sent), _PACKETS)
+            answered = own.groupBy("block").cogroup(answers.groupBy("sender"))
+            scores = answered.applyInArrow(lambda block, got: estimator.scores(block, got), _SCORES)
+            return materialize(scores)
 
         return reduce(DataFrame.unionByName, map(turn, range(n_turns)))
 
@@ -145,113 +162,121 @@ class Estimator:
 
     settings: KatzSettings
     unigrams: Unigrams
-    n_shards: int
+    placement: Placement
     losses: np.ndarray | None = None
 
     def with_discounts(self, spectra: np.ndarray) -> "Estimator":
         counts, n_words = self.unigrams.spectrum()
         width = self.settings.max_discounted + 2
         of_words = np.bincount(np.minimum(counts, width), n_words, width + 1)[:width]
-        rows = [of_words, *spectra.reshape(-1, width)]
+        rows = [of_words, *spectra]
         return replace(self, losses=np.array([good_turing(row) for row in rows]))
 
     def discounted(self, order: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
         return counts * UNIT - self.losses[order - 1, np.minimum(counts, self.losses.shape[1] - 1)]
 
     def send_counts(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """A block's distinct training n-grams with their counts."""
-        grams, lengths = self._grams(block)
-        is_training = block["is_training"][0].values.to_numpy(zero_copy_only=False)
-        grams = grams.compress(np.repeat(is_training, lengths + 1), axis=1)
-        yield self._send(block["block"][0].as_py(), _summed(grams, [np.ones_like(grams[0])]))
-
-    def count(self, shard: int, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard's n-grams of every order from 2, and how many of them have each small count."""
+        """A block's distinct training n-grams with their counts, and its hot pairs with none."""
+        n = self.settings.order
+        grams, numbers = ngrams.distinct(_training_grams(block, n))
+        hot, _ = ngrams.distinct(grams[:2].compress(self.placement.hot_places(grams) >= 0, axis=1))
+        rows = np.hstack([np.vstack([grams, np.bincount(numbers)]), ngrams.padded(hot, n + 1)])
+        yield self._send(block["block"][0].as_py(), rows)
+
+    def count(self, packets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shard's n-grams, and how many of each order have each small count."""
         n, width = self.settings.order, self.settings.max_discounted + 2
-        held, n_merged = [], self.settings.shard_tokens
-        for piece in pieces:
-            held.append(unpack(piece["payload"], n + 1))
-            if sum(part.shape[1] for part in held) > 2 * n_merged:
-                held = [_summed(*np.split(np.hstack(held), [n]))]
-                n_merged = max(n_merged, held[0].shape[1])
-        rows, kept, spectra = np.hstack(held), [], []
-        for order in range(n, 1, -1):
-            rows[order:n] = NOTHING
-            rows = _summed(rows[:n], rows[n:])
-            events = np.minimum(rows[n][rows[0] != START], width)
-            spectra[:0] = np.bincount(events, minlength=width + 1)[:width]
-            kept.append(rows.compress(rows[n] >= self.settings.min_count, axis=1))
-        yield _stored(shard, np.hstack(kept)).append_column("spectra", pa.array([spectra]))
+        for shard, pieces in groupby(_pieces(packets), lambda piece: piece["shard"][0].as_py()):
+            held, n_merged = [], self.settings.shard_tokens
+            for piece in pieces:
+                held.append(unpack(piece["payload"], n + 1))
+                if sum(part.shape[1] for part in held) > 2 * n_merged:
+                    held = [ngrams.merged(np.hstack(held))]
+                    n_merged = max(n_merged, held[0].shape[1])
+            rows, spectra = ngrams.merged(np.hstack(held)), []
+            for level in ngrams.levels_of(rows, self.placement):
+                counts = np.minimum(level.counts[self._are_events(level, shard)], width)
+                spectra.extend(np.bincount(counts, minlength=width + 1)[:width])
+            if self.settings.min_count > 1:
+                rows[n - 1][rows[n] < self.settings.min_count] = NOTHING
+                rows = ngrams.merged(rows)
+            stored = {"shard": [shard], "counts": ngrams.to_payload(rows), "spectra": [spectra]}
+            yield pa.record_batch(stored)
 
     def send_masses(self, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Per context, the discounted counts of its words in it and in the next shorter one."""
-        n = self.settings.order
-        rows = unpack(shard["payload"], n + 1)
-        events = rows.compress(rows[0] != START, axis=1)
-        grams, orders = events[:n], np.count_nonzero(events[:n], axis=0)
-        masses = [
-            self.discounted(orders, events[n]),
-            self.discounted(orders - 1, self._count_among(rows, _shortened(grams))),
-        ]
-        contexts = np.vstack([grams[1:], np.full(len(orders), NOTHING)])
-        yield self._send(shard["shard"][0].as_py(), _summed(contexts, masses))
-
-    def weigh(self, shard: int, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A finished shard: n-grams, counts, and weights as float bits relative to those of 1."""
-        n = self.settings.order
-        rows, masses = np.zeros((n + 1, 0), np.int64), np.zeros((n + 2, 0), np.int64)
-        for piece in pieces:
-            if piece["sender"][0].as_py() == _STORED:
-                rows = unpack(piece["payload"], n + 1)
+        n, number, shorter, rows = self.settings.order, shard["shard"][0].as_py(), None, []
+        for order, level in enumerate(self._levels(shard["counts"]), 2):
+            if shorter is None:
+                below = self.unigrams.count(level.grams[0])
             else:
-                masses = np.hstack([masses, unpack(piece["payload"], n + 2)])
-                masses = _summed(masses[:n], masses[n:])
-        contexts, (used, used_below) = masses[:n], masses[n:]
-        total, total_below = (
-            UNIT * self._count_among(rows, grams) for grams in (contexts, _shortened(contexts))
-        )
-        weights = (total - used) / total / ((total_below - used_below) / total_below)
-        bits = weights.astype(np.float32).view(np.uint32) ^ _ONE
-        entries = np.hstack([np.vstack([rows, 0 * rows[n]]), np.vstack([contexts, 0 * bits, bits])])
-        yield _stored(shard, _summed(entries[:n], entries[n:]))
+                below = shorter.counts[shorter.places_of(level.grams)]
+            events = np.flatnonzero(self._are_events(level, number))
+            masses = self.discounted(order, level.counts), self.discounted(order - 1, below)
+            contexts = level.grams[1:].take(events, axis=1)
+            rows.append(ngrams.summed(contexts, (mass[events] for mass in masses), n))
+            rows[-1][n:] ^= self._usual_masses(order)
+            shorter = level
+        yield self._send(number, np.hstack(rows))
+
+    def weigh(self, shard: pa.Table, packets: pa.Table) -> pa.Table:
+        """A shard's weights in single precision: of its lone words, then of each level."""
+        n, number = self.settings.order, (shard if len(shard) else packets)["shard"][0].as_py()
+        masses = unpack(packets["payload"].combine_chunks(), n + 2)
+        words = number + self.placement.n_shards * np.arange(self._n_words_per_shard)
+        levels = [Level(words[None], self.unigrams.count(words))]
+        levels += self._levels(shard["counts"].combine_chunks())[:-1]
+        orders, weights = np.count_nonzero(masses[:n], axis=0), []
+        for order, level in enumerate(levels, 1):
+            own = masses.compress(orders == order, axis=1)
+            places, addends = level.places_of(own), own[n:] ^ self._usual_masses(order + 1)
+            used, used_below = (ngrams.totals(places, x, len(level.counts)) for x in addends)
+            if order > 2:
+                below = levels[order - 2].counts[levels[order - 2].places_of(level.grams)]
+            else:
+                below = self.unigrams.count(level.grams[0]) if order > 1 else self.unigrams.n_tokens
+            total, total_below = (UNIT * np.maximum(count, 1) for count in (level.counts, below))
+            weights.append((total - used) / total / ((total_below - used_below) / total_below))
+        stored = np.concatenate(weights).astype("<f4").tobytes()
+        return pa.table({"shard": [number], "weights": [stored]})
 
     def send_requests(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """A block's distinct n-grams and words."""
-        yield self._send(block["block"][0].as_py(), _requests(self._grams(block)[0])[0])
+        """A block's distinct n-grams, words and hot pairs."""
+        grams, _ = _grams(block, self.settings.order)
+        yield self._send(block["block"][0].as_py(), self._requests(grams)[0])
 
-    def answer(self, shard: int, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer(self, shard: pa.Table, requests: pa.Table) -> pa.Table:
         """For each request, the counts of its last 2 to n words and weights of the last 2 to n - 1.
 
-        The weight of a lone word takes the first place.
+        The weight of a lone word takes the first place. Weights travel as the bits in which they
+        differ from 1, so that of an unseen context is 0.
         """
+        grams = unpack(requests["payload"].combine_chunks(), self.settings.order)
+        levels = self._levels(shard["counts"].combine_chunks().drop_null())
+        bits = utf8(shard["weights"].combine_chunks())[0].view("<u4") ^ _ONE
+        sizes = [self._n_words_per_shard, *(len(level.counts) for level in levels[:-1])]
+        of_words, *weights, _ = np.split(bits, np.cumsum(sizes))
+
+        places = [level.places_of(grams) for level in levels]
+        stored = zip([*(level.counts for level in levels), *weights], places + places)
+        columns = [np.append(values, 0)[at] for values, at in stored]
+        if len(of_words):
+            lone = np.flatnonzero(grams[1] == NOTHING)
+            columns[0][lone] = of_words[grams[0][lone] // self.placement.n_shards]
+        payload = pack(columns, offsets_of(requests["n_rows"].to_numpy())[:-1])
+        return requests.select(["shard", "sender", "n_rows"]).append_column("payload", payload)
+
+    def scores(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """A block's documents, scored from the answers to its requests."""
         n = self.settings.order
-        keys, counts, weights = pd.Index([], np.uint64), np.zeros(1, int), np.zeros(1, int)
-        for piece in pieces:
-            if piece["sender"][0].as_py() == _STORED:
-                rows = unpack(piece["payload"], n + 2)
-                keys = pd.Index(_keys(rows[:n]))
-                counts, weights = np.pad(rows[n:], [(0, 0), (0, 1)])
-                continue
-            grams = unpack(piece["payload"], n)
-            places = [keys.get_indexer(_keys(grams[:order])) for order in range(2, n + 1)]
-            columns = [counts[at] for at in places] + [weights[at] for at in places[:-1]]
-            columns[0] = np.where(grams[1] == NOTHING, weights[places[0]], columns[0])
-            payload = pack(columns, offsets_of(piece["n_rows"].to_numpy())[:-1])
-            yield piece.drop_columns("payload").append_column("payload", payload)
-
-    def evaluate(self) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        """The function that scores a block's documents from the answers to its requests."""
-        return lambda block, answers: self._scores(block.combine_chunks().to_batches()[0], answers)
-
-    def _scores(self, block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
-        n, (grams, lengths) = self.settings.order, self._grams(block)
-        asked, gram_of, word_of = _requests(grams)
+        grams, lengths = _grams(block, n)
+        asked, gram_of, *context_of = self._requests(grams)
         received = unpack(answers.sort_by("shard")["payload"].combine_chunks(), 2 * n - 3)
         place = np.empty(asked.shape[1], np.int64)
-        place[deal(self._shard_of(asked))[0]] = np.arange(len(place))
-        found = received.take(place[gram_of], axis=1)
-        counts = [self.unigrams.count(grams[0]), *found[: n - 1]]
-        weights = [received[0][place[word_of]], *found[n - 1 :]]
+        place[deal(self.placement.shard_of(asked))[0]] = np.arange(len(place))
+        counts = [self.unigrams.count(grams[0]), *received[: n - 1].take(place[gram_of], axis=1)]
+        requested = zip([received[0], *received[n - 1 :]], context_of + [gram_of] * n)
+        weights = [column[place[request]] for column, request in requested]
 
         # The context of the n-gram at one place is the shorter n-gram at the place before.
         here = np.flatnonzero(grams[0] != START)
@@ -282,98 +307,90 @@ class Estimator:
         unknown = total - int(self.discounted(1, distinct) @ n_words)
         return np.where(counts > 0, self.discounted(1, counts), unknown) / total
 
-    def _grams(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams that end before each text and at its tokens, and the texts' lengths."""
-        n, lengths = self.settings.order, block["lengths"][0].values.to_numpy()
-        firsts = offsets_of(lengths + n)
-        padded = np.full(firsts[-1], START)
-        padded[ranges(firsts[:-1] + n, lengths)] = unpack(block["tokens"], 1)[0]
-        ends = ranges(firsts[:-1] + n - 1, lengths + 1)
-        return np.array([padded[ends - back] for back in range(n)]), lengths
-
-    def _count_among(self, rows: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The counts of n-grams of any order; those of two words or more must be in ``rows``."""
-        n, orders = self.settings.order, np.count_nonzero(grams, axis=0)
-        counts = np.append(rows[n], 0)[pd.Index(_keys(rows[:n])).get_indexer(_keys(grams))]
-        counts[orders == 1] = self.unigrams.count(grams[0][orders == 1])
-        counts[orders == 0] = self.unigrams.n_tokens
-        return counts
-
-    def _shard_of(self, grams: np.ndarray) -> np.ndarray:
-        return below(_keys(grams[:2]), self.n_shards)
+    @property
+    def _n_words_per_shard(self) -> int:
+        return math.ceil((FIRST_WORD + self.unigrams.n_words) / self.placement.n_shards)
+
+    def _usual_masses(self, order: int) -> np.ndarray:
+        """The masses of an n-gram seen once. Others travel as the bits in which they differ."""
+        return self.discounted(np.array([[order], [order - 1]]), np.ones((2, 1), np.int64))
+
+    def _levels(self, payload: pa.Array) -> list[Level]:
+        rows = ngrams.from_payload(payload, self.settings.order)
+        return ngrams.levels_of(rows, self.placement, self.settings.min_count)
+
+    def _are_events(self, level: Level, shard: int) -> np.ndarray:
+        """Whether each n-gram predicts a token and is no copy of another shard's hot pair."""
+        are_events = level.grams[0] != START
+        if len(level.grams) == 2:
+            are_events &= self.placement.shard_of(level.grams) == shard
+        return are_events
+
+    def _requests(self, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Distinct requests, and for each n-gram that for its counts, its word and its pair."""
+        whole, gram_of = ngrams.distinct(grams)
+        words, word_of = ngrams.distinct(grams[:1])
+        hot, pair_of = np.flatnonzero(self.placement.hot_places(grams) >= 0), gram_of.copy()
+        pairs, numbers = ngrams.distinct(grams[:2].take(hot, axis=1))
+        pair_of[hot] = whole.shape[1] + words.shape[1] + numbers
+        asked = np.hstack([whole, *(ngrams.padded(short, len(grams)) for short in (words, pairs))])
+        return asked, gram_of, whole.shape[1] + word_of, pair_of
 
     def _send(self, sender: int, rows: np.ndarray) -> pa.RecordBatch:
-        order, firsts, shards = deal(self._shard_of(rows))
-        return _packets(shards, sender, rows.take(order, axis=1), firsts)
-
-
-def _keys(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each n-gram, to which padding makes no difference."""
-    keys = np.zeros(grams.shape[1], np.uint64)
-    for words, factor in zip(grams, mix(np.arange(len(grams))) | np.uint64(1)):
-        keys += words.view(np.uint64) * factor
-    return keys
-
-
-def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in order of appearance, and which of them each given one is."""
-    numbers, keys = pd.factorize(_keys(grams))
-    examples = np.empty(len(keys), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return grams.take(examples, axis=1), numbers
-
-
-def _summed(grams: np.ndarray, values: Iterable[np.ndarray]) -> np.ndarray:
-    """The distinct n-grams, with the sums of their values as further rows."""
-    distinct, numbers = _distinct(grams)
-    rows = list(distinct)
-    for addends in values:
-        rows.append(np.zeros(distinct.shape[1], np.int64))
-        np.add.at(rows[-1], numbers, addends)
-    return np.array(rows)
-
-
-def _shortened(grams: np.ndarray) -> np.ndarray:
-    """N-grams without their oldest word."""
-    return np.vstack([grams[:-1] * (grams[1:] != NOTHING), np.full(grams.shape[1], NOTHING)])
-
-
-def _requests(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams and lone words, and for each given n-gram its place and its word's."""
-    distinct, gram_of = _distinct(grams)
-    word_of, words = pd.factorize(grams[0])
-    lone = np.pad(words[None], [(0, len(grams) - 1), (0, 0)], constant_values=NOTHING)
-    return np.hstack([distinct, lone]), gram_of, distinct.shape[1] + word_of
-
-
-def _packets(
-    shards: np.ndarray, sender: int, rows: np.ndarray, firsts: np.ndarray
-) -> pa.RecordBatch:
-    columns = [shards, np.full(len(shards), sender), np.diff(firsts, append=rows.shape[1])]
-    return pa.record_batch([*columns, pack(rows, firsts)], ["shard", "sender", "n_rows", "payload"])
-
-
-def _stored(shard: int, rows: np.ndarray) -> pa.RecordBatch:
-    return _packets(np.array([shard]), _STORED, rows, np.array([0]))
-
-
-def _by_shard(
-    packets: DataFrame,
-    step: Callable[[int, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Stream each shard's packets through ``step``: its stored rows first, in a piece apart."""
+        order, firsts, shards = deal(self.placement.shard_of(rows[: self.settings.order]))
+        return pa.record_batch(
+            {
+                "shard": shards,
+                "sender": np.full(len(shards), sender),
+                "n_rows": np.diff(firsts, append=len(order)),
+                "payload": pack(rows.take(order, axis=1), firsts),
+            }
+        )
 
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            opens = starts_run(batch["shard"].to_numpy(), batch["sender"].to_numpy() == _STORED)
-            bounds = [*np.flatnonzero(opens), len(batch)]
-            for run in (batch[start:end] for start, end in zip(bounds, bounds[1:])):
-                yield from (run[piece] for piece in pieces_of(run["payload"]))
 
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, own in groupby(pieces(batches), lambda piece: piece["shard"][0].as_py()):
-            yield from step(shard, own)
+def _placement(corpus: Blocks, unigrams: Unigrams, shard_tokens: int) -> Placement:
+    """Shards for a corpus, and the exact counts of the pairs that would fill half of one.
 
-    ordered = packets.repartition("shard").sortWithinPartitions("shard", "sender")
-    return ordered.mapInArrow(apply, schema)
+    In a corpus so large that those could not be broadcast, it takes more to be hot.
+    """
+    least = max(shard_tokens // 2, math.ceil(unigrams.n_tokens / MAX_BROADCAST_KEYS))
+    count_pairs = partial(_pairs_of_frequent_words, unigrams, least)
+    pairs = map_pieces(corpus.table, count_pairs, "pair long, n long", "tokens", 1)
+    hot = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(f"n >= {least}").toArrow()
+    keys, counts = hot["pair"].to_numpy().view(np.uint64), hot["n"].to_numpy()
+    n_shards = math.ceil((unigrams.n_tokens + 1) / shard_tokens)
+    return Placement(n_shards, np.sort(keys), counts[np.argsort(keys)])
+
+
+def _pairs_of_frequent_words(
+    unigrams: Unigrams, least: int, block: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    pairs = _training_grams(block, 2)
+    distinct_counts, n_words = unigrams.spectrum()
+    first_rarer = FIRST_WORD + n_words[distinct_counts >= least].sum()
+    keys = ngrams.keys_of(pairs.compress(pairs.max(axis=0) < first_rarer, axis=1))
+    yield pa.record_batch([*np.unique(keys.view(np.int64), return_counts=True)], ["pair", "n"])
+
+
+def _grams(block: pa.RecordBatch | pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that end before each text and at its tokens, and the texts' lengths."""
+    lengths = block["lengths"][0].values.to_numpy()
+    firsts = offsets_of(lengths + n)
+    tokens = np.full(firsts[-1], START)
+    tokens[ranges(firsts[:-1] + n, lengths)] = unpack(pa.array([block["tokens"][0]]), 1)[0]
+    ends = ranges(firsts[:-1] + n - 1, lengths + 1)
+    return np.array([tokens[ends - back] for back in range(n)]), lengths
+
+
+def _training_grams(block: pa.RecordBatch, n: int) -> np.ndarray:
+    grams, lengths = _grams(block, n)
+    is_training = block["is_training"][0].values.to_numpy(zero_copy_only=False)
+    return grams.compress(np.repeat(is_training, lengths + 1), axis=1)
+
+
+def _pieces(packets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packets that are sorted by shard, in pieces of bounded size and of one shard."""
+    for batch in packets:
+        bounds = [*np.flatnonzero(starts_run(batch["shard"].to_numpy())), len(batch)]
+        for run in (batch[start:end] for start, end in zip(bounds, bounds[1:])):
+            yield from (run[piece] for piece in pieces_of(run["payload"]))

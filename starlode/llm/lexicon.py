@@ -46,7 +46,11 @@ class Unigrams:
 
     def count(self, ids: np.ndarray) -> np.ndarray:
         """How often each id occurs in training; ``START`` once per text."""
-        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+        largest, counts = ids.max(initial=0), np.append(self.counts, 0)
+        if largest > 8 * len(ids):
+            return counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+        n_ids = np.diff(np.minimum(self.first_ids, largest + 1), append=largest + 1)
+        return np.repeat(counts, n_ids)[ids]
 
     def spectrum(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct counts of words, and how many words have each."""

@@ -19,7 +19,7 @@ from starlode.llm.style_tree import extract_main_text
 from starlode.llm.token_counts import TokenCounter
 from starlode.llm.toxicity import ToxicityModel
 from starlode.llm.vector_codes import ProductQuantizer, with_group_errors
-from starlode.scratch import release
+from starlode.scratch import materialize_only, release
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 COUNTING_VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -75,16 +75,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``base_score`` is that under smoothed word frequencies alone, for comparison.
     """
-    model = KatzModel.fit(load(spark, data_dir, "documents"), ~held_out(TEXT_FOLDS))
-    return model.score().selectExpr(
-        "doc_id",
-        "NOT is_training AS held_out",
-        "n_tokens",
-        "n_known",
-        f"{model.lexicon.unigrams.n_tokens}L AS train_tokens",
-        "unigram_score AS base_score",
-        "score",
-    )
+
+    def scores() -> DataFrame:
+        model = KatzModel.fit(load(spark, data_dir, "documents"), ~held_out(TEXT_FOLDS))
+        return model.score().selectExpr(
+            "doc_id",
+            "NOT is_training AS held_out",
+            "n_tokens",
+            "n_known",
+            f"{model.lexicon.unigrams.n_tokens}L AS train_tokens",
+            "unigram_score AS base_score",
+            "score",
+        )
+
+    return materialize_only(spark, scores)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starlode.llm import lexicon
 from starlode.llm.katz import LEAST_DISCOUNT, UNIT, KatzModel, KatzSettings, good_turing
+from starlode.llm.ngrams import from_payload, merged, to_payload
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, tokens
+from tests.plan_audit import scans_of
 
 START, END, UNKNOWN = " start", " end", " unknown"
 
@@ -100,6 +103,35 @@ def test_scores_equal_the_plain_model(request, monkeypatch, session, settings):
         assert (row.unigram_score, row.score) == pytest.approx((unigram_score, plain.score(text)))
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_a_hot_word_pair_is_shared_among_shards(spark, order):
+    rng = random.Random(16)
+    texts = [" ".join(f"w{rng.randrange(900)} of the" for _ in range(15)) for _ in range(100)]
+    rows, settings = numbered(texts), KatzSettings(order=order, shard_tokens=600)
+    model = KatzModel.fit(documents(spark, rows), F.col("doc_id") % 4 != 0, settings)
+    plain = PlainKatz([text for doc_id, text in rows if doc_id % 4], settings)
+    found = by_id(model.score())
+    assert [found[id_].score for id_, _ in rows] == pytest.approx([plain.score(x) for _, x in rows])
+
+    placement, payloads = model.estimator.placement, model.counts.toArrow()["counts"]
+    shards = (from_payload(pa.array([payload]), order) for payload in payloads)
+    shares = [np.count_nonzero(placement.hot_places(shard) >= 0) for shard in shards]
+    assert placement.hot_counts.tolist() == [75 * 15]
+    assert max(shares) < 2 * sum(shares) / placement.n_shards
+
+
+def test_scoring_moves_no_part_of_the_model(strained):
+    model = KatzModel.fit(documents(strained, corpus()), settings=KatzSettings(shard_tokens=3000))
+    moved = [moves for names, moves in scans_of(model.score) if names & {"counts", "weights"}]
+    assert len(moved) >= 2 and not any(moved)
+
+
+def test_n_grams_of_huge_ids_are_merged_in_order():
+    rows = np.array([[2**40, 5, 2**40, 5], [2**41, 7, 2**41, 7], [3, 2**42, 3, 4], [1, 2, 3, 4]])
+    stored = from_payload(to_payload(merged(rows)), 3)
+    assert stored.T.tolist() == [[5, 7, 4, 4], [5, 7, 2**42, 2], [2**40, 2**41, 3, 4]]
+
+
 def test_n_grams_seen_once_stay_in_the_model(spark):
     rows = corpus()
     whole = PlainKatz([text for _, text in rows], KatzSettings(min_count=1))
