@@ -63,6 +63,26 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, -1)
 
 
+class HashIndex:
+    """The places of distinct 64-bit hashes. Those that lose their slot go to a smaller index."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._hashes, self._slots = hashes, np.full(4 * len(hashes), -1, np.int32)
+        slots, places = below(hashes, len(self._slots)), np.arange(len(hashes), dtype=np.int32)
+        self._slots[slots] = places
+        self._losers = np.append(np.flatnonzero(self._slots[slots] != places), -1)
+        self._rest = HashIndex(mix(hashes[self._losers[:-1]])) if len(hashes) else None
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted hash, or -1."""
+        if self._rest is None:
+            return np.full(len(wanted), -1)
+        places = self._slots[below(wanted, len(self._slots))].astype(np.int64)
+        taken = np.flatnonzero((self._hashes[places] != wanted) & (places >= 0))
+        places[taken] = self._losers[self._rest.find(mix(wanted[taken]))]
+        return places
+
+
 def batches_of(weights: np.ndarray, budget: int) -> list[slice]:
     """Cut rows into runs that exceed ``budget`` by less than their last row's weight."""
     cuts = [*np.flatnonzero(starts_run(offsets_of(weights)[:-1] // budget)).tolist(), len(weights)]

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from starlode.llm.arrays import below, find, mix, starts_run
+from starlode.llm.arrays import HashIndex, below, find, mix, starts_run
 from starlode.llm.lexicon import NOTHING
 from starlode.llm.packets import pack, unpack
 
@@ -53,7 +52,7 @@ class Level:
 
     def places_of(self, grams: np.ndarray) -> np.ndarray:
         """Where the newest words of each given n-gram stand in this level, or -1."""
-        return self._index.get_indexer(keys_of(grams[: len(self.grams)]))
+        return self._index.find(keys_of(grams[: len(self.grams)]))
 
     def where(self, chosen: np.ndarray) -> "Level":
         if chosen.all():
@@ -61,8 +60,8 @@ class Level:
         return Level(self.grams.compress(chosen, axis=1), self.counts[chosen])
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(keys_of(self.grams))
+    def _index(self) -> HashIndex:
+        return HashIndex(keys_of(self.grams))
 
 
 def levels_of(rows: np.ndarray, placement: Placement, min_count: int = 1) -> list[Level]:
@@ -108,18 +107,24 @@ def from_payload(payload: pa.Array, order: int) -> np.ndarray:
 
 def keys_of(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each n-gram, to which padding makes no difference."""
-    keys = np.zeros(grams.shape[1], np.uint64)
-    for words, factor in zip(grams, mix(np.arange(len(grams))) | np.uint64(1)):
-        keys += words.view(np.uint64) * factor
-    return keys
+    factors = mix(np.arange(len(grams))) | np.uint64(1)
+    return np.einsum("w,wg->g", factors, grams.view(np.uint64))
 
 
 def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in order of appearance, and which of them each given one is."""
-    numbers, keys = pd.factorize(keys_of(grams))
-    examples = np.empty(len(keys), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return grams.take(examples, axis=1), numbers
+    """The distinct n-grams, and which of them each given one is.
+
+    Positions ride in the low bits of the sorted keys. Should two keys agree in all other bits, an
+    n-gram may be listed more than once, which costs a row and changes no sum.
+    """
+    keys, low = keys_of(grams), np.uint64((1 << grams.shape[1].bit_length()) - 1)
+    tagged = keys & ~low
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    is_new, numbers = starts_run(keys[order]), np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    return grams.take(order[np.flatnonzero(is_new)], axis=1), numbers
 
 
 def totals(numbers: np.ndarray, addends: np.ndarray, length: int) -> np.ndarray:

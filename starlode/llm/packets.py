@@ -11,37 +11,57 @@ import pyarrow as pa
 from starlode.llm.arrays import offsets_of, starts_run
 from starlode.llm.words import binary_array, utf8
 
+# This many values and their temporaries stay in the processor's cache.
+_CHUNK = 1 << 15
+
 
 def pack(columns: Sequence[np.ndarray], firsts: Sequence[int] = (0,)) -> pa.Array:
     """Rows of non-negative integers as base-128 varints; a new packet begins at each first row."""
-    values = np.column_stack(columns).ravel()
-    values = values.astype(np.min_scalar_type(largest := int(values.max(initial=0))))
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, largest.bit_length(), 7):
-        sizes += values >= 1 << bits
-    offsets = offsets_of(sizes)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        more = values > 0x7F
-        data[places] = values.astype(np.uint8) | more.view(np.uint8) << 7
-        going_on = np.flatnonzero(more)
-        values, places = values[going_on] >> 7, places[going_on] + 1
-    bounds = offsets[np.asarray(firsts, np.int64) * len(columns)]
-    return binary_array(data, np.append(bounds, len(data)))
+    width, n_rows = len(columns), len(columns[0])
+    chunks, row_ends, step = [np.empty(0, np.uint8)], np.zeros(n_rows + 1, int), _CHUNK // width
+    for start in range(0, n_rows, step):
+        rows = np.column_stack([column[start : start + step] for column in columns])
+        chunk, offsets = _encoded(rows.ravel())
+        chunks.append(chunk)
+        row_ends[start + 1 : start + 1 + step] = row_ends[start] + offsets[width::width]
+    return binary_array(np.concatenate(chunks), row_ends[np.append(firsts, n_rows).astype(int)])
 
 
 def unpack(packets: pa.Array, width: int) -> np.ndarray:
     """The rows of all packets in order, as an array of ``width`` columns."""
     data, _ = utf8(packets)
-    places = np.flatnonzero(data <= 0x7F)
-    values = data[places].astype(np.int64)
-    longer = np.flatnonzero(data[places - 1] > 0x7F)
-    places = places[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[places] & 0x7F
-        going_on = np.flatnonzero(data[places - 1] > 0x7F)
-        longer, places = longer[going_on], places[going_on] - 1
-    return np.ascontiguousarray(values.reshape(-1, width).T)
+    offsets, step = np.flatnonzero(np.append(True, data <= 0x7F)), _CHUNK // width
+    columns = np.empty((width, (len(offsets) - 1) // width), np.int64)
+    for start in range(0, columns.shape[1], step):
+        values = _decoded(data, offsets[width * start : width * (start + step) + 1])
+        columns[:, start : start + step] = values.reshape(-1, width).T
+    return columns
+
+
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of varints, lowest digit first, and their offsets."""
+    values = values.astype(np.min_scalar_type(largest := int(values.max())))
+    shifts = range(0, max(largest.bit_length(), 1), 7)
+    sizes = np.ones(len(values), np.uint8)
+    for shift in shifts[1:]:
+        sizes += values >= 1 << shift
+    offsets = offsets_of(sizes)
+    data = np.empty(offsets[-1] + len(shifts), np.uint8)
+    # Digits that a value lacks land on later values, whose lower digits then overwrite them.
+    for shift in reversed(shifts):
+        rest = values >> shift
+        data[shift // 7 :][offsets[:-1]] = rest.astype(np.uint8) | (rest > 0x7F) * np.uint8(0x80)
+    return data[: offsets[-1]], offsets
+
+
+def _decoded(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The varints between offsets. All are read as far as the longest, then cut to their size."""
+    sizes = np.diff(offsets)
+    values = np.zeros(len(sizes), np.uint32 if (longest := int(sizes.max())) <= 4 else np.uint64)
+    for digit in reversed(range(longest)):
+        values <<= 7
+        values |= data[digit:].take(offsets[:-1], mode="clip") & 0x7F
+    return values & (1 << 7 * sizes.astype(values.dtype)) - 1
 
 
 def deal(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
