@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -51,22 +52,45 @@ _FURNITURE_WORDS = frozenset(
     nav navbar navigation newsletter notice pagination popup promo related share sidebar social
     sponsor sponsored subscribe toolbar""".split()
 )
+# Those of them whose elements hold articles that are not the page's own.
+_ASIDE_WORDS = frozenset("comment comments promo related sponsor sponsored".split())
+# Words that leave a name as plain as it was: "ad-slot" is an advert, "social-impact" a topic.
+_FILLER_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container content global icons inner item
+    items left link links list main media page panel posts primary reader right secondary section
+    site slot stories text thread top unit user widget wrap wrapper""".split()
+)
 # Names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _QUALIFIERS = frozenset(["has", "with", "without", "no", "tag", "category"])
 
+# What importance is multiplied by if the markup declares furniture, and if it only hints at it.
+FURNITURE_PRIOR, HINT_PRIOR = 0.02, 0.7
+
+
+class Declared(NamedTuple):
+    """What an element says of itself. An article inside one that ``is_aside`` is suspect too."""
+
+    prior: float = 1.0
+    is_article: bool = False
+    is_aside: bool = False
+
+
+_PLAIN = Declared()
+
 
 @dataclass(eq=False, slots=True)
 class Branch:
     """A layout element. Pages of one site give the same ``path`` to the same place in a template.
 
     ``style`` is the sequence of its children's labels, with runs of one label written once.
+    ``n_linked`` counts the words of its text that stand in links.
     """
 
     path: int
     parent: "Branch | None" = None
     tag: str = ""
-    is_furniture: bool = False
-    is_article: bool = False
+    declared: Declared = Declared()
+    n_linked: int = 0
     style: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     n_children: dict[str, int] = field(default_factory=dict)
@@ -81,11 +105,16 @@ class Page:
         self._open = [("", self.branches[0])]
         self._n_open: Counter[str] = Counter()
         self._pending: list[str] = []
+        self._in_link = False
 
         parts = _MARKUP.split(source)
         for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._pending.append(_decoded(text))
+                if self._in_link:
+                    self._open[-1][1].n_linked += len(text.split())
+            if tag in ("a", "A"):
+                self._in_link = not slash and "href" in attributes.lower()
             if slash:
                 self._end(tag.lower())
             elif tag:
@@ -98,9 +127,9 @@ class Page:
             if tag in ("br", "hr"):
                 self._pending.append(" ")
             return
-        label, is_furniture, is_article = _describe(tag, attributes)
+        label, declared = _describe(tag, attributes)
         is_block = tag in _TEXT_TAGS or tag in _LAYOUT_TAGS
-        if not is_block and (attributes.endswith("/") or not (is_furniture or is_article)):
+        if not is_block and (attributes.endswith("/") or declared == _PLAIN):
             return
         self._end_block()
         while (top := self._open[-1][0]) in _ENDED_BY.get(tag, ()) or (is_block and top == "p"):
@@ -108,10 +137,10 @@ class Page:
         branch = parent = self._open[-1][1]
         if parent.style[-1:] != [label]:
             parent.style.append(label)
-        if label not in _TEXT_TAGS or is_furniture or is_article:
+        if label not in _TEXT_TAGS or declared != _PLAIN:
             parent.n_children[label] = ordinal = parent.n_children.get(label, 0) + 1
             path = fingerprint(f"{parent.path} {ordinal} {label}")
-            branch = Branch(path, parent, tag, is_furniture, is_article)
+            branch = Branch(path, parent, tag, declared)
             self.branches.append(branch)
         self._open.append((tag, branch))
         self._n_open[tag] += 1
@@ -119,6 +148,7 @@ class Page:
     def _end(self, tag: str) -> None:
         if self._n_open.get(tag):
             self._end_block()
+            self._in_link = False
             while self._pop() != tag:
                 pass
         elif tag in ("p", "br"):
@@ -154,17 +184,23 @@ def fingerprint(text: str | bytes) -> int:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's label, and whether it declares itself furniture or the article."""
+def _describe(tag: str, attributes: str) -> tuple[str, Declared]:
+    """An element's label, and what it declares."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     split = ([w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)] for name in names)
     telling = [words for words in split if words and words[0] not in _QUALIFIERS]
-    is_furniture = (
-        tag in _FURNITURE_TAGS
-        or "hidden" in values
-        or bool(re.search(r"display\s*:\s*none", values.get("style", "")))
-        or any(word in _FURNITURE_WORDS for words in telling for word in words)
-    )
+    hints = [set(words) - _FILLER_WORDS for words in telling if _FURNITURE_WORDS & set(words)]
+    plain_names = [words for words in hints if words <= _FURNITURE_WORDS]
+
     is_article = bool({tag, values.get("role")} & {"article", "main"})
-    return " ".join([tag, *map("-".join, telling)]), is_furniture, is_article
+    if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
+        declared = Declared(0.0, is_aside=True)
+    elif tag in _FURNITURE_TAGS:
+        # Some frameworks wrap the whole page, article and all, in one form.
+        declared = Declared(FURNITURE_PRIOR, is_article, is_aside=tag != "form")
+    elif plain_names:
+        declared = Declared(FURNITURE_PRIOR, is_article, any(_ASIDE_WORDS & x for x in plain_names))
+    else:
+        declared = Declared(HINT_PRIOR if hints else 1.0, is_article)
+    return " ".join([tag, *map("-".join, telling)]), declared

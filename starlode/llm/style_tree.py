@@ -1,209 +1,250 @@
 """The main text of web pages, by site style trees (Yi, Liu and Li, 2003).
 
-The pages of a host are merged into one tree. A node whose layout and text are alike on all its
-pages belongs to the template; the more they vary, the more important it is. Merging is counting:
-each task counts its own pages first, so a host of any size spreads over the cluster. A tree stays a
-table of nodes, from which every page fetches only its own.
-
-Entropy cannot judge a host with one page, nor tell reader comments from the article, since both
-vary. So a branch also has no importance if the markup declares it furniture, or declares an
-article that it lies outside of.
+The pages of a host are merged into one tree. Each node learns how much its layout and its text vary
+from page to page, and how many new words it brings. :mod:`starlode.llm.importance` weighs a page's
+branches by that, with what the markup declares as a prior, and the unimportant ones are removed.
+
+Merging is counting, so a host of any size spreads over the cluster. A tree stays a table of nodes,
+from which every page fetches only its own. Pages are parsed twice: to outline and to prune them.
 """
 
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starlode.llm.dom import Branch, Page, fingerprint
+from starlode.llm.dom import Branch, Declared, Page, fingerprint
+from starlode.llm.importance import Node, importances
 from starlode.llm.tasks import map_pieces
+from starlode.operators.ranking import top_per_key
 from starlode.operators.skew import balanced_join
-from starlode.scratch import materialize, release
+from starlode.scratch import materialize, materialize_only
 
 _HOST = r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?([^/:?#]+)"
 
-# How fast a node's own layout outweighs its descendants as its styles multiply.
-_ATTENUATION = 0.9
+# A block's first and last words are features of their own, as in "Posted by ..." or "... comments".
+EDGE_WORDS = 2
+
+# Pages tell one story if they have the same longest blocks, up to this share of their words.
+STORY_SHARE = 0.8
 
 # Copies of a page on one host are judged once.
 _PAGE = ["host", "digest"]
-_BRANCHES = (
-    "host string, digest long, place long, path long, parent long, has_text boolean, "
-    "has_children boolean"
+_BRANCH = pa.struct(
+    {
+        "place": pa.int32(),
+        "path": pa.int64(),
+        "parent": pa.int32(),
+        "prior": pa.float64(),
+        "is_article": pa.bool_(),
+        "is_aside": pa.bool_(),
+        "has_headline": pa.bool_(),
+        "style": pa.int64(),
+        "n_words": pa.int64(),
+        "n_linked": pa.int64(),
+    }
+)
+_FEATURE = pa.struct({"path": pa.int64(), "feature": pa.int64(), "weight": pa.int64()})
+_OUTLINES = pa.schema(
+    {
+        "host": pa.string(),
+        "digest": pa.int64(),
+        "story": pa.int64(),
+        "branches": pa.list_(_BRANCH),
+        "features": pa.list_(_FEATURE),
+    }
 )
-_NO_PARENT = -1
 
 
 @dataclass(frozen=True)
 class Pruning:
-    """A branch goes if it and all branches in it have less than ``min_importance``.
+    """A branch goes if it has less than ``min_importance``.
 
-    A node can be part of a template if it stands on ``min_pages`` pages, however large its host.
-    Without ``use_markup``, entropy alone decides.
+    The tree has the nodes that stand on ``min_pages`` pages, however large their host. Without
+    ``use_markup`` there is no prior, and the tree alone decides.
     """
 
-    min_importance: float = 0.6
+    min_importance: float = 0.45
     min_pages: int = 3
     use_markup: bool = True
 
 
 def extract_main_text(pages: DataFrame, settings: Pruning = Pruning()) -> DataFrame:
-    """``page_id, url, text`` for every row of ``page_id, url, html``.
+    """``page_id, url, text`` for every row of ``page_id, url, html``; no rows give none.
 
     The text is the page's remaining blocks in order, with character references decoded and one
     blank for every run of white space. A null or empty page has an empty text. A page without a
-    host is judged by its markup alone. If nothing on a page varies, as when a host has only copies
-    of it, entropy removes nothing. Repeated rows count as pages of their own.
+    host is judged without a tree, as is one of which the tree would leave nothing. Repeated rows
+    get the same text. A page is never cut, and takes about thirty times its size in memory.
     """
-    hosted = _with_hosts(pages).withColumn("digest", F.xxhash64("html"))
-    outline = partial(_outline, settings)
-    sources = hosted.where("host != ''").select(*_PAGE, "html")
-    branches = materialize(map_pieces(sources, outline, _BRANCHES, by="html").distinct())
-    nodes = site_style_trees(pages, settings)
-    fields = "place, path, parent, has_text, has_children, n_styles, presentation, content"
-    outlines = (
-        balanced_join(branches, nodes.drop("n_pages"), ["host", "path"], "left")
-        .groupBy(*_PAGE)
-        .agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS branches"))
-    )
-    judge = partial(_find_templates, settings)
-    schema = "host string, digest long, template array<long>"
-    templates = materialize(map_pieces(outlines, judge, schema, by="host"))
-    release(branches, nodes)
-    rows = balanced_join(hosted, templates, _PAGE, "left")
-    prune = partial(_prune, settings)
-    return map_pieces(rows, prune, "page_id long, url string, text string", by="html")
+    hosted = _with_hosts(pages)
+
+    def find_cuts() -> DataFrame:
+        outlines = _outlines(hosted, settings)
+        nodes = materialize(_merged(outlines, settings)).drop("n_pages")
+        own = outlines.select(*_PAGE, F.inline("branches")).drop("style")
+        placed = balanced_join(materialize(own.distinct()), nodes, ["host", "path"], "left")
+        branch = F.struct("place", *placed.drop("place", *_PAGE).columns)
+        by_page = placed.groupBy(*_PAGE).agg(F.sort_array(F.collect_list(branch)).alias("branches"))
+        judge = partial(_cuts, settings)
+        return map_pieces(by_page, judge, "host string, digest long, cuts array<long>", by="host")
+
+    rows = balanced_join(hosted, materialize_only(pages.sparkSession, find_cuts), _PAGE, "left")
+    return map_pieces(rows, _prune, "page_id long, url string, text string", by="html")
 
 
 def site_style_trees(pages: DataFrame, settings: Pruning = Pruning()) -> DataFrame:
-    """``host, path, n_pages, n_styles, presentation, content``: the nodes of all hosts' trees.
+    """``host, path, n_pages, n_styles, presentation, content, information``: all trees' nodes.
 
-    ``presentation`` is the entropy of a node's styles. ``content`` is one minus the mean entropy
-    of its blocks of text over its pages, and null if it has no text. Both lie between 0 and 1.
+    Pages that tell one story count once. ``presentation`` is the entropy of a node's styles.
+    ``content`` is the share of its words that is new on a page, by the entropy of their features
+    over its pages, less up to half for links. ``information`` is its new, unlinked words per page.
     """
-    counted = map_pieces(
-        _with_hosts(pages).where("host != ''").select("host", "html"),
-        _count_features,
-        "host string, path long, is_style boolean, feature long, n long",
-        by="html",
-    )
-    return materialize(
-        counted.groupBy("host", "path", "is_style", "feature")
-        .agg(F.expr("sum(n) AS n"))
-        .groupBy("host", "path")
-        .agg(
-            F.expr("sum(n) FILTER (WHERE is_style) AS n_pages"),
-            F.expr("count_if(is_style) AS n_styles"),
-            F.expr("sum(n * ln(n)) FILTER (WHERE is_style) AS style_mass"),
-            F.expr("avg(ln(n)) FILTER (WHERE NOT is_style) AS text_spread"),
-        )
-        .where(f"n_pages >= {max(settings.min_pages, 2)}")
-        .selectExpr(
-            "host",
-            "path",
-            "n_pages",
-            "n_styles",
-            "round(1 - style_mass / n_pages / ln(n_pages), 9) AS presentation",
-            "round(1 - text_spread / ln(n_pages), 9) AS content",
-        )
-    )
+    return _merged(_outlines(_with_hosts(pages), settings), settings)
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce(F.trim("url"), F.lit("")), _HOST, 1))
     html = F.coalesce("html", F.lit(""))
-    page_id = F.col("page_id").cast("long")
-    return pages.select(page_id, "url", host.alias("host"), html.alias("html"))
+    named = host.alias("host"), html.alias("html"), F.xxhash64(html).alias("digest")
+    return pages.select(F.col("page_id").cast("long"), "url", *named)
 
 
-def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """On how many pages each node has each style and each block. Digits make no difference."""
-    counts: Counter[tuple] = Counter()
-    for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-        for branch in Page(html).branches:
-            counts[host, branch.path, True, fingerprint(",".join(branch.style))] += 1
-            blocks = {text.encode().translate(None, b"0123456789") for text in branch.texts}
-            counts.update((host, branch.path, False, fingerprint(block)) for block in blocks)
-    columns = [*map(pa.array, zip(*counts)), pa.array(counts.values())]
-    yield pa.record_batch(columns, ["host", "path", "is_style", "feature", "n"])
+def _outlines(hosted: DataFrame, settings: Pruning) -> DataFrame:
+    outline, schema = partial(_outline, settings), from_arrow_schema(_OUTLINES)
+    return materialize(map_pieces(hosted.select(*_PAGE, "html"), outline, schema, by="html"))
+
+
+def _merged(outlines: DataFrame, settings: Pruning) -> DataFrame:
+    node = ["host", "path"]
+    stories = top_per_key(outlines.where("host != ''"), ["host", "story"], ["digest"], 1)
+    layouts = (
+        stories.select("host", F.inline("branches"))
+        .groupBy(*node, "style")
+        .agg(F.expr("count(*) AS n"), *(F.sum(x).alias(x) for x in ("n_words", "n_linked")))
+        .groupBy(*node)
+        .agg(
+            F.expr("sum(n) AS n_pages"),
+            F.expr("count(*) AS n_styles"),
+            F.expr("sum(n * ln(n)) / sum(n) AS style_spread"),
+            F.expr("sum(n_words - n_linked) / sum(n) AS n_plain"),
+            F.expr("coalesce(try_divide(sum(n_linked), sum(n_words)), 0) AS linked_share"),
+        )
+        .where(f"n_pages >= {max(settings.min_pages, 2)}")
+    )
+    texts = (
+        stories.select("host", F.inline("features"))
+        .groupBy(*node, "feature", "weight")
+        .count()
+        .groupBy(*node)
+        .agg(F.expr("sum(weight * ln(count)) / sum(weight) AS text_spread"))
+    )
+    novelty = "(1 - coalesce(text_spread, 0) / ln(n_pages))"
+    return layouts.join(texts, node, "left").selectExpr(
+        *node,
+        "n_pages",
+        "n_styles",
+        "round(1 - style_spread / ln(n_pages), 9) AS presentation",
+        f"round({novelty} * (1 - linked_share / 2), 9) AS content",
+        f"round({novelty} * n_plain, 9) AS information",
+    )
 
 
 def _outline(settings: Pruning, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A row without text for every eligible branch of every page."""
-    rows = []
-    for host, digest, html in zip(*(batch[name].to_pylist() for name in (*_PAGE, "html"))):
-        for place, b in enumerate(_eligible(Page(html), settings)):
-            parent = b.parent.path if b.parent else _NO_PARENT
-            rows.append((host, digest, place, b.path, parent, bool(b.texts), bool(b.n_children)))
-    names = [*_PAGE, "place", "path", "parent", "has_text", "has_children"]
-    yield pa.record_batch([*map(pa.array, zip(*rows))], names)
-
-
-def _find_templates(settings: Pruning, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The paths of the unimportant text, for the pages that have both that and other text."""
-    templates = []
+    """A row without text for every page."""
+    stories, outlines, features = [], [], []
+    for html in batch["html"].to_pylist():
+        branches = Page(html).branches
+        places = {branch: at for at, branch in enumerate(branches)}
+        outlines.append([])
+        features.append([])
+        blocks, reaches = Counter(), {None: 1.0}
+        for at, b in enumerate(branches):
+            declared = b.declared if settings.use_markup else Declared()
+            reaches[b] = reaches[b.parent] * declared.prior
+            own, n_words = _features(b, blocks, reaches[b])
+            features[-1] += [(b.path, feature, weight) for feature, weight in own]
+            has_headline = b.tag in ("h1", "h2") or "h1" in b.style or "h2" in b.style
+            sizes = fingerprint(",".join(b.style)), n_words, min(b.n_linked, n_words)
+            parent = places.get(b.parent, 0)
+            outlines[-1].append((at, b.path, parent, *declared, has_headline, *sizes))
+        stories.append(_story(blocks))
+    columns = [batch["host"], batch["digest"], stories, outlines, features]
+    yield pa.record_batch(columns, schema=_OUTLINES)
+
+
+def _features(branch: Branch, blocks: Counter, prior: float) -> tuple[set[tuple[int, int]], int]:
+    """A branch's features, each with the words it stands for, and its words. Digits do not count.
+
+    Its blocks are also added to ``blocks``, weighted by their words and the ``prior``.
+    """
+    features, n_words = set(), 0
+    for text in branch.texts:
+        block = text.encode().translate(None, b"0123456789")
+        words, whole = block.split(b" "), fingerprint(block)
+        blocks[whole] += prior * len(words)
+        n_words += len(words)
+        if len(words) > 2 * EDGE_WORDS:
+            edges = [*words[:EDGE_WORDS], b""], [b"", *words[-EDGE_WORDS:]]
+            features.update((fingerprint(b" ".join(edge)), EDGE_WORDS) for edge in edges)
+            features.add((whole, len(words) - 2 * EDGE_WORDS))
+        else:
+            features.add((whole, len(words)))
+    return features, n_words
+
+
+def _story(blocks: Counter) -> int:
+    """A hash of a page's longest blocks, which its near copies share."""
+    story, room = 0, STORY_SHARE * blocks.total()
+    for weight, block in sorted(zip(blocks.values(), blocks), reverse=True):
+        if room <= 0:
+            break
+        story, room = story ^ block, room - weight
+    return story
+
+
+def _cuts(settings: Pruning, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The paths of the unimportant text, for the pages that have any."""
+
+    def unimportant(nodes: list[Node]) -> list[int]:
+        weighed = zip(nodes, importances(nodes))
+        return [x.path for x, weight in weighed if x.has_text and weight < settings.min_importance]
+
+    cuts = []
     for outline in batch["branches"]:
-        branches = outline.as_py()
-        peaks = _peak_importance(branches)
-        paths = [branch["path"] for branch in branches if branch["has_text"]]
-        template = [path for path in paths if peaks[path] < settings.min_importance]
-        templates.append(template if 0 < len(template) < len(paths) else None)
-    column = pa.array(templates, pa.list_(pa.int64()))
-    yield batch.select(_PAGE).append_column("template", column).filter(column.is_valid())
+        alone, in_tree = zip(*map(_nodes, outline.as_py()))
+        paths = unimportant(in_tree)
+        leaves_nothing = len(paths) == sum(node.has_text for node in alone)
+        cuts.append((unimportant(alone) if leaves_nothing else paths) or None)
+    column = pa.array(cuts, pa.list_(pa.int64()))
+    yield batch.select(_PAGE).append_column("cuts", column).filter(column.is_valid())
+
+
+def _nodes(branch: dict) -> tuple[Node, Node]:
+    """A branch as its page alone shows it, and as the tree does."""
+    n_words, n_linked = branch["n_words"], branch["n_linked"]
+    alone = Node(
+        *(branch[name] for name in ("path", "parent", "prior", "is_article", "is_aside")),
+        has_text=n_words > 0,
+        has_headline=branch["has_headline"],
+        n_styles=None,
+        presentation=None,
+        content=1 - n_linked / max(n_words, 1) / 2,
+        information=n_words - n_linked,
+    )
+    learnt = {name: branch[name] for name in ("n_styles", "presentation", "content", "information")}
+    return alone, replace(alone, **learnt) if learnt["n_styles"] else alone
 
 
-def _prune(settings: Pruning, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _prune(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     texts = []
-    for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
-        page = Page(html)
-        kept = {branch.path for branch in _eligible(page, settings)}.difference(template or ())
-        texts.append(" ".join(text for branch, text in page.blocks if branch.path in kept))
+    for html, paths in zip(batch["html"].to_pylist(), batch["cuts"].to_pylist()):
+        cuts = set(paths or ())
+        texts.append(" ".join(text for b, text in Page(html).blocks if b.path not in cuts))
     columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string())]
     yield pa.record_batch(columns, ["page_id", "url", "text"])
-
-
-def _eligible(page: Page, settings: Pruning) -> list[Branch]:
-    """The branches that the markup does not rule out, each after its parent."""
-    if not settings.use_markup:
-        return page.branches
-    wrappers = set()
-    for branch in reversed(page.branches):
-        if branch.is_article or branch in wrappers:
-            wrappers.add(branch.parent)
-    furniture, article = set(), set()
-    for branch in page.branches:
-        # Some frameworks wrap the whole page, article and all, in one form.
-        wraps_page = branch.tag == "form" and branch in wrappers
-        if branch.parent in furniture or (branch.is_furniture and not wraps_page):
-            furniture.add(branch)
-        elif branch.parent in article or branch.is_article:
-            article.add(branch)
-    return [b for b in page.branches if (b in article if article else b not in furniture)]
-
-
-def _peak_importance(branches: list[dict]) -> dict[int, float]:
-    """The highest composite importance under each path of a page, from the leaves up.
-
-    A composite mixes a node's presentation with the mean importance of its text and children.
-    A node that is not in the site's tree is this page's own, and has importance 1.
-    """
-    peaks, parts = defaultdict(float), defaultdict(list)
-    for branch in reversed(branches):
-        path, parent, in_tree = branch["path"], branch["parent"], branch["n_styles"] is not None
-        if branch["has_text"]:
-            parts[path].append(branch["content"] if in_tree else 1.0)
-        if not parts[path]:
-            continue
-        composite = math.fsum(parts[path]) / len(parts[path])
-        if in_tree and branch["has_children"]:
-            inherited = _ATTENUATION ** branch["n_styles"]
-            composite = inherited * composite + (1 - inherited) * branch["presentation"]
-        peaks[path] = max(peaks[path], composite, *parts[path])
-        peaks[parent] = max(peaks[parent], peaks[path])
-        parts[parent].append(composite)
-    return peaks

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlode.llm.arrays import batches_of
 from starlode.scratch import lasting_path
@@ -45,7 +46,7 @@ def text_function(
 def map_pieces(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
-    schema: str,
+    schema: str | StructType,
     by: str = "text",
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:

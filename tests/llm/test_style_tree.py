@@ -1,12 +1,16 @@
 """Main text of made-up sites whose articles are known."""
 
+import html
 import math
 import random
+import re
 
 import pytest
 
 from starlode.llm.style_tree import Pruning, extract_main_text, site_style_trees
+from tests.helpers import stored_rows
 from tests.llm.corpora import words
+from tests.llm.plain_style_tree import plain_texts
 
 # Single pages, most with deliberately broken markup, and their main text.
 PAGES = {
@@ -26,10 +30,21 @@ PAGES = {
     "<div class=header-ad>x</div><div class='read shadow'>kept</div><p hidden>x": "kept",
     "<table><tr><td>a<td>b<tr><td>c</table><UL><LI>d<LI>e</UL>": "a b c d e",
     f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
+    "<article></article><div class=ad>buy this now</div>": "",
+    "<p><a href=/>only a link</a>": "only a link",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "long " * 200_000: " ".join(["long"] * 200_000),
 }
 
+# Ordinary layouts whose names mislead. The main text is ``a`` and ``b``; ``c`` is short.
+LAYOUTS = [
+    "<div class=content-sidebar-wrap><main><article><p>{a}<p>{b}</article></main><aside>{c}",
+    "<article class='post comments-open'><p>{a}<p>{b}</article><div class=comment-list>{b}{a}",
+    "<article><p>{a}<section id=social-impact><p>{b}</section><div class=share-bar>{c}</article>",
+    "<div><p>{a}<p>{b}</div><div><article><a href=/next>{c}</a></article></div>",
+    "<div><div><h1>{a}</h1></div><div>{c}</div><div><p>{b}</div></div>",
+]
+
 
 def table(spark, rows):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
@@ -51,7 +66,7 @@ def unlabelled_page(number, body):
 
 
 def test_single_pages(spark):
-    rows = [(at, None if at % 2 else f"http://h{at}.test/", html) for at, html in enumerate(PAGES)]
+    rows = [(at, None if at % 2 else f"http://h{at}.test/", page) for at, page in enumerate(PAGES)]
     assert texts(spark, rows) == dict(enumerate(PAGES.values()))
 
 
@@ -71,10 +86,44 @@ def test_a_small_section_of_a_large_host_loses_its_template(any_session):
     bodies = [" ".join(words(rng, 20)) for _ in range(1004)]
     section = [f"<div class=jobs>{unlabelled_page(n, [bodies[n]])}</div>" for n in range(4)]
     pages = [*section, *(f"<div><p>{body}</div>" for body in bodies[4:])]
-    rows = [(n, f"https://big.test/{n}", html) for n, html in enumerate(pages)]
+    rows = [(n, f"https://big.test/{n}", page) for n, page in enumerate(pages)]
     assert texts(any_session, rows) == dict(enumerate(bodies))
 
 
+def made_up_sites():
+    """Five pages in each layout, and five fetches of one article; also their main texts."""
+    rng, rows, expected = random.Random(3), [], []
+    for host, layout in enumerate(LAYOUTS):
+        for _ in range(5):
+            a, b, c = (" ".join(words(rng, n)) for n in (8, 60, 6))
+            rows.append((len(rows), f"http://h{host}.test/", layout.format(a=a, b=b, c=c)))
+            expected.append(f"{a} {b}")
+    for name in words(rng, 5):
+        rows.append((len(rows), "http://again.test/", f"<div>By {name}</div><div><p>{b}</div>"))
+        expected.append(f"By {name} {b}")
+    return rows, dict(enumerate(expected))
+
+
+def test_misleading_names_and_near_copies_lose_no_article(spark):
+    rows, expected = made_up_sites()
+    assert texts(spark, rows) == expected == plain_texts(rows, Pruning())
+
+
+@pytest.mark.parametrize("use_markup, least_share", [(True, 1), (False, 0.85)])
+def test_stored_pages_give_their_articles_even_by_the_tree_alone(
+    spark, data_dir, use_markup, least_share
+):
+    def article(page):
+        inside = re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        return " ".join(html.unescape(inside).split())
+
+    rows = stored_rows(data_dir, "pages", "page_id", "url", "html")
+    found = texts(spark, rows, Pruning(use_markup=use_markup))
+    assert found == plain_texts(rows, Pruning(use_markup=use_markup))
+    n_right = sum(found[id_].split() == article(page).split() for id_, _, page in rows)
+    assert n_right >= least_share * len(rows)
+
+
 def test_importance_by_hand(spark):
     pages = ["<div><p>same<p>a</div>", "<div><p>same<p>b</div>", "<div><h1>same<p>c</div>"]
     rows = [(at, "http://h.test/", html) for at, html in enumerate(pages)]
@@ -82,6 +131,7 @@ def test_importance_by_hand(spark):
     assert (node.n_pages, node.n_styles) == (3, 2)
     assert node.presentation == pytest.approx(-sum(p * math.log(p, 3) for p in (1 / 3, 2 / 3)))
     assert node.content == pytest.approx(1 - 1 / 4)
+    assert node.information == pytest.approx(2 * node.content)
 
 
 def test_a_host_of_copies_keeps_its_article(spark):
