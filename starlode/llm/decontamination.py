@@ -7,11 +7,17 @@ under tiles decides, or one long tile. Tokens are lower-cased words without punc
 Executors list the seeds of both sides, which are joined with the frequent ones cut into slices. A
 bitmap of bounded size keeps most unshared seeds out of that join. Documents are read once, however
 large the benchmark, and their text is not shuffled: every tile is made of shared seeds.
+
+A phrase that many items and many documents share would pair them all. So each item *spares* its
+commonest seeds, as many as could not make a leak by themselves, and they are looked up only for the
+documents that have met it on another seed.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +26,15 @@ from pyspark.sql import functions as F
 
 from starlode.llm.arrays import below, offsets_of, starts_run
 from starlode.llm.corpus import KEY, keyed, matching
-from starlode.llm.tasks import map_pieces
+from starlode.llm.tasks import map_pieces, text_function
 from starlode.llm.tiling import Tile, greedy_tiles
 from starlode.llm.words import Words, window_hashes
-from starlode.operators.skew import balanced_join
-from starlode.scratch import materialize, materialize_counted, release
+from starlode.operators.skew import KeyStats, balanced_join
+from starlode.scratch import materialize, materialize_counted, materialize_only
+
+logger = logging.getLogger(__name__)
 
+_ITEM = ["item_id", "item", "n_tokens", "needed"]
 _DOCUMENT = "doc long, variant int, doc_id long"
 _SEEDS = "n_tokens long, seed long, tokens array<long>, starts array<long>"
 _LEAKS = (
@@ -39,13 +48,17 @@ _SIEVE_WORDS_PER_SEED = 16
 _MAX_SIEVE_WORDS = 1 << 22
 _OPEN_SIEVE = ~np.zeros(1, np.uint64)
 
+# A seed in no more documents than this costs less to join on than to look up.
+_FEW_DOCUMENTS = 8
+
 
 @dataclass(frozen=True)
 class Tiling:
     """An item has leaked if tiles of ``min_match`` tokens or more cover ``min_coverage`` of it.
 
-    They must also cover ``min_tokens``, so a shorter item, a null or an empty one never leaks:
-    a few common words prove nothing. One tile of ``long_tile`` tokens is a leak at any coverage.
+    They must also cover ``min_tokens``, or all of a shorter item. One tile of ``long_tile`` tokens
+    is a leak at any coverage. An item under ``min_match`` tokens has no tile; see
+    :func:`unmatchable_items`.
     """
 
     min_match: int = 4
@@ -58,28 +71,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tiling(
     """``doc_id, item_id, coverage, tiles`` and the document's key, for every leaked item.
 
     ``benchmark`` has ``item_id, text``. Tiles give token positions, longest first. Repeated rows
-    count once.
+    count once, and an empty table on either side gives no leaks. A text is never cut, and takes
+    about twenty times its size in memory. Items too short to be found are counted in a warning.
     """
-    width = settings.min_match
-    item_seeds, n_seeds = materialize_counted(_item_seeds(benchmark, settings))
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve_of(item_seeds, n_seeds))
-    texts = keyed(docs).selectExpr(*KEY, "bigint(doc_id) AS doc_id", "text")
-    listed = map_pieces(texts, lambda x: _seeds(width, sieve.value, x), f"{_DOCUMENT}, {_SEEDS}")
-    text_seeds = materialize(listed.selectExpr(*KEY, "doc_id", "seed", "starts AS text_starts"))
-    sieve.unpersist()
-    candidates = (
-        balanced_join(text_seeds, item_seeds, "seed")
-        .groupBy(*KEY, "doc_id", "item_id", "item_variant", "n_tokens", "needed")
-        .agg(
-            F.expr("sum(size(item_starts)) AS n_starts"),
-            F.expr("collect_set(struct(tokens, item_starts, text_starts)) AS shared"),
+    if n_short := unmatchable_items(benchmark, settings).count():
+        logger.warning("%d items have under %d tokens and cannot leak", n_short, settings.min_match)
+
+    def leaks() -> DataFrame:
+        width, judge = settings.min_match, partial(_leaks, settings)
+        candidates = (
+            _shared_seeds(docs, benchmark, settings)
+            .groupBy(*KEY, "doc_id", *_ITEM)
+            .agg(
+                F.expr("sum(size(item_starts)) AS n_starts"),
+                F.expr("collect_set(struct(tokens, item_starts, text_starts)) AS shared"),
+            )
+            .where(f"n_starts * {width} >= needed OR n_starts > {settings.long_tile - width}")
         )
-        .where(f"n_starts * {width} >= needed OR n_starts > {settings.long_tile - width}")
+        return candidates.mapInArrow(lambda batches: map(judge, batches), _LEAKS)
+
+    return materialize_only(docs.sparkSession, leaks)
+
+
+def unmatchable_items(benchmark: DataFrame, settings: Tiling = Tiling()) -> DataFrame:
+    """The rows of ``benchmark`` with fewer tokens than a tile, null and empty texts included."""
+    n_tokens = text_function(
+        benchmark.sparkSession, lambda texts: pa.array(Words.terms_of(texts).counts), "long"
     )
-    judge = partial(_leaks, settings)
-    leaks = materialize(candidates.mapInArrow(lambda batches: map(judge, batches), _LEAKS))
-    release(item_seeds, text_seeds)
-    return leaks
+    return benchmark.where(n_tokens("text") < settings.min_match)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tiling()) -> DataFrame:
@@ -112,16 +131,69 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tili
     return docs.join(leaks, matching(docs, leaks), "left_anti")
 
 
+def _shared_seeds(docs: DataFrame, benchmark: DataFrame, settings: Tiling) -> DataFrame:
+    """A row for every seed that a document and an item share, if they share one not spared."""
+    width = settings.min_match
+    item_seeds, n_seeds = materialize_counted(_item_seeds(benchmark, settings))
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve_of(item_seeds, n_seeds))
+    texts = keyed(docs).selectExpr(*KEY, "bigint(doc_id) AS doc_id", "text")
+    listed = map_pieces(texts, lambda x: _seeds(width, sieve.value, x), f"{_DOCUMENT}, {_SEEDS}")
+    text_seeds = materialize(listed.selectExpr(*KEY, "doc_id", "seed", "starts AS text_starts"))
+    sieve.unpersist()
+
+    holders = KeyStats.of(text_seeds, "seed")
+    seeds = "sort_array(collect_list(struct(size, seed, tokens, item_starts)), false) AS seeds"
+    by_item = balanced_join(item_seeds, holders.table, "seed").groupBy(*_ITEM).agg(F.expr(seeds))
+
+    @F.arrow_udf("array<boolean>")
+    def spared(seeds: pa.Array, needed: pa.Array) -> pa.Array:
+        flags = map(partial(_spared, settings), (own.as_py() for own in seeds), needed.to_pylist())
+        return pa.array(flags, pa.list_(pa.bool_()))
+
+    flagged = materialize(
+        by_item.withColumn("is_spared", spared("seeds", "needed"))
+        .select(*_ITEM, F.inline(F.arrays_zip("seeds", "is_spared")))
+        .select(*_ITEM, "seeds.seed", "seeds.tokens", "seeds.item_starts", "is_spared")
+    )
+    met = materialize(holders.join(text_seeds, flagged.where("NOT is_spared")))
+    pairs = materialize(met.select(*KEY, "item").distinct())
+    asked = balanced_join(pairs, flagged.where("is_spared"), "item")
+    return met.unionByName(balanced_join(text_seeds, materialize(asked), [*KEY, "seed"]))
+
+
+def _spared(settings: Tiling, seeds: list[dict], needed: int) -> list[bool]:
+    """Which of an item's seeds, commonest first, leave both kinds of leak out of reach."""
+    width, starts, covered, flags = settings.min_match, set(), set(), []
+    longest_run = max(settings.long_tile, settings.min_tokens) - width
+
+    def run_length(start: int) -> int:
+        steps = range(1, longest_run + 1)
+        sides = (takewhile(starts.__contains__, (start + d * n for n in steps)) for d in (-1, 1))
+        return 1 + sum(len(list(side)) for side in sides)
+
+    for seed in seeds:
+        own = seed["item_starts"]
+        more = {start + at for start in own for at in range(width)} - covered
+        starts.update(own)
+        is_harmless = len(covered) + len(more) < needed and max(map(run_length, own)) <= longest_run
+        flags.append(seed["size"] > _FEW_DOCUMENTS and is_harmless)
+        if flags[-1]:
+            covered |= more
+        else:
+            starts.difference_update(own)
+    return flags
+
+
 def _item_seeds(benchmark: DataFrame, settings: Tiling) -> DataFrame:
     """A row for each distinct seed of each item, with the tokens ``needed`` to cover that item."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text")
     listed = map_pieces(
-        items.distinct().selectExpr("item_id", "xxhash64(text) AS item_variant", "text"),
+        items.distinct().selectExpr("item_id", "xxhash64(item_id, text) AS item", "text"),
         partial(_seeds, settings.min_match, _OPEN_SIEVE),
-        f"item_id long, item_variant long, {_SEEDS}",
+        f"item_id long, item long, {_SEEDS}",
     )
     share = f"ceil(round({settings.min_coverage}D * n_tokens, 9))"
-    needed = f"greatest({share}, {settings.min_tokens}) AS needed"
+    needed = f"least(greatest({share}, {settings.min_tokens}), n_tokens) AS needed"
     return listed.selectExpr("*", needed).withColumnRenamed("starts", "item_starts")
 
 

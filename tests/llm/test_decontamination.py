@@ -1,12 +1,19 @@
 """Tiling against its definition, and leaks that the test plants."""
 
 import random
+from functools import partial
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starlode.llm.decontamination import contamination, decontaminate, find_leaks
+from starlode.llm.decontamination import (
+    contamination,
+    decontaminate,
+    find_leaks,
+    unmatchable_items,
+)
 from starlode.llm.tiling import greedy_tiles
+from tests.helpers import rows_stored_by
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, words
 
 
@@ -42,12 +49,12 @@ def test_tiling_follows_its_definition(item, text, min_match):
 
 def test_seeds_lose_no_leak_however_they_are_sliced(any_session):
     rng = random.Random(5)
-    items, texts = ([rng.choices("abc", k=rng.randint(0, n)) for _ in range(14)] for n in (20, 35))
+    items, texts = ([rng.choices("abc", k=rng.randint(0, n)) for _ in range(20)] for n in (20, 90))
     expected = {}
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
             tiles = tiles_by_definition(item, text, 4)
-            if sum(n for _, _, n in tiles) >= max(8, len(item) / 2):
+            if tiles and sum(n for _, _, n in tiles) >= min(max(8, len(item) / 2), len(item)):
                 expected[doc_id, item_id] = tiles
     docs = documents(any_session, list(enumerate(map(" ".join, texts))))
     leaks = find_leaks(docs, benchmark(any_session, map(" ".join, items)))
@@ -90,6 +97,27 @@ def test_one_long_tile_is_a_leak_at_any_coverage(spark):
     assert {x.doc_id: x.coverage for x in leaks} == {0: 29 / 59, 1: 13 / 59, 2: 13 / 59}
 
 
+def test_a_short_item_leaks_if_it_is_whole_and_shorter_ones_are_reported(spark, caplog):
+    question = "who wrote the tale of two cities"
+    items = benchmark(spark, [question, "name a red fruit", "why so sad", "", None])
+    texts = [f"So, {question}?", question[:-7], "Name a red fruit.", "why so sad"]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), items).collect()
+    assert sorted((x.doc_id, x.item_id) for x in leaks) == [(0, 0), (2, 1)]
+    assert sorted(x.item_id for x in unmatchable_items(items).collect()) == [2, 3, 4]
+    assert "3 items have under 4 tokens" in caplog.text
+
+
+def test_a_shared_question_stem_pairs_nobody(spark):
+    n, stem = 500, "which of the following is true about"
+    items, texts = ([stem + f" {side}{at}" * 13 for at in range(n)] for side in "it")
+    texts[0] = " ".join(items[9].split()[:10])
+    docs = documents(spark, list(enumerate(texts)))
+    search = partial(find_leaks, docs, benchmark(spark, items))
+    leaks, n_joined = rows_stored_by(search, having=["doc", "item"])
+    assert [(x.doc_id, x.item_id, x.coverage) for x in leaks.collect()] == [(0, 9, 0.5)]
+    assert n_joined < 5 * n
+
+
 def test_the_benchmark_is_not_collected(strained, monkeypatch):
     items = [f"which of these is {' '.join(f'w{n}x{at}' for at in range(8))}" for n in range(30)]
     docs, collected = documents(strained, list(enumerate(items))), set()
