@@ -6,8 +6,10 @@ show in the first, keyword lists in the second. All of it is DataFrame functions
 shuffles nothing.
 """
 
+import json
 import math
 import string
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.ranking import top_per_key
+from starlode.session import small_table
 
 # Each class takes what the ones before it left over, and a last class takes the rest.
 CHARACTER_CLASSES = {
@@ -25,7 +28,6 @@ CHARACTER_CLASSES = {
     "digit": r"\p{N}+",
     "punctuation of prose": r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]+""",
 }
-MAX_LANGUAGES = 1000
 
 _SPACE = r"[\x20\x09-\x0D]"
 _NOT_PLAIN = f"[^ {string.ascii_lowercase}]+"
@@ -61,34 +63,46 @@ class Rules:
     min_sample: int = 30
 
 
-def learn_references(docs: DataFrame, n_words: int = 16, rules: Rules = Rules()) -> list[Reference]:
-    """A reference for every ``lang``, null included, from all its texts of ``min_characters``.
+def learn_references(
+    docs: DataFrame,
+    n_words: int = 16,
+    rules: Rules = Rules(),
+    min_texts: int = 10,
+    max_languages: int = 1000,
+) -> list[Reference]:
+    """A reference for every ``lang``, from all its texts of ``min_characters`` and ``min_words``.
+
+    It takes ``min_texts`` to make a reference, so that a mislabelled piece of junk makes none.
+    Smaller languages, null and any beyond the ``max_languages`` largest are pooled under null.
 
     Class shares are medians over the texts, which junk among them does not move. Word shares are
     those of all its words, as written; ties go to the earlier word in code point order.
     """
-    texts = docs.select("lang", "text").where(F.length("text") >= max(rules.min_characters, 1))
     text = F.col("text")
+    has_words = text.rlike(rf"\A(?:{_SPACE}*+[^\x20\x09-\x0D]++){{{rules.min_words}}}+")
+    is_long = has_words & (F.length(text) >= max(rules.min_characters, 1))
+    texts = _pooled(docs.select("lang", "text").where(is_long), min_texts, max_languages)
+
     shares = _bound(_bound(_not_plain(text), partial(_class_counts, text)), _shares)
     medians = (F.median(F.round(F.col("shares")[at], 3)) for at in range(len(_PATTERNS) + 1))
-    by_language = texts.select("lang", shares.alias("shares")).groupBy("lang").agg(*medians)
-    languages = by_language.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    by_language = texts.select("lang", shares.alias("shares")).groupBy("lang")
+    languages = by_language.agg(F.count("*").alias("n"), *medians).where(f"n >= {min_texts}")
 
     each_word = texts.select("lang", F.explode(_words(text)).alias("word"))
     counts = each_word.groupBy("lang", "word").count()
     common = top_per_key(counts, ["lang"], [F.desc("count"), "word"], n_words)
     totals = counts.groupBy("lang").agg(F.lit(None).alias("word"), F.sum("count").alias("count"))
-    found = common.unionByName(totals).collect()
+    found = defaultdict(dict)
+    for lang, word, count in common.unionByName(totals).collect():
+        found[lang][word] = count
 
     references = []
-    for lang, *class_shares in languages:
-        own = {word: count for owner, word, count in found if owner == lang}
+    for lang, _, *class_shares in languages.collect():
+        own = found[lang]
         total, words = own.pop(None, 1), sorted(own.keys() - {None})
         word_shares = _normalized([*(own[word] for word in words), total - sum(own.values())])
         references.append(Reference(lang, _normalized(class_shares), words, word_shares))
-    return references
+    return sorted(references, key=lambda reference: (reference.lang is not None, reference.lang))
 
 
 def apply_rules(
@@ -100,10 +114,13 @@ def apply_rules(
     ``n_symbols``: characters among ``#*$%&|<>``.
     ``n_dup_lines``: lines with a word that equal an earlier line.
     ``n_repeat_words``: words in windows of five that occur more than once.
-    ``nearest_lang``, ``class_distance``, ``word_distance``: for the reference that fits best.
+    ``nearest_lang``, ``class_distance``, ``word_distance``: for the reference that fits best. Of
+    those that fit equally it is the nearest in words, then in classes, then the first by name.
 
     A null or empty text has counts of 0 and fails the base rules. A distance is null where the
-    text is too short for it. Without references the base rules alone decide.
+    text is too short for it. Without references the base rules alone decide. Each row is judged
+    on its own, so repeated rows agree and an empty table stays empty. A text is never cut, and
+    takes about fifty times its size in memory.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -148,22 +165,30 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
+def _pooled(texts: DataFrame, min_texts: int, max_languages: int) -> DataFrame:
+    """The texts, with a null ``lang`` for those whose language gets no reference of its own."""
+    sizes = texts.dropna(subset="lang").groupBy("lang").count().where(f"count >= {min_texts}")
+    largest = [row.lang for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]
+    own = F.broadcast(small_table(texts.sparkSession, "own string", own=largest))
+    return texts.join(own, F.expr("lang = own"), "left").selectExpr("own AS lang", "text")
+
+
 def _best_fit(
     text: Column, words: Column, classes: Column, references: Sequence[Reference], rules: Rules
 ) -> Column:
     """The distances from the reference whose limits the text exceeds least; null without any."""
     vocabulary = sorted({word for reference in references for word in reference.words})
-    profiles = F.array(
-        *(
-            F.struct(
-                F.lit(reference.lang),
-                F.lit(list(reference.class_shares)),
-                F.lit([vocabulary.index(word) for word in reference.words]),
-                F.lit(list(reference.word_shares)),
-            ).cast(_PROFILE)
-            for reference in references or [Reference(None, [], [], [])]
-        )
-    )
+    places = {word: at for at, word in enumerate(vocabulary)}
+    described = [
+        {
+            "lang": reference.lang,
+            "classes": list(reference.class_shares),
+            "at": [places[word] for word in reference.words],
+            "words": list(reference.word_shares),
+        }
+        for reference in references
+    ]
+    profiles = F.from_json(F.lit(json.dumps(described)), f"array<{_PROFILE}>")
 
     histograms = F.struct(
         classes.alias("classes"),

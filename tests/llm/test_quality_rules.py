@@ -2,7 +2,9 @@
 
 import math
 import random
+import unicodedata
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +84,76 @@ def test_prose_of_any_length_stays_and_junk_goes(spark):
     assert {text for doc_id, text in rows if found[doc_id].kept} == set(good)
 
 
+def class_shares(text):
+    def class_of(char):
+        kind = unicodedata.category(char)
+        tests = [
+            kind in ("Ll", "Lo", "Lm") or kind[0] == "M",
+            char in " \t\n\x0b\x0c\r",
+            kind[0] == "L",
+            kind[0] == "N",
+            char in ".,;:?'\"()、。，" or kind in ("Pd", "Pi", "Pf"),
+        ]
+        return [*tests, True].index(True)
+
+    counts = Counter(map(class_of, text))
+    return [counts[at] / len(text) for at in range(6)]
+
+
+def word_shares(counts, common):
+    listed = [counts[word] for word in common]
+    return [n / counts.total() for n in [*listed, counts.total() - sum(listed)]]
+
+
+def test_references_and_verdicts_equal_those_of_plain_python(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, rng.choice([12, 25, 60, 300])) for _ in range(80)]
+    texts += [f"{prose(rng, 200)} {junk(rng, n, 10 * n)}" for n in range(40)]
+    learnt = [text for text in texts if len(text) >= 100]
+    medians = [median(round(x, 3) for x in own) for own in zip(*map(class_shares, learnt))]
+    counts = Counter(word for text in learnt for word in split(text))
+    common = sorted(sorted(counts, key=lambda word: (-counts[word], word))[:16])
+
+    docs = documents(spark, [(7 * at + 1, text) for at, text in enumerate(texts)])
+    (reference,) = learn_references(docs)
+    assert reference.words == common
+    assert reference.word_shares == pytest.approx(word_shares(counts, common))
+    assert reference.class_shares == pytest.approx([x / sum(medians) for x in medians], abs=1e-3)
+
+    def is_near(own, usual, limit, n, least):
+        chance = (len(usual) - 1) / (8 * math.log(2) * n)
+        return n < least or distance(own, usual) ** 2 <= limit**2 + chance
+
+    found = by_id(apply_rules(docs, [reference]))
+    for at, text in enumerate(texts):
+        own = Counter(split(text))
+        assert found[7 * at + 1].kept == (
+            not base_counts(text)[-1]
+            and is_near(class_shares(text), reference.class_shares, 0.2, len(text), 100)
+            and is_near(word_shares(own, common), reference.word_shares, 0.25, own.total(), 30)
+        )
+
+
+def test_rare_languages_are_pooled_so_junk_defines_none(spark):
+    rng = random.Random(10)
+    rows = [(at, junk(rng, 0) if at < 5 else prose(rng, 40)) for at in range(1105)]
+    docs = documents(spark, rows).withColumn("lang", F.lit("xx"))
+
+    relabelled = docs.withColumn("lang", F.expr("if(doc_id = 0, 'und', lang)"))
+    references = learn_references(relabelled)
+    assert [reference.lang for reference in references] == ["xx"]
+    assert apply_rules(relabelled.where("doc_id < 5"), references).where("kept").count() == 0
+
+    scattered = docs.withColumn("lang", F.expr("string(if(doc_id < 1001, doc_id, doc_id % 2))"))
+    references = learn_references(scattered, max_languages=1)
+    assert [reference.lang for reference in references] == [None, "0"]
+
+
+def test_of_equal_references_the_first_by_name_is_the_nearest(spark):
+    twins = [Reference(lang, [0.8, 0.2, 0, 0, 0, 0], ["ab"], [0.5, 0.5]) for lang in ("b", "a")]
+    assert apply_rules(documents(spark, [(1, "ab cd " * 40)]), twins).first().nearest_lang == "a"
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert apply_rules(docs, learn_references(docs)).count() == 0
