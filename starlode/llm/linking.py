@@ -5,11 +5,12 @@ groups are the connected components, and for those it takes far fewer tests than
 
 1. Each bucket elects its best connected node as *pivot*. The buckets of one pivot form its *star*.
 2. Every member of a star is tested against the pivot, and the links found are united.
-3. What remains are pairs of one bucket that still lie in different components. All of these are
-   tested, in tiles of bounded size, and their links are united in turn.
+3. What remains are pairs of one bucket of which one is a *stray*, outside the pivot's component.
+   These are tested, in tiles of bounded size, and their links are united in turn.
 
-A group of near copies, however large, is thus settled in linear time. Only the members that are
-not linked to the rest are compared with all of their bucket.
+A group of near copies, however large, is thus settled in linear time. So are texts from one
+template that are not quite similar enough: in a star with many strays, members meet only on the
+rarest things in which they differ from the pivot, unless meeting everybody is cheaper.
 """
 
 from collections.abc import Callable
@@ -22,13 +23,19 @@ from starlode.operators.graph import connected_components
 from starlode.operators.pairs import normalized
 from starlode.operators.sizing import spread
 from starlode.operators.skew import KeyStats, balanced_join
-from starlode.scratch import materialize, materialize_counted, release
+from starlode.scratch import materialize, materialize_counted, materialize_measured, release
 from starlode.session import concurrently
 
 # A tile meets about this many shingles, or a few hundred members, from either side of a star.
 _TILE_WEIGHT = 1 << 18
 _MEMBER_WEIGHT = 768
 
+# With no more strays than this, testing them against the whole star costs less than filtering.
+_FEW_STRAYS = 64
+
+_MEMBER = ["pivot", "node"]
+_PAYLOAD = ["component", "bands", "n", "n_delta", "delta"]
+
 
 def link_components(
     banded: DataFrame,
@@ -125,37 +132,102 @@ def _bridges(tested: DataFrame, stars: KeyStats, components: DataFrame, percent:
         *placed.columns, "component != coalesce(home, pivot) AS is_stray"
     )
     placed = materialize(placed)
-    weight = f"(n_delta + {_MEMBER_WEIGHT}) / {_TILE_WEIGHT}"
-    grids = materialize(
+    open_stars, found = materialize_measured(
         placed.groupBy("pivot")
         .agg(
-            F.expr(f"ceil(sum({weight}) FILTER (WHERE is_stray)) AS n_slices_a"),
-            F.expr(f"ceil(sum({weight})) AS n_slices_b"),
+            F.expr("count(*) AS n_members"),
+            F.expr(f"count_if(is_stray) > {_FEW_STRAYS} AS is_crowded"),
             F.expr("min(component) < max(component) AS is_open"),
         )
-        .where("is_open")
+        .where("is_open"),
+        n_crowded="count_if(is_crowded)",
+    )
+    members, sets = stars.join(placed, open_stars), tested.drop("n_delta")
+    if not found["n_crowded"]:
+        return _links(_in_tiles(members.selectExpr("*", "true AS meets_all"), sets, stars), percent)
+
+    crowded = members.where("is_crowded").join(sets, _MEMBER)
+    pairs, filtered = _prefix_pairs(crowded, percent)
+    flagged = members.join(filtered.selectExpr(*_MEMBER, "false AS meets_all"), _MEMBER, "left")
+    tiled = _in_tiles(materialize(flagged.fillna({"meets_all": True})), sets, stars)
+    for end in "ab":
+        named = (f"{name} AS {name}_{end}" for name in ("node", *_PAYLOAD))
+        pairs = pairs.join(crowded.selectExpr("pivot", *named), ["pivot", f"node_{end}"])
+    return _links(tiled.unionByName(pairs, allowMissingColumns=True), percent)
+
+
+def _prefix_pairs(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``pivot, node_a, node_b`` and the filtered members. The pairs hold all links among those.
+
+    Each delta is ordered from rare to common in its star. Two sets differ at least in what comes
+    before the first element that their deltas share. If they are linked, that element therefore
+    lies in the *head* of one, its share of the allowed distance, and in the longer prefix of the
+    other. A member is not filtered if its head runs past its delta, or has more holders than the
+    star has members.
+    """
+    in_head = _is_similar("place", "n", percent)
+    in_prefix = f"{percent}L * place <= {100 - percent}L * n"
+    elements = materialize(
+        members.selectExpr(*_MEMBER, "component", "n", "explode(delta) AS element").withColumn(
+            "element", F.xxhash64("pivot", "element")
+        )
+    )
+    holders = KeyStats.of(elements, "element", min_size=2)
+    rare_first = Window.partitionBy(*_MEMBER).orderBy("size", "element")
+    prefixes = materialize(
+        holders.attach(elements, "size", how="left")
+        .withColumn("place", F.row_number().over(rare_first) - 1)
+        .where(f"size IS NOT NULL AND {in_prefix}")
+    )
+    release(elements)
+    heads = prefixes.where(in_head)
+    filtered = materialize(
+        members.where(f"NOT {_is_similar('n_delta', 'n', percent)}")
+        .join(heads.groupBy(*_MEMBER).agg(F.sum("size").alias("cost")), _MEMBER, "left")
+        .where("coalesce(cost, 0) < n_members")
+        .select(*_MEMBER)
     )
-    sets = tested.drop("n_delta")
-    members = stars.join(placed, grids).join(sets, ["pivot", "node"])
+    probes = heads.join(filtered, _MEMBER, "left_semi")
+    met = holders.join(
+        prefixes, probes.selectExpr("element", "node AS node_b", "component AS component_b")
+    )
+    pair = "least(node, node_b) AS node_a", "greatest(node, node_b) AS node_b"
+    return met.where("component != component_b").selectExpr("pivot", *pair).distinct(), filtered
+
 
-    tile = ["pivot", "slice_a", "slice_b"]
-    payload = ["component", "is_stray", "bands", "n", "n_delta", "delta"]
+def _in_tiles(members: DataFrame, sets: DataFrame, stars: KeyStats) -> DataFrame:
+    """Each pair of a star that has a stray and a member that ``meets_all``, with both payloads.
 
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        tiled = rows.selectExpr(
-            "pivot",
+    Strays that meet all are in one pool with everybody, the others in one with those who meet all.
+    """
+    pooled = members.selectExpr("*", "explode(array(true, false)) AS pool").selectExpr(
+        "*", "is_stray AND meets_all = pool AS in_a", "pool OR meets_all AS in_b"
+    )
+    weight = f"(n_delta + {_MEMBER_WEIGHT}) / {_TILE_WEIGHT}"
+    sizes = (F.expr(f"ceil(sum({weight}) FILTER (WHERE in_{x})) AS n_slices_{x}") for x in "ab")
+    grids = materialize(pooled.groupBy("pivot", "pool").agg(*sizes).dropna())
+    rows = stars.join(pooled, grids, also_on=["pool"]).join(sets, _MEMBER)
+    tile = ["pivot", "pool", "slice_a", "slice_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        tiled = rows.where(f"in_{own}").selectExpr(
+            *tile[:2],
             f"pmod(xxhash64(node), n_slices_{own}) AS slice_{own}",
             f"explode(sequence(0L, n_slices_{other} - 1)) AS slice_{other}",
-            *(f"{name} AS {name}_{own}" for name in payload),
+            *(f"{name} AS {name}_{own}" for name in ("is_stray", *_PAYLOAD)),
         )
         return spread(tiled, *tile)
 
+    pairs = side("a", "b").join(side("b", "a").hint("merge"), tile)
+    return pairs.where("NOT is_stray_b OR component_a < component_b")
+
+
+def _links(pairs: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs of components among those pairs that share a bucket and are similar."""
     n_different = "n_delta_a + n_delta_b - 2 * size(array_intersect(delta_a, delta_b))"
     is_link = f"""CASE
-        WHEN (NOT is_stray_b OR component_a < component_b) AND bands_a & bands_b != 0
+        WHEN bands_a & bands_b != 0
             AND {_is_similar("abs(n_delta_a - n_delta_b)", "n_a + n_b", percent)}
             AND {_is_similar("abs(n_a - n_b)", "n_a + n_b", percent)}
         THEN {_is_similar(n_different, "n_a + n_b", percent)} END"""
-    strays, everyone = side(members.where("is_stray"), "a", "b"), side(members, "b", "a")
-    links = strays.join(everyone.hint("merge"), tile).where(is_link)
-    return normalized(links, "component_a", "component_b").distinct()
+    return normalized(pairs.where(is_link), "component_a", "component_b").distinct()

@@ -23,7 +23,7 @@ from starlode.llm.tasks import map_pieces
 from starlode.llm.words import Words
 from starlode.operators.ranking import top_per_key
 from starlode.operators.skew import KeyStats
-from starlode.scratch import materialize, release
+from starlode.scratch import materialize, materialize_only, release
 
 _SKETCHES = (
     "doc_id long, doc long, variant int, n_shingles long, sums array<long>, buckets array<long>"
@@ -50,7 +50,32 @@ def near_duplicate_groups(docs: DataFrame, settings: Similarity = Similarity())
     ``component_id`` is the smallest id that chains of links reach, and that document is ``kept``.
     A text shorter than a shingle has one of all its words; one without words is linked to nothing.
     A null id counts as the greatest. Of different texts under one id and group, one is kept.
+    Repeated rows get the same result, and an empty table stays empty. A text is never cut, and
+    takes about twenty times its size in memory.
     """
+    return materialize_only(docs.sparkSession, partial(_groups, docs, settings))
+
+
+def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each group."""
+    kept = near_duplicate_groups(docs, settings).where("kept").select(*KEY).distinct()
+    whole_row = F.struct(docs["*"]).alias("row")
+    rows = docs.join(kept, matching(docs, kept)).select(*(kept[name] for name in KEY), whole_row)
+    return top_per_key(rows, KEY, [F.hash(F.to_json("row"))], 1).select("row.*")
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingle hashes of each text, end to end, and their numbers."""
+    shingles, counts = Words.of(pc.ascii_lower(texts)).shingles(width)
+    offsets = offsets_of(counts).tolist()
+    for start, end in zip(offsets, offsets[1:]):
+        shingles[start:end].sort()
+    owners = owners_of(counts)
+    distinct = starts_run(owners, shingles)
+    return shingles[distinct], np.bincount(owners[distinct], minlength=len(texts))
+
+
+def _groups(docs: DataFrame, settings: Similarity) -> DataFrame:
     texts = keyed(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     sketches = map_pieces(texts, partial(_sketch, settings), _SKETCHES)
     sketches = materialize(sketches.withColumn("row", F.monotonically_increasing_id()))
@@ -92,25 +117,6 @@ def near_duplicate_groups(docs: DataFrame, settings: Similarity = Similarity())
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group."""
-    kept = near_duplicate_groups(docs, settings).where("kept").select(*KEY).distinct()
-    whole_row = F.struct(docs["*"]).alias("row")
-    rows = docs.join(kept, matching(docs, kept)).select(*(kept[name] for name in KEY), whole_row)
-    return top_per_key(rows, KEY, [F.hash(F.to_json("row"))], 1).select("row.*")
-
-
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes of each text, end to end, and their numbers."""
-    shingles, counts = Words.of(pc.ascii_lower(texts)).shingles(width)
-    offsets = offsets_of(counts).tolist()
-    for start, end in zip(offsets, offsets[1:]):
-        shingles[start:end].sort()
-    owners = owners_of(counts)
-    distinct = starts_run(owners, shingles)
-    return shingles[distinct], np.bincount(owners[distinct], minlength=len(texts))
-
-
 def _sketch(settings: Similarity, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Each text's buckets, and two sums of hashes that identify its set."""
     shingles, sizes = shingle_sets(batch["text"], settings.width)

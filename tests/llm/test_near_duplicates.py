@@ -1,6 +1,7 @@
 """SuperMinHash against its sequential form, and document groups against all pairs."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -81,17 +82,51 @@ def test_groups_equal_those_of_all_pairs(any_session):
     }
 
 
+def groups_in_one_bucket(spark, sets):
+    """The smallest node of each node's component."""
+    contents = list(map(list, sets.values()))
+    columns = {"node": list(sets), "buckets": [[7]] * len(sets), "content": contents}
+    nodes = materialize(spark.createDataFrame(pa.table(columns)))
+    found = dict(linking.link_components(nodes, lambda _: nodes, 80).collect())
+    groups = {node: found.get(node, node) for node in sets}
+    first = {group: node for node, group in sorted(groups.items(), reverse=True)}
+    return {node: first[group] for node, group in groups.items()}
+
+
 def test_links_that_bypass_the_pivot_are_found_across_tiles(strained, monkeypatch):
     monkeypatch.setattr(linking, "_TILE_WEIGHT", 2000)
     rng = random.Random(3)
     sets = {node: set(rng.sample(range(13), rng.randint(7, 9))) for node in range(70)}
-    columns = {"node": list(sets), "buckets": [[7]] * 70, "content": list(map(list, sets.values()))}
-    nodes = materialize(strained.createDataFrame(pa.table(columns)))
-    found = dict(linking.link_components(nodes, lambda _: nodes, 80).collect())
-    groups = {node: found.get(node, node) for node in sets}
-    first = {group: node for node, group in sorted(groups.items(), reverse=True)}
-    assert 1 < len(first) < len(sets)
-    assert {node: first[group] for node, group in groups.items()} == components(sets, 80)
+    groups = groups_in_one_bucket(strained, sets)
+    assert 1 < len(set(groups.values())) < len(sets)
+    assert groups == components(sets, 80)
+
+
+def test_the_prefix_filter_loses_no_link(spark):
+    """Sets are a template with a few or many elements that their family draws from."""
+    rng = random.Random(5)
+    sets = {}
+    for node in range(400):
+        own = range(100 + node // 4 * 16, 118 + node // 4 * 16)
+        template = rng.sample(range(40), rng.choice([38, 40, 40]))
+        sets[node] = {*template, *rng.sample(own, rng.choice([4, 8, 10, 12, 14, 16]))}
+    sets[400] = {*range(40), -1, -2, -3, -4, -5, -6, -7}
+    groups = groups_in_one_bucket(spark, sets)
+    assert 50 < len(set(groups.values())) < 300
+    assert groups == components(sets, 80)
+
+
+def test_sets_of_one_template_are_not_compared_with_each_other(spark):
+    sets = {node: {*range(40), *range(100 + node * 6, 107 + node * 6)} for node in range(3000)}
+    n_tests, test_pairs = [], linking._links
+
+    def counting(pairs, percent):
+        n_tests.append(pairs.count())
+        return test_pairs(pairs, percent)
+
+    with patch.object(linking, "_links", counting):
+        assert groups_in_one_bucket(spark, sets) == {node: node for node in sets}
+    assert n_tests[0] < len(sets)
 
 
 def test_one_row_stays_of_repeated_rows_and_ids(spark):
