@@ -17,13 +17,13 @@ from starlode.llm.corpus import KEY, keyed, matching
 from starlode.llm.linking import link_components
 from starlode.llm.sieve import sieved
 from starlode.operators.skew import KeyStats
-from starlode.scratch import materialize, release
+from starlode.scratch import materialize, materialize_only
 
 _PLACE = (*KEY, "line_no")
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 # A row carries this many shingles, which spreads the cost of updating the minima.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 24
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,8 @@ def dedup_lines(docs: DataFrame, settings: LineSimilarity = LineSimilarity()) ->
     """``doc_id, text, n_lines, n_removed`` for every row, with the text that remains.
 
     Lines end at line feeds. Those without a word are neither counted nor removed, so an empty text
-    stays empty, and a null one becomes so.
+    stays empty, and a null one becomes so. Repeated rows get the same result, and an empty table
+    stays empty. A line is never cut, and takes about fifty times its size in memory.
     """
     return _with_remainder(docs, settings).select("row.doc_id", "text", "n_lines", "n_removed")
 
@@ -56,7 +57,7 @@ def drop_duplicate_lines(docs: DataFrame, settings: LineSimilarity = LineSimilar
 
 
 def _with_remainder(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
-    kept = _kept_lines(keyed(docs), settings)
+    kept = materialize_only(docs.sparkSession, partial(_kept_lines, keyed(docs), settings))
     lines = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
     blanks = F.array_compact(F.transform("lines", lambda x, at: F.when(~x.rlike(_HAS_WORD), at)))
     staying = F.sort_array(F.concat("blanks", "kept"))
@@ -106,9 +107,7 @@ def _kept_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     firsts = places.groupBy(*KEY).agg(F.collect_list("line_no").alias("firsts"))
     losers = later.groupBy(*KEY).agg(F.collect_list("line_no").alias("losers"))
     line_nos = "coalesce(array_except(firsts, losers), firsts) AS line_nos"
-    kept = materialize(firsts.join(losers, list(KEY), "left").selectExpr(*KEY, line_nos))
-    release(lines, linked)
-    return kept
+    return firsts.join(losers, list(KEY), "left").selectExpr(*KEY, line_nos)
 
 
 def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
@@ -144,8 +143,8 @@ def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
 
     def minimum(band: int, multiplier: int) -> Column:
         mask = (band * 2**64 + draws.getrandbits(64)) // settings.n_bands - 2**63
-        ranks = (F.expr(f"({name} * {multiplier}L << 24) ^ {mask}L") for name in hashes)
-        return F.min(F.least(*ranks))
+        ranks = (f"({name} * {multiplier}L << 24) ^ {mask}L" for name in hashes)
+        return F.expr(f"min(least({', '.join(ranks)}))")
 
     buckets = (
         F.xxhash64(F.lit(band), *(minimum(band, multiplier) for multiplier in multipliers))

@@ -1,8 +1,11 @@
 """Line dedup against comparing all pairs of lines."""
 
 import random
+import string
+from pathlib import Path
 
 from starlode.llm.line_dedup import dedup_lines, drop_duplicate_lines
+from starlode.scratch import new_path, scope
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -44,6 +47,17 @@ def test_remainders_equal_those_of_all_pairs(any_session):
     assert {doc_id: row[1:] for doc_id, row in found.items()} == remainders(rows)
 
 
+def test_pairs_just_over_the_threshold_are_found_and_one_table_remains(spark):
+    rng, rows = random.Random(23), []
+    for pair in range(2000):
+        line = "".join(rng.choices(string.ascii_lowercase, k=104))
+        rows += [(2 * pair, line), (2 * pair + 1, f"{line[:50]}#{line[51:]}")]
+    with scope(spark):
+        n_removed = sum(row.n_removed for row in dedup_lines(documents(spark, rows)).collect())
+        assert len(list(Path(new_path(spark, "any")).parent.iterdir())) == 1
+    assert 0.995 * 2000 <= n_removed <= 2000
+
+
 def test_long_lines_repeated_rows_and_emptied_documents(spark):
     rng = random.Random(22)
     long = " ".join(words(rng, 30_000))
