@@ -64,6 +64,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of 100 bytes or more, with all the places where it stands."""
+    return Repeats.of(load(spark, data_dir, "documents")).occurrences()
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic; a fifth of the labels is held out."""
     model = fit_on_sample(ToxicityModel.fit, *training_tables(spark, data_dir, "toxic"))

@@ -9,8 +9,8 @@ neighbouring windows with one anchor make a *fragment*. Equal windows have equal
 
 Equal fragments are known by their anchor and a 64-bit digest; all other repeats are found by
 comparing bytes. An anchor with too many different fragments for one task is dealt out again window
-by window. Repeats are maximal within fragments, so a long passage appears as a chain of
-overlapping repeats that cover exactly the same bytes.
+by window. A long passage is found as a chain of overlapping repeats. That is enough to remove it;
+to list it, :mod:`starlode.llm.repeat_groups` extends them to the maximal repeats of whole texts.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -33,11 +33,12 @@ from starlode.llm.arrays import (
     struct_array,
 )
 from starlode.llm.corpus import KEY, NO_ID, keyed
+from starlode.llm.repeat_groups import maximal_occurrences
 from starlode.llm.suffix_array import maximal_repeats, span_hashes
 from starlode.llm.tasks import PIECE_BYTES, map_pieces
 from starlode.llm.words import binary_array, utf8
 from starlode.operators.skew import KeyStats
-from starlode.scratch import materialize, release
+from starlode.scratch import materialize, materialize_only, release
 
 _FRAGMENT = ["fragment", "anchor"]
 _PLACE = "struct<doc: long, variant: int, start: int>"
@@ -55,7 +56,8 @@ class Repeats:
 
     No repeat crosses documents, but its occurrences may overlap. The first occurrence is the one
     with the smallest id, a null id last, and then the smallest start. Rows equal in id and text
-    are one document, and do not repeat each other.
+    are one document, and do not repeat each other. An empty table has no repeats. A text is never
+    cut, and takes memory in proportion.
     """
 
     texts: DataFrame
@@ -89,22 +91,26 @@ class Repeats:
         return cls(texts, min_bytes, places, KeyStats.of_counts(distinct, "fragment"))
 
     def occurrences(self) -> DataFrame:
-        """``first_doc_id, first_start, length, doc_id, start``: every place of every repeat.
+        """``first_doc_id, first_start, length, n_occurrences, doc_id, start``.
 
-        The first three name the repeat. Starts count bytes from 0.
+        These are all places of all maximal repeats: the strings that lose an occurrence if they
+        are extended on either side. The first three name the repeat, and starts count bytes from
+        0. Repeats nest, so a text where others branch off at n places is in up to n² / 2 of them.
         """
-        members = self._search(_all_members).select(*_FRAGMENT, "offset", "length", "origin")
-        return (
-            self._at_every_place(members)
-            .selectExpr(
-                f"nullif(origin.doc, {NO_ID}) AS first_doc_id",
-                "origin.start AS first_start",
+
+        def extended() -> DataFrame:
+            members = self._search(_all_members).select(*_FRAGMENT, "offset", "length")
+            pieces = self._at_every_place(members).withColumn("start", F.expr("start + offset"))
+            return maximal_occurrences(self.texts, pieces, self.min_bytes).selectExpr(
+                f"nullif(first.doc, {NO_ID}) AS first_doc_id",
+                "first.start AS first_start",
                 "length",
+                "n_occurrences",
                 f"nullif(doc, {NO_ID}) AS doc_id",
-                "start + offset AS start",
+                "start",
             )
-            .distinct()
-        )
+
+        return materialize_only(self.texts.sparkSession, extended)
 
     def remove_later(self) -> DataFrame:
         """``doc_id, n_bytes, spans, kept`` for every row: its text less all later occurrences.

@@ -88,15 +88,30 @@ def test_removal_equals_that_window_by_window(request, session, min_bytes):
     assert found == removal(rows, min_bytes)
 
 
+def test_groups_are_the_maximal_repeats_of_whole_texts(any_session):
+    rng = random.Random(11)
+    base = prose(rng, 25)
+    texts = [*(mutated(rng, base, rng.randint(0, 2)) for _ in range(12)), "", "ab" * 20, "é" * 15]
+    texts += ["".join(rng.choices(["aaaa", "abab", "b"], k=25)) for _ in range(6)]
+    offsets = np.cumsum([0, *(len(text.encode()) for text in texts)])
+    repeats = Repeats.of(documents(any_session, list(enumerate(texts))), 12)
+    groups = defaultdict(list)
+    for row in repeats.occurrences().collect():
+        groups[row[:4]].append(offsets[row.doc_id] + row.start)
+    found = sorted((length, sorted(places)) for (_, _, length, _), places in groups.items())
+    assert found == all_maximal_repeats([(text.encode(), False) for text in texts], 12)
+    assert all((min(x), len(x)) == (offsets[id_] + at, n) for (id_, at, _, n), x in groups.items())
+
+
 def test_groups_list_equal_bytes_and_repeated_rows_are_one_document(spark):
     rng = random.Random(10)
-    passage, alone = prose(rng, 50), prose(rng, 50)
+    passage, alone = prose(rng, 400), prose(rng, 50)
     rows = [(None, f"x{passage}"), (8, passage), (3, f"yy{passage}z"), (5, alone), (5, alone)]
     repeats, data = Repeats.of(documents(spark, rows)), {key: x.encode() for key, x in rows}
     groups = defaultdict(list)
     for row in repeats.occurrences().collect():
         groups[row[:3]].append((row.doc_id, data[row.doc_id][row.start : row.start + row.length]))
-    assert groups and all(first == 3 and length >= 100 for first, _, length in groups)
+    assert list(groups) == [(3, 2, len(data[8]))]
     for places in groups.values():
         assert {key for key, _ in places} == {None, 8, 3} and len({x for _, x in places}) == 1
     kept = sorted(bytes(row.kept) for row in repeats.remove_later().collect())
