@@ -2,7 +2,9 @@
 
 Operators take a table of documents with ``doc_id`` and ``text``, ignore its other columns whatever
 their names, and return a table of their own. All of them read a null text as an empty one, and
-give every row a result. Rows equal in id and text are one document and get the same result.
+give every row a result. Rows equal in id and text get the same result. A text is never cut: a task
+holds it whole, with working arrays in proportion. Only ``quality_rules`` also reads ``lang``, to
+learn its references; ``style_tree`` takes pages, and ``vector_codes`` embeddings.
 
 ``style_tree``          main text of web pages
 ``quality_rules``       distance of a text from the habits of a language

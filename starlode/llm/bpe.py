@@ -49,7 +49,8 @@ class BpeCodec:
 
     No special tokens are added, but their strings in a text become their ids; truncation and
     padding are ignored. A null or blank text has no tokens. Each row is handled on its own, so
-    null and repeated ids pass through.
+    null and repeated ids pass through and an empty table stays empty. A text is never cut, and
+    takes memory in proportion.
     """
 
     def __init__(self, spark: SparkSession, path: str):

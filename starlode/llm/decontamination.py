@@ -72,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tiling(
 
     ``benchmark`` has ``item_id, text``. Tiles give token positions, longest first. Repeated rows
     count once, and an empty table on either side gives no leaks. A text is never cut, and takes
-    about twenty times its size in memory. Items too short to be found are counted in a warning.
+    memory in proportion. Items too short to be found are counted in a warning.
     """
     if n_short := unmatchable_items(benchmark, settings).count():
         logger.warning("%d items have under %d tokens and cannot leak", n_short, settings.min_match)

@@ -116,7 +116,7 @@ class KatzModel:
         The rows are ``docs``, or else all that :meth:`fit` was given; an empty table stays empty.
         Scores are log10 probabilities of the whole text with its end token, which is all an empty
         or null text has. Without training rows every token is unknown, and both scores are 0. A
-        text is never cut, and takes about forty times its size in memory.
+        text is never cut, and takes memory in proportion.
         """
         blocks = self.corpus if docs is None else self.lexicon.encode(docs, F.lit(False))
         estimator, n_turns = self.estimator, max(1, min(_TURNS, blocks.n_blocks))

@@ -45,7 +45,7 @@ def dedup_lines(docs: DataFrame, settings: LineSimilarity = LineSimilarity()) ->
 
     Lines end at line feeds. Those without a word are neither counted nor removed, so an empty text
     stays empty, and a null one becomes so. Repeated rows get the same result, and an empty table
-    stays empty. A line is never cut, and takes about fifty times its size in memory.
+    stays empty. A line is never cut, and takes memory in proportion.
     """
     return _with_remainder(docs, settings).select("row.doc_id", "text", "n_lines", "n_removed")
 

@@ -51,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, settings: Similarity = Similarity())
     A text shorter than a shingle has one of all its words; one without words is linked to nothing.
     A null id counts as the greatest. Of different texts under one id and group, one is kept.
     Repeated rows get the same result, and an empty table stays empty. A text is never cut, and
-    takes about twenty times its size in memory.
+    takes memory in proportion.
     """
     return materialize_only(docs.sparkSession, partial(_groups, docs, settings))
 

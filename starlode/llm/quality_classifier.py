@@ -59,7 +59,8 @@ class QualityClassifier:
         """The share of good documents among a text's neighbours, weighted by cosine similarity.
 
         All examples that tie for the last place vote. A text that resembles none, such as an
-        empty or null one, gets the share of good examples, or 0.5 if there are no examples.
+        empty or null one, gets the share of good examples, or 0.5 if there are no examples. Equal
+        texts get equal scores. A text is never cut, and takes memory in proportion.
         """
         shared = spark.sparkContext.broadcast(self)
         return text_function(spark, lambda texts: shared.value.vote(texts), "double")(text)

@@ -120,7 +120,7 @@ def apply_rules(
     A null or empty text has counts of 0 and fails the base rules. A distance is null where the
     text is too short for it. Without references the base rules alone decide. Each row is judged
     on its own, so repeated rows agree and an empty table stays empty. A text is never cut, and
-    takes about fifty times its size in memory.
+    takes memory in proportion.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))

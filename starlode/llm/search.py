@@ -81,7 +81,7 @@ class SearchIndex:
 
     A term is a run of ASCII letters, digits and non-ASCII characters, with A-Z in lower case, and
     is known by its 64-bit hash. A null or empty text has none and is never found. Repeated rows
-    count each time. A text is never cut, and takes about thirty times its size in memory.
+    count each time. A text is never cut, and takes memory in proportion.
     """
 
     texts: DataFrame

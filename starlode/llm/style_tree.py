@@ -80,7 +80,7 @@ def extract_main_text(pages: DataFrame, settings: Pruning = Pruning()) -> DataFr
     The text is the page's remaining blocks in order, with character references decoded and one
     blank for every run of white space. A null or empty page has an empty text. A page without a
     host is judged without a tree, as is one of which the tree would leave nothing. Repeated rows
-    get the same text. A page is never cut, and takes about thirty times its size in memory.
+    get the same text. A page is never cut, and takes memory in proportion.
     """
     hosted = _with_hosts(pages)
 

@@ -50,7 +50,7 @@ class TokenCounter:
 
         A null or empty text has no bytes and no tokens. Null and repeated ids pass through, and
         bytes that are not UTF-8 count as replacement characters. A text is never cut, and takes
-        about forty times its size in memory.
+        memory in proportion.
         """
         text = F.coalesce(docs["text"], F.lit(""))
         return docs.select(

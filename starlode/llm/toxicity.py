@@ -81,7 +81,10 @@ class ToxicityModel:
         return model
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic. Without words, the biases alone decide."""
+        """The probability that a text is toxic. Without words, the biases alone decide.
+
+        Equal texts get equal scores. A text is never cut, and takes memory in proportion.
+        """
         shared = spark.sparkContext.broadcast(self)
 
         def toxicity(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Toxicity and quality by held-out accuracy, and their arithmetic against plain NumPy."""
 
 import random
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from starlode.llm import queries
 from starlode.llm.corpus import Sample, fit_on_sample, load
 from starlode.llm.quality_classifier import QualityClassifier, term_frequencies
-from starlode.llm.toxicity import N_BUCKETS, Bags, ToxicityModel
+from starlode.llm.toxicity import N_BUCKETS, Bags, ToxicityModel, Training
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, numbered, prose, words
 
 # Insults made up for the test, and misspellings of them that no training text has.
@@ -79,6 +80,58 @@ def test_toxicity_is_the_softmax_of_the_mean_vector_and_has_its_gradients():
         assert change / 1e-6 == pytest.approx(slopes[at], rel=1e-3)
 
 
+def test_training_equals_adam_on_a_dense_matrix_of_n_grams():
+    def n_grams(word):
+        return [word[at : at + n] for n in (3, 4, 5) for at in range(len(word) - n + 1)]
+
+    texts, labels = ["you snorf", "snorfy day", "good day", "good you", "a day"], [1, 1, 0, 0, 0]
+    bags = [Counter(x for word in text.split() for x in n_grams(f" {word} ")) for text in texts]
+    counts = np.array([[bag[gram] for gram in sorted(sum(bags, Counter()))] for bag in bags])
+    shares, targets = counts / counts.sum(axis=1, keepdims=True), np.eye(2)[labels]
+
+    by_class = targets.T @ counts
+    totals = by_class.sum(axis=1) + 1
+    contrast = abs(np.log((by_class[1] + 10) / (by_class[0] * totals[1] / totals[0] + 10)))
+    paces = [(contrast / contrast.max())[:, None] ** 4, 1, 0.2]
+    weights = 10 * np.random.default_rng(0).normal(size=(4, 2))
+    values = [np.zeros((counts.shape[1], 4)), weights, np.log(targets.sum(axis=0) + 1)]
+
+    def probabilities():
+        odds = np.exp(shares @ values[0] @ values[1] + values[2])
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    history = []
+    for step in range(4):
+        errors = probabilities() - targets
+        slopes = shares.T @ errors @ values[1].T, (shares @ values[0]).T @ errors, errors.sum(0)
+        history.insert(0, slopes)
+        for at, seen in enumerate(map(np.array, zip(*history))):
+            mean = np.average(seen, axis=0, weights=0.8 ** np.arange(step + 1))
+            square = np.average(seen**2, axis=0, weights=0.9 ** np.arange(step + 1))
+            values[at] = values[at] - 0.02 * paces[at] * mean / (np.sqrt(square) + 1e-9)
+
+    model = ToxicityModel.fit(sample_of(texts[:2], texts[2:]), Training(4, 4, 0.02))
+    assert model.probabilities(pa.array(texts)) == pytest.approx(probabilities()[:, 1], abs=1e-4)
+
+
+def test_the_latent_space_is_that_of_a_full_singular_value_decomposition():
+    rng = random.Random(17)
+    sample = sample_of([prose(rng, 80) for _ in range(30)], [junk(rng, k) for k in range(10)])
+    terms = term_frequencies(sample.texts)
+    rows = terms * (1 + np.log(41 / (1 + (terms > 0).sum(axis=0))))
+    left, strengths, _ = np.linalg.svd(rows / np.linalg.norm(rows, axis=1, keepdims=True), False)
+    latent = left[:, :6] * strengths[:6]
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    examples = QualityClassifier.fit(sample, n_topics=6).examples
+    assert examples @ examples.T == pytest.approx(latent @ latent.T, abs=1e-6)
+
+
+def test_repeated_rows_get_one_score(spark, toxicity, quality):
+    docs = documents(spark, [(1, "The snorfblat of it all.")] * 4 + [(None, None)] * 2)
+    scored = docs.groupBy("doc_id", toxicity.score(spark), quality.score(spark)).count()
+    assert {row.doc_id: row["count"] for row in scored.collect()} == {1: 4, None: 2}
+
+
 def test_unseen_junk_is_rejected_and_prose_kept(spark, quality):
     rng = random.Random(15)
     good, bad = [prose(rng, n) for n in (12, 50, 500, 100_000)], [junk(rng, k) for k in range(12)]

@@ -78,6 +78,17 @@ def test_each_stage_removes_its_own_cases(spark, corpus):
     assert all(row.n_tokens == len(row.ids) == len(row.decoded.split()) for row in encoded.values())
 
 
+def test_stages_take_repeated_rows_ties_and_a_very_long_text(spark, corpus):
+    folder, texts = corpus
+    long = prose(random.Random(24), 30_000)
+    docs = documents(spark, [(7, texts[5]), (7, texts[5]), (8, texts[5]), (None, long), (9, None)])
+    expected = [[7, 7, 8, 9, None], [7, 7, 9, None], *[[7, 9, None]] * 3]
+    for (_, stage), ids in zip(corpus_pipeline.STAGES, expected, strict=True):
+        docs = materialize(stage(spark, docs, folder))
+        assert sorted((row.doc_id for row in docs.select("doc_id").collect()), key=str) == ids
+    assert by_id(docs)[None].n_tokens > 30_000
+
+
 def test_stages_take_an_empty_table(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), corpus[0]).count() == 0
