@@ -2,9 +2,11 @@
 
 Each class wraps one table store. Every step is one commit, so a stop leaves the last complete
 version, and input that was already applied changes nothing. After a stop, just run all steps again.
-A refresh first narrows the stored rows to those around the update, and works on those alone.
+A refresh first looks up the stored rows around the update, and works on those alone.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,8 +109,10 @@ class SimilarItems:
             raters = SetFamily.of(ratings, owner="item_id", member="user_id")
             pairs = exact_join(raters, self._measure).select(*PAIR, "similarity")
             sizes = upsert(raters.owners.table.select("owner", "size"), ["owner"])
-            changes = {"cells": append(raters.cells), "sizes": sizes, "pairs": upsert(pairs, PAIR)}
-            self._store.commit(changes)
+            cells = append(raters.cells).indexed_by("owner", "member")
+            self._store.commit(
+                {"cells": cells, "sizes": sizes.indexed_by("owner"), "pairs": upsert(pairs, PAIR)}
+            )
 
     def read(self) -> DataFrame:
         """``id_a, id_b, similarity`` as they are now."""
@@ -120,9 +124,9 @@ class SimilarItems:
         Returns every pair that is similar before or after, with ``similarity_before``,
         ``similarity_after`` and its ``change_kind``.
         """
-        stored = self._store.read("cells")
-        new = unseen_cells(SetFamily.of(updates, owner="item_id", member="user_id").cells, stored)
-        raters = GrownFamily(self._cells_around(new, stored), new)
+        arrived = SetFamily.of(updates, owner="item_id", member="user_id").cells
+        new = unseen_cells(arrived, self._store.lookup("cells", arrived, "member"))
+        raters = GrownFamily(self._cells_around(new), new)
         listed = flag_touched(self.read(), raters.grown)
 
         def suspects(sets: SetFamily) -> DataFrame:
@@ -146,16 +150,17 @@ class SimilarItems:
         same = listed.where("NOT touched")
         return reviewed.union(same.selectExpr(*PAIR, "similarity", "similarity", "'unchanged'"))
 
-    def _cells_around(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+    def _cells_around(self, new: DataFrame) -> DataFrame:
         """The stored cells of the grown items, and of all that are or were similar to one.
 
         Such an item has enough of its raters among theirs, which rules out a best-seller.
         """
-        their_raters = sharing(stored, new, "owner").unionByName(new)
-        met = sharing(stored, their_raters, "member").groupBy("owner").count()
-        sized = self._store.read("sizes").join(materialize(met), "owner")
+        cells_of = partial(self._store.lookup, "cells")
+        their_raters = cells_of(new, "owner").unionByName(new)
+        met = materialize(cells_of(their_raters, "member").groupBy("owner").count())
+        sized = self._store.lookup("sizes", met, "owner").join(met, "owner")
         partners = sized.where(F.col("count") >= self._measure.needed_with_any("size"))
-        return sharing(stored, partners.select("owner").union(new.select("owner")), "owner")
+        return cells_of(partners.select("owner").union(new.select("owner")), "owner")
 
     def _before_and_after(self, raters: SetFamily, pairs: DataFrame) -> DataFrame:
         """Both scores from one pass over the shared raters, whose ``value`` says they are old."""
@@ -197,7 +202,8 @@ class ItemWeights:
             base = materialize(base_ratings(ratings))
             cells = base.selectExpr("item_id AS owner", "user_id AS member", "rating AS value")
             weights = correlations(SetFamily(cells), weight=Means.EXACT)
-            self._store.commit({"ratings": rating_change(base), "weights": upsert(weights, PAIR)})
+            indexed = rating_change(base).indexed_by(*KEYS)
+            self._store.commit({"ratings": indexed, "weights": upsert(weights, PAIR)})
 
     def read(self) -> DataFrame:
         """``id_a, id_b, n_common, weight`` as they are now."""
@@ -208,16 +214,15 @@ class ItemWeights:
 
         Returns those pairs, with their ``n_common`` and ``weight`` before and after.
         """
-        stored = self._store.read("ratings")
-        pending = materialize(newer_than_stored(updates, stored))
+        ratings_of = partial(self._store.lookup, "ratings")
+        pending = materialize(newer_than_stored(updates, ratings_of(updates, "user_id")))
 
         def around(axis: str) -> DataFrame:
-            return sharing(stored, pending, axis).select(*KEYS).union(pending.select(*KEYS))
+            return ratings_of(pending, axis).select(*KEYS).union(pending.select(*KEYS))
 
         # A changed pair is two items of an updating user, one of them updated: all their common
         # raters have rated an updated item.
-        of_their_items = sharing(stored, around("user_id"), "item_id")
-        relevant = sharing(of_their_items, around("item_id"), "user_id")
+        relevant = sharing(ratings_of(around("item_id"), "user_id"), around("user_id"), "item_id")
         cells = (
             relevant.selectExpr(*KEYS, "rating AS old")
             .join(pending, KEYS, "full")
@@ -258,7 +263,8 @@ class FrequentSets:
         if "sets" not in self._store:
             occurrences = Occurrences.of(interactions, *self._columns)
             sets = upsert(frequent_itemsets(occurrences, self._min_support), ["items"])
-            self._store.commit({"cells": append(occurrences.cells), "sets": sets})
+            cells = append(occurrences.cells).indexed_by("owner", "member")
+            self._store.commit({"cells": cells, "sets": sets})
 
     def read(self) -> DataFrame:
         """``items, support`` as they are now."""
@@ -269,10 +275,11 @@ class FrequentSets:
 
         Returns every frequent set with ``support_before``, ``support_after`` and ``change_kind``.
         """
-        stored, before = self._store.read("cells"), self.read().toDF("items", "support_before")
-        new = unseen_cells(Occurrences.of(interactions, *self._columns).cells, stored)
-        grown_baskets = sharing(stored, new, "member").unionByName(new)
-        old = materialize(sharing(stored, grown_baskets, "owner"))
+        cells_of = partial(self._store.lookup, "cells")
+        before = self.read().toDF("items", "support_before")
+        arrived = Occurrences.of(interactions, *self._columns).cells
+        new = unseen_cells(arrived, cells_of(arrived, "member"))
+        old = materialize(cells_of(cells_of(new, "member").unionByName(new), "owner"))
         mined = frequent_itemsets(Occurrences(old.unionByName(new)), self._min_support)
         mined = materialize(mined.toDF("items", "support_after").join(before, "items", "left"))
 

@@ -6,28 +6,38 @@ at any point leaves the last complete version readable.
 
     <store>/data/<table>-<id>/    Parquet rows of one commit
     <store>/commits/<n>.json      manifest of version n
+
+A table's first folder, its *base*, holds most of it. Once that is large, it is copied for every
+column that the table is indexed by, partitioned by a hash of that column, for lookups to prune.
 """
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlode.operators.ranking import top_per_key
+from starlode.operators.skew import balanced_join
+from starlode.scratch import materialize
 from starlode.session import concurrently
 from starlode.sources.filesystem import HadoopPath
 
 # A table's newest folders are merged when it would otherwise have more than this many.
 MAX_FOLDERS = 24
 
+PARTITION_BYTES_SETTING = "spark.starlode.partitionBytes"
+DEFAULT_PARTITION_BYTES = 64 << 20
+_MAX_PARTITIONS = 1 << 16
+_PARTITION = "hash_partition"
+
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Change:
     """Rows to commit to one table; made by the functions below."""
 
@@ -36,6 +46,13 @@ class Change:
     deleted_keys: DataFrame | None = None
     precedence: str | None = None
     replaces_table: bool = False
+    indexes: Sequence[str] = ()
+
+    def indexed_by(self, *columns: str) -> "Change":
+        """If this creates the table, prepare it for :meth:`TableStore.lookup` on these columns."""
+        if self.keys and not set(columns) <= set(self.keys):
+            raise ValueError(f"only the keys {list(self.keys)} can be indexed")
+        return dataclasses.replace(self, indexes=columns)
 
 
 def append(rows: DataFrame) -> Change:
@@ -86,6 +103,17 @@ class TableStore:
             raise FileNotFoundError(f"{self.path} holds no table {name!r}")
         return like.limit(0)
 
+    def lookup(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """The rows of a table whose ``column`` has one of its non-null values in ``rows``.
+
+        With an index on that column, only the partitions of those values are read of the base.
+        """
+        table = self._manifest["tables"][name]
+        schema, index = StructType.fromJson(table["schema"]), table.get("indexes", {}).get(column)
+        wanted = materialize(rows.select(F.col(column).cast(schema[column].dataType)).distinct())
+        stored = self._resolve(table, self._partitions(index, wanted) if index else None)
+        return balanced_join(stored, wanted, column, "left_semi").select(*schema.names)
+
     def commit(self, changes: Mapping[str, Change], **properties: Any) -> None:
         """Apply all ``changes`` as one new version. Fails if another writer got there first."""
         writes = [partial(self._write, name, change) for name, change in changes.items()]
@@ -102,6 +130,7 @@ class TableStore:
         """Data folders that the current version does not need, for a retention job to expire."""
         tables = self._manifest["tables"].values()
         used = {folder for table in tables for folder in table["folders"]}
+        used.update(x["folder"] for table in tables for x in table.get("indexes", {}).values() if x)
         present = HadoopPath(self.spark.sparkContext, f"{self.path}/data").names()
         return [self._folder_path(folder) for folder in sorted(set(present) - used)]
 
@@ -109,8 +138,8 @@ class TableStore:
         table = self._manifest["tables"].get(name)
         rules = {"keys": list(change.keys), "precedence": change.precedence}
         if table is None or change.replaces_table:
-            folder = self._write_folder(name, change.rows)
-            return {**rules, "schema": change.rows.schema.jsonValue(), "folders": [folder]}
+            base = self._write_base(name, change.rows, change.indexes)
+            return {**rules, "schema": change.rows.schema.jsonValue(), **base}
         if any(table[rule] != value for rule, value in rules.items()):
             raise ValueError(f"table {name!r} was not created with {rules}")
 
@@ -129,30 +158,57 @@ class TableStore:
         start = 0
         while start < len(sizes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        rows = self._scan(table, folders[start:]) if start else self._resolve(table)
-        return {**table, "folders": [*folders[:start], self._write_folder(name, rows)]}
-
-    def _write_folder(self, name: str, rows: DataFrame) -> str:
+        if not start:
+            base = self._write_base(name, self._resolve(table), table.get("indexes", ()))
+            return {**table, **base}
+        merged = self._write_folder(name, self._scan(table, folders[start:]))
+        return {**table, "folders": [*folders[:start], merged]}
+
+    def _write_base(self, name: str, rows: DataFrame, indexed: Iterable[str]) -> dict[str, Any]:
+        """The manifest's ``folders`` and ``indexes`` for a table that consists of these rows."""
+        folder, indexes = self._write_folder(name, rows), dict.fromkeys(indexed)
+        path = self._folder_path(folder)
+        limit = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+        n = min(HadoopPath(self.spark.sparkContext, path).size() // limit, _MAX_PARTITIONS)
+        for column in indexes if n > 1 else ():
+            base = self.spark.read.schema(rows.schema).parquet(path)
+            placed = base.select("*", _partition_of(column, n)).repartition(n, _PARTITION)
+            copy = self._write_folder(name, placed, _PARTITION)
+            indexes[column] = {"folder": copy, "n_partitions": n}
+        return {"folders": [folder], "indexes": indexes}
+
+    def _write_folder(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder_path(folder))
+        rows.write.partitionBy(*partition_by).parquet(self._folder_path(folder))
         return folder
 
     def _folder_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
+    def _partitions(self, index: Mapping[str, Any], values: DataFrame) -> list[str]:
+        """The folders of an index that could hold the values of a table with one column."""
+        numbers = values.select(_partition_of(values.columns[0], index["n_partitions"])).distinct()
+        touched = {f"{_PARTITION}={number}" for (number,) in numbers.collect()}
+        present = HadoopPath(self.spark.sparkContext, self._folder_path(index["folder"])).names()
+        return [f"{index['folder']}/{name}" for name in present if name in touched]
+
     def _scan(self, table: Mapping[str, Any], folders: Sequence[str]) -> DataFrame:
         """The stored rows with ``_deleted`` and ``_version``, which are null in the base folder."""
         schema = StructType.fromJson(table["schema"]).add("_deleted", "boolean")
         reader = self.spark.read.schema(schema.add("_version", "long"))
         return reader.parquet(*map(self._folder_path, folders))
 
-    def _resolve(self, table: Mapping[str, Any]) -> DataFrame:
-        """The base rows that no later commit touched, plus the winning row of every other key."""
+    def _resolve(self, table: Mapping[str, Any], part: Sequence[str] | None = None) -> DataFrame:
+        """The base rows that no later commit touched, plus the winning row of every other key.
+
+        ``part`` names folders to read in place of the whole base.
+        """
         columns = StructType.fromJson(table["schema"]).names
-        keys, folders = table["keys"], table["folders"]
-        if not keys or len(folders) == 1:
-            return self._scan(table, folders).select(*columns)
-        base, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        keys, (whole, *later) = table["keys"], table["folders"]
+        first = [whole] if part is None else part
+        if not keys or not later:
+            return self._scan(table, [*first, *later]).select(*columns)
+        base, changes = self._scan(table, first), self._scan(table, later)
         same_key = [base[key].eqNullSafe(changes[key]) for key in keys]
         untouched = base.join(changes, same_key, "left_anti")
         order = [F.desc("_version"), "_deleted"]
@@ -161,3 +217,7 @@ class TableStore:
             changes = changes.unionByName(base.join(changes, same_key, "left_semi"))
         winners = top_per_key(changes, keys, order, 1).where("_deleted IS NOT TRUE")
         return untouched.unionByName(winners).select(*columns)
+
+
+def _partition_of(column: str, n_partitions: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(n_partitions)).alias(_PARTITION)

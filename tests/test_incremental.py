@@ -14,6 +14,7 @@ from starlode.operators.aggregates import product_ratings
 from starlode.operators.itemsets import frequent_itemsets
 from starlode.operators.sets import Occurrences
 from starlode.sources.store import TableStore
+from starlode.sources.store import PARTITION_BYTES_SETTING
 from starlode.sources.tables import load_table, load_tables
 from tests.helpers import RATED, rows_of, table
 from tests.plan_audit import watching_writes
@@ -63,15 +64,24 @@ def test_a_refreshed_table_equals_a_rebuilt_one(spark, inputs, tmp_path, kind):
 
 
 @pytest.mark.parametrize("kind", [SimilarItems, ItemWeights])
-def test_one_update_writes_only_rows_of_its_own_niche(spark, tmp_path, kind):
+def test_one_update_reads_and_writes_only_rows_of_its_own_niche(spark, tmp_path, kind):
     niche = "explode(array(0L, 10 * (id div 5) + 1, 10 * (id div 5) + 2)) AS item_id"
     columns = ["id AS line_no", "id AS user_id", niche, "int(id % 5) AS rating"]
+    spark = spark.newSession()
+    spark.conf.set(PARTITION_BYTES_SETTING, 2500)
     ratings = spark.range(5000).selectExpr(*columns)
     stored, written = kind(spark, tmp_path), []
     stored.create(ratings)
-    with watching_writes(lambda _, path: written.append(ds.dataset(path).count_rows())):
+    partitions, read = list(tmp_path.glob("data/*/hash_partition=*")), set()
+
+    def note(rows, path):
+        written.append(ds.dataset(path).count_rows())
+        read.update(name for name in rows.inputFiles() if str(tmp_path) in name)
+
+    with watching_writes(note):
         changes = stored.refresh(table(spark, f"update_no bigint, {RATED}", [(1, 7, 1, 5)]))
     assert sum(written) < 400
+    assert len(read) < len(partitions) / 2
     changed = changes.where("change_kind != 'unchanged'") if kind is SimilarItems else changes
     assert rows_of(changed.select("id_a", "id_b")) == [(1, 2) if kind is SimilarItems else (0, 1)]
 

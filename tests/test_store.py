@@ -37,6 +37,29 @@ def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch)
     assert rows_of(store.read("t").where("id < 5")) == [(0, 3), (4, 0)]
 
 
+def test_a_lookup_reads_only_its_partitions_and_sees_later_commits(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(store_module.PARTITION_BYTES_SETTING, 8000)
+    store, keys = TableStore(session, tmp_path), ["id", "kind"]
+    rows = session.range(0, 20_000, 1, 1).selectExpr("id", "0 AS kind", "0 AS step")
+    store.commit({"t": upsert(rows, keys).indexed_by(*keys)})
+    wanted = table(session, "id int, kind int", [(7, 1), (8, 1), (None, None)])
+    found = store.lookup("t", wanted, "id")
+    assert rows_of(found) == [(7, 0, 0), (8, 0, 0)]
+    assert 1 <= sum(str(tmp_path) in name for name in found.inputFiles()) <= 3
+    assert len(list(tmp_path.glob("data/*/hash_partition=*"))) > 8
+    assert store.lookup("t", wanted, "kind").isEmpty() and not store.unused_folders()
+
+    changed = rows.withColumn("step", rows.step + 1)
+    store.commit({"t": upsert(changed.where("id IN (7, 9)"), keys, delete=rows.where("id = 8"))})
+    assert rows_of(store.lookup("t", wanted, "id")) == [(7, 0, 1)]
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store.commit({"t": upsert(changed, keys)})
+    found = store.lookup("t", wanted, "id")
+    assert rows_of(found) == [(7, 0, 1), (8, 0, 1)]
+    assert all("_partition=" in name for name in found.inputFiles() if str(tmp_path) in name)
+
+
 def test_the_highest_value_wins_in_any_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store = TableStore(spark, tmp_path)
