@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark import SparkContext
@@ -71,6 +71,30 @@ class HadoopPath:
                     with closing(piece._fs.open(piece._path)) as source:
                         self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files by itself, as HDFS does, by relinking blocks."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Sequence["HadoopPath"], *, replace: bool = False) -> None:
+        """Publish one file by having the file system join ``parts``, which uses them up.
+
+        They must be files that this run wrote into one folder of its own on that file system.
+        """
+        filled = [part for part in parts if part.size()]
+        joined = parts[0].hidden_sibling()
+        self._fs.create(joined._path, False).close()
+        if filled:
+            sources = self._context._gateway.new_array(self._hadoop.fs.Path, len(filled))
+            sources[:] = [part._path for part in filled]
+            self._fs.concat(joined._path, sources)
+        self.require_free(replace_file=replace)
+        self._take_over(joined, replace)
+
+    def hidden_sibling(self) -> "HadoopPath":
+        """An unused name beside this one, which readers of the folder pass over."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        return HadoopPath(self._context, self._path.getParent().toString()) / name
+
     def require_free(self, *, replace_file: bool = False) -> None:
         """Fail if this name is taken. A folder is never replaced; a file only on request."""
         if self.exists() and (self.is_folder() or not replace_file):
@@ -83,8 +107,7 @@ class HadoopPath:
         Readers thus never see a partial result, and a stopped job can simply be run again.
         """
         self.require_free(replace_file=replace_file)
-        name = f"_draft-{uuid.uuid4().hex}"
-        draft = HadoopPath(self._context, self._path.getParent().toString()) / name
+        draft = self.hidden_sibling()
         try:
             yield draft
             self._take_over(draft, replace_file)

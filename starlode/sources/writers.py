@@ -2,13 +2,16 @@
 
 Every output appears under its name only when it is complete. Sorted outputs are range-partitioned
 folders whose part files, taken in name order, form the sorted whole. Where one file is wanted, the
-cluster still sorts and formats in parallel and only the finished bytes are strung together.
+cluster still sorts and formats in parallel and only the finished bytes are strung together: by the
+file system if it can, and else through a fixed buffer.
 
 A single file replaces an earlier file of that name. A folder is never replaced.
 """
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import IllegalArgumentException, UnsupportedOperationException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from starlode import scratch
 from starlode.sources.filesystem import HadoopPath
 from starlode.sources.formats import CSV_DIALECT, natural_order
 
+logger = logging.getLogger(__name__)
+
 _COMPLETION_MARKER = "_SUCCESS"
 _FOOTER_PART = "part-end"
 
@@ -103,8 +108,21 @@ def _publish_folder(
 def _publish_file(
     spark: SparkSession, writer: DataFrameWriter, path: str, header: str = "", footer: str = ""
 ) -> None:
-    with scratch.scope(spark):
-        folder = HadoopPath(spark.sparkContext, scratch.new_path(spark, "parts"))
+    target = HadoopPath(spark.sparkContext, path)
+    in_place = target.can_concatenate()
+    parts_path = target.hidden_sibling() if in_place else scratch.new_path(spark, "parts")
+    folder = HadoopPath(spark.sparkContext, str(parts_path))
+    try:
         writer.save(str(folder))
         parts = [folder / name for name in sorted(folder.names(), key=natural_order)]
-        HadoopPath(spark.sparkContext, path).write([header, *parts, footer], replace=True)
+        if in_place:
+            ends = [folder / "header", folder / "footer"]
+            for end, text in zip(ends, (header, footer)):
+                end.write([text])
+            try:
+                return target.concatenate([ends[0], *parts, ends[1]], replace=True)
+            except (IllegalArgumentException, UnsupportedOperationException) as refusal:
+                logger.info("copying the parts of %s: %s", path, refusal)
+        target.write([header, *parts, footer], replace=True)
+    finally:
+        folder.remove()

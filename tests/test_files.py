@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starlode.sources import readers, writers
+from starlode.sources.filesystem import HadoopPath
 from starlode.sources.formats import natural_order
 from tests.awkward_tables import ODD_TEXTS
 from tests.helpers import folder_text, in_order, rows_of, table, write_lines
@@ -192,3 +193,24 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
 
 def test_part_files_sort_by_number():
     assert sorted(["part-100000", "part-99999"], key=natural_order) == ["part-99999", "part-100000"]
+
+
+def test_a_file_system_that_joins_files_gives_the_same_bytes(spark, tmp_path, monkeypatch):
+    rows = spark.range(500, numPartitions=4)
+    writers.write_sorted_csv(rows, str(tmp_path / "copied"), ["id"], single_file=True)
+    open_path, write = HadoopPath.__init__, HadoopPath.write
+
+    def open_without_checksums(path, *arguments):
+        open_path(path, *arguments)
+        path._fs = path._fs.getRaw()
+
+    def write_texts_only(path, pieces, **options):
+        assert all(isinstance(piece, str) for piece in pieces)
+        write(path, pieces, **options)
+
+    monkeypatch.setattr(HadoopPath, "__init__", open_without_checksums)
+    monkeypatch.setattr(HadoopPath, "write", write_texts_only)
+    for _ in range(2):
+        writers.write_sorted_csv(rows, str(tmp_path / "joined"), ["id"], single_file=True)
+    assert (tmp_path / "joined").read_bytes() == (tmp_path / "copied").read_bytes()
+    assert not list(tmp_path.glob("_*"))
