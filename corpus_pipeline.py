@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with its
 ``documents``, ``labels`` and ``benchmark`` tables. All but the last return the columns of
 ``documents`` and no others. An empty table stays empty, and a null text counts as an empty one.
+No stage cuts a text, however long; a task holds it whole, with memory in proportion.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,40 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Each row is judged on its own."""
+    """Drop the documents that the classifier rejects. Each row is judged on its own.
+
+    Repeated rows thus stay or go together. All examples that tie for the last place vote.
+    """
     return docs.select(*COLUMNS).where(quality_model(spark, sf_dir).score(spark) >= MIN_QUALITY)
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all nearly equal lines, and drop the documents that this empties."""
+    """Keep the first of all nearly equal lines, and drop the documents that this empties.
+
+    The first is in the smallest id, and there the topmost. Repeated rows keep the same lines.
+    """
     shortened = drop_duplicate_lines(docs.select(*COLUMNS))
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group whose five-word shingles agree to 80%."""
+    """Keep one row of every group whose five-word shingles agree to 80%.
+
+    It is that with the smallest id. Of repeated rows one stays, even if it has no words.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item, or 13 of its words in a row."""
+    """Drop the documents that hold half of a benchmark item, or 13 of its words in a row.
+
+    Repeated rows stay or go together. Of equally long matches the earliest is laid first.
+    """
     return decontaminate(docs.select(*COLUMNS), load(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, decoded, n_tokens`` for every row."""
+    """``doc_id, ids, decoded, n_tokens`` for every row, repeated or not."""
     encoded = word_codec(spark).encode(docs, with_decoded=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
