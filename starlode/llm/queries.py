@@ -4,6 +4,7 @@ import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlode.llm.bpe import BpeCodec
 from starlode.llm.corpus import KEY, fit_on_sample, held_out, load
@@ -64,9 +65,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeat_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every maximal repeat of 100 bytes or more, with all the places where it stands."""
-    return Repeats.of(load(spark, data_dir, "documents")).occurrences()
+def repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of 100 bytes or more: its first place, and how often it recurs."""
+    places = Repeats.of(load(spark, data_dir, "documents")).occurrences()
+    by_repeat = places.groupBy("first_doc_id", "first_start", "length", "n_occurrences")
+    return by_repeat.agg(F.expr("count(DISTINCT struct(doc_id)) AS n_documents"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,7 @@ def test_digests_and_counts_of_the_queries(spark, corpus):
     passages = by_id(queries.repeated_passages(spark, folder))
     assert passages[0] == (0, n_bytes, 0, 0, hashlib.sha256(texts[0].encode()).hexdigest())
     assert passages[COPY] == (COPY, n_bytes, n_bytes, 1, nothing)
+    assert (0, 0, n_bytes, 2, 2) in queries.repeat_groups(spark, folder).collect()
     assert by_id(queries.token_digests(spark, folder))[NO_TEXT] == (NO_TEXT, 0, nothing, nothing)
     assert queries.main_text(spark, folder).collect() == [(0, "http://h.test/", "é😀", 2)]
 
