@@ -170,22 +170,22 @@ def _through_crowds(
     shortlists = _shortlists(crowds, targets.select("leader", "member").distinct(), length, means)
     listed = crowds.sizes.join(targets.select("leader", *_TARGET), shortlists, also_on=["member"])
     candidates = materialize(
-        close.withColumn("is_close", F.lit(True))
-        .unionByName(listed.select(*_CANDIDATE, F.lit(False).alias("is_close")))
+        close.unionByName(listed.select(*_CANDIDATE, "place"), allowMissingColumns=True)
         .groupBy(*_CANDIDATE)
-        .agg(F.expr("any(is_close) AS is_close"), F.expr("NOT every(is_close) AS is_listed"))
+        .agg(F.expr("any(place IS NULL) AS is_close"), F.expr("min(place) AS place"))
     )
     exhausted = (
         candidates.groupBy(*_TARGET)
         .agg(
-            F.expr("count_if(is_listed) AS n_listed"),
+            F.expr("count(place) AS n_listed"),
             F.expr("count_if(NOT is_close AND owner != neighbor) AS n_distant"),
         )
         .where(f"n_listed = {length} AND n_distant < {k}")
     )
     settled = materialize(targets.select(*_TARGET).join(exhausted, _TARGET, "left_anti"))
     kept = candidates.where("owner != neighbor").join(settled, _TARGET, "left_semi")
-    return kept.select(*_CANDIDATE), settled
+    best_distant = top_per_key(kept.where("NOT is_close"), _TARGET, ["place"], k)
+    return kept.where("is_close").union(best_distant).select(*_CANDIDATE), settled
 
 
 def _shortlists(crowds: Crowds, wanted: DataFrame, length: int, means: Means) -> DataFrame:
@@ -203,8 +203,9 @@ def _shortlists(crowds: Crowds, wanted: DataFrame, length: int, means: Means) ->
     owners = balanced_join(
         materialize(best), firsts.selectExpr("leader AS crowd", "owner AS neighbor"), "crowd"
     )
-    listed = top_per_key(owners, ["leader", "member"], [strength().desc(), "neighbor"], length)
-    return materialize(listed.select("leader", "member", "neighbor", "value"))
+    order = [strength().desc(), "neighbor"]
+    listed = top_per_key(owners, ["leader", "member"], order, length, rank="place")
+    return materialize(listed.select("leader", "member", "neighbor", "value", "place"))
 
 
 def _holding_the_member(reached: DataFrame, holders: DataFrame, routed: DataFrame) -> DataFrame:
