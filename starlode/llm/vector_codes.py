@@ -27,6 +27,9 @@ from starlode.scratch import materialize, materialize_measured, release
 # A task works on as many vectors as make this many components or distances.
 _VALUES_AT_ONCE = 1 << 19
 
+# Just under 2^63, which leaves room for rounding.
+_LARGEST_ERROR = 9.2e18
+
 
 @dataclass(frozen=True)
 class Quantization:
@@ -48,7 +51,8 @@ class ProductQuantizer:
 
     Tables have ``vec_id`` and ``embedding``; other columns are ignored. A row is left out if its
     vector is null or holds a null, NaN or infinity. Vectors are padded with zeros to the length of
-    the longest, and further to a multiple of the parts. Repeated rows count each time.
+    the longest, and further to a multiple of the parts. Repeated rows count each time. A vector so
+    large that its squared distances could overflow 64 bits is an error, never a wrong code.
     """
 
     settings: Quantization
@@ -86,6 +90,7 @@ class ProductQuantizer:
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in self._pieces(batches):
                 indexes, distances = self.nearest(self._parts(piece["embedding"]))
+                _require_fit(distances.sum(axis=0, dtype=np.float64))
                 offsets = self.settings.n_parts * np.arange(len(piece) + 1)
                 code = binary_array(indexes.T.astype(np.uint8).ravel(), offsets)
                 coded = piece.drop_columns("embedding").append_column("code", code)
@@ -151,12 +156,12 @@ class ProductQuantizer:
         values = np.floor(vectors.flatten().to_numpy().astype(np.float64) * self.settings.scale)
         if lengths.max(initial=0) > width:
             raise ValueError(f"the codebooks are for vectors of at most {width} components")
-        limit = math.isqrt((2**63 - 1) // width) // 2
-        if np.abs(values).max(initial=0) > limit:
-            raise ValueError(f"scaled components beyond {limit} overflow errors; lower the scale")
-        matrix = np.zeros((len(vectors), width), np.int64)
+        matrix = np.zeros((len(vectors), width))
         matrix[np.arange(width) < lengths[:, None]] = values
-        return np.ascontiguousarray(matrix.reshape(-1, n_parts, part_length).swapaxes(0, 1))
+        parts = matrix.reshape(-1, n_parts, part_length).swapaxes(0, 1)
+        # No two parts are further apart than twice the longer one.
+        _require_fit(4 * _squared(parts))
+        return parts.astype(np.int64, order="C")
 
 
 def with_group_errors(codes: DataFrame, group: str) -> DataFrame:
@@ -170,5 +175,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where("forall(embedding, x -> abs(x) < double('infinity'))")
 
 
+def _require_fit(errors: np.ndarray) -> None:
+    if errors.max(initial=0) > _LARGEST_ERROR:
+        raise ValueError("squared distances would overflow 64 bits; lower the scale")
+
+
 def _squared(parts: np.ndarray) -> np.ndarray:
     return np.einsum("pvd,pvd->pv", parts, parts)
