@@ -37,17 +37,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node",
             hub=f"min_by(if({other} < {own}, other, node), least({own}, {other}))",
         )
-        moves.append(hubs.table.select("node", "hub"))
+        moves.append(hubs.table)
         moved = previous = edges
         for end in "ab":
             moved = hubs.keyed(f"id_{end}").attach(moved, f"hub AS hub_{end}")
         edges, n_edges = materialize_counted(normalized(moved, "hub_a", "hub_b").distinct())
         release(previous)
 
-    labels = moves.pop().withColumnRenamed("hub", "component")
+    release(edges)
+    stored = moves.pop()
+    labels = stored.selectExpr("node", "hub AS component")
     for move in reversed(moves):
         followed = balanced_join(move, labels.withColumnRenamed("node", "hub"), "hub", "left")
         labels = materialize(followed.selectExpr("node", "coalesce(component, hub) AS component"))
+        release(move, stored)
+        stored = labels
     return labels
 
 
