@@ -9,7 +9,7 @@ groups are the connected components, and for those it takes far fewer tests than
    These are tested, in tiles of bounded size, and their links are united in turn.
 
 A group of near copies, however large, is thus settled in linear time. So are texts from one
-template that are not quite similar enough: in a star with many strays, members meet only on the
+template that are not quite similar enough: in a star of mostly strays, those meet only on the
 rarest things in which they differ from the pivot, unless meeting everybody is cheaper.
 """
 
@@ -30,7 +30,7 @@ from starlode.session import concurrently
 _TILE_WEIGHT = 1 << 18
 _MEMBER_WEIGHT = 768
 
-# With no more strays than this, testing them against the whole star costs less than filtering.
+# Filtering spares the tests among strays. It pays if they are most of their star, and this many.
 _FEW_STRAYS = 64
 
 _MEMBER = ["pivot", "node"]
@@ -135,18 +135,19 @@ def _bridges(tested: DataFrame, stars: KeyStats, components: DataFrame, percent:
     open_stars, found = materialize_measured(
         placed.groupBy("pivot")
         .agg(
-            F.expr("count(*) AS n_members"),
-            F.expr(f"count_if(is_stray) > {_FEW_STRAYS} AS is_crowded"),
+            F.expr("count_if(is_stray) AS n_strays"),
+            F.expr("count_if(NOT is_stray) AS n_others"),
             F.expr("min(component) < max(component) AS is_open"),
         )
-        .where("is_open"),
+        .where("is_open")
+        .withColumn("is_crowded", F.expr(f"n_strays > greatest(n_others, {_FEW_STRAYS})")),
         n_crowded="count_if(is_crowded)",
     )
     members, sets = stars.join(placed, open_stars), tested.drop("n_delta")
     if not found["n_crowded"]:
         return _links(_in_tiles(members.selectExpr("*", "true AS meets_all"), sets, stars), percent)
 
-    crowded = members.where("is_crowded").join(sets, _MEMBER)
+    crowded = members.where("is_crowded AND is_stray").join(sets, _MEMBER)
     pairs, filtered = _prefix_pairs(crowded, percent)
     flagged = members.join(filtered.selectExpr(*_MEMBER, "false AS meets_all"), _MEMBER, "left")
     tiled = _in_tiles(materialize(flagged.fillna({"meets_all": True})), sets, stars)
@@ -156,19 +157,19 @@ def _bridges(tested: DataFrame, stars: KeyStats, components: DataFrame, percent:
     return _links(tiled.unionByName(pairs, allowMissingColumns=True), percent)
 
 
-def _prefix_pairs(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``pivot, node_a, node_b`` and the filtered members. The pairs hold all links among those.
+def _prefix_pairs(strays: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``pivot, node_a, node_b`` and the filtered strays. The pairs hold all links among those.
 
     Each delta is ordered from rare to common in its star. Two sets differ at least in what comes
     before the first element that their deltas share. If they are linked, that element therefore
     lies in the *head* of one, its share of the allowed distance, and in the longer prefix of the
-    other. A member is not filtered if its head runs past its delta, or has more holders than the
-    star has members.
+    other. A stray is not filtered if its head runs past its delta, or has more holders than the
+    star has strays.
     """
     in_head = _is_similar("place", "n", percent)
     in_prefix = f"{percent}L * place <= {100 - percent}L * n"
     elements = materialize(
-        members.selectExpr(*_MEMBER, "component", "n", "explode(delta) AS element").withColumn(
+        strays.selectExpr(*_MEMBER, "component", "n", "explode(delta) AS element").withColumn(
             "element", F.xxhash64("pivot", "element")
         )
     )
@@ -182,9 +183,9 @@ def _prefix_pairs(members: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     release(elements)
     heads = prefixes.where(in_head)
     filtered = materialize(
-        members.where(f"NOT {_is_similar('n_delta', 'n', percent)}")
+        strays.where(f"NOT {_is_similar('n_delta', 'n', percent)}")
         .join(heads.groupBy(*_MEMBER).agg(F.sum("size").alias("cost")), _MEMBER, "left")
-        .where("coalesce(cost, 0) < n_members")
+        .where("coalesce(cost, 0) < n_strays")
         .select(*_MEMBER)
     )
     probes = heads.join(filtered, _MEMBER, "left_semi")

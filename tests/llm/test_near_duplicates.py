@@ -111,8 +111,9 @@ def test_the_prefix_filter_loses_no_link(spark):
         template = rng.sample(range(40), rng.choice([38, 40, 40]))
         sets[node] = {*template, *rng.sample(own, rng.choice([4, 8, 10, 12, 14, 16]))}
     sets[400] = {*range(40), -1, -2, -3, -4, -5, -6, -7}
-    groups = groups_in_one_bucket(spark, sets)
-    assert 50 < len(set(groups.values())) < 300
+    with patch.object(linking, "_prefix_pairs", wraps=linking._prefix_pairs) as filtering:
+        groups = groups_in_one_bucket(spark, sets)
+    assert filtering.called and 50 < len(set(groups.values())) < 300
     assert groups == components(sets, 80)
 
 
