@@ -5,13 +5,15 @@ from page to page, and how many new words it brings. :mod:`starlode.llm.importan
 branches by that, with what the markup declares as a prior, and the unimportant ones are removed.
 
 Merging is counting, so a host of any size spreads over the cluster. A tree stays a table of nodes,
-from which every page fetches only its own. Pages are parsed twice: to outline and to prune them.
+from which every page fetches only its own. Pages are parsed twice, for their outline and for
+their text. Markup is never shuffled.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from starlode.llm.dom import Branch, Declared, Page, fingerprint
 from starlode.llm.importance import Node, importances
 from starlode.llm.tasks import map_pieces
 from starlode.operators.ranking import top_per_key
-from starlode.operators.skew import balanced_join
+from starlode.operators.skew import KeyStats, balanced_join
 from starlode.scratch import materialize, materialize_only
 
 _HOST = r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?([^/:?#]+)"
@@ -35,6 +37,9 @@ STORY_SHARE = 0.8
 
 # Copies of a page on one host are judged once.
 _PAGE = ["host", "digest"]
+_PASSAGES = (
+    "page_id long, url string, host string, digest long, paths array<long>, passages array<string>"
+)
 _BRANCH = pa.struct(
     {
         "place": pa.int32(),
@@ -94,8 +99,12 @@ def extract_main_text(pages: DataFrame, settings: Pruning = Pruning()) -> DataFr
         judge = partial(_cuts, settings)
         return map_pieces(by_page, judge, "host string, digest long, cuts array<long>", by="host")
 
-    rows = balanced_join(hosted, materialize_only(pages.sparkSession, find_cuts), _PAGE, "left")
-    return map_pieces(rows, _prune, "page_id long, url string, text string", by="html")
+    # Nearly every page has cuts, so they grow with the input and are never broadcast.
+    cuts = materialize_only(pages.sparkSession, find_cuts).hint("shuffle_hash")
+    copies = KeyStats.of(hosted, "digest", min_size=2)
+    rows = copies.join(map_pieces(hosted, _passages, _PASSAGES, by="html"), cuts, "left", ["host"])
+    kept = "filter(passages, (text, at) -> array_contains(cuts, paths[at]) IS NOT TRUE)"
+    return rows.selectExpr("page_id", "url", f"array_join({kept}, ' ') AS text")
 
 
 def site_style_trees(pages: DataFrame, settings: Pruning = Pruning()) -> DataFrame:
@@ -241,10 +250,13 @@ def _nodes(branch: dict) -> tuple[Node, Node]:
     return alone, replace(alone, **learnt) if learnt["n_styles"] else alone
 
 
-def _prune(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    texts = []
-    for html, paths in zip(batch["html"].to_pylist(), batch["cuts"].to_pylist()):
-        cuts = set(paths or ())
-        texts.append(" ".join(text for b, text in Page(html).blocks if b.path not in cuts))
-    columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string())]
-    yield pa.record_batch(columns, ["page_id", "url", "text"])
+def _passages(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each page's text, cut wherever it moves on to another branch, and those branches' paths."""
+    paths, passages = [], []
+    for html in batch["html"].to_pylist():
+        runs = groupby(Page(html).blocks, lambda block: block[0].path)
+        own = [(path, " ".join(text for _, text in run)) for path, run in runs]
+        paths.append([path for path, _ in own])
+        passages.append([text for _, text in own])
+    rows = batch.drop_columns("html").append_column("paths", pa.array(paths, pa.list_(pa.int64())))
+    yield rows.append_column("passages", pa.array(passages, pa.list_(pa.string())))
