@@ -36,6 +36,9 @@ _STEPS = "least(n_holders, reach)"
 _TAKES_DETOUR = "n_holders > reach"
 _IS_SPARED = "value = spared.value AND coalesce(member = spared.member, true)"
 
+# A target meets holders in order for half as long as its best other route would take.
+_PATIENCE = "if(n_holders <= 2 * reach, n_holders, ceil(reach / 2))"
+
 # Each shortcut takes some passes over the cells. It is worth those once the routes that it could
 # shorten are this many times longer than one pass.
 _STEPS_PER_CELL = 8
@@ -63,13 +66,12 @@ def correlatable_candidates(
     affordable, found = _STEPS_PER_CELL * owners.n_rows, []
 
     if n_steps["long"] > affordable:
-        long, other_route = routed.where(kinds["long"]), "reach"
+        long = routed.where(kinds["long"])
         if n_steps["crowded"] > affordable:
             long = crowds.leaders.members.attach(long, "size AS n_crowds", how="left")
             by_crowds = f"if({kinds['crowded']}, reach_past_crowds + n_crowds, NULL)"
-            other_route = f"least(reach, {by_crowds})"
-        patience = f"if(n_holders <= 2 * {other_route}, n_holders, ceil({other_route} / 2))"
-        long = long.selectExpr(*_TARGET, "n_holders", f"{patience} AS patience")
+            long = long.withColumn("reach", F.expr(f"least(reach, {by_crowds})"))
+        long = long.selectExpr(*_TARGET, "n_holders", f"{_PATIENCE} AS patience")
         candidates, settled = meet_in_order(family, long, k, means)
         routed, n_steps = materialize_measured(routed.join(settled, _TARGET, "left_anti"), **totals)
         found.append(candidates)

@@ -51,7 +51,9 @@ def test_a_crowd_of_identical_accounts_is_thinned_without_changing_a_neighbor(sp
     assert correlatable_candidates(family, targets, k=3).count() <= len(holdout) * 16 * 4
 
 
-def test_several_best_sellers_change_no_neighbor(any_session, tmp_path):
+def test_several_best_sellers_change_no_neighbor(any_session, tmp_path, monkeypatch):
+    """No route counts as long enough for early stopping, so all targets go through crowds."""
+    monkeypatch.setattr(neighbor_search, "page_size", lambda k: 10**6)
     rows = best_seller_ratings(1100)
     holdout = [(u, i, rating) for u, i, rating in rows if u % 4 == 0 and i == u % 3]
     ratings = [(line_no, *row) for line_no, row in enumerate(rows)]
