@@ -79,10 +79,10 @@ def test_no_half_step_moves_the_ratings(strained):
     assert strained.catalog.listTables() == []
 
 
-def test_text_ids_get_optimal_factors(spark):
-    rows = [(f"u{user}", f"i{item}", rating) for user, item, rating in planted(20)[:-3]]
-    ratings = table(spark, "user_id string, item_id string, rating int", rows)
-    model = AlsTrainer(ratings).fit(AlsSettings(iterations=1))
+def test_text_and_composite_ids_get_optimal_factors(spark):
+    rows = [(f"u{user}", (item % 3, f"i{item // 3}"), r) for user, item, r in planted(20)[:-3]]
+    schema = "user_id string, item_id struct<shop: int, sku: string>, rating int"
+    model = AlsTrainer(table(spark, schema, rows)).fit(AlsSettings(iterations=2))
     assert_optimal(vectors(model.users), vectors(model.items), rows)
 
 
