@@ -20,10 +20,11 @@ from starlode.operators.skew import KeyStats
 from starlode.scratch import materialize, materialize_only
 
 _PLACE = (*KEY, "line_no")
+_LINE = ("digest", "checksum", *_PLACE)
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
-# A row carries this many shingles, which spreads the cost of updating the minima.
-_SHINGLES_PER_ROW = 24
+# A row carries the hashes of many shingles, which spreads the cost of updating the minima.
+_HASHES = tuple(f"hash{at}" for at in range(48))
 
 
 @dataclass(frozen=True)
@@ -112,46 +113,52 @@ def _kept_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
 
 def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     """``node, doc, variant, line_no, buckets``: every distinct line, at its first place."""
-    # Two bytes per character find any shingle without counting from the start of the line. The
-    # rare character that takes four just makes shorter shingles here; verification counts it once.
-    step, span = 2, 2 * settings.width
     distinct = (
         texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
         .where(F.col("line").rlike(_HAS_WORD))
         .groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum"))
         .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("line").alias("line"))
-        .select("digest", "checksum", "place.*", F.encode("line", "UTF-16LE").alias("wide"))
+        .select("digest", "checksum", "place.*", "line")
     )
-    # The rows of a line stay in the partition of its digest, so the minima need no shuffle.
-    identity = ["digest", "checksum", *_PLACE]
+    signed = _banded(_hashed(distinct, settings.width), settings)
+    return signed.select(F.monotonically_increasing_id().alias("node"), *_PLACE, "buckets")
+
+
+def _hashed(lines: DataFrame, width: int) -> DataFrame:
+    """The hashes of all shingles of each line. Its last row is filled up with that row's first."""
+    # Two bytes per character find any shingle without counting from the start of the line. The
+    # rare character that takes four just makes shorter shingles here; verification counts it once.
+    span, stride = 2 * width, 2 * len(_HASHES)
     last = f"greatest(length(wide) - {span - 1}, 1)"
-    hashes = [f"h{at}" for at in range(_SHINGLES_PER_ROW)]
-    shingles = distinct.selectExpr(
-        "*", f"explode(sequence(1, {last}, {step * len(hashes)})) AS start"
-    ).selectExpr(
-        *identity,
-        *(
-            f"hash(substring(wide, least(start + {step * at}, {last}), {span})) AS {name}"
-            for at, name in enumerate(hashes)
-        ),
+    pieces = (
+        lines.withColumn("wide", F.encode("line", "UTF-16LE"))
+        .selectExpr("*", f"explode(sequence(1, {last}, {stride})) AS start")
+        .selectExpr(*_LINE, f"substring(wide, start, {stride + span - 2}) AS piece")
     )
+    starts = (f"if(length(piece) < {at + span}, 1, {at + 1})" for at in range(0, stride, 2))
+    hashes = (f"xxhash64(substring(piece, {start}, {span}))" for start in starts)
+    return pieces.selectExpr(*_LINE, *hashes).toDF(*_LINE, *_HASHES)
+
+
+def _banded(hashed: DataFrame, settings: LineSimilarity) -> DataFrame:
+    """Each line's ``buckets``. Its rows stay in the partition of its digest, without a shuffle.
 
-    # Each row of a band scrambles the hashes by a multiplier of its own. The bands then flip them
-    # by evenly spread masks, and so prefer different shingles.
-    draws = random.Random(0)
-    multipliers = [draws.getrandbits(31) | 1 << 30 | 1 for _ in range(settings.band_size)]
+    Each row of a band rotates the hashes, so that other bits decide their order. The bands then
+    flip them by evenly spread masks, and so prefer different shingles. The rotations are rows
+    rather than columns, which keeps the generated code small enough to run fast.
+    """
+    turns = [64 * row // settings.band_size for row in range(settings.band_size)]
+    turned = hashed.withColumn("turn", F.explode(F.lit(turns))).selectExpr("*", "64 - turn AS back")
+    bands, draws = range(settings.n_bands), random.Random(0)
 
-    def minimum(band: int, multiplier: int) -> Column:
+    def minimum(band: int) -> Column:
         mask = (band * 2**64 + draws.getrandbits(64)) // settings.n_bands - 2**63
-        ranks = (f"({name} * {multiplier}L << 24) ^ {mask}L" for name in hashes)
-        return F.expr(f"min(least({', '.join(ranks)}))")
+        ranks = (f"({name} << turn | {name} >>> back) ^ {mask}L" for name in _HASHES)
+        return F.expr(f"min(least({', '.join(ranks)})) AS minimum{band}")
 
-    buckets = (
-        F.xxhash64(F.lit(band), *(minimum(band, multiplier) for multiplier in multipliers))
-        for band in range(settings.n_bands)
-    )
-    signed = shingles.groupBy(*identity).agg(F.array(*buckets).alias("buckets"))
-    return signed.select(F.monotonically_increasing_id().alias("node"), *_PLACE, "buckets")
+    minima = turned.groupBy(*_LINE, "turn").agg(*map(minimum, bands))
+    buckets = (F.expr(f"bit_xor(xxhash64({band}, turn, minimum{band}))") for band in bands)
+    return minima.groupBy(*_LINE).agg(F.array(*buckets).alias("buckets"))
 
 
 def _shingles(line: Column, width: int) -> Column:
