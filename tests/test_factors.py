@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starlode.functions.ratings import FIVE_STARS
 from starlode.jobs import models
-from starlode.operators import top_items
+from starlode.operators import als, top_items
 from starlode.operators.als import AlsTrainer
 from starlode.operators.blending import evaluate_blend
 from starlode.operators.evaluation import hit_rate
@@ -79,6 +79,17 @@ def test_no_half_step_moves_the_ratings(strained):
     assert strained.catalog.listTables() == []
 
 
+def test_factors_travel_bare_and_at_most_once_per_core(strained, monkeypatch):
+    n_cores, rng = strained.sparkContext.defaultParallelism, np.random.default_rng(1)
+    rows = [(*map(int, rng.integers(40, size=2)), 5) for _ in range(1000 * n_cores)]
+    sent, relay = [], als._Side.relay
+    monkeypatch.setattr(als._Side, "relay", lambda *x: sent.append(relay(*x)) or sent[-1])
+    model = AlsTrainer(table(strained, RATED, rows)).fit(AlsSettings(iterations=2))
+    assert_optimal(vectors(model.users), vectors(model.items), rows)
+    n_packets, n_bytes = sent[0].selectExpr("count(*)", "sum(length(features))").first()
+    assert n_packets <= n_cores**2 and n_bytes <= 40 * n_cores * 4 * model.settings.rank
+
+
 def test_text_and_composite_ids_get_optimal_factors(spark):
     rows = [(f"u{user}", (item % 3, f"i{item // 3}"), r) for user, item, r in planted(20)[:-3]]
     schema = "user_id string, item_id struct<shop: int, sku: string>, rating int"
