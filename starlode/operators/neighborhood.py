@@ -2,7 +2,7 @@
 
 ``training`` is a stored table with one ``user_id, item_id, rating`` row per user and item, such as
 :func:`starlode.operators.ratings.training_set` returns. ``targets`` are distinct pairs of
-``user_id, item_id``. Weights are computed only for the pairs that the targets need, each once.
+``user_id, item_id``. Weights are computed only for the pairs that the targets need.
 """
 
 from abc import ABC, abstractmethod
@@ -16,7 +16,8 @@ from starlode.functions.measures import Jaccard
 from starlode.functions.ratings import FIVE_STARS, Means, Scale
 from starlode.operators.cooccurrence import correlate_pairs
 from starlode.operators.neighbor_search import correlatable_candidates, listed_candidates
-from starlode.operators.pairs import PAIR, mirrored, normalized
+from starlode.operators.pair_weights import with_weights
+from starlode.operators.pairs import mirrored
 from starlode.operators.ranking import top_per_key
 from starlode.operators.ratings import KEYS
 from starlode.operators.sets import SetFamily
@@ -96,14 +97,9 @@ class Neighborhood(ABC):
 
     def best_of(self, candidates: DataFrame, k: int) -> DataFrame:
         """Weigh stored candidates and keep each target's ``k`` best, as :meth:`neighbors`."""
-        needed = normalized(candidates, self.owner, "neighbor_id").distinct()
-        paired = candidates.selectExpr(
-            "*",
-            f"least({self.owner}, neighbor_id) AS id_a",
-            f"greatest({self.owner}, neighbor_id) AS id_b",
-        )
-        weights = materialize(correlate_pairs(self.family, needed, self.means))
-        return _strongest(paired.join(weights, PAIR).drop(*PAIR), k)
+        ends = self.owner, "neighbor_id"
+        weighted = with_weights(self.family, candidates, ends, self.member, self.means)
+        return materialize(_strongest(weighted, k))
 
     def combine(
         self, targets: DataFrame, neighbors: DataFrame, keys: Sequence[str] = KEYS

@@ -6,10 +6,11 @@ from unittest.mock import patch
 
 from starlode.functions.ratings import Means
 from starlode.operators import neighbor_search
-from starlode.operators.cooccurrence import correlations
+from starlode.operators.cooccurrence import correlate_pairs, correlations
 from starlode.operators.early_stopping import meet_in_order
 from starlode.operators.neighbor_search import correlatable_candidates
 from starlode.operators.neighborhood import ItemBased, UserBased
+from starlode.operators.sets import SetFamily
 from starlode.plans import neighborhood, neighborhood_sql
 from starlode.plans.ratings import load_training
 from starlode.session import concurrently
@@ -113,6 +114,25 @@ def test_a_target_is_settled_by_k_perfect_weights_or_by_its_last_holder(spark):
     assert found == [(1000, 0), (1000, 40), (1002, 1), (1002, 2)]
 
 
+def test_only_the_pairs_of_a_bulk_account_are_weighed_by_joins(strained):
+    """User 0 has more ratings than a slice, and user 99 has none."""
+    rng = random.Random(6)
+    rated = [(u, i) for u in range(30) for i in rng.sample(range(12), 6 if u else 12)]
+    model = UserBased(table(strained, RATED, [(*key, rng.randint(1, 5)) for key in rated]))
+    pairs = [(a, b) for a in range(30) for b in [*range(a + 1, 30), 99]]
+    schema = "user_id bigint, item_id bigint, neighbor_id bigint, value int"
+    both_ways = [(a, 50, b, 1) for pair in pairs for a, b in (pair, pair[::-1])]
+    with patch.object(SetFamily, "shared_cells", wraps=model.family.shared_cells) as joining:
+        found = model.best_of(table(strained, schema, both_ways), k=30)
+    assert rows_of(joining.call_args.args[0].select("id_a").distinct()) == [(0,)]
+
+    listed = table(strained, "id_a bigint, id_b bigint", pairs)
+    weights = correlate_pairs(model.family, listed, model.means).collect()
+    expected = [(*ends, n, w) for a, b, n, w in weights for ends in [(a, b), (b, a)]]
+    found = found.select("user_id", "neighbor_id", "n_common", "weight")
+    assert len(expected) > 400 and sorted(rows_of(found)) == sorted(expected)
+
+
 def test_equal_half_stars_still_correlate_under_truncated_means(spark):
     rows = [(user, item, 4.5) for user in (1, 2) for item in (1, 2)]
     rows += [(user, 0, 5.0) for user in range(2, 30)]
