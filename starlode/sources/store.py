@@ -172,8 +172,7 @@ class TableStore:
         n = min(HadoopPath(self.spark.sparkContext, path).size() // limit, _MAX_PARTITIONS)
         for column in indexes if n > 1 else ():
             base = self.spark.read.schema(rows.schema).parquet(path)
-            placed = base.select("*", _partition_of(column, n)).repartition(n, _PARTITION)
-            copy = self._write_folder(name, placed, _PARTITION)
+            copy = self._write_folder(name, _evenly_placed(base, column, n), _PARTITION)
             indexes[column] = {"folder": copy, "n_partitions": n}
         return {"folders": [folder], "indexes": indexes}
 
@@ -219,5 +218,21 @@ class TableStore:
         return untouched.unionByName(winners).select(*columns)
 
 
+def _evenly_placed(base: DataFrame, column: str, n_partitions: int) -> DataFrame:
+    """Add each row's partition. One that holds several tasks' share is cut into as many lots."""
+    n_tasks = max(n_partitions, base.sparkSession.sparkContext.defaultParallelism)
+    partition, share = _partition_of(column, n_partitions), max(base.count() // n_tasks, 1)
+    lots = base.groupBy(partition).agg(F.expr(f"bigint(round(count(*) / {share})) AS _n_lots"))
+    row = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_row")
+    return (
+        base.select("*", partition, row)
+        .join(F.broadcast(lots), _PARTITION)
+        .selectExpr("*", "pmod(_row, greatest(_n_lots, 1)) AS _lot")
+        .drop("_row", "_n_lots")
+        .repartitionByRange(n_tasks, _PARTITION, "_lot")
+        .drop("_lot")
+    )
+
+
 def _partition_of(column: str, n_partitions: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_partitions)).alias(_PARTITION)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -60,6 +61,16 @@ def test_a_lookup_reads_only_its_partitions_and_sees_later_commits(spark, tmp_pa
     assert all("_partition=" in name for name in found.inputFiles() if str(tmp_path) in name)
 
 
+def test_tasks_share_the_writing_of_an_index_evenly(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(store_module.PARTITION_BYTES_SETTING, 8000)
+    rows = session.range(0, 20_000, 1, 1).selectExpr("id", "0 AS kind")
+    TableStore(session, tmp_path).commit({"t": append(rows).indexed_by("kind")})
+    files = tmp_path.glob("data/*/hash_partition=*/part-*")
+    sizes = [pq.read_metadata(path).num_rows for path in files]
+    assert sum(sizes) == 20_000 and max(sizes) < 5000
+
+
 def test_the_highest_value_wins_in_any_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store = TableStore(spark, tmp_path)
