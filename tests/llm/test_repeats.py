@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from starlode.llm.repeats import Repeats
 from starlode.llm.suffix_array import maximal_repeats
 from starlode.llm.words import utf8
+from tests.helpers import rows_stored_by
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, mutated, numbered, prose
 
 
@@ -118,5 +119,15 @@ def test_groups_list_equal_bytes_and_repeated_rows_are_one_document(spark):
     assert kept == sorted([b"x", b"", data[3], data[5], data[5]])
 
 
+def test_the_places_of_a_repeated_word_are_all_listed_but_not_stored(spark):
+    n = 600
+    repeats = Repeats.of(documents(spark, [(1, f"<{'word ' * n}>")]))
+    places, n_stored = rows_stored_by(repeats.occurrences)
+    found = places.select("length", "n_occurrences", "start").toArrow().to_pydict()
+    expected = [(5 * k, n - k + 1, 1 + 5 * at) for k in range(20, n) for at in range(n - k + 1)]
+    assert sorted(zip(*found.values())) == expected
+    assert n_stored < 20 * n
+
+
 def test_no_documents(spark):
     assert Repeats.of(documents(spark, [])).remove_later().count() == 0
