@@ -5,8 +5,8 @@ groups are the connected components, and for those it takes far fewer tests than
 
 1. Each bucket elects its best connected node as *pivot*. The buckets of one pivot form its *star*.
 2. Every member of a star is tested against the pivot, and the links found are united.
-3. What remains are pairs of one bucket of which one is a *stray*, outside the pivot's component.
-   These are tested, in tiles of bounded size, and their links are united in turn.
+3. What remains are pairs of one bucket of which one is a *stray*, outside the star's largest
+   component. These are tested, in tiles of bounded size, and their links are united in turn.
 
 A group of near copies, however large, is thus settled in linear time. So are texts from one
 template that are not quite similar enough: in a star of mostly strays, those meet only on the
@@ -122,28 +122,29 @@ def _bridges(tested: DataFrame, stars: KeyStats, components: DataFrame, percent:
     Two sets differ exactly where their differences from the pivot differ, so the short ``delta``
     arrays stand in for the sets, and their sizes bound the distance from below.
     """
-    placed = (
+    placed = materialize(
         tested.select("pivot", "node", "n_delta")
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    homes = components.selectExpr("node AS pivot", "component AS home")
-    placed = stars.join(placed, homes, "left").selectExpr(
-        *placed.columns, "component != coalesce(home, pivot) AS is_stray"
-    )
-    placed = materialize(placed)
     open_stars, found = materialize_measured(
-        placed.groupBy("pivot")
+        placed.groupBy("pivot", "component")
+        .count()
+        .groupBy("pivot")
         .agg(
-            F.expr("count_if(is_stray) AS n_strays"),
-            F.expr("count_if(NOT is_stray) AS n_others"),
-            F.expr("min(component) < max(component) AS is_open"),
+            F.expr("max(struct(count, component)) FILTER (WHERE count > 1) AS home"),
+            F.expr("sum(count) AS n_members"),
+            F.expr("count(*) > 1 AS is_open"),
         )
         .where("is_open")
-        .withColumn("is_crowded", F.expr(f"n_strays > greatest(n_others, {_FEW_STRAYS})")),
+        .withColumn("n_strays", F.expr("n_members - coalesce(home.count, 0)"))
+        .withColumn("is_crowded", F.expr(f"n_strays > greatest(home.count, {_FEW_STRAYS})")),
         n_crowded="count_if(is_crowded)",
     )
-    members, sets = stars.join(placed, open_stars), tested.drop("n_delta")
+    members = stars.join(placed, open_stars).selectExpr(
+        *placed.columns, "n_strays", "is_crowded", "NOT component <=> home.component AS is_stray"
+    )
+    sets = tested.drop("n_delta")
     if not found["n_crowded"]:
         return _links(_in_tiles(members.selectExpr("*", "true AS meets_all"), sets, stars), percent)
 
@@ -165,22 +166,22 @@ def _prefix_pairs(strays: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
     lies in the *head* of one, its share of the allowed distance, and in the longer prefix of the
     other. A stray is not filtered if its head runs past its delta, or has more holders than the
     star has strays.
+
+    Elements that nobody else holds come first and lead to nobody, so they are only counted. A stray
+    whose prefix they fill is not ordered at all.
     """
     in_head = _is_similar("place", "n", percent)
     in_prefix = f"{percent}L * place <= {100 - percent}L * n"
-    elements = materialize(
-        strays.selectExpr(*_MEMBER, "component", "n", "explode(delta) AS element").withColumn(
-            "element", F.xxhash64("pivot", "element")
-        )
-    )
-    holders = KeyStats.of(elements, "element", min_size=2)
+    holders = KeyStats.of(_elements(strays), "element", pivot="min(pivot)", node="min(node)")
+    unshared = holders.table.where("size = 1").groupBy(*_MEMBER).agg(F.expr("count(*) AS place"))
+    reachable = strays.join(unshared, _MEMBER, "left").fillna({"place": 0}).where(in_prefix)
+    elements = _elements(reachable.select(*_MEMBER, "component", "n", "place", "delta"))
     rare_first = Window.partitionBy(*_MEMBER).orderBy("size", "element")
     prefixes = materialize(
-        holders.attach(elements, "size", how="left")
-        .withColumn("place", F.row_number().over(rare_first) - 1)
-        .where(f"size IS NOT NULL AND {in_prefix}")
+        holders.join(elements, holders.table.where("size > 1").select("element", "size"))
+        .withColumn("place", F.col("place") + F.row_number().over(rare_first) - 1)
+        .where(in_prefix)
     )
-    release(elements)
     heads = prefixes.where(in_head)
     filtered = materialize(
         strays.where(f"NOT {_is_similar('n_delta', 'n', percent)}")
@@ -196,6 +197,12 @@ def _prefix_pairs(strays: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
     return met.where("component != component_b").selectExpr("pivot", *pair).distinct(), filtered
 
 
+def _elements(strays: DataFrame) -> DataFrame:
+    """A row for each ``element`` of a delta. Different stars have different elements."""
+    exploded = strays.withColumn("element", F.explode("delta")).drop("delta")
+    return exploded.withColumn("element", F.xxhash64("pivot", "element"))
+
+
 def _in_tiles(members: DataFrame, sets: DataFrame, stars: KeyStats) -> DataFrame:
     """Each pair of a star that has a stray and a member that ``meets_all``, with both payloads.
 

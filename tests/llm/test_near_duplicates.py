@@ -130,6 +130,21 @@ def test_sets_of_one_template_are_not_compared_with_each_other(spark):
     assert n_tests[0] < len(sets)
 
 
+def test_a_large_group_beside_the_pivot_is_neither_filtered_nor_paired_within(spark):
+    sets = {node: {*range(40), 100 + node} for node in range(300)}
+    sets |= {300: {*range(1000, 1040)}, 301: {*range(2000, 2040)}}
+    contents = [sorted(members) for members in sets.values()]
+    # Node 301 is the pivot of the first band, and in the second the group unites on its own.
+    buckets = [[7, 8 if node < 300 else 9] for node in sets] + [[n, 9] for n in range(400, 710)]
+    contents += [sorted(sets[301])] * 310
+    columns = {"node": range(len(buckets)), "buckets": buckets, "content": contents}
+    nodes = materialize(spark.createDataFrame(pa.table(columns)))
+    with patch.object(linking, "_prefix_pairs", wraps=linking._prefix_pairs) as filtering:
+        found = linking.link_components(nodes, lambda _: nodes, 80)
+    assert sorted(n for _, n in found.groupBy("component").count().collect()) == [300, 311]
+    assert not filtering.called
+
+
 def test_one_row_stays_of_repeated_rows_and_ids(spark):
     rng = random.Random(4)
     a, b, c = (prose(rng, 200) for _ in range(3))
