@@ -274,17 +274,23 @@ def _n_repeats(values: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sort the windows to find the repeated ones, then add up what their places cover."""
+    """Sort the windows' hashes to find the repeated ones, then add up what their places cover."""
 
-    def by_hash(windows: Column, place_mask: Column) -> Column:
+    def window(start: Column) -> list[Column]:
+        return [words[start + step if step else start] for step in range(_WINDOW_WORDS)]
+
+    def by_hash(hashes: Column, place_mask: Column) -> Column:
         """A window's start goes into the low bits of its hash, so a sort of numbers orders both."""
-        keys = F.transform(windows, lambda x, at: F.xxhash64(x).bitwiseOR(place_mask) - at)
+        keys = F.transform(hashes, lambda x, at: x.bitwiseOR(place_mask) - at)
         return F.transform(F.sort_array(keys), lambda key: place_mask - key.bitwiseAND(place_mask))
 
-    def repeated_starts(windows: Column, starts: Column) -> Column:
+    def repeated_starts(hashes: Column, starts: Column) -> Column:
+        def are_twins(start: Column, other: Column) -> Column:
+            same_words = F.array(*window(start)) == F.array(*window(other))
+            return F.when(hashes[start] == hashes[other], same_words)
+
         def has_twin(start: Column, at: Column) -> Column:
-            before, after = (windows[F.get(starts, at + step)] for step in (-1, 1))
-            return (before == windows[start]) | (after == windows[start])
+            return are_twins(start, F.get(starts, at - 1)) | are_twins(start, F.get(starts, at + 1))
 
         return F.sort_array(F.filter(starts, has_twin))
 
@@ -292,17 +298,15 @@ def _n_repeat_words(words: Column) -> Column:
         gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
         return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(_WINDOW_WORDS))))
 
-    def count(windows: Column) -> Column:
-        place_mask = F.pow(F.lit(2), F.ceil(F.log2(F.size(windows) + 1))).cast("long") - 1
-        starts = _bound(place_mask, partial(by_hash, windows)).cast("array<int>")
-        slowly = _bound(_bound(starts, partial(repeated_starts, windows)), covered)
-        return F.when(_n_repeats(windows) > 0, slowly).otherwise(0)
+    def count(hashes: Column) -> Column:
+        place_mask = F.pow(F.lit(2), F.ceil(F.log2(F.size(hashes) + 1))).cast("long") - 1
+        starts = _bound(place_mask, partial(by_hash, hashes)).cast("array<int>")
+        slowly = _bound(_bound(starts, partial(repeated_starts, hashes)), covered)
+        return F.when(_n_repeats(hashes) > 0, slowly).otherwise(0)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS),
-        lambda at: F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW_WORDS))),
-    )
-    return F.when(F.size(words) > _WINDOW_WORDS, _bound(windows, count)).otherwise(0)
+    all_starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    hashes = F.transform(all_starts, lambda start: F.xxhash64(*window(start)))
+    return F.when(F.size(words) > _WINDOW_WORDS, _bound(hashes, count)).otherwise(0)
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:

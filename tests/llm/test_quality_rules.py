@@ -22,6 +22,7 @@ from tests.llm.corpora import (
     split,
     words,
 )
+from tests.plan_audit import physical_plan
 
 
 def base_counts(text):
@@ -47,6 +48,13 @@ def distance(p, q):
     return math.sqrt(entropy([(a + b) / 2 for a, b in zip(p, q)]) - (entropy(p) + entropy(q)) / 2)
 
 
+def test_windows_are_compared_by_their_words_without_being_joined_into_texts(spark):
+    rows = [(1, "ab c d e f a bc d e f"), (2, "a b c d e x a b c d e")]
+    judged = apply_rules(documents(spark, rows), [])
+    assert {key: row.n_repeat_words for key, row in by_id(judged).items()} == {1: 0, 2: 10}
+    assert "concat_ws( ," not in physical_plan(judged)
+
+
 def test_counts_and_base_rules_without_references(spark):
     rng = random.Random(7)
     noise = ["".join(rng.choices("aab#é   \n\r", k=rng.randint(1, 150))) for _ in range(150)]
