@@ -254,3 +254,12 @@ def test_the_factor_model_beats_the_midpoint_in_every_fold(spark, data_dir):
     keys = {row[:2] for row in stored_rows(data_dir, "ratings", *RATING_COLUMNS)}
     assert sum(fold.n_keys for fold in folds) == len(keys)
     assert all(fold.rmse_als < 0.9 * fold.baseline_rmse for fold in folds)
+
+
+def test_factors_travel_in_fewer_bytes_than_they_have(spark, monkeypatch):
+    rng, sent, relay = np.random.default_rng(2), [], als._Side.relay
+    rows = [(*map(int, rng.integers(3000, size=2)), 1 + at % 2 * 4) for at in range(12_000)]
+    monkeypatch.setattr(als._Side, "relay", lambda *x: sent.append(relay(*x)) or sent[-1])
+    model = AlsTrainer(table(spark, RATED, rows)).fit(AlsSettings(iterations=2))
+    (n_bytes,) = sent[0].selectExpr("sum(length(features))").first()
+    assert n_bytes < 0.9 * model.items.count() * 4 * model.settings.rank

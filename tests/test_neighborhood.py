@@ -4,8 +4,10 @@ import random
 from functools import partial
 from unittest.mock import patch
 
+import pytest
+
 from starlode.functions.ratings import Means
-from starlode.operators import neighbor_search
+from starlode.operators import bundles, neighbor_blocks, neighbor_search, pair_weights
 from starlode.operators.cooccurrence import correlate_pairs, correlations
 from starlode.operators.early_stopping import meet_in_order
 from starlode.operators.neighbor_search import correlatable_candidates
@@ -146,3 +148,55 @@ def test_half_stars_and_text_ids(spark):
     model = ItemBased(table(spark, "user_id string, item_id string, rating double", rows), "exact")
     targets = table(spark, "user_id string, item_id string", [("a", "z"), ("c", "y"), ("d", "x")])
     assert rows_of(model.predict(targets)) == [("a", "z", 4.25), ("c", "y", 3.5), ("d", "x", 3.0)]
+
+
+def niche_ratings(n_users):
+    """Niches of 40 users and 20 items. Item -1 is a best-seller, and user 0 rates everything."""
+    rng = random.Random(n_users)
+    keys = {(u, u // 40 * 20 + i) for u in range(n_users) for i in rng.sample(range(20), u % 9)}
+    keys |= {(u, -1) for u in range(0, n_users, 2)} | {(0, i) for i in range(n_users // 2)}
+    return [(*key, rng.randint(1, 5)) for key in sorted(keys)]
+
+
+def test_the_search_stores_no_candidate_that_is_not_a_neighbor(spark):
+    rows = niche_ratings(400)
+    model = UserBased(table(spark, RATED, set(rows) - set(rows[::10])))
+    search = partial(model.neighbors, table(spark, RATED, rows[::10]))
+    neighbors, n_stored = rows_stored_by(search, having=["value"])
+    assert n_stored == neighbors.count() > 200
+
+
+def test_user_based_prediction_stores_no_sketch_of_a_set(spark):
+    rows = niche_ratings(80)
+    model, targets = UserBased(table(spark, RATED, rows[10:])), table(spark, RATED, rows[:10])
+    assert rows_stored_by(lambda: model.predict(targets).count(), ["fingerprint"]) == (10, 0)
+
+
+@pytest.mark.parametrize("kind, largest", [(UserBased, 1024), (ItemBased, 1024), (UserBased, 2)])
+def test_blocks_find_the_neighbors_of_a_full_scan(strained, tmp_path, monkeypatch, kind, largest):
+    """Tiny blocks are more than 64, and the bulk account is too large for them."""
+    monkeypatch.setattr(bundles, "LARGEST_BLOCK", largest)
+    monkeypatch.setattr(neighbor_blocks, "LARGEST_BLOCK", largest)
+    monkeypatch.setattr(neighbor_blocks, "_PARTY_BYTES", 1)
+    monkeypatch.setattr(pair_weights, "_LOOKUPS", 16)
+    rows = [row for row in niche_ratings(240) if row[0] or row[1] < 60]
+    ratings = [(line_no, *row) for line_no, row in enumerate(rows)]
+    holdout = [*rows[::7], (999, 1, 5), (1, 999, 5)]
+    folder = write_warehouse(tmp_path, {"ratings": ratings, "holdout": holdout})
+    query, sql = neighborhood.user_neighbors, neighborhood_sql.USER_NEIGHBORS
+    if kind is ItemBased:
+        query, sql = neighborhood.item_neighbors, neighborhood_sql.ITEM_NEIGHBORS
+    assert_same_table(audited(query, strained, folder).toArrow(), run_sql(sql, folder))
+
+
+@pytest.mark.parametrize("largest", [1024, 5])
+def test_blocks_weigh_listed_neighbors_as_joins_do(strained, monkeypatch, largest):
+    monkeypatch.setattr(neighbor_blocks, "LARGEST_BLOCK", largest)
+    rows = niche_ratings(160)
+    model = ItemBased(table(strained, RATED, set(rows) - set(rows[::7])))
+    targets = table(strained, RATED, rows[::7])
+    listed = [(a, b) for a in range(80) for b in (-1, a, a + 1, a + 2, a + 5)]
+    pairs = table(strained, "id_a bigint, id_b bigint", listed)
+    found = model.neighbors(targets, pairs=pairs)
+    expected = rows_of(model.best_of(model.listed_candidates(targets, pairs), 3)[found.columns])
+    assert len(expected) > 50 and rows_of(found) == expected
