@@ -27,7 +27,7 @@ from tests.helpers import (
     table,
     vectors,
 )
-from tests.plan_audit import scans_of
+from tests.plan_audit import physical_plan, scans_of, watching_writes
 
 BIG = 3_000_000_000
 BRIEF = AlsSettings(iterations=3)
@@ -263,3 +263,16 @@ def test_factors_travel_in_fewer_bytes_than_they_have(spark, monkeypatch):
     model = AlsTrainer(table(spark, RATED, rows)).fit(AlsSettings(iterations=2))
     (n_bytes,) = sent[0].selectExpr("sum(length(features))").first()
     assert n_bytes < 0.9 * model.items.count() * 4 * model.settings.rank
+
+
+def test_hot_ids_are_counted_without_joining_factors(strained):
+    def side(name):
+        schema = f"{name} bigint, mean_rating double, features array<float>"
+        return table(strained, schema, [(key, 3.0, [0.5]) for key in range(30)])
+
+    model = FactorModel(side("user_id"), side("item_id"), AlsSettings(rank=1))
+    pairs, plans = [(user, 0) for user in range(40)], []
+    with watching_writes(lambda rows, path: plans.append(physical_plan(rows))):
+        predicted = model.predict(table(strained, "user_id bigint, item_id bigint", pairs))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    assert sorted(rows_of(predicted)) == [(*pair, 3.25) for pair in pairs[:30]]
