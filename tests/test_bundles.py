@@ -27,5 +27,6 @@ def test_every_row_reaches_its_block(spark):
 
 def test_a_rating_travels_in_under_ten_bytes(spark):
     ids = (f"pmod(xxhash64(id, {seed}), 1000000) AS id{seed}" for seed in range(2))
-    rows = spark.range(100_000, numPartitions=2).selectExpr(*ids, "id % 5D", "int(id % 4) AS block")
+    columns = *ids, "id % 5D AS rating", "int(id % 4) AS block"
+    rows = spark.range(100_000, numPartitions=2).selectExpr(*columns)
     assert in_bundles(rows, 4).selectExpr("sum(length(content))").first()[0] < 10 * 100_000
