@@ -15,6 +15,7 @@ from starlode.operators.evaluation import accuracy
 from starlode.operators.factorization import AlsSettings
 from starlode.operators.neighborhood import Neighborhood
 from starlode.operators.ratings import KEYS, complete, latest, newer_than_stored, targets_of
+from starlode.operators.sizing import fits_broadcast
 from starlode.scratch import materialize
 from starlode.sources.store import Change, append, upsert
 from starlode.streaming.base import StreamingJob
@@ -93,6 +94,9 @@ class FactorRefresh(StreamingJob):
         if (batch_id + 1) % self._refit_every == 0:
             refitted = AlsTrainer(current, model.scale).fit(model.settings)
             return {"ratings": rating_change(pending), **models.factor_tables(refitted)}
+        if not fits_broadcast(pending):
+            # Every reading of the current ratings would shuffle all of them again.
+            current = materialize(current)
         users, items = model.solve_around(pending, current)
         return {
             "ratings": rating_change(pending),

@@ -17,6 +17,7 @@ from starlode.plans import factors as queries
 from starlode.plans.ratings import load_training
 from starlode.session import concurrently
 from starlode.sources.tables import load_tables
+from starlode.streaming.ratings import FactorRefresh
 from tests.awkward_tables import write_warehouse
 from tests.helpers import (
     RATED,
@@ -276,3 +277,22 @@ def test_hot_ids_are_counted_without_joining_factors(strained):
         predicted = model.predict(table(strained, "user_id bigint, item_id bigint", pairs))
     assert len(plans) == 2 and not any("Join" in plan for plan in plans)
     assert sorted(rows_of(predicted)) == [(*pair, 3.25) for pair in pairs[:30]]
+
+
+def test_solving_a_side_again_shuffles_no_normal_equations(spark, model_path):
+    model, rows = models.load_model(spark, model_path), planted(60)
+    users = model.solve_users(table(spark, RATED, rows))
+    assert "ENSURE_REQUIREMENTS" not in physical_plan(users)
+    assert_optimal(vectors(users), vectors(model.items), rows)
+
+
+def test_a_large_batch_is_merged_with_the_stored_ratings_once(strained, tmp_path):
+    lines = [(line_no, *row) for line_no, row in enumerate(planted(10))]
+    ratings, plans = table(strained, f"line_no bigint, {RATED}", lines), []
+    job = FactorRefresh(strained, str(tmp_path), ratings, AlsSettings(iterations=0))
+    batch = table(strained, f"update_no bigint, {RATED}", [(1, BIG, 0, 2), (2, 5, 1, 4)])
+    with watching_writes(lambda rows, path: plans.append(" ".join(rows.inputFiles()))):
+        changes = job.changes(batch, 0)
+    # One step finds the updates that are news, and one merges those.
+    assert sum("/data/ratings-" in files for files in plans) == 2
+    assert set(vectors(changes["users"].rows)) == {BIG, 5}
