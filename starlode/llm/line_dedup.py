@@ -60,7 +60,7 @@ def drop_duplicate_lines(docs: DataFrame, settings: LineSimilarity = LineSimilar
 def _with_remainder(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     kept = materialize_only(docs.sparkSession, partial(_kept_lines, keyed(docs), settings))
     lines = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
-    blanks = F.array_compact(F.transform("lines", lambda x, at: F.when(~x.rlike(_HAS_WORD), at)))
+    blanks = F.array_compact(F.transform("lines", lambda x, at: F.when(~_has_word(x), at)))
     staying = F.sort_array(F.concat("blanks", "kept"))
     return (
         docs.join(kept, matching(docs, kept), "left")
@@ -79,6 +79,11 @@ def _with_remainder(docs: DataFrame, settings: LineSimilarity) -> DataFrame:
     )
 
 
+def _has_word(line: Column) -> Column:
+    """Most lines show by their first byte that they have a word, and need not be decoded."""
+    return (line >= "!") | line.rlike(_HAS_WORD)
+
+
 def _kept_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     """``doc, variant, line_nos``: the lines that come first in their component."""
     lines = materialize(_distinct_lines(texts, settings))
@@ -100,22 +105,36 @@ def _kept_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
             .distinct()
         )
 
-    as_set = partial(_shingles, width=settings.width)
-    components = link_components(lines.drop(*_PLACE), lines_of, settings.percent, as_set)
+    shingles = partial(_shingles, width=settings.width)
+    components = link_components(lines.drop(*_PLACE), lines_of, settings.percent, shingles)
     linked = materialize(sieved(places, components, "node").join(components, "node"))
     groups = KeyStats.of(linked, "component", first=f"min_by(node, struct({', '.join(_PLACE)}))")
     later = groups.attach(linked, "first").where("node != first")
-    firsts = places.groupBy(*KEY).agg(F.collect_list("line_no").alias("firsts"))
-    losers = later.groupBy(*KEY).agg(F.collect_list("line_no").alias("losers"))
-    line_nos = "coalesce(array_except(firsts, losers), firsts) AS line_nos"
-    return firsts.join(losers, list(KEY), "left").selectExpr(*KEY, line_nos)
+    return _by_document(places, later)
+
+
+def _by_document(places: DataFrame, removed: DataFrame) -> DataFrame:
+    """``doc, variant, line_nos`` of distinct ``places``, less the ``removed`` ones among them.
+
+    Lines meet as bits, 64 to a word, which is far cheaper than a list for each. A removed line
+    comes twice, and so clears its bit again.
+    """
+    words = (
+        places.select(*_PLACE)
+        .unionByName(removed.select(*_PLACE))
+        .groupBy(*KEY, F.expr("line_no & -64 AS start"))
+        .agg(F.expr("bit_xor(1L << (line_no & 63)) AS bits"), F.max("line_no").alias("stop"))
+    )
+    numbers = "filter(sequence(start, stop), at -> bit_get(bits, at - start) = 1)"
+    listed = words.selectExpr(*KEY, f"{numbers} AS line_nos")
+    return listed.groupBy(*KEY).agg(F.flatten(F.collect_list("line_nos")).alias("line_nos"))
 
 
 def _distinct_lines(texts: DataFrame, settings: LineSimilarity) -> DataFrame:
     """``node, doc, variant, line_no, buckets``: every distinct line, at its first place."""
     distinct = (
         texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .where(F.col("line").rlike(_HAS_WORD))
+        .where(_has_word(F.col("line")))
         .groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum"))
         .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("line").alias("line"))
         .select("digest", "checksum", "place.*", "line")
@@ -157,16 +176,17 @@ def _banded(hashed: DataFrame, settings: LineSimilarity) -> DataFrame:
         return F.expr(f"min(least({', '.join(ranks)})) AS minimum{band}")
 
     minima = turned.groupBy(*_LINE, "turn").agg(*map(minimum, bands))
-    buckets = (F.expr(f"bit_xor(xxhash64({band}, turn, minimum{band}))") for band in bands)
+    salted = (f"minimum{band} ^ turn ^ {draws.getrandbits(63)}L" for band in bands)
+    buckets = (F.expr(f"bit_xor(xxhash64({value}))") for value in salted)
     return minima.groupBy(*_LINE).agg(F.array(*buckets).alias("buckets"))
 
 
 def _shingles(line: Column, width: int) -> Column:
-    """The distinct shingle hashes of a line, cut from four bytes per character."""
+    """The shingle hashes of a line, with repeats, cut from four bytes per character."""
 
     def of(wide: Column) -> Column:
         last = F.greatest(F.length(wide) - 4 * width + 1, F.lit(1))
         starts = F.sequence(F.lit(1), last, F.lit(4))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, 4 * width)))
 
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), of)[0])
+    return F.transform(F.array(F.encode(line, "UTF-32")), of)[0]

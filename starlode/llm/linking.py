@@ -41,13 +41,14 @@ def link_components(
     banded: DataFrame,
     contents_of: Callable[[DataFrame], DataFrame],
     percent: int,
-    as_set: Callable[[Column], Column] = lambda content: content,
+    as_values: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """``node, component`` for every node with a link; a component is named by one of its nodes.
 
     ``banded`` is a stored table of a unique ``node`` and its ``buckets``, one for each of at most
-    63 bands. ``contents_of`` adds the ``content`` to a table of nodes, which ``as_set`` turns into
-    an array of distinct values. A link takes ``100 * intersection >= percent * union``.
+    63 bands. ``contents_of`` adds the ``content`` to a table of nodes: an array of distinct values,
+    or something that ``as_values`` turns into an array in which they may repeat. A link takes
+    ``100 * intersection >= percent * union``.
     """
     spokes, n_spokes = _spokes(banded)
     if not n_spokes:
@@ -59,18 +60,21 @@ def link_components(
         lambda: materialize(contents_of(nodes).select("node", "content")),
     )
     centres = stars.table.join(contents.toDF("pivot", "centre"), "pivot")
-    difference = "concat(array_except(ours, theirs), array_except(theirs, ours))"
-    n_different = "size(ours) + size(theirs) - 2 * size(array_intersect(ours, theirs))"
+    ours, theirs = F.col("content"), F.col("centre")
+    if as_values:
+        # The size of the pivot's set follows from the differences, so its repeats can stay.
+        ours, theirs = F.array_distinct(as_values(ours)), as_values(theirs)
+    differences = "array_except(ours, theirs) AS gained", "array_except(theirs, ours) AS lost"
     tested = materialize(
         stars.join(spokes.join(contents, "node"), centres)
-        .withColumns({"ours": as_set(F.col("content")), "theirs": as_set(F.col("centre"))})
-        .withColumn("delta", F.expr(f"if(size > 1, {difference}, NULL)"))
+        .withColumns({"ours": ours, "theirs": theirs})
+        .selectExpr(*spokes.columns, "size", "size(ours) AS n", *differences)
         .selectExpr(
             *spokes.columns,
-            "size(ours) AS n",
-            "size(theirs) AS n_theirs",
-            "delta",
-            f"if(delta IS NULL, {n_different}, size(delta)) AS n_delta",
+            "n",
+            "n - size(gained) + size(lost) AS n_theirs",
+            "if(size > 1, concat(gained, lost), NULL) AS delta",
+            "size(gained) + size(lost) AS n_delta",
         )
     )
     release(contents, spokes)

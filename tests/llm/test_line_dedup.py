@@ -4,7 +4,7 @@ import random
 import string
 from pathlib import Path
 
-from starlode.llm.line_dedup import dedup_lines, drop_duplicate_lines
+from starlode.llm.line_dedup import _by_document, dedup_lines, drop_duplicate_lines
 from starlode.scratch import new_path, scope
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -75,3 +75,19 @@ def test_a_document_of_very_many_lines(spark):
 
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_lines_meet_as_bits_on_both_sides_of_a_word_boundary(spark):
+    lines = spark.range(400).selectExpr("id % 2 AS doc", "0 AS variant", "int(id / 2) AS line_no")
+    places = lines.where("line_no % 7 != 3")
+    removed = places.where("doc = 1 OR line_no IN (0, 64, 127, 198)")
+    found = {row.doc: sorted(row.line_nos) for row in _by_document(places, removed).collect()}
+    staying = [at for at in range(200) if at % 7 != 3 and at not in (0, 64, 127, 198)]
+    assert found == {0: staying, 1: []}
+
+
+def test_repeated_shingles_count_once_and_a_word_may_follow_blanks(spark):
+    phrase = " ".join(words(random.Random(24), 20)) + " "
+    rows = numbered([phrase * 9, phrase * 5 + "x", f"\t{phrase * 2}", "\x01\n \r\n\x01\n !\n !"])
+    found = by_id(dedup_lines(documents(spark, rows)))
+    assert {doc_id: row[1:] for doc_id, row in found.items()} == remainders(rows)
