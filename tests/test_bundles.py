@@ -1,8 +1,13 @@
 """Rows come out of bundles exactly as they went in."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
+from starlode.operators.als_blocks import BlockSolver
 from starlode.operators.bundles import in_bundles, opened, restored, squeezed
 
 
@@ -30,3 +35,9 @@ def test_a_rating_travels_in_under_ten_bytes(spark):
     columns = *ids, "id % 5D AS rating", "int(id % 4) AS block"
     rows = spark.range(100_000, numPartitions=2).selectExpr(*columns)
     assert in_bundles(rows, 4).selectExpr("sum(length(content))").first()[0] < 10 * 100_000
+
+
+def test_the_block_solver_loads_where_the_package_is_missing():
+    load = "import pickle, sys; sys.modules['starlode'] = None; pickle.load(sys.stdin.buffer)"
+    solver = cloudpickle.dumps(BlockSolver(6, 0.5, 3, [0]))
+    subprocess.run([sys.executable, "-c", load], input=solver, check=True, timeout=120)
