@@ -3,11 +3,13 @@
 Items are grouped by the direction of their factor. The longest of each direction form a shortlist,
 and the others are binned by direction and length into cells. A user's n-th best score on the
 shortlist is a floor. Only cells whose bounds reach the floor can hold anything better, and only
-those are joined to the user. With as many directions as the square root of the number of items,
-that is also how the work per user grows.
+those are scored for the user. With as many directions as the square root of the number of items,
+that is also how the work per user grows. What is shuffled does not grow with it: users meet the
+cells in a grid of tiles, and travel once per block of cells, however many of those they visit.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,10 @@ from starlode.operators.ranking import top_per_key
 from starlode.operators.ratings import KEYS
 from starlode.operators.sizing import spread
 from starlode.operators.skew import KeyStats, balanced_join
-from starlode.scratch import materialize, materialize_measured
+from starlode.scratch import materialize, materialize_counted, materialize_measured
 
 # These bound what is sent to every task, whatever the number of items: a shortlist of some 66,000
-# factors and the bounds of at most 213,000 cells.
+# factors.
 _MAX_DIRECTIONS = 16_384
 _SHORTLISTED_PER_DIRECTION = 4
 _SHORTEST_SHORTLIST = 2048
@@ -35,6 +37,9 @@ _SPARE = 32
 # The size of the score matrices that a task builds at a time.
 _SCORES_PER_STEP = 500_000
 
+# The most users or items of a tile, as a multiple of the slices of joins.
+_LARGEST_TILE = 256
+
 
 def recommend(model: FactorModel, rated: DataFrame, n: int = 10) -> DataFrame:
     """``user_id, rec_rank, item_id, score`` of the ``n`` best items outside the ``rated`` pairs.
@@ -62,7 +67,8 @@ def _later_twins(
     users: DataFrame, items: DataFrame, rated: DataFrame, firsts: DataFrame, twins: KeyStats
 ) -> DataFrame:
     """Of many items with one factor, the later ones matter only to who rated the ``firsts``."""
-    of_many = firsts.join(twins.table.where(f"size > {_SPARE}"), "features", "left_semi")
+    many = twins.table.where(f"size > {_SPARE}")
+    of_many = materialize(firsts.join(many, "features", "left_semi"))
     used_up = (
         balanced_join(rated, of_many, "item_id")
         .groupBy("user_id", "features")
@@ -79,34 +85,65 @@ def _search(
 ) -> DataFrame:
     """``user_id, item_id, taste, features`` of unrated pairs that include each user's best."""
     shortlist, others = _split_items(items, n_items, rank, n)
-    corners = [f"{end}(features[{at}])" for end in ("max", "min") for at in range(rank)]
-    box = F.expr(f"array({', '.join(corners)}) AS box")
-    cells = others.groupBy("cell").agg(box, F.max("length").alias("longest")).toArrow()
     listed = shortlist.toArrow().sort_by("item_id")
     numbered = listed.append_column("slot", pa.array(range(len(listed)), pa.int32()))
     slots = F.broadcast(users.sparkSession.createDataFrame(numbered))
 
     by_user = rated.join(slots, "item_id").groupBy("user_id")
     excluded = by_user.agg(F.collect_set("slot").alias("own"))
-    screened = materialize(
+    screened, n_users = materialize_counted(
         spread(users, "user_id")
         .join(excluded, "user_id", "left")
-        .select("user_id", "taste", _screen(listed, cells, rank, n).alias("found"))
+        .select("user_id", "taste", _screen(listed, rank, n).alias("found"))
         .select("user_id", "taste", "found.*")
     )
     columns = [*KEYS, "taste", "features"]
-    from_shortlist = screened.selectExpr("*", "explode(slots) AS slot").join(slots, "slot")
-    visits = screened.selectExpr("user_id", "taste", "floor", "explode(cells) AS cell")
-    from_cells = (
-        balanced_join(visits, others.drop("length"), "cell")
-        .where(dot("taste", "features", rank) >= F.col("floor"))
-        .join(rated, KEYS, "left_anti")
+    picks = screened.selectExpr("*", "explode(slots) AS slot")
+    from_shortlist = picks.join(slots, "slot").select(*columns)
+    tiles = _in_tiles(screened.where(F.col("floor") < math.inf), n_users, others)
+    from_cells = tiles.mapInArrow(_scan(rank), from_shortlist.schema)
+    return from_shortlist.unionByName(from_cells.join(rated, KEYS, "left_anti"))
+
+
+def _in_tiles(users: DataFrame, n_users: int, others: DataFrame) -> DataFrame:
+    """One partition for each block of cells and share of the users: items by cell, then users.
+
+    The grid is about square, and as small as keeps the cores busy and a block within a task's
+    memory. Each slice of a large cell is a cell of its own.
+    """
+    cells = KeyStats.of(others, "cell")
+    n_cores = users.sparkSession.sparkContext.defaultParallelism
+
+    def n_parts(n_rows: int, for_cores: float) -> int:
+        n_slices = max(n_rows, 1) / cells.slice_rows
+        return math.ceil(max(n_slices / _LARGEST_TILE, min(n_slices, for_cores)))
+
+    n_blocks = n_parts(cells.n_rows, math.isqrt(n_cores))
+    n_shares = n_parts(n_users, n_cores / n_blocks)
+    items = cells.sliced(others).selectExpr(
+        "item_id",
+        "features",
+        "xxhash64(cell, slice) AS cell",
+        f"pmod(xxhash64(cell, slice), {n_blocks}) AS block",
+        f"explode(sequence(0L, {n_shares - 1})) AS share",
+    )
+    visitors = users.selectExpr(
+        "user_id",
+        "taste AS features",
+        "floor",
+        f"explode(sequence(0L, {n_blocks - 1})) AS block",
+        f"pmod(xxhash64(user_id), {n_shares}) AS share",
+    )
+    return (
+        items.unionByName(visitors, allowMissingColumns=True)
+        .repartitionById(n_blocks * n_shares, F.expr(f"int(block * {n_shares} + share)"))
+        .drop("block", "share")
+        .sortWithinPartitions(F.asc_nulls_last("cell"))
     )
-    return from_shortlist.select(*columns).unionByName(from_cells.select(*columns))
 
 
 def _split_items(items: DataFrame, n_items: int, rank: int, n: int) -> tuple[DataFrame, DataFrame]:
-    """The shortlist, and the other items with their ``length`` and ``cell``.
+    """The shortlist, and the other items with their ``cell``.
 
     Each band of lengths holds half as many items as the one below, so the cells are smallest where
     most users look. The lowest ids are shortlisted too: they win for a user whose factor is zero.
@@ -125,7 +162,7 @@ def _split_items(items: DataFrame, n_items: int, rank: int, n: int) -> tuple[Dat
     shortlist = materialize(longest.unionByName(lowest_ids).select(*items.columns).distinct())
     band = "".join(f" + int(length > {edge}D)" for edge in lengths["edges"] or ())
     others = placed.join(F.broadcast(shortlist), "item_id", "left_anti").selectExpr(
-        *items.columns, "length", f"direction * {_LENGTH_HALVINGS + 1}{band} AS cell"
+        *items.columns, f"direction * {_LENGTH_HALVINGS + 1}{band} AS cell"
     )
     return shortlist, others
 
@@ -147,19 +184,15 @@ def _nearest_direction(sample: np.ndarray) -> Column:
     return nearest("features")
 
 
-def _screen(listed: pa.Table, cells: pa.Table, rank: int, n: int) -> Column:
-    """Per user: the ``floor``, the shortlist ``slots`` that reach it and the ``cells`` that may.
-
-    No item of a cell scores above the best corner of its box, or above the product of the lengths.
-    """
-    shortlist, boxes = _matrix(listed["features"], rank), _matrix(cells["box"], 2 * rank)
-    cell_ids, longest = cells["cell"].to_numpy(), cells["longest"].to_numpy()
+def _screen(listed: pa.Table, rank: int, n: int) -> Column:
+    """Per user: the shortlist ``slots`` that may win, and the ``floor`` for all other items."""
+    shortlist = _matrix(listed["features"], rank)
     longest_of_all = np.linalg.norm(shortlist, axis=1).max(initial=0)
-    users_per_step = 1 + _SCORES_PER_STEP // max(1, len(shortlist), len(boxes))
+    users_per_step = 1 + _SCORES_PER_STEP // max(1, len(shortlist))
 
-    def as_lists(chosen: np.ndarray, labels: np.ndarray) -> pa.Array:
+    def as_lists(chosen: np.ndarray) -> pa.Array:
         offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, labels[chosen.nonzero()[1]].astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
 
     def step(taste: pa.Array, own: pa.Array) -> pa.Array:
         users = taste.flatten().to_numpy().reshape(-1, rank).astype(float)
@@ -173,22 +206,70 @@ def _screen(listed: pa.Table, cells: pa.Table, rank: int, n: int) -> Column:
         # The margin covers the different order in which Spark adds up the same products.
         floor = nth_best - 1e-12 * lengths * longest_of_all
         slots = (scores >= floor[:, None]) & np.isfinite(scores)
-        ceilings = np.minimum(
-            np.hstack([np.maximum(users, 0), np.minimum(users, 0)]) @ boxes.T,
-            np.outer(lengths, longest),
-        )
         # A zero factor ties all items, so the lowest ids, which fill the first slots, win.
         settled = (lengths == 0) & (slots[:, : n + _SPARE].sum(axis=1) >= n)
         slots[settled, n + _SPARE :] = False
-        visits = (ceilings >= floor[:, None]) & ~settled[:, None]
-        return pa.StructArray.from_arrays(
-            [floor, as_lists(slots, np.arange(len(shortlist))), as_lists(visits, cell_ids)],
-            ["floor", "slots", "cells"],
-        )
+        floor[settled] = np.inf
+        return pa.StructArray.from_arrays([floor, as_lists(slots)], ["floor", "slots"])
 
-    @F.arrow_udf("floor double, slots array<int>, cells array<int>")
+    @F.arrow_udf("floor double, slots array<int>")
     def screen(taste: pa.Array, own: pa.Array) -> pa.Array:
         parts = (slice(at, at + users_per_step) for at in range(0, len(taste), users_per_step))
         return pa.concat_arrays([step(taste[part], own[part]) for part in parts])
 
     return screen("taste", "own")
+
+
+def _scan(rank: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns a tile into ``user_id, item_id, taste, features`` of the pairs that reach the floor.
+
+    No item of a cell scores above the best corner of its box, or above the product of the lengths.
+    """
+
+    def vectors(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["features"].flatten().to_numpy().astype(float).reshape(-1, rank)
+
+    def search_in(items: pa.RecordBatch) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+        factors = vectors(items)
+        _, firsts, sizes = np.unique(items["cell"], return_index=True, return_counts=True)
+        boxes = np.hstack([end.reduceat(factors, firsts) for end in (np.maximum, np.minimum)])
+        longest = np.maximum.reduceat(np.linalg.norm(factors, axis=1), firsts)
+        users_per_step = 1 + _SCORES_PER_STEP // len(boxes)
+
+        def step(users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            tastes, floor = vectors(users), users["floor"].to_numpy()
+            ceilings = np.minimum(
+                np.hstack([np.maximum(tastes, 0), np.minimum(tastes, 0)]) @ boxes.T,
+                np.outer(np.linalg.norm(tastes, axis=1), longest),
+            )
+            visits = np.argwhere(ceilings >= floor[:, None])
+            runs = sizes[visits[:, 1]].cumsum() * rank // _SCORES_PER_STEP
+            for run in np.split(visits, np.flatnonzero(np.diff(runs)) + 1):
+                counts = sizes[run[:, 1]]
+                shifts = firsts[run[:, 1]] - counts.cumsum() + counts
+                who = run[:, 0].repeat(counts)
+                what = shifts.repeat(counts) + np.arange(len(who))
+                reached = np.einsum("ij,ij->i", tastes[who], factors[what]) >= floor[who]
+                ours, theirs = users.take(who[reached]), items.take(what[reached])
+                yield pa.record_batch(
+                    [ours["user_id"], theirs["item_id"], ours["features"], theirs["features"]],
+                    ["user_id", "item_id", "taste", "features"],
+                )
+
+        def search(users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(users), users_per_step):
+                yield from step(users.slice(at, users_per_step))
+
+        return search
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, search = [], None
+        for batch in batches:
+            n_items = len(batch) - batch["cell"].null_count
+            if n_items:
+                items.append(batch.slice(0, n_items))
+            if items and n_items < len(batch):
+                search = search or search_in(pa.concat_batches(items))
+                yield from search(batch.slice(n_items))
+
+    return scan

@@ -1,6 +1,7 @@
 """Factor models: optimality, accuracy, saving, and exact top recommendations."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -234,6 +235,25 @@ def test_the_blend_beats_its_parts_without_seeing_the_holdout(spark, data_dir):
         assert row.weight == pytest.approx(report[row.predictor].weight, abs=1e-5)
 
 
+def test_users_travel_once_per_block_however_many_cells_they_visit(strained, monkeypatch):
+    monkeypatch.setattr(top_items, "_SHORTEST_SHORTLIST", 60)
+    tastes, features = np.float32(np.random.default_rng(7).normal(size=(2, 1500, 6)))
+    users, items = (
+        table(strained, f"{axis} bigint, features array<float>", list(enumerate(own.tolist())))
+        for axis, own in (("user_id", tastes), ("item_id", features))
+    )
+    nothing = table(strained, "user_id bigint, item_id bigint", [])
+    model = FactorModel(users, items, AlsSettings(rank=6), FIVE_STARS)
+    with patch.object(top_items, "_in_tiles", wraps=top_items._in_tiles) as tiling:
+        found = sorted(row[:3] for row in top_items.recommend(model, nothing).collect())
+    best = np.argsort(-(np.float64(tastes) @ np.float64(features).T), axis=1)[:, :10]
+    assert found == [(user, at + 1, item) for (user, at), item in np.ndenumerate(best)]
+
+    n_blocks = math.isqrt(strained.sparkContext.defaultParallelism)
+    visitors = top_items._in_tiles(*tiling.call_args.args).where("user_id IS NOT NULL")
+    assert visitors.count() == n_blocks * len(tastes)
+
+
 def test_hit_rate_counts_each_liked_item_once(spark):
     holdout = [(1, 10, 5), (1, 10, 4), (1, 20, 4), (1, 30, 3), (2, 10, 5), (3, 10, 5), (None, 1, 5)]
     shelf = [(1, 30, 1), (1, 10, 2), (2, 10, 1), (2, 20, 2)]
