@@ -171,15 +171,23 @@ def _prefix_pairs(strays: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
     other. A stray is not filtered if its head runs past its delta, or has more holders than the
     star has strays.
 
-    Elements that nobody else holds come first and lead to nobody, so they are only counted. A stray
-    whose prefix they fill is not ordered at all.
+    Elements that nobody else holds come first and lead to nobody, so they are counted and taken out
+    of the delta before the rest is ordered. A stray whose prefix they fill is not ordered at all.
     """
     in_head = _is_similar("place", "n", percent)
     in_prefix = f"{percent}L * place <= {100 - percent}L * n"
-    holders = KeyStats.of(_elements(strays), "element", pivot="min(pivot)", node="min(node)")
-    unshared = holders.table.where("size = 1").groupBy(*_MEMBER).agg(F.expr("count(*) AS place"))
-    reachable = strays.join(unshared, _MEMBER, "left").fillna({"place": 0}).where(in_prefix)
-    elements = _elements(reachable.select(*_MEMBER, "component", "n", "place", "delta"))
+    holders = KeyStats.of(
+        _elements(strays), "element", pivot="min(pivot)", node="min(node)", value="min(value)"
+    )
+    unshared = holders.table.where("size = 1").groupBy(*_MEMBER)
+    reachable = (
+        strays.join(unshared.agg(F.collect_list("value").alias("own")), _MEMBER, "left")
+        .withColumn("own", F.coalesce("own", F.array()))
+        .withColumn("place", F.size("own"))
+        .where(in_prefix)
+        .selectExpr(*_MEMBER, "component", "n", "place", "array_except(delta, own) AS delta")
+    )
+    elements = _elements(reachable).drop("value")
     rare_first = Window.partitionBy(*_MEMBER).orderBy("size", "element")
     prefixes = materialize(
         holders.join(elements, holders.table.where("size > 1").select("element", "size"))
@@ -202,9 +210,9 @@ def _prefix_pairs(strays: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
 
 
 def _elements(strays: DataFrame) -> DataFrame:
-    """A row for each ``element`` of a delta. Different stars have different elements."""
-    exploded = strays.withColumn("element", F.explode("delta")).drop("delta")
-    return exploded.withColumn("element", F.xxhash64("pivot", "element"))
+    """A row for each ``value`` of a delta. Its ``element`` differs from star to star."""
+    exploded = strays.withColumn("value", F.explode("delta")).drop("delta")
+    return exploded.withColumn("element", F.xxhash64("pivot", "value"))
 
 
 def _in_tiles(members: DataFrame, sets: DataFrame, stars: KeyStats) -> DataFrame:

@@ -130,6 +130,30 @@ def test_sets_of_one_template_are_not_compared_with_each_other(spark):
     assert n_tests[0] < len(sets)
 
 
+def test_only_shared_elements_of_a_delta_are_ordered(spark):
+    """Neighbours share two elements, and each stray has ten more to itself."""
+    strays = spark.range(200).selectExpr(
+        "0L AS pivot",
+        "id AS node",
+        "id AS component",
+        "100 AS n",
+        "12 AS n_delta",
+        "200 AS n_strays",
+        "concat(sequence(10 * id, 10 * id + 9), array(-1 - id, -1 - (id + 1) % 200)) AS delta",
+    )
+    n_listed, elements = [], linking._elements
+
+    def counting(rows):
+        n_listed.append(elements(rows).count())
+        return elements(rows)
+
+    with patch.object(linking, "_elements", counting):
+        pairs, filtered = linking._prefix_pairs(strays, 80)
+    neighbors = {(0, *sorted([node, (node + 1) % 200])) for node in range(200)}
+    assert set(map(tuple, pairs.collect())) == neighbors and filtered.count() == 200
+    assert n_listed == [200 * 12, 200 * 2]
+
+
 def test_a_large_group_beside_the_pivot_is_neither_filtered_nor_paired_within(spark):
     sets = {node: {*range(40), 100 + node} for node in range(300)}
     sets |= {300: {*range(1000, 1040)}, 301: {*range(2000, 2040)}}
